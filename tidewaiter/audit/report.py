@@ -6,12 +6,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewaiter.functions.codes import clean_hs_code
 from tidewaiter.functions.numbers import exact_mean
 from tidewaiter.manifests.lines import drop_copies, valid_lines, value_per_kg
 from tidewaiter.operators.joins import lookup
 from tidewaiter.schemas import MANIFEST, TARIFF_COLUMNS, conform
 from tidewaiter.sinks.scratch import checkpoint
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load_all
 from tidewaiter.tariff.enrichment import Lookups, extend_tariff, failures, new_tariff_rows
 from tidewaiter.tariff.table import AT_RISK, CODE, is_anti_dumping, risk
 
@@ -29,24 +30,23 @@ class Audit:
     """
 
     def __init__(self, lines: DataFrame, tariff: DataFrame, lookups: Lookups, as_of: date):
-        self._valid = valid_lines(conform(lines, "manifest_lines"))
+        lines = conform(lines, "manifest_lines")
+        self._valid = valid_lines(lines)
         self._stored = conform(tariff, "tariff")
-        self._resolutions = checkpoint(lookups.resolve(self._valid, self._stored, as_of))
+        # Also resolving the codes of rejected lines is cheaper than telling those lines apart.
+        codes = lines.select(CODE).distinct().withColumn("hs_code", clean_hs_code(F.col("hs_code")))
+        self._resolutions = checkpoint(lookups.resolve(codes, self._stored, as_of))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, as_of: date) -> Self:
         """The audit of the input tables in a folder."""
-        lines, tariff = load(spark, folder, "manifest_lines"), load(spark, folder, "tariff")
+        lines, tariff = load_all(spark, folder, "manifest_lines", "tariff")
         return cls(lines, tariff, Lookups.load(spark, folder), as_of)
 
-    @property
-    def new_tariff_rows(self) -> DataFrame:
-        return new_tariff_rows(self._resolutions)
-
     @property
     def tariff(self) -> DataFrame:
-        """The stored tariff and the new rows together."""
-        return extend_tariff(self._stored, self.new_tariff_rows)
+        """The stored rows and the `resolved` ones together."""
+        return extend_tariff(self._stored, self.resolved)
 
     @property
     def detail(self) -> DataFrame:
@@ -67,10 +67,14 @@ class Audit:
         )
 
     @property
-    def new_rows_by_manifest(self) -> DataFrame:
-        """The new tariff rows, repeated for each manifest that declares their code."""
-        declared = self._valid.select(*MANIFEST, *CODE)
-        return lookup(declared, self.new_tariff_rows, CODE, "inner").distinct()
+    def resolved(self) -> DataFrame:
+        """The tariff rows that lookups gave for the codes on any line, accepted or not."""
+        return new_tariff_rows(self._resolutions)
+
+
+def rows_of_declared_codes(tariff: DataFrame, detail: DataFrame, *keys: str) -> DataFrame:
+    """The tariff rows whose code is in `detail`, once for each value of `keys` there."""
+    return lookup(detail.select(*keys, *CODE), tariff, CODE, "inner").distinct()
 
 
 def antidumping_items(detail: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.schemas import MANIFEST
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Store
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load, load_all
 
 
 def read_sender_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,5 +132,4 @@ def _cargo(spark: SparkSession, folder: str) -> Cargo:
 
 
 def _settings(spark: SparkSession, folder: str) -> DataFrame:
-    params, senders = load(spark, folder, "manifest_params"), load(spark, folder, "senders")
-    return clearance_settings(params, senders)
+    return clearance_settings(*load_all(spark, folder, "manifest_params", "senders"))

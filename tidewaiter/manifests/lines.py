@@ -1,6 +1,7 @@
 """Telling usable manifest lines from unusable ones, and typing the former."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ RULES = {
 }
 
 
+@cache
 def is_valid() -> Column:
     """Whether a raw line passes every rule; never null."""
     passed = F.lit(True)
@@ -34,13 +36,17 @@ def is_valid() -> Column:
     return passed
 
 
-def amounts() -> dict[str, Column]:
-    """The numbers of a valid raw line, typed."""
+@cache
+def cleaned_cells() -> dict[str, Column]:
+    """The cells of a valid raw line, typed and without nulls, and its `declared_value`."""
     price, quantity = to_decimal(F.col("unit_price"), 18, 4), to_count(F.col("quantity"))
-    return {
+    return {name: or_blank(name) for name in CELLS} | {
         "unit_price": price,
         "quantity": quantity,
         "gross_kg": to_decimal(F.col("gross_kg"), 18, 3),
+        "tracking_no": before_dot(or_blank("tracking_no")),
+        "hs_code": to_hs_code(F.col("hs_code")),
+        "postcode": before_dot(or_blank("postcode")),
         "declared_value": (price * quantity).cast("decimal(28,4)"),
     }
 
@@ -55,12 +61,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
     This needs no shuffle, so it is the base for streams and for results that copies cannot change.
     """
-    cleaned = {name: or_blank(name) for name in CELLS} | {
-        "tracking_no": before_dot(or_blank("tracking_no")),
-        "postcode": before_dot(or_blank("postcode")),
-        "hs_code": to_hs_code(F.col("hs_code")),
-    }
-    return lines.where(is_valid()).withColumns(cleaned | amounts())
+    return lines.where(is_valid()).withColumns(cleaned_cells())
 
 
 def drop_copies(lines: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def importer_profiles(accepted: DataFrame) -> DataFrame:
 def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """The profiles with the `segment` that k-means puts them in."""
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    if points.select("profile").distinct().limit(2).count() < 2:
         return points.withColumn("segment", F.lit(0)).drop("features")
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
     return checkpoint(means.fit(points).transform(points).drop("features"))

@@ -14,8 +14,10 @@ from tidewaiter.schemas import LINE
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.tariff.table import is_undervalued, with_tariff
 
-FEATURE_SLOTS = 2**18
-MAX_ITERATIONS = 30
+# Traits are hashed into a power of two of slots: some four per distinct case, within these bounds.
+MIN_SLOT_BITS, MAX_SLOT_BITS = 14, 22
+
+MAX_ITERATIONS = 20
 
 # The strength of the pull of each coefficient toward zero, in lines.
 PRIOR_LINES = 1.0
@@ -49,8 +51,8 @@ def fit(lines: DataFrame) -> LogisticRegressionModel | None:
         .groupBy("traits", F.col("undervalued").cast("double").alias("label"))
         .count()
     )
-    (line_count,) = cases.agg(F.sum("count")).first()
-    if not line_count:
+    case_count, line_count = cases.agg(F.count("*"), F.sum("count")).first()
+    if not case_count:
         return None
     regression = LogisticRegression(
         weightCol="count",
@@ -59,7 +61,8 @@ def fit(lines: DataFrame) -> LogisticRegressionModel | None:
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    return regression.fit(_hash_traits(cases))
+    slot_bits = min(max(case_count.bit_length() + 1, MIN_SLOT_BITS), MAX_SLOT_BITS)
+    return regression.fit(_hash_traits(cases, 2**slot_bits))
 
 
 def score(model: LogisticRegressionModel | None, lines: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def score(model: LogisticRegressionModel | None, lines: DataFrame) -> DataFrame:
     if model is None:
         return lines.select(*LINE, "undervalued", F.lit(0.0).alias("probability")).where("false")
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(_hash_traits(lines)).select(*LINE, "undervalued", probability)
+    scored = model.transform(_hash_traits(lines, model.numFeatures))
+    return scored.select(*LINE, "undervalued", probability)
 
 
 def quality(scores: DataFrame) -> DataFrame:
@@ -85,6 +89,5 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _hash_traits(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-    return hashing.transform(rows)
+def _hash_traits(rows: DataFrame, slots: int) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots).transform(rows)

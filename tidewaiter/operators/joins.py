@@ -16,12 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the partitions of common keys, but only where no neighbouring aggregate shares the join's
     shuffle. Joining on a hash beside the keys gives the join a shuffle of its own.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*keys, "_route"], how
-    )
-    added = [name for name in joined.columns if name not in {*rows.columns, "_route"}]
-    return joined.select(*rows.columns, *added)
+    route = F.xxhash64(*keys).alias("_route")
+    joined = rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how)
+    names = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr([f"`{name}`" for name in names if name != "_route"])
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

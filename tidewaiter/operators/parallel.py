@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group."""
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -9,13 +9,14 @@ from tidewaiter.audit.report import (
     Audit,
     antidumping_items,
     price_comparison,
+    rows_of_declared_codes,
     undervaluation_summary,
 )
 from tidewaiter.manifests.lines import rejected_lines
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.schemas import MANIFEST, conform
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.tariff_files import read_tariff_files
 from tidewaiter.tariff.enrichment import Lookups
@@ -51,9 +52,10 @@ def report_tables(audit: Audit) -> dict[str, DataFrame]:
     }
     return {
         name: rows.sortWithinPartitions(*MANIFEST, *CODE) for name, rows in by_manifest.items()
-    } | {"new_tariff_rows": audit.new_tariff_rows}
+    } | {"new_tariff_rows": rows_of_declared_codes(audit.resolved, detail)}
 
 
+@temporary_checkpoints()
 def run_audit(
     lines: DataFrame, tariff: DataFrame, lookups: Lookups, as_of: date, store: Store
 ) -> Snapshot:
@@ -62,6 +64,7 @@ def run_audit(
     return store.publish(tables | {"rejected_lines": rejected_lines(lines)})
 
 
+@temporary_checkpoints()
 def run_audit_from_files(
     manifest_files: DataFrame,
     tariff: DataFrame,

@@ -16,7 +16,7 @@ from tidewaiter.manifests.lines import rejected_lines
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST, conform
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
 
 # The six documents and their two footers, each with the order of a consignment's rows.
@@ -67,6 +67,7 @@ def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str,
     } | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
 
 
+@temporary_checkpoints()
 def run_clearance(
     lines: DataFrame, params: DataFrame, senders: DataFrame, as_of: date, store: Store
 ) -> Snapshot:
@@ -75,6 +76,7 @@ def run_clearance(
     return store.publish(tables | {"rejected_lines": rejected_lines(lines)})
 
 
+@temporary_checkpoints()
 def run_clearance_from_files(
     manifest_files: DataFrame, params: DataFrame, sender_files: DataFrame, as_of: date, store: Store
 ) -> Snapshot:

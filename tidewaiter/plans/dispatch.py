@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewaiter.audit.report import Audit
@@ -19,9 +19,9 @@ from tidewaiter.operators.parallel import concurrently
 from tidewaiter.plans.audit import report_tables
 from tidewaiter.plans.clearance import pack_tables
 from tidewaiter.schemas import MANIFEST
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load_all
 from tidewaiter.tariff.enrichment import Lookups
 
 DONE = "done"
@@ -44,20 +44,20 @@ def request_statuses(params: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+@temporary_checkpoints()
 def run_requests(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -> Snapshot:
     """Publish the requested audits and clearance packs together with a `request_log`.
 
     All inputs are checked before anything is written, and a rerun replaces the earlier output.
     """
-    lines, params, senders, tariff = (
-        load(spark, input_dir, table)
-        for table in ("manifest_lines", "manifest_params", "senders", "tariff")
+    lines, params, senders, tariff = load_all(
+        spark, input_dir, "manifest_lines", "manifest_params", "senders", "tariff"
     )
     lookups = Lookups.load(spark, input_dir)
     requests = checkpoint(request_statuses(params, lines))
     job, done = F.col("job"), F.col("status") == DONE
 
-    def lines_of(wanted) -> DataFrame:
+    def lines_of(wanted: Column) -> DataFrame:
         return lookup(lines, requests.where(wanted).select(MANIFEST), MANIFEST, "left_semi")
 
     settings = clearance_settings(params, senders)

@@ -9,7 +9,7 @@ from tidewaiter.functions.codes import cn8
 from tidewaiter.manifests.lines import valid_lines
 from tidewaiter.operators.joins import lookup
 from tidewaiter.schemas import conform
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Question, Service
 from tidewaiter.tariff.enrichment import Lookups, unlisted
@@ -40,6 +40,7 @@ class Fetcher:
         self._retry_failures = retry_failures
         self._answers_per_commit = answers_per_commit
 
+    @temporary_checkpoints()
     def fetch_missing(self, lines: DataFrame, tariff: DataFrame) -> Snapshot:
         """Fetch each unlisted code's page and, where that is usable, its other two answers."""
         declared = valid_lines(conform(lines, "manifest_lines")).select(CODE).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewaiter.manifests.lines import drop_copies
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.schemas import CELLS, LINE, MANIFEST, TARIFF_HEADERS, conform
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.tariff_files import read_tariff_files
 from tidewaiter.tariff.table import apply_updates, invalid_rows, starting_table
@@ -32,6 +32,7 @@ def store_tariff(tariff: DataFrame, store: Store) -> Snapshot:
     return store.publish({"tariff": starting_table(tariff), "bad_tariff_rows": invalid_rows(tariff)})
 
 
+@temporary_checkpoints()
 def merge_tariff_files(files: DataFrame, store: Store) -> Snapshot:
     """Apply tariff files to the stored tariff, in any order and any number of times."""
     updates = checkpoint(read_tariff_files(files))

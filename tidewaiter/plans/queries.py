@@ -3,6 +3,8 @@
 Each publishes to a new store in the session's scratch folder and returns what it reads back.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewaiter.audit.report import Audit
@@ -14,23 +16,23 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.plans import audit, clearance, dispatch, exports, fetch, intake, resumable
 from tidewaiter.schemas import CONSIGNMENT, TARIFF_COLUMNS
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, checkpoint_all
 from tidewaiter.sinks.store import Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Archive
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load_all
 from tidewaiter.tariff.enrichment import Lookups, new_tariff_rows
 
 
 def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Audit every manifest, publish the six report tables and return the detail."""
-    lines, tariff = _load(spark, folder, "manifest_lines", "tariff")
+    lines, tariff = load_all(spark, folder, "manifest_lines", "tariff")
     lookups, store = Lookups.load(spark, folder), Store.scratch(spark, "audit")
     return audit.run_audit(lines, tariff, lookups, REPORT_DATE, store).read("detail")
 
 
 def audit_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the uploaded workbooks against the updated tariff, and count what was found in each."""
-    inputs = _load(spark, folder, "manifest_files", "tariff", "tariff_files")
+    inputs = load_all(spark, folder, "manifest_files", "tariff", "tariff_files")
     lookups, store = Lookups.load(spark, folder), Store.scratch(spark, "audit")
     report = audit.run_audit_from_files(*inputs, lookups, REPORT_DATE, store)
     return audit.file_audit_summary(report)
@@ -38,14 +40,14 @@ def audit_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def clearance_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every consignment's documents and return an index of what was written."""
-    inputs = _load(spark, folder, "manifest_lines", "manifest_params", "senders")
+    inputs = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     pack = clearance.run_clearance(*inputs, REPORT_DATE, Store.scratch(spark, "clearance"))
     return clearance.pack_index(pack)
 
 
 def clearance_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the documents of the uploaded workbooks and return their bill summaries."""
-    inputs = _load(spark, folder, "manifest_files", "manifest_params", "sender_files")
+    inputs = load_all(spark, folder, "manifest_files", "manifest_params", "sender_files")
     store = Store.scratch(spark, "clearance")
     return clearance.run_clearance_from_files(*inputs, REPORT_DATE, store).read("bill_summary")
 
@@ -57,21 +59,20 @@ def run_requested_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_clearance_pack(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: abandon a clearance run in its last wave, restart it, report the outcome."""
-    inputs = _load(spark, folder, "manifest_lines", "manifest_params", "senders")
+    """A recovery drill: stop a clearance run before its last commit, then restart it."""
+    inputs = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     store = Store.scratch(spark, "clearance")
     stopped = resumable.ResumableClearance(*inputs, REPORT_DATE, store)
-    *finished, unfinished = stopped.waves(2)
-    for wave in finished:
-        stopped.write(wave).commit()
-    stopped.write(unfinished)
+    written = concurrently(*(partial(stopped.write, wave) for wave in stopped.waves(2)))
+    for change in written[:-1]:
+        change.commit()
     restarted = resumable.ResumableClearance(*inputs, REPORT_DATE, Store(spark, store.root))
     return resumable.progress(restarted.run(waves=1))
 
 
 def merge_manifest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lines after each new or corrected workbook has replaced its whole manifest."""
-    lines, files = _load(spark, folder, "manifest_lines", "manifest_files")
+    lines, files = load_all(spark, folder, "manifest_lines", "manifest_files")
     store = Store.scratch(spark, "lines")
     _, uploads = concurrently(lambda: intake.store_lines(lines, store), lambda: Uploads(files))
     return intake.merge_uploads(uploads, store).read("manifest_lines")
@@ -79,7 +80,7 @@ def merge_manifest_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_tariff(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tariff after the tariff files are merged in, with one row per code."""
-    tariff, files = _load(spark, folder, "tariff", "tariff_files")
+    tariff, files = load_all(spark, folder, "tariff", "tariff_files")
     store = Store.scratch(spark, "tariff")
     intake.store_tariff(tariff, store)
     merged = intake.merge_tariff_files(files, store)
@@ -88,7 +89,7 @@ def upsert_tariff(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
     """New tariff rows for unknown codes from the stored lookups, handed over as tariff files."""
-    lines, tariff = _load(spark, folder, "manifest_lines", "tariff")
+    lines, tariff = load_all(spark, folder, "manifest_lines", "tariff")
     resolutions = Lookups.load(spark, folder).resolve(valid_lines(lines), tariff, REPORT_DATE)
     store = Store.scratch(spark, "hand-over")
     return intake.hand_over_tariff_rows(new_tariff_rows(resolutions), store).read("new_tariff_rows")
@@ -96,9 +97,9 @@ def enrich_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_missing_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the answers for each unknown code once, here from the archive, and report failures."""
-    lines, tariff = _load(spark, folder, "manifest_lines", "tariff")
+    lines, tariff = load_all(spark, folder, "manifest_lines", "tariff")
     tables = [question.table for question in (PAGE, STATISTICS, TRANSLATION)]
-    archive = Archive(dict(zip(tables, _load(spark, folder, *tables))))
+    archive = Archive(dict(zip(tables, load_all(spark, folder, *tables))))
     fetched = fetch.Fetcher(archive, Store.scratch(spark, "lookups")).fetch_missing(lines, tariff)
     asked = fetched.read(PAGE.table)
     resolutions = fetch.fetched_lookups(fetched).resolve(asked, tariff, REPORT_DATE)
@@ -118,14 +119,14 @@ def export_declaration_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_audit_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write one audit workbook per manifest, and return each sheet's counts as read back."""
-    audited = Audit.load(spark, folder, REPORT_DATE)
-    index = exports.export_audit_workbooks(audited, Store.scratch(spark, "export"))
+    report = checkpoint_all(audit.report_tables(Audit.load(spark, folder, REPORT_DATE)))
+    index = exports.export_audit_workbooks(report, Store.scratch(spark, "export"))
     return exports.audit_workbook_contents(index)
 
 
 def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's printable invoice, packing list and code summary; list the files."""
-    lines, params, senders = _load(spark, folder, "manifest_lines", "manifest_params", "senders")
+    lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     pack = clearance.pack_tables(lines, clearance_settings(params, senders), REPORT_DATE)
     index = exports.export_printable_packs(pack, Store.scratch(spark, "export"))
     contents = pack["consignment_totals"].select(
@@ -144,7 +145,3 @@ def export_bill_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each manifest's bill summary as a workbook for the carrier; list the files."""
     summary = checkpoint(documents.bill_summary(spark, folder))
     return exports.export_bill_workbooks(summary, Store.scratch(spark, "export"))
-
-
-def _load(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    return [load(spark, folder, table) for table in tables]

@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.clearance.requests import clearance_settings
@@ -12,6 +12,7 @@ from tidewaiter.manifests.lines import is_valid, rejected_lines
 from tidewaiter.operators.joins import lookup
 from tidewaiter.plans.clearance import pack_tables
 from tidewaiter.schemas import MANIFEST, conform
+from tidewaiter.sinks.scratch import temporary_checkpoints
 from tidewaiter.sinks.store import Change, Snapshot, Store
 
 DEFAULT_WAVES = 8
@@ -63,6 +64,7 @@ class ResumableClearance:
         bounds = [first - 1, *sorted(inner), last]
         return [self._pending.where(manifest.between(a + 1, b)) for a, b in pairwise(bounds)]
 
+    @temporary_checkpoints()
     def write(self, wave: DataFrame) -> Change:
         """Write a wave's documents. Nobody sees them until the returned change is committed."""
         finished = wave.select(*MANIFEST, F.lit(self.attempt).alias("attempt")).distinct()
@@ -78,7 +80,7 @@ class ResumableClearance:
 def progress(pack: Snapshot) -> DataFrame:
     """What is published for each manifest with documents, and the `attempt` that finished it."""
 
-    def per_manifest(table: str, *aggregates) -> DataFrame:
+    def per_manifest(table: str, *aggregates: Column) -> DataFrame:
         return pack.read(table).groupBy(MANIFEST).agg(*aggregates)
 
     rows = F.count("*")

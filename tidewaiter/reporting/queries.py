@@ -7,7 +7,7 @@ from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.manifests.queries import accepted_lines
 from tidewaiter.reporting import quality, senders, trade, traffic
 from tidewaiter.sinks.store import Store
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load, load_all
 
 
 def trade_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,7 @@ def approx_distinct_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Each exporter's manifests, cartons, value and freight by month, with a running total."""
-    lines, params, book = (
-        load(spark, folder, table) for table in ("manifest_lines", "manifest_params", "senders")
-    )
+    lines, params, book = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     return senders.monthly_statements(Cargo(lines).weighed, clearance_settings(params, book))
 
 

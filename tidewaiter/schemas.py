@@ -160,4 +160,4 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"column {field.name} is {found[field.name]}, expected {expected}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(INPUTS[table].names)
+    return rows if list(found) == INPUTS[table].names else rows.selectExpr(INPUTS[table].names)

@@ -1,7 +1,5 @@
 """Declared prices measured against other declarations, with no official benchmark needed."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tidewaiter.audit.report import ITEM
 from tidewaiter.functions.dates import utc_day
 from tidewaiter.functions.numbers import ratio, sums
 from tidewaiter.manifests.lines import drop_copies, value_per_kg
+from tidewaiter.operators.clipping import clip_outliers
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.medians import medians
 from tidewaiter.operators.skew import HotKeys
@@ -122,47 +121,11 @@ def price_bands(accepted: DataFrame) -> DataFrame:
 
 
 def clipped_peer_benchmarks(valid: DataFrame) -> DataFrame:
-    """Each code's geometric mean price over its items, after clipping slips until none is left.
-
-    Clipping only ever narrows a range of log prices, so a pass needs just that range per code,
-    and only the codes that the pass before it changed.
-    """
-    items = priced(valid).where(F.col("value_per_kg") > 0).select(ITEM).distinct()
-    histogram = checkpoint(items.groupBy(*CODE, F.log("value_per_kg").alias("x")).count())
-    remaining, passes = histogram.withColumn("mean", F.lit(0.0)), []
-    while True:
-        ranges = checkpoint(_clipping_ranges(remaining))
-        passes.append(ranges.withColumn("rounds", F.lit(len(passes))))
-        clipping = ranges.where("clips").select(*CODE, "mean", "low", "high")
-        if clipping.isEmpty():
-            break
-        remaining = lookup(histogram, clipping, CODE, "inner").where("x BETWEEN low AND high")
+    """Each code's geometric mean price over its items, after clipping slips until none is left."""
+    items = priced(valid).select(ITEM).distinct()
+    log_prices = items.groupBy(*CODE, F.log("value_per_kg").alias("x")).count()
     return (
-        reduce(DataFrame.union, passes)
-        .groupBy(CODE)
-        .agg(
-            F.max("kept").alias("observations"),
-            F.min("kept").alias("kept"),
-            F.max("rounds").alias("rounds"),
-            F.exp(F.max_by("mean", "rounds")).alias("peer_eur_kg"),
-        )
-    )
-
-
-def _clipping_ranges(remaining: DataFrame) -> DataFrame:
-    """Each code's mean, the range that survives clipping, and whether anything lies outside."""
-    # Moments about the last pass's mean keep the variance from being lost in rounding.
-    offset, weight = F.col("x") - F.col("mean"), F.col("count")
-    kept, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    mean = F.max("mean") + first / kept
-    variance = F.greatest(F.try_divide(second - first * first / kept, kept - 1), F.lit(0.0))
-    reach = CLIP_DEVIATIONS * F.sqrt(variance)
-    lowest, highest = F.min("x"), F.max("x")
-    outside = (lowest < mean - reach) | (highest > mean + reach)
-    return remaining.groupBy(CODE).agg(
-        kept.alias("kept"),
-        mean.alias("mean"),
-        F.greatest(lowest, mean - reach).alias("low"),
-        F.least(highest, mean + reach).alias("high"),
-        ((lowest < highest) & outside).alias("clips"),
+        clip_outliers(checkpoint(log_prices).dropna(), CODE, CLIP_DEVIATIONS)
+        .withColumn("mean", F.exp("mean"))
+        .withColumnsRenamed({"passes": "rounds", "mean": "peer_eur_kg"})
     )

@@ -12,6 +12,8 @@ SETTINGS = {
     # Manifests compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job runs hundreds of small plans; the default cache would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

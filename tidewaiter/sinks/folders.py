@@ -22,6 +22,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

@@ -1,16 +1,21 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewaiter.operators.parallel import concurrently
+from tidewaiter.sinks.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("checkpoints")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder named by `spark.checkpoint.dir`."""
@@ -22,11 +27,14 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     Unlike `DataFrame.checkpoint`, a Parquet table lets later steps prune columns and gives the
     planner a measured size to choose joins by. It is read in `spark`, by default the rows' own
-    session.
+    session, and lasts until the application ends.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    made = Folder(spark, path)
+    made.remove_at_exit()
+    _made_in_block.get([]).append(made)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -36,6 +44,19 @@ def checkpoint_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(tables, written))
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove the tables that `checkpoint` makes within a block or decorated function, after it."""
+    made: list[Folder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

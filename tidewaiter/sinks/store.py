@@ -88,9 +88,8 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    @property
-    def tables(self) -> list[str]:
-        return sorted(self._tables)
+    def read_all(self) -> dict[str, DataFrame]:
+        return {table: self.read(table) for table in sorted(self._tables)}
 
     def read(self, table: str) -> DataFrame:
         if table not in self:

@@ -1,7 +1,10 @@
 """Input tables stored as `<folder>/<table>.parquet`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewaiter.operators.parallel import concurrently
 from tidewaiter.schemas import SchemaError, conform
 from tidewaiter.sinks.folders import Folder
 
@@ -11,3 +14,7 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if not Folder(spark, folder).has(f"{table}.parquet"):
         raise SchemaError(f"{table}: there is no {table}.parquet in {folder}")
     return conform(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+
+
+def load_all(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    return concurrently(*(partial(load, spark, folder, table) for table in tables))

@@ -10,9 +10,16 @@ from tidewaiter.functions.dates import time_slot, utc_day
 from tidewaiter.functions.numbers import sums
 from tidewaiter.functions.text import or_blank
 from tidewaiter.manifests.cargo import Cargo
-from tidewaiter.manifests.lines import amounts, is_valid, rejected_lines, valid_lines, value_per_kg
+from tidewaiter.manifests.lines import (
+    cleaned_cells,
+    is_valid,
+    rejected_lines,
+    valid_lines,
+    value_per_kg,
+)
 from tidewaiter.operators import windows
 from tidewaiter.operators.joins import restrict
+from tidewaiter.operators.parallel import concurrently
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, LINE, MANIFEST
 from tidewaiter.sinks.scratch import checkpoint
@@ -35,18 +42,26 @@ def raise_alerts(
         F.when(is_undervalued(), "undervalued"),
     )
     priced = valid_lines(lines).withColumn("value_per_kg", value_per_kg())
+    # An aggregate, unlike `dropDuplicates`, merges a waybill's many lines before the shuffle.
+    # All rows of a batch share one timestamp, so an alert is new while its first is its last.
     raised = (
         with_tariff(priced, tariff, "import_eur_kg", "anti_dumping")
-        .withColumn("alert", F.explode(F.array_compact(findings)))
-        .select(*alert, "import_eur_kg")
-        .dropDuplicates(alert)
+        .withColumn("alert", F.explode(findings))
+        .dropna(subset=["alert"])
+        .withColumn("batch_at", F.current_timestamp())
+        .groupBy(*alert, "import_eur_kg")
+        .agg(F.min("batch_at").alias("first_at"), F.max("batch_at").alias("last_at"))
     )
-    return maintain(raised, store, lambda new, change: change.append({"alerts": new}), interval)
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        change.append({"alerts": batch.where("first_at = last_at").drop("first_at", "last_at")})
+
+    return maintain(raised, store, apply, interval)
 
 
 def keep_daily_intake(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep `daily_intake`: accepted and rejected lines, value and weight by day and destination."""
-    key, accepted, typed = ["day", "dest_country"], F.col("accepted"), amounts()
+    key, accepted, typed = ["day", "dest_country"], F.col("accepted"), cleaned_cells()
     totals = (
         lines.withColumn("accepted", is_valid())
         .select(
@@ -103,12 +118,14 @@ def keep_consignments(
     settings = checkpoint(clearance_settings(params))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        new = checkpoint(batch.sortWithinPartitions(MANIFEST), store.spark)
-        change.append({"lines": new.where(is_valid()), "rejected_lines": rejected_lines(new)})
-        touched = Cargo(restrict(change.read("lines"), new, "manifest_id"))
+        concurrently(
+            lambda: change.append({"lines": batch.where(is_valid())}),
+            lambda: change.upsert("rejected_lines", rejected_lines(batch), LINE),
+        )
+        touched = Cargo(restrict(change.read("lines"), batch, "manifest_id"))
         change.upsert("consignments", consignment_figures(touched, settings), MANIFEST)
 
-    return maintain(lines.dropDuplicates(LINE), store, apply, interval)
+    return maintain(lines, store, apply, interval)
 
 
 def consignment_figures(cargo: Cargo, settings: DataFrame) -> DataFrame:

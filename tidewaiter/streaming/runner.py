@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewaiter.schemas import INPUTS, conform
-from tidewaiter.sinks.scratch import scratch_path
+from tidewaiter.sinks.scratch import scratch_path, temporary_checkpoints
 from tidewaiter.sinks.store import Change, Store
 
 FILES_PER_BATCH = 1_000
+
+# The least number of batches, and of files in each, that a replayed table is cut into.
 REPLAY_BATCHES = 3
+REPLAY_FILES_PER_BATCH = 4
 
 
 def arrivals(
@@ -27,13 +30,11 @@ def arrivals(
 
 def replay(rows: DataFrame, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of several batches, to backfill a streaming job."""
-    spark = rows.sparkSession
-    files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    files_per_batch = math.ceil(files / batches)
-    folder = scratch_path(spark, "replay")
-    conform(rows, table).repartition(files_per_batch * batches).write.parquet(folder)
-    written = len(spark.read.schema(INPUTS[table]).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, min(math.ceil(written / batches), FILES_PER_BATCH))
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "replay")
+    file_rows = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
+    conform(rows, table).write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    files = len(spark.read.schema(INPUTS[table]).parquet(folder).inputFiles())
+    return arrivals(spark, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))
 
 
 def maintain(
@@ -57,7 +58,8 @@ def maintain(
             # The stream's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, change)
+        with temporary_checkpoints():
+            apply(batch, change)
         change.notes["batch_id"] = batch_id
         change.commit()
 

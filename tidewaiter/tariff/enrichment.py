@@ -11,7 +11,7 @@ from tidewaiter.manifests.lines import drop_copies
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.picks import last_per
 from tidewaiter.schemas import TARIFF_COLUMNS, conform
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load_all
 from tidewaiter.tariff.pages import newest_pages, parse_pages
 from tidewaiter.tariff.statistics import BENCHMARK_YEAR, CN8, newest_responses, parse_responses
 from tidewaiter.tariff.table import CODE, clean_tariff, listed_codes
@@ -69,8 +69,7 @@ class Lookups:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        tables = ("tariff_pages", "trade_stats", "translations")
-        return cls(*(load(spark, folder, table) for table in tables))
+        return cls(*load_all(spark, folder, "tariff_pages", "trade_stats", "translations"))
 
     def resolve(self, rows: DataFrame, tariff: DataFrame, as_of: date) -> DataFrame:
         """A would-be tariff row for each code in `rows` that the tariff lacks.

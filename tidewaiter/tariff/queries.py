@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewaiter.functions.dates import REPORT_DATE
 from tidewaiter.manifests.lines import valid_lines
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Store
 from tidewaiter.sources import tariff_files
-from tidewaiter.sources.tables import load
+from tidewaiter.sources.tables import load, load_all
 from tidewaiter.tariff import enrichment, history, pages, statistics
 from tidewaiter.tariff.enrichment import Lookups
 
 
 def read_tariff_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of all tariff files. Those with a problem are quarantined with their line."""
-    rows = tariff_files.read_tariff_files(load(spark, folder, "tariff_files"))
+    rows = checkpoint(tariff_files.read_tariff_files(load(spark, folder, "tariff_files")))
     bad_rows = rows.dropna(subset=["problem"])
     Store.scratch(spark, "quarantine").publish({"bad_tariff_updates": bad_rows})
     return rows.drop("received_at", "raw_line")
@@ -54,9 +55,8 @@ def import_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 def translate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Each looked-up code's description in Chinese, showing those still untranslated."""
-    return enrichment.translated_descriptions(
-        load(spark, folder, "tariff_pages"), load(spark, folder, "translations")
-    )
+    stored = load_all(spark, folder, "tariff_pages", "translations")
+    return enrichment.translated_descriptions(*stored)
 
 
 def extend_tariff(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +69,7 @@ def extend_tariff(spark: SparkSession, folder: str) -> DataFrame:
 
 def tariff_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which stored tariff rows the newest pages and statistics show to be out of date."""
-    tables = ("tariff", "tariff_pages", "trade_stats")
-    return history.tariff_drift(*(load(spark, folder, table) for table in tables))
+    return history.tariff_drift(*load_all(spark, folder, "tariff", "tariff_pages", "trade_stats"))
 
 
 def duty_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +79,4 @@ def duty_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def duty_at_receipt(spark: SparkSession, folder: str) -> DataFrame:
     """The duty and flag known when each line was received, for audits after the fact."""
-    return history.duty_at_receipt(
-        load(spark, folder, "manifest_lines"), load(spark, folder, "tariff_pages")
-    )
+    return history.duty_at_receipt(*load_all(spark, folder, "manifest_lines", "tariff_pages"))

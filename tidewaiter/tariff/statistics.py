@@ -16,12 +16,14 @@ RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 def entries(body: Column, year: int = BENCHMARK_YEAR) -> Column:
     """A response's imports by country, in euros and kilograms; null if it is malformed."""
-    # The parser stops after the first JSON value. Enclosing the body exposes anything behind it.
-    document = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}')))
-    rows = F.when(
-        F.try_variant_get(document, "$.whole", "boolean"),
-        F.try_variant_get(document, "$.body.rows", "array<variant>"),
+    # The parser stops after the first JSON value, so a marker shows that nothing else follows.
+    values = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"end":true}]')),
+        "array<struct<rows: array<variant>, end: boolean>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    whole = F.filter(F.array(values), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).end)
+    rows = F.get(F.flatten(whole), 0).rows
 
     def as_text(row: Column) -> Column:
         sample = f"$.samples['{year:d}']"
@@ -44,8 +46,10 @@ def entries(body: Column, year: int = BENCHMARK_YEAR) -> Column:
 
 def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
     """One row per stored response and country."""
-    return once_per(conform(stats, "trade_stats"), RESPONSE).select(
-        *RESPONSE, *CN8, F.inline(entries(F.col("body"), year))
+    return (
+        once_per(conform(stats, "trade_stats"), RESPONSE)
+        .select(*RESPONSE, *CN8, F.inline(entries(F.col("body"), year)))
+        .select(*RESPONSE, "row_pos", *CN8, "country", "import_value_eur", "import_kg")
     )
 
 
