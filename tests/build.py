@@ -80,7 +80,9 @@ def request(request_id: int, manifest_id: int = 1, job_option: str | None = "2",
 
 def section(title: str, *measures: tuple[str, str, str]) -> str:
     """A section of a tariff page, from the area, type and rate of each measure."""
-    rows = "".join(f"{area}\n\n{kind}\n\n<b>{rate}</b>" + "\n" * 16 for area, kind, rate in measures)
+    rows = "".join(
+        f"{area}\n\n{kind}\n\n<b>{rate}</b>" + "\n" * 16 for area, kind, rate in measures
+    )
     return f'<div class="panel meas-header">{title}' + "\n" * 19 + f"<div>{rows}</div></div>"
 
 
@@ -171,7 +173,9 @@ def workbook(sheets: dict[str, str], strings: str = "") -> bytes:
 
 def headed(headers: dict[str, str], rows: list[dict]) -> str:
     """The markup of a sheet with a header row."""
-    return sheet_data([list(headers.values()), *([row.get(name) for name in headers] for row in rows)])
+    return sheet_data(
+        [list(headers.values()), *([row.get(name) for name in headers] for row in rows)]
+    )
 
 
 def manifest_workbook(lines: list[dict]) -> bytes:

@@ -1,11 +1,19 @@
-"""A small, made-up set of tables in which the rare cases are common and a few keys hold most rows."""
+"""Small, made-up tables in which the rare cases are common and a few keys hold most rows."""
 
 import random
 from pathlib import Path
 
 from tests import build
 
-_CODES = ["0901210000", "6109100010", "6109100090", "8712003000", "9503007000", "9503007010", "8471"]
+_CODES = [
+    "0901210000",
+    "6109100010",
+    "6109100090",
+    "8712003000",
+    "9503007000",
+    "9503007010",
+    "8471",
+]
 _TEXTS = [None, "", " ", "Toy", "toy ", "Men's [XL]", 'a,"b"\n', "é", "é", "😀", "ｚ"]
 _NUMBERS = ["1", "2.5", " 12.0 ", "0.335", "40", "7", "5E-2", "0", "-1.2", "6.75", "2,50", None]
 
@@ -22,7 +30,9 @@ def write(path: Path) -> str:
     def cells() -> dict:
         return {
             "received_at": instant(),
-            "carton_id": skewed("CTN0001", "10", "2", "箱子箱子箱子", "CTN0002", "CTN0003", "", None),
+            "carton_id": skewed(
+                "CTN0001", "10", "2", "箱子箱子箱子", "CTN0002", "CTN0003", "", None
+            ),
             "unit_price": chance.choice(_NUMBERS),
             "quantity": chance.choice(_NUMBERS),
             "gross_kg": chance.choice(_NUMBERS),
@@ -31,11 +41,17 @@ def write(path: Path) -> str:
             "vat_no": skewed("BE01", "be 01-1", "FR02", "DE/03", "", None),
             "master_bill": skewed("784-1", "784-2", None),
             "regime": skewed("4200", "GVR deferred", "gvr", None),
-            "consignee": skewed("Example Trading BV", "EXAMPLE Tradng BV ", "example trading b", None),
+            "consignee": skewed(
+                "Example Trading BV", "EXAMPLE Tradng BV ", "example trading b", None
+            ),
             "postcode": skewed("1000.0", "1000", None),
             "dest_country": skewed("BE", "FR", "", None),
-            "product_url": skewed("https://a.example/1?x", "https://a.example/1", "http://b#", None),
-        } | {name: chance.choice(_TEXTS) for name in ("name_en", "name_zh", "eori", "street", "city")}
+            "product_url": skewed(
+                "https://a.example/1?x", "https://a.example/1", "http://b#", None
+            ),
+        } | {
+            name: chance.choice(_TEXTS) for name in ("name_en", "name_zh", "eori", "street", "city")
+        }
 
     lines = [build.line(n, skewed(1, 2, 3, 4), **cells()) for n in range(700)]
     lines += [row | {"manifest_id": 12} for row in lines if row["manifest_id"] == 2]
@@ -95,5 +111,8 @@ def write(path: Path) -> str:
         ],
         tariff_pages=pages + pages[:30],
         trade_stats=stats + stats[:30],
-        translations=[build.translation(1, "Toys", "旧"), build.translation(2, "Toys", "玩具", "2")],
+        translations=[
+            build.translation(1, "Toys", "旧"),
+            build.translation(2, "Toys", "玩具", "2"),
+        ],
     )

@@ -52,7 +52,10 @@ def declarations(folder: str) -> dict[tuple, list[list[str]]]:
     }
 
 
-@given(st.lists(st.text(min_size=1) | st.sampled_from(["_x0041_", "_x0041", "\r\n", "<#>"]), min_size=1))
+AWKWARD = st.sampled_from(["_x0041_", "_x0041", "\r\n", "<#>"])
+
+
+@given(st.lists(st.text(min_size=1) | AWKWARD, min_size=1))
 def test_any_text_survives_a_workbook(pieces):
     text, content = "".join(pieces), io.BytesIO()
     xlsx.write_workbook({"S": []}, content, iter([(0, xlsx.text_cell(30, text, xlsx.PLAIN), 0, 1)]))
@@ -104,8 +107,9 @@ def test_audit_workbooks_hold_each_manifests_report(spark, odd):
         header, *rows = sheets[sheet]
         assert (list(sheets), header) == (REPORT, report[sheet].column_names)
         assert sorted(rows) == sorted(map(texts, expected))
-        assert [row[header.index("hs_code")] for row in rows] == sorted(r["hs_code"] for r in expected)
-        assert (row_count, codes) == (len(expected), len({row["hs_code"] for row in expected}))
+        in_order = sorted(row["hs_code"] for row in expected)
+        assert [row[header.index("hs_code")] for row in rows] == in_order
+        assert (row_count, codes) == (len(in_order), len(set(in_order)))
 
 
 def test_the_printable_pack_has_heads_merged_cells_and_totals(spark, tmp_path):
@@ -128,10 +132,21 @@ def test_the_printable_pack_has_heads_merged_cells_and_totals(spark, tmp_path):
         ["Exporter", "Sender & Co", "Invoice no.", "HBL - 784-1 - 1"],
         ["Reference no.", "784-1 - 1", "Date", "15/07/2022"],
     ]
-    assert [(row[0], row[-1]) for row in invoice[-5:-2]] == [("1", "WB1"), ("2", "WB2"), ("3", "WB2")]
-    assert invoice[-2:] == [["Total", "30", "60.0000", "12.90", "15.000"], ["Freight in the EU", "900"]]
+    assert [(row[0], row[-1]) for row in invoice[-5:-2]] == [
+        ("1", "WB1"),
+        ("2", "WB2"),
+        ("3", "WB2"),
+    ]
+    assert invoice[-2:] == [
+        ["Total", "30", "60.0000", "12.90", "15.000"],
+        ["Freight in the EU", "900"],
+    ]
     assert packing[-1] == ["Total", "2", "30", "12.90", "15.000"]
-    assert [row[:2] for row in summary[1:]] == [["0901210000", "10"], ["6109100010", "20"], ["Total", "30"]]
+    assert [row[:2] for row in summary[1:]] == [
+        ["0901210000", "10"],
+        ["6109100010", "20"],
+        ["Total", "30"],
+    ]
     markup = [zipfile.ZipFile(path).read(f"xl/worksheets/sheet{n}.xml").decode() for n in (1, 2, 3)]
     merged = [re.findall(r'mergeCell ref="(.*?)"', sheet) for sheet in markup]
     assert merged == [["M21:M22"], ["G6:G7"], []]
@@ -139,14 +154,19 @@ def test_the_printable_pack_has_heads_merged_cells_and_totals(spark, tmp_path):
 
 
 def test_declaration_workbooks_hold_exactly_the_items(spark, odd):
-    index = tuples(queries.export_declaration_workbooks(spark, odd), "path", "manifest_id", "vat_no")
+    index = tuples(
+        queries.export_declaration_workbooks(spark, odd), "path", "manifest_id", "vat_no"
+    )
     assert {tuple(key): sheets_of(path)["Begate file"] for path, *key in index} == declarations(odd)
 
 
 def test_bill_workbooks_list_house_bills_before_their_total(spark, odd):
     expected = grouped("bill_summary", odd, "manifest_id")
-    for manifest_id, path in tuples(queries.export_bill_workbooks(spark, odd), "manifest_id", "path"):
-        bills = sorted(expected.pop((manifest_id,)), key=lambda row: (row["is_total"], row["vat_no"]))
+    index = queries.export_bill_workbooks(spark, odd)
+    for manifest_id, path in tuples(index, "manifest_id", "path"):
+        bills = sorted(
+            expected.pop((manifest_id,)), key=lambda row: (row["is_total"], row["vat_no"])
+        )
         rows = [list(BILL_HEADERS.values()), *(texts(bill, BILL_HEADERS) for bill in bills)]
         assert sheets_of(path) == {"税号信息总结": rows}
     assert not expected
@@ -156,7 +176,9 @@ def test_rows_beyond_a_sheets_capacity_continue_in_further_volumes(spark, tmp_pa
     setting(HOT_ROWS_SETTING, 10)
     rows = spark.range(27).withColumn("key", F.when(F.col("id") < 25, "long").otherwise("short"))
     sheet = table_sheet("S", rows, {"id": "Number"}, rank=F.col("id"))
-    index = write_workbooks([sheet], ["key"], F.concat(F.lit(f"{tmp_path}/"), "key"), volume_rows=10)
+    index = write_workbooks(
+        [sheet], ["key"], F.concat(F.lit(f"{tmp_path}/"), "key"), volume_rows=10
+    )
     assert {Path(path).name: sheets_of(path)["S"] for (path,) in tuples(index, "path")} == {
         name: [["Number"], *([str(n)] for n in numbers)]
         for name, numbers in {

@@ -64,7 +64,13 @@ def test_an_importer_is_known_whatever_its_spelling(spark):
     check(
         spark,
         text.importer_key,
-        {"be 01 - 2": "BE01", "BE01-12": "BE01", "BE01-123": "BE01-123", "é1-1-2": "é1-1", "-1": ""},
+        {
+            "be 01 - 2": "BE01",
+            "BE01-12": "BE01",
+            "BE01-123": "BE01-123",
+            "é1-1-2": "é1-1",
+            "-1": "",
+        },
     )
 
 

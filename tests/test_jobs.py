@@ -46,9 +46,11 @@ def test_the_pack_holds_every_document_and_serves_one_consignment(spark, sample,
     lengths = tuples(specified("manifest_totals", sample), "manifest_id", "line_count")
     assert tuples(pack.read("long_manifests")) == [row for row in lengths if row[1] >= 1980] != []
 
-    line_count, *largest = tuples(pack.read("consignment_totals"), "line_count", "manifest_id", "vat_no")[-1]
+    totals = pack.read("consignment_totals")
+    line_count, *largest = tuples(totals, "line_count", "manifest_id", "vat_no")[-1]
     own = clearance.consignment_pack(pack, *largest)
-    assert [row.position for row in own["invoice_lines"].collect()] == list(range(1, line_count + 1))
+    positions = [row.position for row in own["invoice_lines"].collect()]
+    assert positions == list(range(1, line_count + 1))
     assert own["hs_summary"].collect()[-1].is_total
     assert own["bill_summary"].count() == 1
 
@@ -70,7 +72,10 @@ def uploaded(tmp_path) -> str:
             build.upload(4, build.manifest_workbook([]), 2),
             build.upload(5, None, 3),
         ],
-        tariff=[build.tariff_row(1, "11", "1"), build.tariff_row(2, "22", anti_dumping="anti-dumping")],
+        tariff=[
+            build.tariff_row(1, "11", "1"),
+            build.tariff_row(2, "22", anti_dumping="anti-dumping"),
+        ],
         tariff_files=[build.upload(1, "hscode\timport_euro_kg\n11\t100")],
         manifest_params=[build.request(1, sender_code=7)],
         sender_files=[
@@ -157,7 +162,11 @@ def test_a_stopped_clearance_resumes_without_loss_or_repetition(spark, odd, stor
 
 
 def test_the_recovery_drill_needs_both_attempts_for_two_manifests(spark, tmp_path):
-    lines = [build.line(1, 5), build.line(1, 6), *(build.line(1, n, quantity="x") for n in (1, 2, 9))]
+    lines = [
+        build.line(1, 5),
+        build.line(1, 6),
+        *(build.line(1, n, quantity="x") for n in (1, 2, 9)),
+    ]
     outcome = queries.resume_clearance_pack(spark, build.folder(tmp_path, manifest_lines=lines))
     assert tuples(outcome) == [(5, 1, 1, 1, 20, 1300, 1), (6, 1, 1, 1, 20, 1300, 2)]
 
@@ -175,7 +184,8 @@ def test_an_upload_replaces_its_whole_manifest_and_no_other(spark, store):
     uploads = Uploads(build.table(spark, "manifest_files", files))
     for _ in range(2):
         merged = intake.merge_uploads(uploads, store)
-        assert tuples(merged.read("manifest_lines"), "manifest_id", "line_no", "file_id", "name_en") == [
+        lines = merged.read("manifest_lines")
+        assert tuples(lines, "manifest_id", "line_no", "file_id", "name_en") == [
             (1, 1, 1, "new"),
             (3, 1, None, "old"),
             (3, 2, None, "old"),
@@ -188,7 +198,9 @@ def test_an_upload_replaces_its_whole_manifest_and_no_other(spark, store):
 def test_fetching_from_the_archive_resolves_what_the_audit_resolves(spark, sample):
     report = queries.fetch_missing_lookups(spark, sample).toArrow()
     failed = set(tuples(specified("unresolved_codes", sample), "hs_code", "failed_step"))
-    resolved = {(code, None) for (code,) in tuples(specified("enrich_missing_codes", sample), "hs_code")}
+    resolved = {
+        (code, None) for (code,) in tuples(specified("enrich_missing_codes", sample), "hs_code")
+    }
     assert tuples(report, "hs_code", "failed_step") == sorted(failed | resolved)
     assert ("page", "not in the archive") in tuples(report, "failed_step", "page_error")
 
@@ -206,7 +218,11 @@ def test_a_stopped_fetch_asks_only_for_what_it_still_lacks(spark, store):
             return archive.ask(question, keys)
 
     asked, codes = [], [f"95030070{n}0" for n in range(8)]
-    stored = {PAGE: [build.page(n, code) for n, code in enumerate(codes)], STATISTICS: [], TRANSLATION: []}
+    stored = {
+        PAGE: [build.page(n, code) for n, code in enumerate(codes)],
+        STATISTICS: [],
+        TRANSLATION: [],
+    }
     archive = Archive({q.table: build.table(spark, q.table, rows) for q, rows in stored.items()})
     lines = [build.line(n, hs_code=code) for n, code in enumerate([*codes, *codes, "11"])]
     inputs = (

@@ -10,7 +10,11 @@ from tests import build
 from tests.compare import specified, tuples
 from tidewaiter.models import queries
 
-PREDICTORS = [queries.suggest_hs_heading, queries.predict_piece_weight, queries.predict_undervaluation]
+PREDICTORS = [
+    queries.suggest_hs_heading,
+    queries.predict_piece_weight,
+    queries.predict_undervaluation,
+]
 LATER = build.at(days=100)
 
 
@@ -45,14 +49,17 @@ def test_piece_weights_halve_the_error_of_one_median(spark, sample, lines, repor
     assert len(scores) == lines.is_later.sum()
     assert errors.median() <= np.log(one_median / scores.piece_kg).abs().median() / 2
     assert reported()["median_log_error"] == pytest.approx(errors.median(), rel=0.01)
-    assert errors[scores.doubtful].min() > np.log(2.999) and errors[~scores.doubtful].max() < np.log(3.001)
+    assert errors[scores.doubtful].min() > np.log(2.999)
+    assert errors[~scores.doubtful].max() < np.log(3.001)
 
 
 def test_undervalued_lines_are_ranked_above_others(spark, sample, lines, reported):
     scores = queries.predict_undervaluation(spark, sample).toPandas()
     assert len(scores) == lines.is_later.sum()
     assert scores.probability.between(0, 1).all()
-    hits, misses = (scores.probability[scores.undervalued == label].to_numpy() for label in (True, False))
+    hits, misses = (
+        scores.probability[scores.undervalued == label].to_numpy() for label in (True, False)
+    )
     area = (np.sign(hits[:, None] - misses).mean() + 1) / 2
     assert area >= 0.75
     assert reported()["area_under_roc"] == pytest.approx(area, abs=0.001)

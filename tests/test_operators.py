@@ -25,7 +25,9 @@ def test_only_keys_over_the_limit_are_hot(spark, setting):
     keys = ["big"] * 9 + ["even"] * 3 + [None] * 5
     rows = spark.createDataFrame([(key,) for key in keys], "key string")
     routed = HotKeys.find(rows, ["key"]).route(
-        rows, lambda part: part.withColumn("hot", F.lit(0)), lambda part: part.withColumn("hot", F.lit(1))
+        rows, lambda part: part.withColumn("hot", F.lit(0)), lambda part: part.withColumn(
+            "hot", F.lit(1)
+        )
     )
     assert Counter(tuples(routed)) == {("big", 1): 9, ("even", 0): 3, (None, 0): 5}
 
@@ -33,7 +35,9 @@ def test_only_keys_over_the_limit_are_hot(spark, setting):
 def test_windows_agree_with_brute_force(spark, either_way):
     chance = random.Random(2)
     groups = {
-        key: [(n, chance.randint(-5, 9), n if chance.random() < 0.03 else None) for n in range(size)]
+        key: [
+            (n, chance.randint(-5, 9), n if chance.random() < 0.03 else None) for n in range(size)
+        ]
         for key, size in {"a": 1, "b": 300, "c": 2, "d": 4, "e": 70}.items()
     }
     rows = [(key, *row) for key, group in groups.items() for row in group]
@@ -80,7 +84,9 @@ def test_asof_join_agrees_with_brute_force(spark, either_way, direction):
 
     def nearest(key, time):
         if direction == "backward":
-            return max((e[1:] for e in events if e[0] == key and e[1] <= time), default=(None, None))
+            return max(
+                (e[1:] for e in events if e[0] == key and e[1] <= time), default=(None, None)
+            )
         return min((e[1:] for e in events if e[0] == key and e[1] >= time), default=(None, None))
 
     joined = asof_join(
@@ -108,18 +114,28 @@ def test_clipping_repeats_until_nothing_goes(spark, either_way):
         "alone": [2.0],
         "equal": [0.1] * 30,
         "one slip": [0.7] * 20 + [0.8],
-        "slips of all sizes": [round(chance.gauss(3, 0.1), 2) for _ in range(200)] + [4.0, 30.0, -9e3],
+        "slips of all sizes": [round(chance.gauss(3, 0.1), 2) for _ in range(200)] + [
+            4.0,
+            30.0,
+            -9e3,
+        ],
     }
 
     def clipped(values, passes=0):
         mean = statistics.mean(values)
         reach = 3 * statistics.stdev(values) if len(values) > 1 else 0
         kept = [value for value in values if abs(value - mean) <= reach]
-        return (len(kept), passes, pytest.approx(mean)) if kept == values else clipped(kept, passes + 1)
+        if kept != values:
+            return clipped(kept, passes + 1)
+        return len(kept), passes, pytest.approx(mean)
 
     rows = [(key, *pair) for key, values in groups.items() for pair in Counter(values).items()]
-    result = clip_outliers(spark.createDataFrame(rows, "key string, x double, count long"), ["key"], 3)
-    assert tuples(result) == [(key, len(values), *clipped(values)) for key, values in groups.items()]
+    result = clip_outliers(
+        spark.createDataFrame(rows, "key string, x double, count long"), ["key"], 3
+    )
+    assert tuples(result) == [
+        (key, len(values), *clipped(values)) for key, values in groups.items()
+    ]
 
 
 def test_components_follow_long_chains_and_big_stars(spark):

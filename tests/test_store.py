@@ -47,19 +47,23 @@ def test_the_second_of_two_writers_is_refused(store, rows):
     assert tuples(store.read("a")) == [(1, "first")]
 
 
-@pytest.mark.parametrize("max_parts", [16, 3])
-def test_upserts_replace_whole_keys_before_and_after_compaction(store, rows, monkeypatch, max_parts):
-    monkeypatch.setattr(store_module, "MAX_PARTS", max_parts)
+@pytest.mark.parametrize("per_merge", [8, 2])
+def test_upserts_replace_whole_keys_however_parts_are_merged(store, rows, monkeypatch, per_merge):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", per_merge)
     steps = [
         (rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), None),
         (rows((1, "e"), (4, "f")), None),
         (rows(), rows((2, ""), (4, ""))),
         (rows((4, "g"), (4, "g")), None),
+        (rows((5, "h")), None),
     ]
     for new, scope in steps:
         with store.change() as change:
             change.upsert("table", new, ["key"], scope)
-    assert tuples(store.read("table")) == [(1, "e"), (3, "d"), (4, "g"), (4, "g")]
+            change.append({"log": new})
+    assert tuples(store.read("table")) == [(1, "e"), (3, "d"), (4, "g"), (4, "g"), (5, "h")]
+    assert tuples(store.read("log"), "value") == [(value,) for value in "abcdefggh"]
+    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == min(per_merge, 5)
     with pytest.raises(ValueError, match="only upserts"):
         store.change().append({"table": rows()})
 

@@ -18,8 +18,8 @@ from tidewaiter.streaming import lines, queries, uploads
 from tidewaiter.streaming.runner import arrivals, replay
 
 
-def deliver(landing: Path, table: str, rows: list[dict]) -> None:
-    folder = landing / table
+def deliver(landing: Path, table: str, rows: list[dict], suffix: str = "") -> None:
+    folder = landing / f"{table}{suffix}"
     folder.mkdir(exist_ok=True)
     pq.write_table(build.arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
@@ -108,13 +108,25 @@ def test_replayed_workbooks_give_the_batch_totals(spark, sample):
     current = valid_lines(Uploads(load(spark, sample, "manifest_files")).current_lines)
     expected = current.groupBy("manifest_id", "file_id").sum("declared_value", "gross_kg")
     summary = queries.stream_workbook_intake(spark, sample).where("line_count > 0")
-    assert tuples(summary, "manifest_id", "file_id", "declared_value", "gross_kg") == tuples(expected)
+    totals = summary.select("manifest_id", "file_id", "declared_value", "gross_kg")
+    assert tuples(totals) == tuples(expected)
 
 
 @pytest.mark.parametrize("row_count, batches", [(0, 1), (60, 3)])
 def test_a_replay_comes_in_several_batches(spark, tmp_path, store, row_count, batches):
-    folder = build.folder(tmp_path / "input", manifest_lines=list(map(build.line, range(row_count))))
-    stream = replay(load(spark, folder, "manifest_lines"), "manifest_lines")
+    folder = build.folder(
+        tmp_path / "input", manifest_lines=list(map(build.line, range(row_count)))
+    )
+    stream = replay(spark, folder, "manifest_lines")
     lines.keep_daily_intake(stream, store).awaitTermination()
     assert store.version == batches
     assert sum(count for (count,) in tuples(store.read("daily_intake"), "accepted")) == row_count
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, store):
+    for n in range(6):
+        deliver(tmp_path, "manifest_lines", [build.line(n)], suffix=".parquet")
+    job = lines.keep_deliveries(replay(spark, str(tmp_path), "manifest_lines"), store)
+    job.awaitTermination()
+    assert str(tmp_path) in job.lastProgress["sources"][0]["description"]
+    assert (store.version, tuples(store.read("deliveries"), "line_count")) == (3, [(6,)])

@@ -67,9 +67,14 @@ def test_sample_pages_agree_with_the_standard_parser(sample):
 def test_measures_come_in_whole_groups_and_empty_sections_keep_their_number(spark):
     whole = build.section("Second", ("A", "Kind", "1 %"), ("B", "Kind", "2 %"))
     cut_off = whole[: whole.index("2 %")]
-    stored = [build.page(1, "01", html=build.section("First") + cut_off), build.page(2, "02", html=None)]
+    stored = [
+        build.page(1, "01", html=build.section("First") + cut_off),
+        build.page(2, "02", html=None),
+    ]
     table = build.table(spark, "tariff_pages", stored * 2)
-    assert tuples(pages.page_measures(table)) == [(1, "01", 1, 0, "Second", "A  ", "Kind  ", "1 %  ")]
+    assert tuples(pages.page_measures(table)) == [
+        (1, "01", 1, 0, "Second", "A  ", "Kind  ", "1 %  ")
+    ]
     assert tuples(pages.page_fields(table), "page_id", "page_code", "sections", "complete") == [
         (1, None, 2, False),
         (2, None, 0, False),
@@ -91,7 +96,9 @@ def test_only_whole_responses_give_a_benchmark(spark):
         **dict.fromkeys(malformed, ("malformed", None, None, None)),
     }
     stored = [build.response(n, str(n), body) for n, body in enumerate(expected)]
-    stored += [build.response(n + 100, str(n), good, build.at(days=-1)) for n in range(len(expected))]
+    stored += [
+        build.response(n + 100, str(n), good, build.at(days=-1)) for n in range(len(expected))
+    ]
     result = statistics.import_benchmarks(build.table(spark, "trade_stats", stored))
     columns = ["response_id", "status", "import_value_eur", "import_kg", "import_eur_kg"]
     assert dict(zip(expected, (row[1:] for row in tuples(result, *columns)))) == expected
@@ -142,11 +149,16 @@ def test_tariff_files_follow_their_own_headers(spark):
 
 
 def test_handed_over_rows_are_read_back_unchanged(spark, store):
-    texts = {"duty": "4.70 %  ", "description_en": ' "Quoted"\tand tabbed', "description_zh": "玩具"}
+    texts = {
+        "duty": "4.70 %  ",
+        "description_en": ' "Quoted"\tand tabbed',
+        "description_zh": "玩具",
+    }
     rows = [build.tariff_row(1, "0901210000", "0", date_search=build.AS_OF, **texts)]
     new_rows = build.table(spark, "tariff", rows).select(TARIFF_COLUMNS)
     files = intake.hand_over_tariff_rows(new_rows, store).notes["files"]
-    assert tuples(read_tariff_files(tariff_folder(spark, files)), *TARIFF_COLUMNS) == tuples(new_rows)
+    read_back = read_tariff_files(tariff_folder(spark, files))
+    assert tuples(read_back, *TARIFF_COLUMNS) == tuples(new_rows)
 
 
 def test_tariff_files_may_be_merged_in_any_order_and_again(spark, store):

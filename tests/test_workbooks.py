@@ -31,10 +31,9 @@ def test_every_kind_of_cell_gives_its_stored_text():
         '<c r="Z3" t="e"><v>#REF!</v></c><c r="AB3" t="inlineStr"><is><t>a_x000D_b</t></is></c>'
         "</row><row/>"
     )
-    assert list(Workbook(build.workbook({"One": rows}, strings)).rows("One")) == [
-        (3, {1: " shared ", 2: "bold plain", 5: "5.0000000000000003E-2", 6: "2", 26: "#REF!", 28: "a\rb"}),
-        (4, {}),
-    ]
+    cells = {1: " shared ", 2: "bold plain", 5: "5.0000000000000003E-2", 6: "2", 26: "#REF!"}
+    workbook = Workbook(build.workbook({"One": rows}, strings))
+    assert list(workbook.rows("One")) == [(3, cells | {28: "a\rb"}), (4, {})]
 
 
 @given(st.integers(0, len(GOOD)), st.integers(0, 40), st.binary(max_size=4))
@@ -79,7 +78,9 @@ def test_lines_follow_the_leftmost_header_and_keep_their_row_numbers(spark, tmp_
     headers = ["备注", *reversed(MANIFEST_HEADERS.values()), "货箱编号"]
     full = ["note", *(f" {name} " for name in reversed(CELLS)), "ignored"]
     rows = build.sheet_data([headers, full, [], ["only a note"], ["", "link"], full])
-    folder = build.folder(tmp_path, manifest_files=[build.upload(7, build.workbook({"S": rows}), 9)])
+    folder = build.folder(
+        tmp_path, manifest_files=[build.upload(7, build.workbook({"S": rows}), 9)]
+    )
     cells = [f" {name} " for name in CELLS]
     assert tuples(manifests.read_manifest_workbooks(spark, folder)) == [
         (7, 9, 1, *cells),
@@ -105,7 +106,9 @@ def test_address_books_give_their_last_sender_sheet(spark, tmp_path):
     current = sheet("7.0", "7", "7.5", "seven", "1" * 19)
     files = [
         build.upload(1, build.workbook({"发件人": sheet("1")})),
-        build.upload(2, build.workbook({"发件人(旧)": sheet("2"), "新发件人": current, "收件人": ""})),
+        build.upload(
+            2, build.workbook({"发件人(旧)": sheet("2"), "新发件人": current, "收件人": ""})
+        ),
         build.upload(3, build.workbook({"发件人": sheet()})),
         build.upload(4, build.workbook({"发件人": sheet("4"), "发件人备注": ""})),
         build.upload(5, build.workbook({"收件人": sheet("5")})),
@@ -134,7 +137,13 @@ def test_amendments_are_the_items_that_a_corrected_workbook_changes(spark, tmp_p
     ]
     folder = build.folder(
         tmp_path,
-        manifest_lines=[*loaded, *loaded, build.line(1, 2), build.line(1, 3), build.line(1, 5, quantity="x")],
+        manifest_lines=[
+            *loaded,
+            *loaded,
+            build.line(1, 2),
+            build.line(1, 3),
+            build.line(1, 5, quantity="x"),
+        ],
         manifest_files=[
             build.upload(1, build.manifest_workbook(corrected)),
             build.upload(2, build.manifest_workbook([]), 2),

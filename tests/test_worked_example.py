@@ -30,7 +30,9 @@ def example(tmp_path_factory) -> str:
     figures = build.imports(("BE", 12.5, 2.5), ("FR", 7.125, 1.5))
     return build.folder(
         tmp_path_factory.mktemp("example"),
-        manifest_lines=[build.line(n, **dict(zip(COLUMNS, row))) for n, row in enumerate(MANIFEST, 1)],
+        manifest_lines=[
+            build.line(n, **dict(zip(COLUMNS, row))) for n, row in enumerate(MANIFEST, 1)
+        ],
         tariff=[
             build.tariff_row(1, "6109100010", "10"),
             build.tariff_row(2, "8712003000", "9.5", anti_dumping="anti-dumping"),
@@ -84,7 +86,8 @@ def test_default_freight_and_carton_marks(spark, example):
 
 def test_declaration(spark, example):
     columns = "track_trace hscode numberofpackages netweight grossweight value or_4000_4200".split()
-    assert tuples(clearance.declaration_items(spark, example).where("vat_no = 'BE01'"), *columns) == [
+    items = clearance.declaration_items(spark, example).where("vat_no = 'BE01'")
+    assert tuples(items, *columns) == [
         (1, "6109100010", 37, D("9.04"), 10, 81, "4000"),
         (2, "8712003000", 3, D("22.98"), 25, 120, "4000"),
     ]
@@ -121,7 +124,8 @@ def test_waybill_runs_and_pages(spark, either_way):
     prepared = Cargo(build.table(spark, "manifest_lines", lines)).prepared
     runs = tuples(documents.invoice_lines(prepared), "run_start", "run_end")
     assert runs == [(1, 2), (1, 2), (3, 3), (4, 5), (4, 5)]
-    assert tuples(documents.invoice_pages(prepared, page_lines=2).drop("manifest_id", "vat_no")) == [
+    pages = documents.invoice_pages(prepared, page_lines=2)
+    assert tuples(pages.drop("manifest_id", "vat_no")) == [
         (1, 3, 1, 2, 40, 10, 0, 0),
         (2, 3, 3, 4, 40, 10, 40, 10),
         (3, 3, 5, 5, 20, 5, 80, 20),

@@ -6,10 +6,10 @@ VAT numbers count as written. Clerks add a suffix such as "-1" to split an impor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewaiter.clearance.requests import with_settings
 from tidewaiter.functions.numbers import ratio, sums
 from tidewaiter.functions.text import listing
-from tidewaiter.clearance.requests import with_settings
-from tidewaiter.manifests.cargo import LINE_ORDER, Cargo
+from tidewaiter.manifests.cargo import LINE_ORDER, PARTY_FIELDS, Cargo
 from tidewaiter.operators import windows
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST
@@ -17,21 +17,6 @@ from tidewaiter.schemas import CONSIGNMENT, MANIFEST
 # How many lines the invoice form holds.
 INVOICE_LINES = 1980
 
-# The delivery terms and importer details that the documents print once per consignment.
-PARTY_FIELDS = [
-    "incoterm",
-    "incoterm_city",
-    "dest_country",
-    "regime",
-    "consignee",
-    "eori",
-    "street",
-    "postcode",
-    "city",
-    "country_code",
-    "country_name",
-]
-
 AMOUNTS = ["quantity", "declared_value", "net_kg", "gross_kg"]
 
 # The whole manifest's figures, which weighed lines and the totals made from them carry along.
@@ -71,7 +56,8 @@ def consignment_totals(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy(*CONSIGNMENT, *MANIFEST_FIGURES).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("position") == F.col("carton_id_start")).alias("cartons"),
-        F.count_distinct("hs_code").alias("hs_count"),
+        # The nomenclature bounds this set, which saves the second pass of a distinct count.
+        F.size(F.collect_set("hs_code")).cast("long").alias("hs_count"),
         *sums(*AMOUNTS),
         listing(F.collect_set("name_en")).alias("descriptions"),
     )

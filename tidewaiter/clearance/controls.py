@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewaiter.clearance.consignments import (
-    PARTY_FIELDS,
-    consignment_parties,
-    with_freight,
-)
+from tidewaiter.clearance.consignments import consignment_parties, with_freight
 from tidewaiter.clearance.requests import with_settings
 from tidewaiter.functions.numbers import sum_or_zero, sums
 from tidewaiter.functions.text import non_blank
-from tidewaiter.manifests.cargo import LINE_ORDER, TARE_KG_PER_CARTON, Cargo
+from tidewaiter.manifests.cargo import LINE_ORDER, PARTY_FIELDS, Cargo
 from tidewaiter.manifests.lines import accepted_lines, valid_lines
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators import windows
@@ -45,7 +41,7 @@ def reconcile_documents(cargo: Cargo, settings: DataFrame) -> DataFrame:
         .groupBy(MANIFEST)
         .agg(F.count_if(F.col("importers") > 1).alias("shared_cartons"))
     )
-    tare = F.col("manifest_cartons") * TARE_KG_PER_CARTON
+    tare = F.col("manifest_cartons") * cargo.tare_kg
     unexplained = F.col("manifest_gross_kg") - F.col("net_kg") - tare
     return manifests.join(shared, MANIFEST).select(
         *MANIFEST,
@@ -82,7 +78,9 @@ def release_check(cargo: Cargo, audit_tariff: DataFrame, settings: DataFrame) ->
     parties = with_settings(consignment_parties(cargo), settings).select(
         *CONSIGNMENT, F.forall(required, F.isnotnull).alias("parties_complete")
     )
-    worst = F.greatest("undervalued_lines", "antidumping_lines", "unresolved_lines", "bad_net_lines")
+    worst = F.greatest(
+        "undervalued_lines", "antidumping_lines", "unresolved_lines", "bad_net_lines"
+    )
     return findings.join(parties, CONSIGNMENT).withColumn(
         "ready", F.col("parties_complete") & (worst == 0)
     )
@@ -91,7 +89,9 @@ def release_check(cargo: Cargo, audit_tariff: DataFrame, settings: DataFrame) ->
 def field_conflicts(accepted: DataFrame) -> DataFrame:
     """The importer details and terms on which a consignment's lines disagree."""
     tally = [*sums("lines"), F.min("first_line").alias("first_line")]
-    cells = [F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in PARTY_FIELDS]
+    cells = [
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in PARTY_FIELDS
+    ]
     return (
         accepted.withColumns({"lines": F.lit(1), "first_line": F.struct(*LINE_ORDER)})
         .groupBy(*CONSIGNMENT, *PARTY_FIELDS)

@@ -129,6 +129,18 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Print one manifest's published audit or, given a VAT number, one consignment's documents."""
+    published = Store(spark, options.output).snapshot()
+    if options.vat_no is None:
+        tables = audit.manifest_report(published, options.manifest)
+    else:
+        tables = clearance.consignment_pack(published, options.manifest, options.vat_no)
+    for name, rows in tables.items():
+        print(name)
+        rows.show(options.rows)
+
+
 def _optional(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     """An input table, or an empty one if the command was given no input folder."""
     if options.input:
@@ -157,7 +169,8 @@ def _parser() -> ArgumentParser:
         return added
 
     requests, audit_tables, clear_tables = map(command, (_requests, _audit, _clearance))
-    audit_files, clear_files = (command(run, ["output"]) for run in (_audit_files, _clearance_files))
+    audit_files = command(_audit_files, ["output"])
+    clear_files = command(_clearance_files, ["output"])
     for job in (requests, audit_tables, clear_tables, audit_files, clear_files):
         job.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
     for job in (audit_tables, clear_tables):
@@ -183,5 +196,10 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--arrivals", required=True)
     streaming.add_argument("--interval", help='such as "1 minute"; by default stop when caught up')
 
+    showing = command(_show, ["output"])
+    showing.add_argument("manifest", type=int)
+    showing.add_argument("--vat-no")
+    showing.add_argument("--rows", type=int, default=20, help="rows to print of each table")
+
     command(_query, ["input"]).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser

@@ -1,8 +1,9 @@
 """What a line's figures owe to the rest of its manifest: its share of the tare and its place."""
 
+from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.numbers import ratio, round2
@@ -12,11 +13,28 @@ from tidewaiter.operators.skew import HotKeys
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST, conform
 
-TARE_KG_PER_CARTON = 1
+TARE_KG_PER_CARTON = Decimal(1)
 
 # The order of a consignment's lines on its documents.
 LINE_ORDER = ["carton_id", "line_no"]
 
+# The delivery terms and importer details, which the documents print once per consignment.
+PARTY_FIELDS = [
+    "incoterm",
+    "incoterm_city",
+    "dest_country",
+    "regime",
+    "consignee",
+    "eori",
+    "street",
+    "postcode",
+    "city",
+    "country_code",
+    "country_name",
+]
+
+_NOT_PRINTED_BY_LINE = [*PARTY_FIELDS, "master_bill", "tracking_no", "received_at"]
+
 
 class Cargo:
     """The lines of any number of manifests, at each stage of their preparation.
@@ -25,8 +43,9 @@ class Cargo:
     manifests reuses that shuffle. The lines of a giant manifest stay spread over the cluster.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, tare_kg: Decimal = TARE_KG_PER_CARTON):
         self.lines = conform(lines, "manifest_lines")
+        self.tare_kg = tare_kg
 
     @cached_property
     def giants(self) -> HotKeys:
@@ -41,77 +60,85 @@ class Cargo:
     @cached_property
     def accepted(self) -> DataFrame:
         """Every usable line once."""
-        return self.giants.route(self.lines, _accept_together, accepted_lines)
+        return self.giants.route(
+            self.lines, lambda lines: accepted_lines(lines.repartition(*MANIFEST)), accepted_lines
+        )
 
     @cached_property
     def weighed(self) -> DataFrame:
         """Accepted lines with net weights, value per kilogram and their manifest's totals."""
-        return self.giants.route(self.lines, _weigh_together, _weigh_spread)
+        totalled = self.giants.route(
+            self.lines, _accept_and_total, lambda lines: _total_giants(accepted_lines(lines))
+        )
+        return self._spread_tare(totalled)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """Weighed lines with their `position` in the consignment and the runs they belong to.
+        """What documents print of each weighed line, and its `position` in the consignment.
 
         `waybill_no_start` and `waybill_no_end` are the first and last position of the adjacent
         lines that share the line's waybill. `carton_id_start` and `carton_id_end` are alike.
         """
         order = _document_order("waybill_no", "carton_id")
-        return self.giants.route(
-            self.lines,
-            lambda lines: order.apply_whole(_weigh_together(lines)),
-            lambda lines: order.apply_sliced(_weigh_spread(lines), self.giants.slices),
-        )
 
+        def ordinary(lines: DataFrame) -> DataFrame:
+            return order.apply_whole(_accept_and_total(lines).drop(*_NOT_PRINTED_BY_LINE))
+
+        def giant(lines: DataFrame) -> DataFrame:
+            printed = accepted_lines(lines).drop(*_NOT_PRINTED_BY_LINE)
+            return order.apply_sliced(_total_giants(order.cut(printed, self.giants.slices)))
+
+        return self._spread_tare(self.giants.route(self.lines, ordinary, giant))
 
-def _accept_together(lines: DataFrame) -> DataFrame:
-    return accepted_lines(lines.repartition(*MANIFEST))
+    def _spread_tare(self, lines: DataFrame) -> DataFrame:
+        """Take the weight of a manifest's cartons off its lines, in proportion to gross weight.
+
+        A piece's net weight is rounded down to 10 g and the line's follows from it, so that the
+        packing list multiplies out. Cartons lighter than the tare get negative weights.
+        """
+        gross, pieces = F.col("gross_kg").cast("double"), F.col("quantity")
+        tare = F.col("manifest_cartons") * float(self.tare_kg) * F.col("gross_share")
+        return (
+            lines.withColumn("gross_share", ratio(gross, F.col("manifest_gross_kg")))
+            .withColumn("unit_net_kg", round2(ratio(gross - tare, pieces) - 0.005))
+            .withColumns(
+                {
+                    "unit_net_kg": F.col("unit_net_kg").cast("decimal(28,2)"),
+                    "net_kg": round2(F.col("unit_net_kg") * pieces).cast("decimal(28,2)"),
+                    "value_per_kg": value_per_kg(),
+                }
+            )
+        )
 
 
-def _weigh_together(lines: DataFrame) -> DataFrame:
+def _accept_and_total(lines: DataFrame) -> DataFrame:
+    """Accept ordinary manifests' raw lines and add the totals. One sort serves both steps."""
     manifest = Window.partitionBy(MANIFEST)
+
+    def is_new(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(manifest.orderBy(LINE_ORDER)))
+
     return (
-        _accept_together(lines)
-        .withColumn("_carton_no", F.dense_rank().over(manifest.orderBy("carton_id")))
+        valid_lines(lines.repartition(*MANIFEST))
+        .withColumns({"_new_line": is_new("line_no"), "_new_carton": is_new("carton_id")})
+        .where("_new_line")
         .withColumns(
             {
                 "manifest_gross_kg": F.sum("gross_kg").over(manifest),
-                "manifest_cartons": F.max("_carton_no").over(manifest).cast("long"),
+                "manifest_cartons": F.count_if("_new_carton").over(manifest),
             }
         )
-        .drop("_carton_no")
-        .transform(_spread_tare)
+        .drop("_new_line", "_new_carton")
     )
 
 
-def _weigh_spread(giant_lines: DataFrame) -> DataFrame:
-    accepted = accepted_lines(giant_lines)
+def _total_giants(accepted: DataFrame) -> DataFrame:
     totals = accepted.groupBy(MANIFEST).agg(
         F.sum("gross_kg").alias("manifest_gross_kg"),
         F.count_distinct("carton_id").alias("manifest_cartons"),
     )
     # One row per giant manifest, of which there are at most `MAX_HOT_KEYS`.
-    return _spread_tare(accepted.join(F.broadcast(totals), MANIFEST))
-
-
-def _spread_tare(lines: DataFrame) -> DataFrame:
-    """Take the weight of a manifest's cartons off its lines, in proportion to gross weight.
-
-    The net weight of a piece is rounded down to 10 g and the line's follows from it, so that the
-    packing list multiplies out. Cartons lighter than the tare give negative weights, which stay.
-    """
-    gross, pieces = F.col("gross_kg").cast("double"), F.col("quantity")
-    tare = F.col("manifest_cartons") * TARE_KG_PER_CARTON * F.col("gross_share")
-    return (
-        lines.withColumn("gross_share", ratio(gross, F.col("manifest_gross_kg")))
-        .withColumn("unit_net_kg", round2(ratio(gross - tare, pieces) - 0.005))
-        .withColumns(
-            {
-                "unit_net_kg": F.col("unit_net_kg").cast("decimal(28,2)"),
-                "net_kg": round2(F.col("unit_net_kg") * pieces).cast("decimal(28,2)"),
-                "value_per_kg": value_per_kg(),
-            }
-        )
-    )
+    return accepted.join(F.broadcast(totals), MANIFEST, "left")
 
 
 def _document_order(*run_columns: str) -> Windows:

@@ -3,7 +3,8 @@
 WITH shares AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY manifest_id, vat_no ORDER BY carton_id, line_no) AS position,
+        row_number() OVER (PARTITION BY manifest_id, vat_no ORDER BY carton_id, line_no)
+            AS position,
         gross_kg::DOUBLE / nullif(sum(gross_kg) OVER manifest, 0)::DOUBLE AS gross_share,
         count(DISTINCT carton_id) OVER manifest AS tare_kg
     FROM accepted_lines

@@ -73,10 +73,10 @@ def score(model: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def quality(scores: DataFrame) -> DataFrame:
-    """One row with the share of lines whose declared heading was suggested."""
+def quality(scores: DataFrame) -> dict[str, float]:
+    """The share of lines whose declared heading was suggested."""
     agrees = (~F.col("disagrees")).cast("int")
-    return scores.agg(F.count("*").alias("lines"), F.avg(agrees).alias("accuracy"))
+    return scores.agg(F.avg(agrees).alias("accuracy")).first().asDict()
 
 
 def _terms() -> Column:

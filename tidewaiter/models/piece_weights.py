@@ -60,12 +60,10 @@ def score(model: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def quality(scores: DataFrame) -> DataFrame:
-    """One row with the typical error, as the absolute logarithm of predicted over actual."""
+def quality(scores: DataFrame) -> dict[str, float]:
+    """The typical error, as the absolute logarithm of predicted over actual weight."""
     error = F.abs(F.log(F.col("predicted_kg") / F.col("piece_kg")))
-    return scores.agg(
-        F.count("*").alias("lines"), F.percentile_approx(error, 0.5).alias("median_log_error")
-    )
+    return scores.agg(F.percentile_approx(error, 0.5).alias("median_log_error")).first().asDict()
 
 
 def _circles() -> Column:

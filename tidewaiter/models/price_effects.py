@@ -80,6 +80,7 @@ def _beside_code_means(observations: DataFrame) -> DataFrame:
 def _with_image(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `image`, the left side of the equations with `x` for the importer effects."""
     means = _code_means(lookup(pairs, state.select(*IMPORTER, "x"), IMPORTER, "inner"))
-    pull = lookup(pairs, means, CODE, "inner").groupBy(IMPORTER).agg(F.sum("code_mean").alias("pull"))
+    bought = lookup(pairs, means, CODE, "inner")
+    pull = bought.groupBy(IMPORTER).agg(F.sum("code_mean").alias("pull"))
     image = (F.col("codes") + RIDGE) * F.col("x") - F.col("pull")
     return state.join(pull, IMPORTER).withColumn("image", image).drop("pull")

@@ -76,9 +76,9 @@ def _backtest_table_model(model: ModuleType, lines: DataFrame) -> DataFrame:
 
 
 def _publish_scores(
-    change: Change, scores: DataFrame, measure: Callable[[DataFrame], DataFrame]
+    change: Change, scores: DataFrame, measure: Callable[[DataFrame], dict[str, float]]
 ) -> DataFrame:
     change.replace({"scores": scores})
-    change.notes["quality"] = measure(change.read("scores")).first().asDict()
+    change.notes["quality"] = measure(change.read("scores"))
     log.info("quality on lines since %s: %s", CUTOFF, change.notes["quality"])
     return change.read("scores")

@@ -1,13 +1,13 @@
 """How likely a line is to be undervalued, judged by who imports what, before prices are known."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.codes import cn8, heading
-from tidewaiter.functions.numbers import ratio
 from tidewaiter.functions.text import importer_key, product_of, shop_of
 from tidewaiter.manifests.lines import value_per_kg
 from tidewaiter.schemas import LINE
@@ -22,9 +22,6 @@ MAX_ITERATIONS = 20
 # The strength of the pull of each coefficient toward zero, in lines.
 PRIOR_LINES = 1.0
 
-# Probabilities that agree to this many places count as tied in the quality measure.
-AUC_PLACES = 4
-
 
 def labelled_lines(accepted: DataFrame, tariff: DataFrame) -> DataFrame:
     """Each line's `traits`, and whether it is `undervalued` where that can be told."""
@@ -74,19 +71,11 @@ def score(model: LogisticRegressionModel | None, lines: DataFrame) -> DataFrame:
     return scored.select(*LINE, "undervalued", probability)
 
 
-def quality(scores: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve over the labelled lines, ties counting half."""
-    label = F.col("undervalued")
-    steps = scores.groupBy(F.round("probability", AUC_PLACES).alias("step")).agg(
-        F.count_if(label).alias("hits"), F.count_if(~label).alias("misses")
-    )
-    # Rounding bounds this window to 10,001 rows.
-    outranked = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
-    hits, misses = F.sum("hits"), F.sum("misses")
-    return steps.withColumn("wins", F.col("hits") * outranked).agg(
-        F.coalesce(hits + misses, F.lit(0)).alias("lines"),
-        ratio(F.sum("wins"), hits.cast("double") * misses).alias("area_under_roc"),
-    )
+def quality(scores: DataFrame) -> dict[str, float]:
+    """The area under the ROC curve over the labelled lines."""
+    labelled = scores.select("probability", F.col("undervalued").cast("double").alias("label"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    return {"area_under_roc": evaluator.evaluate(labelled.dropna())}
 
 
 def _hash_traits(rows: DataFrame, slots: int) -> DataFrame:

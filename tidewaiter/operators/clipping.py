@@ -58,7 +58,8 @@ def _clip_pass_by_pass(histogram: DataFrame, keys: Sequence[str], deviations: fl
         if unsettled.isEmpty():
             break
         # One row per hot key, of which there are at most `MAX_HOT_KEYS`.
-        remaining = histogram.join(F.broadcast(unsettled), list(keys)).where("x BETWEEN low AND high")
+        remaining = histogram.join(F.broadcast(unsettled), list(keys))
+        remaining = remaining.where("x BETWEEN low AND high")
     return (
         reduce(DataFrame.union, passes)
         .groupBy(*keys)

@@ -102,7 +102,9 @@ def _bucket_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     reach = F.col("shared") + size - F.col("place")
     member = F.struct("id", size.alias("size"), reach.alias("reach"))
     left = members.select("signature", own_tile.alias("x"), each_tile.alias("y"), member.alias("a"))
-    right = members.select("signature", each_tile.alias("x"), own_tile.alias("y"), member.alias("b"))
+    right = members.select(
+        "signature", each_tile.alias("x"), own_tile.alias("y"), member.alias("b")
+    )
     at_best = F.least("a.reach", "b.reach")
     return (
         left.join(right, ["signature", "x", "y"])

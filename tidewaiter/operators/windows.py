@@ -7,7 +7,6 @@ by what the other slices carry into it, which is known from one summary row per
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -118,7 +117,9 @@ class Windows:
     def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the columns. `hot` saves counting `rows`; it may be on a prefix of the keys."""
         hot = hot or HotKeys.find(rows, self.keys)
-        return hot.route(rows, self.apply_whole, partial(self.apply_sliced, slices=hot.slices))
+        return hot.route(
+            rows, self.apply_whole, lambda long: self.apply_sliced(self.cut(long, hot.slices))
+        )
 
     def apply_whole(self, rows: DataFrame) -> DataFrame:
         """Add the columns where every group is known to fit a task."""
@@ -128,14 +129,14 @@ class Windows:
             rows = rows.withColumns({**step, **columns})
         return rows
 
-    def apply_sliced(self, rows: DataFrame, slices: int) -> DataFrame:
-        """Add the columns with the rows cut into `slices` ranges of about equal size."""
+    def cut(self, rows: DataFrame, slices: int) -> DataFrame:
+        """Add `_slice`, which numbers `slices` consecutive ranges of about equal size."""
+        ranges = rows.repartitionByRange(slices, *self.keys, *self.order)
         # Range bounds are sampled, so the cut is written down: all readers must see the same one.
-        rows = checkpoint(
-            rows.repartitionByRange(slices, *self.keys, *self.order).withColumn(
-                "_slice", F.spark_partition_id()
-            )
-        )
+        return checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+
+    def apply_sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the columns to rows that were `cut`."""
         piece = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
         for step in self.steps:
             folds = _folds(step)

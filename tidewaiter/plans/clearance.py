@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.clearance import consignments, documents
 from tidewaiter.clearance.address_book import AddressBooks
-from tidewaiter.clearance.consignments import INVOICE_LINES, MANIFEST_FIGURES, PARTY_FIELDS
+from tidewaiter.clearance.consignments import INVOICE_LINES, MANIFEST_FIGURES
 from tidewaiter.clearance.requests import clearance_settings
 from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.cargo import Cargo
@@ -30,9 +30,6 @@ DOCUMENTS = {
 }
 FOOTERS = {"consignment_totals": [], "freight_allocation": []}
 
-# What no document prints line by line.
-_UNPRINTED = [*PARTY_FIELDS, "master_bill", "tracking_no", "gross_share", "value_per_kg"]
-
 
 def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str, DataFrame]:
     """The documents and footers of all consignments, and the manifests too long for one form.
@@ -42,7 +39,7 @@ def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str,
     cargo = Cargo(lines)
     giants = cargo.giants
     prepared, parties, settings = concurrently(
-        lambda: checkpoint(cargo.prepared.drop(*_UNPRINTED)),
+        lambda: checkpoint(cargo.prepared),
         lambda: checkpoint(consignments.consignment_parties(cargo)),
         lambda: checkpoint(settings),
     )
@@ -71,7 +68,7 @@ def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str,
 def run_clearance(
     lines: DataFrame, params: DataFrame, senders: DataFrame, as_of: date, store: Store
 ) -> Snapshot:
-    """Make all manifests' documents, and publish them and the rejected lines in place of the last."""
+    """Publish all manifests' documents and rejected lines in place of the earlier pack."""
     tables = pack_tables(lines, clearance_settings(params, senders), as_of)
     return store.publish(tables | {"rejected_lines": rejected_lines(lines)})
 

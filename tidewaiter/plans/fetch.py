@@ -45,9 +45,8 @@ class Fetcher:
         """Fetch each unlisted code's page and, where that is usable, its other two answers."""
         declared = valid_lines(conform(lines, "manifest_lines")).select(CODE).distinct()
         self._fetch(PAGE, unlisted(declared, tariff))
-        described = checkpoint(
-            parse_pages(self._store.read(PAGE.table)).where("usable").select(*CODE, "description_en")
-        )
+        pages = parse_pages(self._store.read(PAGE.table))
+        described = checkpoint(pages.where("usable").select(*CODE, "description_en"))
         self._fetch(TRANSLATION, described.select("description_en"))
         self._fetch(STATISTICS, described.select(cn8("hs_code")))
         return self._store.snapshot()

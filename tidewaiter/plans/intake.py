@@ -29,7 +29,9 @@ def merge_uploads(uploads: Uploads, store: Store) -> Snapshot:
 
 def store_tariff(tariff: DataFrame, store: Store) -> Snapshot:
     """Start the `tariff` table with one row per code, setting rows without a code aside."""
-    return store.publish({"tariff": starting_table(tariff), "bad_tariff_rows": invalid_rows(tariff)})
+    return store.publish(
+        {"tariff": starting_table(tariff), "bad_tariff_rows": invalid_rows(tariff)}
+    )
 
 
 @temporary_checkpoints()

@@ -2,7 +2,8 @@
 WITH requests AS (
     SELECT
         *,
-        CASE replace(job_option, ' ', '') WHEN '1' THEN 'audit' WHEN '2' THEN 'clearance' END AS job,
+        CASE replace(job_option, ' ', '') WHEN '1' THEN 'audit' WHEN '2' THEN 'clearance' END
+            AS job,
         row_number() OVER (
             PARTITION BY manifest_id, job ORDER BY entered_at DESC, request_id DESC
         ) AS age

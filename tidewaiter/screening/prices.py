@@ -48,7 +48,8 @@ def peer_price_outliers(valid: DataFrame) -> DataFrame:
         .select(*CODE, median.alias("median_value"))
     )
     difference = F.col("value_per_kg") - F.col("median_value")
-    deviations = lookup(histogram, centres, CODE, "inner").withColumn("deviation", F.abs(difference))
+    centred = lookup(histogram, centres, CODE, "inner")
+    deviations = centred.withColumn("deviation", F.abs(difference))
     spreads = checkpoint(
         medians(deviations, [*CODE, "median_value"], "deviation", hot)
         .where(median > 0)

@@ -11,7 +11,8 @@ WITH uses AS (
 )
 SELECT
     *,
-    first_value(hs_code) OVER (PARTITION BY product ORDER BY line_count DESC, hs_code) AS usual_code,
+    first_value(hs_code) OVER (PARTITION BY product ORDER BY line_count DESC, hs_code)
+        AS usual_code,
     left(hs_code, 4) = left(usual_code, 4) AS same_heading
 FROM uses
 QUALIFY count(*) OVER (PARTITION BY product) > 1

@@ -19,6 +19,9 @@ class Folder:
         """An absolute location that means the same folder to Spark and to a Python worker."""
         return self._files.makeQualified(self._path).toString().removeprefix("file:")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

@@ -9,7 +9,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,17 @@ from tidewaiter.operators.parallel import concurrently
 from tidewaiter.sinks.folders import Folder
 from tidewaiter.sinks.scratch import scratch_path
 
-# An upserted table is written afresh once it has this many parts, to keep reading it cheap.
-MAX_PARTS = 16
+# So many parts that each hold equally many commits are merged into one. This keeps the parts of
+# a table few, and rewrites a row only each time that the commits grow by this factor.
+PARTS_PER_MERGE = 8
+
+
+class Part(NamedTuple):
+    """A folder of a table's rows, and the folder of the keys whose earlier rows they replace."""
+
+    rows: str
+    replaces: str | None
+    commits: int
 
 
 class Store:
@@ -94,26 +103,30 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"{self.store.root} has no table {table}")
-        entry = self._tables[table]
-        reader = self.store.spark.read.schema(StructType.fromJson(entry["schema"]))
-
-        def scan(*folders: str) -> DataFrame:
-            return reader.parquet(*(f"{self.store.root}/{folder}" for folder in folders))
-
-        parts, key = entry["parts"], entry["key"]
-        claims = [
-            scan(part["replaces"]).select(*key, F.lit(age).alias("_owner"))
-            for age, part in enumerate(parts)
-            if part["replaces"]
-        ]
-        if not claims:
-            return scan(*(part["rows"] for part in parts))
+        return self._read_parts(table, self._parts(table))
+
+    def _parts(self, table: str) -> list[Part]:
+        return [Part(*part) for part in self._tables[table]["parts"]] if table in self else []
+
+    def _scan(self, table: str, *folders: str) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(f"{self.store.root}/{folder}" for folder in folders))
+
+    def _read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        key = self._tables[table]["key"]
+        if not key or len(parts) == 1:
+            return self._scan(table, *(part.rows for part in parts))
+        rows, claims = [], []
+        for number, part in enumerate(parts):
+            rows.append(self._scan(table, part.rows).withColumn("_part", F.lit(number)))
+            if number:
+                claimed = self._scan(table, part.replaces)
+                claims.append(claimed.select(*key, F.lit(number).alias("_owner")))
         owners = reduce(DataFrame.union, claims).groupBy(key).agg(F.max("_owner").alias("_owner"))
-        rows = [scan(part["rows"]).withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
         return (
             lookup(reduce(DataFrame.union, rows), owners, key)
-            .where(F.col("_age") >= F.coalesce("_owner", F.lit(0)))
-            .drop("_age", "_owner")
+            .where(F.col("_part") >= F.zeroifnull("_owner"))
+            .drop("_part", "_owner")
         )
 
 
@@ -140,12 +153,12 @@ class Change(Snapshot):
         return f"{self.store.root}/{self._folder}/{name}"
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        concurrently(*(partial(self._add, name, rows, []) for name, rows in tables.items()))
+        for table in tables:
+            self._tables.pop(table, None)
+        self.append(tables)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        concurrently(
-            *(partial(self._add, name, rows, self._parts(name)) for name, rows in tables.items())
-        )
+        concurrently(*(partial(self.upsert, table, rows, ()) for table, rows in tables.items()))
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None
@@ -154,31 +167,25 @@ class Change(Snapshot):
 
         `scope` lists the key values to replace, where some are to be left without rows.
         """
-        earlier = self._parts(table)
-        part = self._add(table, rows, earlier, key)
-        if earlier and scope is not None:
-            part["replaces"] = self._write(f"{table}.scope", scope.select(*key))
-        elif earlier:
-            part["replaces"] = part["rows"]
-        if len(earlier) + 1 >= MAX_PARTS:
-            whole = self._write(f"{table}.whole", self.read(table).sortWithinPartitions(*key))
-            self._tables[table]["parts"] = [{"rows": whole, "replaces": None}]
-
-    def _parts(self, table: str) -> list[dict[str, Any]]:
-        return self._tables[table]["parts"] if table in self else []
-
-    def _add(
-        self, table: str, rows: DataFrame, earlier: list[dict[str, Any]], key: Sequence[str] = ()
-    ) -> dict[str, Any]:
-        if earlier and self._tables[table]["key"] not in ([], list(key)):
+        parts = self._parts(table)
+        if len(parts) > 1 and self._tables[table]["key"] != list(key):
             raise ValueError(f"{table} takes only upserts by {self._tables[table]['key']}")
-        part = {"rows": self._write(table, rows), "replaces": None}
-        self._tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "key": list(key),
-            "parts": [*earlier, part],
-        }
-        return part
+        written = replaces = self._write(table, rows)
+        if parts and scope is not None:
+            replaces = self._write(f"{table}.keys", scope.select(*key))
+        # The first part may be a whole history, so it is marked as one that is never merged.
+        parts.append(Part(written, replaces if key else None, 1 if parts else 0))
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "parts": parts}
+        while len(parts) > PARTS_PER_MERGE and parts[-PARTS_PER_MERGE].commits == parts[-1].commits:
+            parts[-PARTS_PER_MERGE:] = [self._merge(table, parts[-PARTS_PER_MERGE:], key)]
+
+    def _merge(self, table: str, parts: Sequence[Part], key: Sequence[str]) -> Part:
+        commits, replaces = sum(part.commits for part in parts), None
+        if key:
+            replaced = self._scan(table, *(part.replaces for part in parts)).select(*key)
+            replaces = self._write(f"{table}.{commits}.keys", replaced.distinct())
+        rows = self._write(f"{table}.{commits}", self._read_parts(table, parts))
+        return Part(rows, replaces, commits)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         rows.write.parquet(self.folder(name))

@@ -9,11 +9,16 @@ from tidewaiter.schemas import SchemaError, conform
 from tidewaiter.sinks.folders import Folder
 
 
+def table_path(folder: str, table: str) -> str:
+    return f"{folder}/{table}.parquet"
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open an input table, after checking that it is there and has the declared columns."""
-    if not Folder(spark, folder).has(f"{table}.parquet"):
+    path = table_path(folder, table)
+    if not Folder(spark, path).exists():
         raise SchemaError(f"{table}: there is no {table}.parquet in {folder}")
-    return conform(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+    return conform(spark.read.parquet(path), table)
 
 
 def load_all(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

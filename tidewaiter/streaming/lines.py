@@ -8,7 +8,6 @@ from tidewaiter.clearance.consignments import with_freight
 from tidewaiter.clearance.requests import clearance_settings
 from tidewaiter.functions.dates import time_slot, utc_day
 from tidewaiter.functions.numbers import sums
-from tidewaiter.functions.text import or_blank
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.manifests.lines import (
     cleaned_cells,
@@ -24,7 +23,7 @@ from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, LINE, MANIFEST
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Change, Store
-from tidewaiter.streaming.runner import maintain
+from tidewaiter.streaming.runner import first_arrivals, maintain
 from tidewaiter.tariff.table import CODE, is_anti_dumping, is_undervalued, with_tariff
 
 # A manifest has gone quiet once no line came for longer than this.
@@ -35,53 +34,47 @@ def raise_alerts(
     lines: DataFrame, tariff: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `alerts` each finding on a waybill and code, in the batch that first shows it."""
-    alert = [*MANIFEST, "waybill_no", *CODE, "alert"]
     findings = F.array(
         F.when(~F.col("is_listed"), "unknown_code"),
         F.when(is_anti_dumping(), "anti_dumping"),
         F.when(is_undervalued(), "undervalued"),
     )
     priced = valid_lines(lines).withColumn("value_per_kg", value_per_kg())
-    # An aggregate, unlike `dropDuplicates`, merges a waybill's many lines before the shuffle.
-    # All rows of a batch share one timestamp, so an alert is new while its first is its last.
-    raised = (
+    raised = first_arrivals(
         with_tariff(priced, tariff, "import_eur_kg", "anti_dumping")
-        .withColumn("alert", F.explode(findings))
+        .select(*MANIFEST, "waybill_no", *CODE, F.explode(findings).alias("alert"), "import_eur_kg")
         .dropna(subset=["alert"])
-        .withColumn("batch_at", F.current_timestamp())
-        .groupBy(*alert, "import_eur_kg")
-        .agg(F.min("batch_at").alias("first_at"), F.max("batch_at").alias("last_at"))
     )
-
-    def apply(batch: DataFrame, change: Change) -> None:
-        change.append({"alerts": batch.where("first_at = last_at").drop("first_at", "last_at")})
-
-    return maintain(raised, store, apply, interval)
+    return maintain(raised, store, lambda new, change: change.append({"alerts": new}), interval)
 
 
-def keep_daily_intake(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def keep_daily_intake(
+    lines: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep `daily_intake`: accepted and rejected lines, value and weight by day and destination."""
     key, accepted, typed = ["day", "dest_country"], F.col("accepted"), cleaned_cells()
-    totals = (
-        lines.withColumn("accepted", is_valid())
-        .select(
-            *LINE,
-            utc_day("received_at").alias("day"),
-            or_blank("dest_country").alias("dest_country"),
-            accepted,
-            *(F.when(accepted, typed[name]).alias(name) for name in ("declared_value", "gross_kg")),
-        )
-        .dropDuplicates(LINE)
-        .groupBy(key)
-        .agg(
+    amounts = ["declared_value", "gross_kg"]
+    judged = lines.withColumn("accepted", is_valid()).select(
+        *LINE,
+        utc_day("received_at").alias("day"),
+        typed["dest_country"].alias("dest_country"),
+        accepted,
+        *(F.when(accepted, typed[name]).alias(name) for name in amounts),
+    )
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        days = batch.groupBy(key).agg(
             F.count_if(accepted).alias("accepted"),
             F.count_if(~accepted).alias("rejected"),
-            *sums("declared_value", "gross_kg"),
+            *sums(*amounts),
         )
-    )
-    return maintain(
-        totals, store, lambda days, change: change.upsert("daily_intake", days, key), interval
-    )
+        if "daily_intake" in change:
+            both = days.union(change.read("daily_intake"))
+            days = both.groupBy(key).agg(*sums("accepted", "rejected", *amounts))
+        days = days.withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)"))
+        change.replace({"daily_intake": days})
+
+    return maintain(first_arrivals(judged), store, apply, interval)
 
 
 def keep_deliveries(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -104,7 +97,7 @@ def keep_deliveries(lines: DataFrame, store: Store, interval: str | None = None)
             spans = spans.union(known.select(spans.columns))
         change.upsert("deliveries", _join_spans(spans), MANIFEST)
 
-    return maintain(lines.select(*LINE, "received_at").dropDuplicates(LINE), store, apply, interval)
+    return maintain(first_arrivals(lines.select(*LINE, "received_at")), store, apply, interval)
 
 
 def keep_consignments(

@@ -65,7 +65,7 @@ def keep_lookup_pairs(
     periods = F.sequence(time_slot(earliest_page, _PERIOD_SECONDS), time_slot(at, _PERIOD_SECONDS))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        new = checkpoint(batch.sortWithinPartitions("period"), store.spark)
+        new = checkpoint(batch.distinct().sortWithinPartitions("period"), store.spark)
         change.append({"fetches": new})
         nearby = restrict(change.read("fetches"), new, "period")
         asked = nearby.where(is_page).select(*PAGE, *CODE, "fetched_at", *CN8, "period").distinct()

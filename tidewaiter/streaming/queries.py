@@ -14,21 +14,21 @@ from tidewaiter.streaming.runner import replay
 def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Take in workbooks as they are uploaded, keeping each manifest's newest usable version."""
     store = Store.scratch(spark, "stream")
-    uploads.keep_current_lines(_replay(spark, folder, "manifest_files"), store).awaitTermination()
+    uploads.keep_current_lines(replay(spark, folder, "manifest_files"), store).awaitTermination()
     return uploads.intake_summary(store.snapshot())
 
 
 def stream_audit_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per waybill and code, raised as undervalued, flagged or unknown goods arrive."""
     store, tariff = Store.scratch(spark, "stream"), load(spark, folder, "tariff")
-    lines.raise_alerts(_replay(spark, folder, "manifest_lines"), tariff, store).awaitTermination()
+    lines.raise_alerts(replay(spark, folder, "manifest_lines"), tariff, store).awaitTermination()
     return store.read("alerts")
 
 
 def stream_clearance_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each consignment's house number, totals and freight, kept current as lines arrive."""
     store, params = Store.scratch(spark, "stream"), load(spark, folder, "manifest_params")
-    arriving = _replay(spark, folder, "manifest_lines")
+    arriving = replay(spark, folder, "manifest_lines")
     lines.keep_consignments(arriving, params, store).awaitTermination()
     return store.read("consignments")
 
@@ -36,31 +36,27 @@ def stream_clearance_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected lines, value and weight by day and destination, as lines arrive."""
     store = Store.scratch(spark, "stream")
-    lines.keep_daily_intake(_replay(spark, folder, "manifest_lines"), store).awaitTermination()
+    lines.keep_daily_intake(replay(spark, folder, "manifest_lines"), store).awaitTermination()
     return store.read("daily_intake")
 
 
 def stream_manifest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest's bursts of lines, showing what was added after it had gone quiet."""
     store = Store.scratch(spark, "stream")
-    lines.keep_deliveries(_replay(spark, folder, "manifest_lines"), store).awaitTermination()
+    lines.keep_deliveries(replay(spark, folder, "manifest_lines"), store).awaitTermination()
     return store.read("deliveries")
 
 
 def stream_current_duties(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's latest good duty, flag and description, kept current as pages are fetched."""
     store = Store.scratch(spark, "stream")
-    lookups.keep_current_duties(_replay(spark, folder, "tariff_pages"), store).awaitTermination()
+    lookups.keep_current_duties(replay(spark, folder, "tariff_pages"), store).awaitTermination()
     return store.read("current_duties")
 
 
 def stream_lookup_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each fetched page with the statistics that followed it, exposing lookups left half done."""
     store = Store.scratch(spark, "stream")
-    pages, stats = _replay(spark, folder, "tariff_pages"), _replay(spark, folder, "trade_stats")
+    pages, stats = replay(spark, folder, "tariff_pages"), replay(spark, folder, "trade_stats")
     lookups.keep_lookup_pairs(pages, stats, store).awaitTermination()
     return store.read("lookup_pairs").drop("period")
-
-
-def _replay(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return replay(load(spark, folder, table), table)

@@ -4,15 +4,18 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewaiter.schemas import INPUTS, conform
+from tidewaiter.schemas import INPUTS
+from tidewaiter.sinks.folders import Folder
 from tidewaiter.sinks.scratch import scratch_path, temporary_checkpoints
 from tidewaiter.sinks.store import Change, Store
+from tidewaiter.sources.tables import load, table_path
 
 FILES_PER_BATCH = 1_000
 
-# The least number of batches, and of files in each, that a replayed table is cut into.
+# How many batches a replay aims at, and how many files each gets if the table has to be cut.
 REPLAY_BATCHES = 3
 REPLAY_FILES_PER_BATCH = 4
 
@@ -28,13 +31,35 @@ def arrivals(
     )
 
 
-def replay(rows: DataFrame, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored input table as a stream of several batches, to backfill a streaming job."""
-    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "replay")
-    file_rows = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
-    conform(rows, table).write.option("maxRecordsPerFile", file_rows).parquet(folder)
-    files = len(spark.read.schema(INPUTS[table]).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table, min(math.ceil(files / batches), FILES_PER_BATCH))
+def replay(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored input table as a stream of several batches, to backfill a streaming job.
+
+    Batches are made of whole files. A table of few files is therefore first cut into more.
+    """
+    rows, path = load(spark, folder, table), table_path(folder, table)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        path = scratch_path(spark, "replay")
+        file_rows = math.ceil(rows.count() / (REPLAY_BATCHES * REPLAY_FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        Folder(spark, path).remove_at_exit()
+        rows = spark.read.schema(INPUTS[table]).parquet(path)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES)
+    return arrivals(spark, path, table, min(files_per_batch, FILES_PER_BATCH))
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it, for `maintain`.
+
+    Unlike `dropDuplicates`, an aggregate merges a row's many copies before the shuffle. All rows
+    of a batch share one timestamp, so a row is new as long as its first timestamp is its last.
+    """
+    return (
+        stream.withColumn("_batch_at", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_at") == F.max("_batch_at")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def maintain(
@@ -43,7 +68,7 @@ def maintain(
     apply: Callable[[DataFrame, Change], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start applying each batch of new or updated rows to the store, as one commit.
+    """Start applying each batch of a stream to the store, as one commit.
 
     Without an `interval` such as "1 minute", the stream stops once it has caught up. A commit
     records its batch, so a batch that Spark offers again after a restart is not applied twice.

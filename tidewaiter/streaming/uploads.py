@@ -17,7 +17,9 @@ from tidewaiter.sources.workbooks import OK
 from tidewaiter.streaming.runner import maintain
 
 
-def keep_current_lines(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def keep_current_lines(
+    files: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep `current_lines` at the accepted lines of each manifest's newest usable workbook.
 
     Every file is logged in `uploads`; `bad_files` and `rejected_lines` take what is unusable.

@@ -8,11 +8,11 @@ figures AS (
         *,
         [
             CASE
-                WHEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                    AND abs(try_cast(cell AS DOUBLE)) < 1e9
-                THEN (try_cast(cell AS DECIMAL(30, 15)) * 1000)::DECIMAL(18, 3)
+                WHEN regexp_full_match(n, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                    AND abs(try_cast(n AS DOUBLE)) < 1e9
+                THEN (try_cast(n AS DECIMAL(30, 15)) * 1000)::DECIMAL(18, 3)
             END
-            FOR cell IN [
+            FOR n IN [
                 (entry ->> '$.samples."2021".importValue'),
                 (entry ->> '$.samples."2021".importQuantity')
             ]
