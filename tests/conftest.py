@@ -18,6 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Asia/Shanghai",

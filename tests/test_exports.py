@@ -19,6 +19,7 @@ from tidewaiter.operators.skew import HOT_ROWS_SETTING
 from tidewaiter.plans import exports, queries
 from tidewaiter.plans.audit import REPORT
 from tidewaiter.sinks import xlsx
+from tidewaiter.sinks.files import write_files
 from tidewaiter.sinks.workbooks import table_sheet, write_workbooks
 from tidewaiter.sources.xlsx import Workbook
 
@@ -88,6 +89,19 @@ def test_exporting_a_manifest_again_replaces_only_its_own_files(spark, tmp_path,
     assert tuples(again)[1:] == first[5:]
 
 
+def test_repeated_tasks_leave_the_same_files(spark, tmp_path):
+    path = F.format_string(f"{tmp_path.as_uri()}/%d/rows.txt", "key")
+    rows = spark.range(6).withColumn("key", F.floor(F.col("id") / 4))
+    index = write_files(
+        rows.withColumns({"path": path, "digit": F.col("id") + ord("0")}),
+        ["key"],
+        ["id"],
+        lambda sink, digits: sink.write(bytes(digit for (digit,) in digits)),
+    )
+    assert tuples(index) == tuples(index)
+    assert sorted(file.read_text() for file in tmp_path.glob("*/*")) == ["0123", "45"]
+
+
 def test_audit_workbooks_hold_each_manifests_report(spark, odd):
     names = ["audit_report", "price_comparison", "unresolved_codes"]
     names += ["antidumping_items", "undervaluation_summary", "enrich_missing_codes"]

@@ -146,7 +146,7 @@ def test_a_stopped_clearance_resumes_without_loss_or_repetition(spark, odd, stor
         return set(tuples(rows, "manifest_id"))
 
     stopped = attempt()
-    first, second, _ = stopped.waves(3)
+    first, second, _ = stopped.begin(3)
     stopped.write(first).commit()
     stopped.write(second)
     assert manifests(store.read("invoice_lines")) == manifests(first)

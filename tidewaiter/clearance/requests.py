@@ -51,6 +51,8 @@ def clearance_settings(params: DataFrame, senders: DataFrame | None = None) -> D
     return lookup(settings, book, ["sender_code"])
 
 
-def with_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def with_settings(
+    rows: DataFrame, settings: DataFrame, default_freight: float = DEFAULT_EU_FREIGHT
+) -> DataFrame:
     """Add each manifest's `clearance_settings`, with the default where no freight was given."""
-    return lookup(rows, settings, MANIFEST).fillna({"eu_freight": DEFAULT_EU_FREIGHT})
+    return lookup(rows, settings, MANIFEST).fillna({"eu_freight": default_freight})

@@ -1,13 +1,13 @@
 """Telling usable manifest lines from unusable ones, and typing the former."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.codes import is_hs_code, to_hs_code
 from tidewaiter.functions.numbers import is_number, ratio, round2, to_count, to_decimal
+from tidewaiter.functions.reuse import built_once
 from tidewaiter.functions.text import before_dot, or_blank
 from tidewaiter.operators.picks import once_per
 from tidewaiter.schemas import CELLS, LINE
@@ -27,7 +27,7 @@ RULES = {
 }
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     """Whether a raw line passes every rule; never null."""
     passed = F.lit(True)
@@ -36,7 +36,7 @@ def is_valid() -> Column:
     return passed
 
 
-@cache
+@built_once
 def cleaned_cells() -> dict[str, Column]:
     """The cells of a valid raw line, typed and without nulls, and its `declared_value`."""
     price, quantity = to_decimal(F.col("unit_price"), 18, 4), to_count(F.col("quantity"))

@@ -1,4 +1,4 @@
-"""Keeping all cores busy."""
+"""Keeping all cores busy, and with nothing that was computed before."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,8 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
@@ -21,3 +22,8 @@ def spread(documents: DataFrame) -> DataFrame:
     """Deal out rows that are costly to decode, if their scan would leave cores idle."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, but one that the planner does not copy into each filter that uses it."""
+    return F.explode(F.array(costly))

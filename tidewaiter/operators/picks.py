@@ -34,4 +34,4 @@ def _pick(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
+    return picked.selectExpr([name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -63,7 +63,7 @@ def resume_clearance_pack(spark: SparkSession, folder: str) -> DataFrame:
     inputs = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     store = Store.scratch(spark, "clearance")
     stopped = resumable.ResumableClearance(*inputs, REPORT_DATE, store)
-    written = concurrently(*(partial(stopped.write, wave) for wave in stopped.waves(2)))
+    written = concurrently(*(partial(stopped.write, wave) for wave in stopped.begin(2)))
     for change in written[:-1]:
         change.commit()
     restarted = resumable.ResumableClearance(*inputs, REPORT_DATE, Store(spark, store.root))

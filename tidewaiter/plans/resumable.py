@@ -38,14 +38,35 @@ class ResumableClearance:
         self.attempt = stored.notes.get("attempt", 0) + 1
         if FINISHED in stored:
             self._pending = lookup(self._pending, stored.read(FINISHED), MANIFEST, "left_anti")
+        elif "invoice_lines" in stored:
+            raise ValueError(f"{store.root} holds a pack that was not written in waves")
 
     def run(self, waves: int = DEFAULT_WAVES) -> Snapshot:
-        for wave in self.waves(waves):
+        for wave in self.begin(waves):
             self.write(wave).commit()
         return self._store.snapshot()
 
-    def waves(self, count: int) -> list[DataFrame]:
-        """The unfinished lines in up to `count` ranges of manifest ids, which scans can skip to."""
+    def begin(self, waves: int) -> list[DataFrame]:
+        """Divide the unfinished lines into waves and, if there are any, record the attempt."""
+        planned = self._plan(waves)
+        if planned:
+            with self._store.change() as change:
+                change.notes["attempt"] = self.attempt
+        return planned
+
+    @temporary_checkpoints()
+    def write(self, wave: DataFrame) -> Change:
+        """Write a wave's documents. Nobody sees them until the returned change is committed."""
+        finished = wave.select(*MANIFEST, F.lit(self.attempt).alias("attempt")).distinct()
+        change = self._store.change()
+        change.append(
+            pack_tables(wave, self._settings, self._as_of)
+            | {"rejected_lines": rejected_lines(wave), FINISHED: finished}
+        )
+        return change
+
+    def _plan(self, count: int) -> list[DataFrame]:
+        """Up to `count` ranges of manifest ids, which scans can skip to."""
         manifest = F.col("manifest_id")
         with_documents = F.when(F.col("has_documents"), manifest)
         first, last, cuts = (
@@ -64,18 +85,6 @@ class ResumableClearance:
         bounds = [first - 1, *sorted(inner), last]
         return [self._pending.where(manifest.between(a + 1, b)) for a, b in pairwise(bounds)]
 
-    @temporary_checkpoints()
-    def write(self, wave: DataFrame) -> Change:
-        """Write a wave's documents. Nobody sees them until the returned change is committed."""
-        finished = wave.select(*MANIFEST, F.lit(self.attempt).alias("attempt")).distinct()
-        change = self._store.change()
-        change.notes["attempt"] = self.attempt
-        change.append(
-            pack_tables(wave, self._settings, self._as_of)
-            | {"rejected_lines": rejected_lines(wave), FINISHED: finished}
-        )
-        return change
-
 
 def progress(pack: Snapshot) -> DataFrame:
     """What is published for each manifest with documents, and the `attempt` that finished it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewaiter.functions.codes import clean_hs_code
 from tidewaiter.functions.numbers import parse_decimal
 from tidewaiter.functions.text import non_blank
-from tidewaiter.operators.parallel import spread
+from tidewaiter.operators.parallel import computed_once, spread
 from tidewaiter.schemas import TARIFF_COLUMNS, TARIFF_HEADERS, conform
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -39,8 +39,7 @@ def read_tariff_files(files: DataFrame) -> DataFrame:
         .withColumn("at", F.struct(*(column.alias(name) for name, column in positions.items())))
         .select("file_id", "received_at", "at", F.posexplode("lines").alias("row_no", "raw_line"))
         .where(F.col("row_no") > 0)
-        # Exploding a single value keeps later filters from splitting the line again and again.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("raw_line")))))
+        .withColumn("fields", computed_once(_fields(F.col("raw_line"))))
         .withColumns({name: F.try_element_at("fields", f"at.{name}") for name in TARIFF_COLUMNS})
         .withColumns({name: non_blank(_unquote(F.col(name))) for name in TARIFF_COLUMNS})
     )

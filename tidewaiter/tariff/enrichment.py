@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewaiter.functions.codes import cn8
 from tidewaiter.manifests.lines import drop_copies
 from tidewaiter.operators.joins import lookup
+from tidewaiter.operators.parallel import spread
 from tidewaiter.operators.picks import last_per
 from tidewaiter.schemas import TARIFF_COLUMNS, conform
 from tidewaiter.sources.tables import load_all
@@ -48,7 +49,7 @@ def translate(rows: DataFrame, translations: DataFrame) -> DataFrame:
 
 def translated_descriptions(pages: DataFrame, translations: DataFrame) -> DataFrame:
     """The description on each code's newest page, in Chinese where a translation is stored."""
-    described = parse_pages(newest_pages(pages)).select(*CODE, "description_en").dropna()
+    described = parse_pages(spread(newest_pages(pages))).select(*CODE, "description_en").dropna()
     return translate(described, translations)
 
 
@@ -83,13 +84,14 @@ class Lookups:
             .when(F.col("description_zh").isNull(), "translation")
             .when(F.col("status") != "ok", "statistics")
         )
+        answers = (
+            codes.withColumn("cn8", cn8("hs_code"))
+            .join(newest_pages(self.pages).select(*CODE, "html"), CODE, "left")
+            .join(newest_responses(self.stats).select(*CN8, "body"), CN8, "left")
+        )
         return (
-            codes.join(newest_pages(self.pages).select(*CODE, "html"), CODE, "left")
-            .transform(parse_pages)
+            parse_responses(parse_pages(spread(answers)), self.year)
             .transform(translate, self.translations)
-            .withColumn("cn8", cn8("hs_code"))
-            .join(newest_responses(self.stats).select(*CN8, "body"), CN8, "left")
-            .transform(parse_responses, self.year)
             .withColumns({"date_search": F.lit(as_of), "link": F.lit("")})
             .select(*TARIFF_COLUMNS, failed_step.alias("failed_step"))
         )

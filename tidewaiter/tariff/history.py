@@ -73,7 +73,7 @@ def tariff_drift(tariff: DataFrame, pages: DataFrame, stats: DataFrame) -> DataF
     old, new = F.col("stored_eur_kg"), F.col("fresh_eur_kg")
     moved = old.isNull() | (F.abs(new - old) * BENCHMARK_TOLERANCE > F.abs(old))
     return (
-        parse_pages(stored.join(newest_pages(pages), CODE))
+        parse_pages(spread(stored.join(newest_pages(pages), CODE)))
         .where("usable")
         .join(fresh, CN8, "left")
         .select(

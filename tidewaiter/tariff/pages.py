@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewaiter.functions.reuse import built_once
 from tidewaiter.functions.text import without
 from tidewaiter.operators.parallel import spread
 from tidewaiter.operators.picks import last_per, once_per
@@ -41,32 +42,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is `complete` if it has all four fields, and `usable` if it also states a duty. Any
     measure aimed at China sets the anti-dumping flag, so that a clerk looks at the goods.
     """
-    code, description, footnotes, unit, sections = (F.col("_texts")[n] for n in range(5))
-    fields = {
-        "page_code": without(F.get(code, 0), " "),
-        "description_en": F.replace(
-            without(F.get(description, 0), "\n"), F.lit(DESCRIPTION_INDENT), F.lit(" /")
-        ),
-        "footnotes": _labelled(F.get(footnotes, 0), FOOTNOTES_LABEL),
-        "supplementary_unit": _labelled(F.get(unit, 0), UNIT_LABEL),
-        "sections": F.size(sections),
-        "measures": F.flatten(
-            F.transform(F.transform(sections, lambda text: F.split(text, "\n")), _measures)
-        ),
-    }
-    duties = F.filter(
-        "measures", lambda row: (row.section == DUTY_SECTION) & (row.measure_type == DUTY_MEASURE)
-    )
-    against_china = F.exists("measures", lambda row: row.area == CHINA)
-    findings = {
-        "complete": F.forall(F.array(*FIELDS), F.isnotnull),
-        "duty": F.get(duties, 0).rate,
-        "anti_dumping": F.when(against_china, ANTI_DUMPING).otherwise(""),
-    }
     return (
         pages.withColumn("_texts", element_texts(F.col("html"), ELEMENTS))
-        .withColumns(fields)
-        .withColumns(findings)
+        .withColumns(_fields())
+        .withColumns(_findings())
         .withColumn("usable", F.col("complete") & F.col("duty").isNotNull())
         .drop("html", "_texts")
     )
@@ -101,6 +80,36 @@ def page_duties(pages: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _fields() -> dict[str, Column]:
+    code, description, footnotes, unit, sections = (F.col("_texts")[n] for n in range(5))
+    return {
+        "page_code": without(F.get(code, 0), " "),
+        "description_en": F.replace(
+            without(F.get(description, 0), "\n"), F.lit(DESCRIPTION_INDENT), F.lit(" /")
+        ),
+        "footnotes": _labelled(F.get(footnotes, 0), FOOTNOTES_LABEL),
+        "supplementary_unit": _labelled(F.get(unit, 0), UNIT_LABEL),
+        "sections": F.size(sections),
+        "measures": F.flatten(
+            F.transform(F.transform(sections, lambda text: F.split(text, "\n")), _measures)
+        ),
+    }
+
+
+@built_once
+def _findings() -> dict[str, Column]:
+    duties = F.filter(
+        "measures", lambda row: (row.section == DUTY_SECTION) & (row.measure_type == DUTY_MEASURE)
+    )
+    against_china = F.exists("measures", lambda row: row.area == CHINA)
+    return {
+        "complete": F.forall(F.array(*FIELDS), F.isnotnull),
+        "duty": F.get(duties, 0).rate,
+        "anti_dumping": F.when(against_china, ANTI_DUMPING).otherwise(""),
+    }
+
+
 def _labelled(text: Column, label: str) -> Column:
     trimmed = F.regexp_replace(without(text, "\n"), r"(?U)^\s+|(?<!\s)\s+\z", "")
     return without(trimmed, label)

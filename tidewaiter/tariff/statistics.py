@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.numbers import parse_decimal, ratio, round2
+from tidewaiter.functions.reuse import built_once
+from tidewaiter.operators.parallel import computed_once
 from tidewaiter.operators.picks import last_per, once_per
 from tidewaiter.schemas import conform
 
@@ -14,11 +16,12 @@ RESPONSE = ["response_id"]
 RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 
-def entries(body: Column, year: int = BENCHMARK_YEAR) -> Column:
-    """A response's imports by country, in euros and kilograms; null if it is malformed."""
+@built_once
+def entries(year: int) -> Column:
+    """The imports by country in `body`, in euros and kilograms; null if it is malformed."""
     # The parser stops after the first JSON value, so a marker shows that nothing else follows.
     values = F.from_json(
-        F.concat(F.lit("["), body, F.lit(',{"end":true}]')),
+        F.concat(F.lit("["), "body", F.lit(',{"end":true}]')),
         "array<struct<rows: array<variant>, end: boolean>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
@@ -48,7 +51,7 @@ def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
     """One row per stored response and country."""
     return (
         once_per(conform(stats, "trade_stats"), RESPONSE)
-        .select(*RESPONSE, *CN8, F.inline(entries(F.col("body"), year)))
+        .select(*RESPONSE, *CN8, F.inline(entries(year)))
         .select(*RESPONSE, "row_pos", *CN8, "country", "import_value_eur", "import_kg")
     )
 
@@ -70,7 +73,7 @@ def parse_responses(responses: DataFrame, year: int = BENCHMARK_YEAR) -> DataFra
     totals = {name: F.when(ok, total_of(rows[name])) for name in ("import_value_eur", "import_kg")}
     price = F.coalesce(round2(ratio(F.col("import_value_eur"), F.col("import_kg"))), F.lit(0))
     return (
-        responses.withColumn("entries", entries(F.col("body"), year))
+        responses.withColumn("entries", computed_once(entries(year)))
         .withColumn("status", status)
         .withColumns(totals)
         .withColumn("import_eur_kg", F.when(ok, price).try_cast("decimal(18,4)"))
