@@ -82,9 +82,13 @@ def test_exporting_a_manifest_again_replaces_only_its_own_files(spark, tmp_path,
     numbers = ["", "be01", "BE01", "../BE01", "..\\BE01"]
     lines = [build.line(n, m, vat_no=number) for m in (1, 2) for n, number in enumerate(numbers)]
     items = declaration_items(spark, build.folder(tmp_path / "input", manifest_lines=lines))
-    first = tuples(exports.export_declaration_files(items, store))
+
+    def export(rows):
+        return exports.export(store, index=exports.declaration_files(rows)).read("index")
+
+    first = tuples(export(items))
     assert len({path.lower() for *_, path in first}) == 10
-    again = exports.export_declaration_files(items.where("manifest_id = 1 AND vat_no = ''"), store)
+    again = export(items.where("manifest_id = 1 AND vat_no = ''"))
     assert tuples(again, "manifest_id", "vat_no")[0] == (1, "")
     assert tuples(again)[1:] == first[5:]
 

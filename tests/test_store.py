@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
+from tidewaiter.operators.parallel import concurrently
 from tidewaiter.sinks import store as store_module
-from tidewaiter.sinks.scratch import checkpoint, checkpoint_all, temporary_checkpoints
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 
 
 @pytest.fixture
@@ -81,6 +82,6 @@ def test_only_checkpoints_made_within_a_block_are_removed(rows):
 
     lasting = checkpoint(rows((1, "a")))
     with temporary_checkpoints():
-        passing = checkpoint_all({"on another thread": lasting})["on another thread"]
+        (passing,) = concurrently(lambda: checkpoint(lasting))
         assert exists(passing)
     assert exists(lasting) and not exists(passing)

@@ -1,6 +1,6 @@
 """The numbered items of a manifest, and how a change of tariff changes the verdicts on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.audit.report import ITEM
@@ -10,6 +10,7 @@ from tidewaiter.operators import windows
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import MANIFEST
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.tariff.table import CODE, is_anti_dumping, risk
 
 ITEM_ORDER = ["hs_code", "waybill_no", "value_per_kg", "name_en", "name_zh"]
@@ -37,8 +38,10 @@ def changed_verdicts(items: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
         )
 
     both = terms(old, "old").join(terms(new, "new"), CODE, "full").fillna(False)
+    flag_changed = F.col("old_antidumping") != F.col("new_antidumping")
+    revised = checkpoint(both.where(flag_changed | _differ("old_eur_kg", "new_eur_kg")))
     return (
-        lookup(items, both, CODE, "inner")
+        lookup(items, revised, CODE, "inner")
         .select(
             *MANIFEST,
             "item_no",
@@ -51,5 +54,9 @@ def changed_verdicts(items: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
             "old_antidumping",
             "new_antidumping",
         )
-        .where("old_risk IS DISTINCT FROM new_risk OR old_antidumping != new_antidumping")
+        .where(flag_changed | _differ("old_risk", "new_risk"))
     )
+
+
+def _differ(old: str, new: str) -> Column:
+    return ~F.col(old).eqNullSafe(F.col(new))

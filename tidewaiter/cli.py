@@ -14,7 +14,7 @@ from tidewaiter.catalogue import all_queries
 from tidewaiter.plans import audit, clearance, dispatch, exports, fetch, resumable
 from tidewaiter.schemas import INPUTS, SchemaError
 from tidewaiter.session import build_session
-from tidewaiter.sinks.store import Store
+from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Web
 from tidewaiter.sources.tables import load, load_all
 from tidewaiter.sources.tariff_files import tariff_folder
@@ -39,14 +39,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(options.master)
     try:
-        options.run(build_session(options.master), options)
+        options.run(spark, options)
     except SchemaError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    if options.output and options.run is not _show:
+        _summarize(Store(spark, options.output).snapshot())
     return 0
 
 
+def _summarize(published: Snapshot) -> None:
+    print(f"{published.store.root} now holds:")
+    for table, rows in published.read_all().items():
+        print(f"{rows.count():>15,} {table}")
+    if "files" in published.notes:
+        print(f"The newest files are in {published.notes['files']}")
+
+
 def _requests(spark: SparkSession, options: Namespace) -> None:
     """Run the audits and clearances that the clerks' requests ask for."""
     dispatch.run_requests(spark, options.input, options.output, options.as_of)
@@ -58,7 +69,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.output)
     report = audit.run_audit(*inputs, _lookups(spark, options), options.as_of, store)
     if options.files:
-        exports.export_audit_workbooks(report.read_all(), store)
+        exports.export(store, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _audit_files(spark: SparkSession, options: Namespace) -> None:
@@ -70,7 +81,7 @@ def _audit_files(spark: SparkSession, options: Namespace) -> None:
     report = audit.run_audit_from_files(
         files, tariff, updates, _lookups(spark, options), options.as_of, store
     )
-    exports.export_audit_workbooks(report.read_all(), store)
+    exports.export(store, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _clearance(spark: SparkSession, options: Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.codes import heading, subheading
-from tidewaiter.functions.numbers import ratio
+from tidewaiter.functions.numbers import ratio, sums
 from tidewaiter.functions.text import plain_name
 from tidewaiter.operators.joins import lookup
 from tidewaiter.schemas import LINE
@@ -34,13 +34,14 @@ def weighed_pieces(accepted: DataFrame) -> DataFrame:
 
 def fit(pieces: DataFrame) -> DataFrame:
     """The model: the `median_kg` of each circle of similar lines that is large enough."""
+    # In steps of 0.7%, all possible weights are some 7,000 values, which bounds each median.
+    step = F.round(F.log2("piece_kg"), 2)
     return (
-        pieces.select(F.posexplode(_circles()).alias(*_CIRCLE), "piece_kg")
+        pieces.groupBy(INPUTS)
+        .agg(F.median(step).alias("log_kg"), F.count("*").alias("lines"))
+        .select(F.posexplode(_circles()).alias(*_CIRCLE), "log_kg", "lines")
         .groupBy(_CIRCLE)
-        .agg(
-            F.percentile_approx("piece_kg", 0.5, 1_000).alias("median_kg"),
-            F.count("*").alias("lines"),
-        )
+        .agg((2 ** F.percentile("log_kg", 0.5, F.col("lines"))).alias("median_kg"), *sums("lines"))
         .where((F.col("lines") >= MIN_CIRCLE_LINES) | (F.size("circle") == 0))
     )
 

@@ -14,6 +14,8 @@ from tidewaiter.schemas import LINE
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.tariff.table import is_undervalued, with_tariff
 
+INPUTS = ["vat_no", "hs_code", "product_url", "dest_country", "incoterm", "regime"]
+
 # Traits are hashed into a power of two of slots: some four per distinct case, within these bounds.
 MIN_SLOT_BITS, MAX_SLOT_BITS = 14, 22
 
@@ -24,28 +26,17 @@ PRIOR_LINES = 1.0
 
 
 def labelled_lines(accepted: DataFrame, tariff: DataFrame) -> DataFrame:
-    """Each line's `traits`, and whether it is `undervalued` where that can be told."""
-    importer = importer_key("vat_no")
-    traits = {
-        "importer": [importer],
-        "code": ["hs_code"],
-        "cn8": [cn8("hs_code")],
-        "importer and heading": [importer, heading("hs_code")],
-        "shop": [shop_of("product_url")],
-        "product": [product_of(F.col("product_url"))],
-        "terms": ["dest_country", "incoterm", "regime"],
-    }
-    named = F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in traits.items()))
+    """Each line's `INPUTS`, and whether it is `undervalued` where that can be told."""
     return with_tariff(
         accepted.withColumn("value_per_kg", value_per_kg()), tariff, "import_eur_kg"
-    ).select(*LINE, "received_at", named.alias("traits"), is_undervalued().alias("undervalued"))
+    ).select(*LINE, "received_at", *INPUTS, is_undervalued().alias("undervalued"))
 
 
 def fit(lines: DataFrame) -> LogisticRegressionModel | None:
     """A logistic regression on hashed traits, or None if no line has a label."""
     cases = checkpoint(
         lines.dropna(subset=["undervalued"])
-        .groupBy("traits", F.col("undervalued").cast("double").alias("label"))
+        .groupBy(*INPUTS, F.col("undervalued").cast("double").alias("label"))
         .count()
     )
     case_count, line_count = cases.agg(F.count("*"), F.sum("count")).first()
@@ -79,4 +70,16 @@ def quality(scores: DataFrame) -> dict[str, float]:
 
 
 def _hash_traits(rows: DataFrame, slots: int) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots).transform(rows)
+    importer = importer_key("vat_no")
+    traits = {
+        "importer": [importer],
+        "code": ["hs_code"],
+        "cn8": [cn8("hs_code")],
+        "importer and heading": [importer, heading("hs_code")],
+        "shop": [shop_of("product_url")],
+        "product": [product_of(F.col("product_url"))],
+        "terms": ["dest_country", "incoterm", "regime"],
+    }
+    named = F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in traits.items()))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
+    return hashing.transform(rows.withColumn("traits", named))

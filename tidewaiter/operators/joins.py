@@ -26,11 +26,12 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose integer `key` occurs in `wanted`.
 
     A short list of keys is pushed into the scan, which then skips the files of other keys.
-    A longer one is joined.
+    A longer one is joined, and only its range is pushed down.
     """
     keys = wanted.select(key).dropna().distinct()
     listed = keys.limit(MAX_LISTED_KEYS + 1).collect()
     if len(listed) > MAX_LISTED_KEYS:
-        return lookup(rows, keys, [key], "left_semi")
+        in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+        return lookup(rows.where(in_range), keys, [key], "left_semi")
     values = ", ".join(f"{row[key]:d}L" for row in listed)
     return rows.where(f"`{key}` IN ({values})" if listed else "false")

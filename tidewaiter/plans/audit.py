@@ -17,7 +17,7 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.schemas import MANIFEST, conform
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
-from tidewaiter.sinks.store import Snapshot, Store
+from tidewaiter.sinks.store import Change, Snapshot, Store
 from tidewaiter.sources.tariff_files import read_tariff_files
 from tidewaiter.tariff.enrichment import Lookups
 from tidewaiter.tariff.table import (
@@ -40,19 +40,21 @@ REPORT = [
 ]
 
 
-def report_tables(audit: Audit) -> dict[str, DataFrame]:
-    """The six tables, sorted so that a scan for one manifest can skip the others."""
-    detail = checkpoint(audit.detail)
-    by_manifest = {
-        "detail": detail,
-        "price_comparison": price_comparison(detail),
-        "unresolved": audit.unresolved,
-        "antidumping": antidumping_items(detail),
-        "undervaluation": undervaluation_summary(detail),
-    }
-    return {
-        name: rows.sortWithinPartitions(*MANIFEST, *CODE) for name, rows in by_manifest.items()
-    } | {"new_tariff_rows": rows_of_declared_codes(audit.resolved, detail)}
+def write_report(audit: Audit, change: Change, **others: DataFrame) -> None:
+    """Write the six tables and any `others`. The summaries are made from the written detail."""
+
+    def by_manifest(**tables: DataFrame) -> dict[str, DataFrame]:
+        # Sorted files let a scan for one manifest skip the others.
+        return {name: rows.sortWithinPartitions(*MANIFEST, *CODE) for name, rows in tables.items()}
+
+    change.replace(by_manifest(detail=audit.detail, unresolved=audit.unresolved) | others)
+    detail = change.read("detail")
+    summaries = by_manifest(
+        price_comparison=price_comparison(detail),
+        antidumping=antidumping_items(detail),
+        undervaluation=undervaluation_summary(detail),
+    )
+    change.replace(summaries | {"new_tariff_rows": rows_of_declared_codes(audit.resolved, detail)})
 
 
 @temporary_checkpoints()
@@ -60,8 +62,10 @@ def run_audit(
     lines: DataFrame, tariff: DataFrame, lookups: Lookups, as_of: date, store: Store
 ) -> Snapshot:
     """Audit all manifests, and publish the report and the rejected lines in place of the last."""
-    tables = report_tables(Audit(lines, tariff, lookups, as_of))
-    return store.publish(tables | {"rejected_lines": rejected_lines(lines)})
+    audit = Audit(lines, tariff, lookups, as_of)
+    with store.change() as change:
+        write_report(audit, change, rejected_lines=rejected_lines(lines))
+    return change
 
 
 @temporary_checkpoints()
@@ -81,16 +85,17 @@ def run_audit_from_files(
     )
     lines = checkpoint(uploads.current_lines)
     line_counts = lines.groupBy(MANIFEST).agg(F.count("*").alias("line_count"))
-    return store.publish(
-        report_tables(Audit(lines, merged, lookups, as_of))
-        | {
-            "audited_files": uploads.current.join(line_counts, MANIFEST, "left").fillna(0),
-            "bad_files": uploads.bad_files,
-            "rejected_lines": rejected_lines(lines),
-            "bad_tariff_rows": invalid_rows(tariff),
-            "bad_tariff_updates": updates.dropna(subset=["problem"]),
-        }
-    )
+    with store.change() as change:
+        write_report(
+            Audit(lines, merged, lookups, as_of),
+            change,
+            audited_files=uploads.current.join(line_counts, MANIFEST, "left").fillna(0),
+            bad_files=uploads.bad_files,
+            rejected_lines=rejected_lines(lines),
+            bad_tariff_rows=invalid_rows(tariff),
+            bad_tariff_updates=updates.dropna(subset=["problem"]),
+        )
+    return change
 
 
 def file_audit_summary(report: Snapshot) -> DataFrame:

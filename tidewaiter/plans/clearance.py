@@ -88,6 +88,7 @@ def run_clearance_from_files(
     return store.publish(
         pack_tables(lines, clearance_settings(params, books.current), as_of)
         | {
+            "cleared_files": uploads.current,
             "bad_files": uploads.bad_files,
             "bad_sender_files": books.bad_files,
             "rejected_lines": rejected_lines(lines),

@@ -16,7 +16,7 @@ from tidewaiter.clearance.requests import (
 from tidewaiter.manifests.lines import rejected_lines, valid_lines
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import concurrently
-from tidewaiter.plans.audit import report_tables
+from tidewaiter.plans.audit import write_report
 from tidewaiter.plans.clearance import pack_tables
 from tidewaiter.schemas import MANIFEST
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
@@ -60,14 +60,15 @@ def run_requests(spark: SparkSession, input_dir: str, output_dir: str, as_of: da
     def lines_of(wanted: Column) -> DataFrame:
         return lookup(lines, requests.where(wanted).select(MANIFEST), MANIFEST, "left_semi")
 
+    to_audit, to_clear = lines_of(done & (job == AUDIT)), lines_of(done & (job == CLEARANCE))
     settings = clearance_settings(params, senders)
-    report, pack = concurrently(
-        lambda: report_tables(Audit(lines_of(done & (job == AUDIT)), tariff, lookups, as_of)),
-        lambda: pack_tables(lines_of(done & (job == CLEARANCE)), settings, as_of),
-    )
     rejected = rejected_lines(lines_of(F.col("status").isin(DONE, NO_LINES)))
     with Store(spark, output_dir).change() as change:
-        change.replace(report | pack | {"rejected_lines": rejected})
+        concurrently(
+            lambda: write_report(Audit(to_audit, tariff, lookups, as_of), change),
+            lambda: change.replace(pack_tables(to_clear, settings, as_of)),
+            lambda: change.replace({"rejected_lines": rejected}),
+        )
         written = (
             change.read("detail")
             .select(*MANIFEST, F.lit(AUDIT).alias("job"))

@@ -16,7 +16,7 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.plans import audit, clearance, dispatch, exports, fetch, intake, resumable
 from tidewaiter.schemas import CONSIGNMENT, TARIFF_COLUMNS
-from tidewaiter.sinks.scratch import checkpoint, checkpoint_all
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Archive
 from tidewaiter.sources.tables import load_all
@@ -109,7 +109,7 @@ def fetch_missing_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def export_declaration_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write one CSV declaration per consignment, and return each file's totals as read back."""
     items = documents.declaration_items(spark, folder)
-    index = exports.export_declaration_files(items, Store.scratch(spark, "export"))
+    index = _export(spark, exports.declaration_files(items))
     return (
         exports.declaration_file_totals(index)
         .join(documents.consignment_parties(spark, folder), CONSIGNMENT)
@@ -119,8 +119,9 @@ def export_declaration_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_audit_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write one audit workbook per manifest, and return each sheet's counts as read back."""
-    report = checkpoint_all(audit.report_tables(Audit.load(spark, folder, REPORT_DATE)))
-    index = exports.export_audit_workbooks(report, Store.scratch(spark, "export"))
+    with Store.scratch(spark, "audit").change() as report:
+        audit.write_report(Audit.load(spark, folder, REPORT_DATE), report)
+    index = _export(spark, exports.audit_workbooks(report.read_all()))
     return exports.audit_workbook_contents(index)
 
 
@@ -128,7 +129,7 @@ def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's printable invoice, packing list and code summary; list the files."""
     lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     pack = clearance.pack_tables(lines, clearance_settings(params, senders), REPORT_DATE)
-    index = exports.export_printable_packs(pack, Store.scratch(spark, "export"))
+    index = _export(spark, exports.printable_packs(pack))
     contents = pack["consignment_totals"].select(
         *CONSIGNMENT, "line_count", "cartons", "hs_count", "declared_value"
     )
@@ -138,10 +139,14 @@ def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def export_declaration_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's declaration as a workbook for the customs portal; list the files."""
     items = checkpoint(documents.declaration_items(spark, folder))
-    return exports.export_declaration_workbooks(items, Store.scratch(spark, "export"))
+    return _export(spark, exports.declaration_workbooks(items))
 
 
 def export_bill_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each manifest's bill summary as a workbook for the carrier; list the files."""
     summary = checkpoint(documents.bill_summary(spark, folder))
-    return exports.export_bill_workbooks(summary, Store.scratch(spark, "export"))
+    return _export(spark, exports.bill_workbooks(summary))
+
+
+def _export(spark: SparkSession, files: exports.Files) -> DataFrame:
+    return exports.export(Store.scratch(spark, "export"), index=files).read("index")
