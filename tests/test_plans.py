@@ -7,9 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, specified
 from tidewaiter.catalogue import all_queries
+from tidewaiter.manifests.cargo import Cargo
+from tidewaiter.operators import skew
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.skew import HOT_ROWS_SETTING
+from tidewaiter.sources.tables import load
 
 QUERIES = all_queries()
 
@@ -66,6 +70,14 @@ def test_a_giant_manifest_is_shared_among_tasks(spark, sample, setting):
     assert largest.task.value_counts().max() < len(largest) / 2
 
 
+def test_more_giants_than_can_be_listed_give_the_same_documents(spark, odd, setting, monkeypatch):
+    setting(HOT_ROWS_SETTING, 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    assert Cargo(load(spark, odd, "manifest_lines")).giants.all_are_hot
+    for name in ("invoice_lines", "declaration_items"):
+        assert_same(QUERIES[name](spark, odd), specified(name, odd))
+
+
 def test_a_lookup_that_cannot_broadcast_splits_its_hot_key(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")

@@ -68,7 +68,7 @@ class Cargo:
     def weighed(self) -> DataFrame:
         """Accepted lines with net weights, value per kilogram and their manifest's totals."""
         totalled = self.giants.route(
-            self.lines, _accept_and_total, lambda lines: _total_giants(accepted_lines(lines))
+            self.lines, _accept_and_total, lambda lines: self._total_giants(accepted_lines(lines))
         )
         return self._spread_tare(totalled)
 
@@ -86,10 +86,17 @@ class Cargo:
 
         def giant(lines: DataFrame) -> DataFrame:
             printed = accepted_lines(lines).drop(*_NOT_PRINTED_BY_LINE)
-            return order.apply_sliced(_total_giants(order.cut(printed, self.giants.slices)))
+            return order.apply_sliced(self._total_giants(order.cut(printed, self.giants.slices)))
 
         return self._spread_tare(self.giants.route(self.lines, ordinary, giant))
 
+    def _total_giants(self, accepted: DataFrame) -> DataFrame:
+        totals = accepted.groupBy(MANIFEST).agg(
+            F.sum("gross_kg").alias("manifest_gross_kg"),
+            F.count_distinct("carton_id").alias("manifest_cartons"),
+        )
+        return self.giants.attach(accepted, totals, MANIFEST)
+
     def _spread_tare(self, lines: DataFrame) -> DataFrame:
         """Take the weight of a manifest's cartons off its lines, in proportion to gross weight.
 
@@ -132,15 +139,6 @@ def _accept_and_total(lines: DataFrame) -> DataFrame:
     )
 
 
-def _total_giants(accepted: DataFrame) -> DataFrame:
-    totals = accepted.groupBy(MANIFEST).agg(
-        F.sum("gross_kg").alias("manifest_gross_kg"),
-        F.count_distinct("carton_id").alias("manifest_cartons"),
-    )
-    # One row per giant manifest, of which there are at most `MAX_HOT_KEYS`.
-    return accepted.join(F.broadcast(totals), MANIFEST, "left")
-
-
 def _document_order(*run_columns: str) -> Windows:
     neighbours, edges, bounds = {"position": windows.row_number()}, {}, {}
     for name in run_columns:

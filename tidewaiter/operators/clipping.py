@@ -31,8 +31,9 @@ def clip_outliers(histogram: DataFrame, keys: Sequence[str], deviations: float)
         groups = short.groupBy(*keys).agg(F.array(values["x"], values["count"]).alias("values"))
         return expand(groups, "values", lambda pair: _clip(*np.array(pair), deviations), _RESULT)
 
-    return HotKeys.find(histogram, keys).route(
-        histogram, each_in_one_task, lambda long: _clip_pass_by_pass(long, keys, deviations)
+    hot = HotKeys.find(histogram, keys)
+    return hot.route(
+        histogram, each_in_one_task, lambda long: _clip_pass_by_pass(long, keys, deviations, hot)
     )
 
 
@@ -48,7 +49,9 @@ def _clip(x: np.ndarray, count: np.ndarray, deviations: float) -> Iterator[tuple
         x, count = x[inside], count[inside]
 
 
-def _clip_pass_by_pass(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+def _clip_pass_by_pass(
+    histogram: DataFrame, keys: Sequence[str], deviations: float, hot: HotKeys
+) -> DataFrame:
     """Clip hot keys. Clipping only narrows a range, so a pass needs just that range per key."""
     remaining, passes = histogram.withColumn("mean", F.lit(0.0)), []
     while True:
@@ -57,9 +60,7 @@ def _clip_pass_by_pass(histogram: DataFrame, keys: Sequence[str], deviations: fl
         unsettled = ranges.where("clips").select(*keys, "mean", "low", "high")
         if unsettled.isEmpty():
             break
-        # One row per hot key, of which there are at most `MAX_HOT_KEYS`.
-        remaining = histogram.join(F.broadcast(unsettled), list(keys))
-        remaining = remaining.where("x BETWEEN low AND high")
+        remaining = hot.attach(histogram, unsettled, keys).where("x BETWEEN low AND high")
     return (
         reduce(DataFrame.union, passes)
         .groupBy(*keys)

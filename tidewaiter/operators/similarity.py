@@ -1,6 +1,7 @@
 """Exact similarity joins that compare only rows with a common signature."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from tidewaiter.sinks.scratch import checkpoint
 
 # A bucket of more sets than this is split by a longer signature, or else into tiles of this size.
 BUCKET_SETS = 256
-MAX_SIGNATURE_TOKENS = 4
+MAX_SIGNATURE_TOKENS = 5
+
+_BUCKET = ["signature"]
 
 
 def within_edits(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
@@ -46,35 +49,34 @@ def similar_sets(sets: DataFrame, threshold: Fraction, bucket_sets: int = BUCKET
     This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). With tokens sorted rarest first, similar sets have their first common token
     near the front, so sets are bucketed by each of their first few. The same holds of the second
-    common token, and so on, which splits a crowded bucket without losing a pair.
+    common token, and so on, which splits a crowded bucket without losing a pair. A bucket of sets
+    that really are alike gains nothing from that, and is shared among tasks in tiles instead.
     """
     ranked = checkpoint(_rarest_first(sets))
-    members = ranked.select(
-        "*", F.lit(0).alias("signature"), F.lit(0).alias("shared"), F.lit(0).alias("place")
-    )
-    candidates = None
-    for length in range(1, MAX_SIGNATURE_TOKENS + 1):
-        members = _extend_signatures(members, threshold)
-        sizes = members.groupBy("signature").count()
-        crowded = checkpoint(sizes.where(F.col("count") > bucket_sets))
-        is_last = length == MAX_SIGNATURE_TOKENS or crowded.isEmpty()
-        sized = lookup(members, crowded, ["signature"])
-        settled = sized if is_last else sized.where(F.col("count").isNull())
-        tiles = F.coalesce(F.ceil(F.col("count") / bucket_sets), F.lit(1))
-        pairs = _bucket_pairs(settled.withColumn("tiles", tiles), threshold)
-        candidates = pairs if candidates is None else candidates.union(pairs)
-        if is_last:
-            break
-        members = lookup(members, crowded, ["signature"], "left_semi")
-    return _verify(candidates.distinct(), ranked, threshold)
+    unsigned = ranked.withColumns(dict.fromkeys(["signature", "shared", "place"], F.lit(0)))
+    members = _extend_signatures(unsigned, threshold)
+    crowded = checkpoint(members.groupBy(_BUCKET).count().where(F.col("count") > bucket_sets))
+    settled = []
+    while len(settled) + 1 < MAX_SIGNATURE_TOKENS and not crowded.isEmpty():
+        sized = lookup(members, crowded, _BUCKET)
+        splits = checkpoint(_worthwhile_splits(sized.dropna(), threshold, bucket_sets))
+        settled.append(lookup(sized, splits, _BUCKET, "left_anti"))
+        members = _extend_signatures(lookup(members, splits, _BUCKET, "left_semi"), threshold)
+        crowded = splits.select(F.inline("crowded"))
+    buckets = reduce(DataFrame.union, settled, lookup(members, crowded, _BUCKET))
+    return _verify(_bucket_pairs(buckets, threshold, bucket_sets).distinct(), ranked, threshold)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's sorted tokens and its `parity`, in which every token flips one of 64 bits."""
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     return (
         lookup(tokens, tokens.groupBy("token").count(), ["token"])
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("tokens"),
+            F.bit_xor(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("parity"),
+        )
     )
 
 
@@ -94,29 +96,53 @@ def _extend_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _bucket_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs in each bucket that have enough tokens left to be similar, tile by tile."""
-    own_tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    size = F.size("tokens")
-    reach = F.col("shared") + size - F.col("place")
-    member = F.struct("id", size.alias("size"), reach.alias("reach"))
-    left = members.select("signature", own_tile.alias("x"), each_tile.alias("y"), member.alias("a"))
-    right = members.select(
-        "signature", each_tile.alias("x"), own_tile.alias("y"), member.alias("b")
+def _worthwhile_splits(members: DataFrame, threshold: Fraction, bucket_sets: int) -> DataFrame:
+    """The buckets whose parts hold fewer pairs than they do, and which parts are `crowded`."""
+    size = F.col("count")
+    bucket = F.struct("signature", size)
+    parts = _extend_signatures(members.withColumn("whole", bucket), threshold)
+    return (
+        parts.groupBy("whole", "signature")
+        .count()
+        .groupBy("whole")
+        .agg(
+            F.sum(size**2).alias("work"),
+            F.collect_list(F.when(size > bucket_sets, bucket)).alias("crowded"),
+        )
+        .where(F.col("work") < F.col("whole.count") ** 2)
+        .select("whole.signature", "crowded")
     )
-    at_best = F.least("a.reach", "b.reach")
+
+
+def _bucket_pairs(members: DataFrame, threshold: Fraction, bucket_sets: int) -> DataFrame:
+    """The pairs in each bucket that may be similar, tile by tile.
+
+    Two sets differ in at least as many tokens as their parities differ in bits.
+    """
+    members = checkpoint(
+        members.select(
+            "signature",
+            F.coalesce(F.ceil(F.col("count") / bucket_sets), F.lit(1)).alias("tiles"),
+            F.struct("id", F.size("tokens").alias("size"), "parity").alias("a"),
+        )
+    )
+    own_tile = F.pmod(F.xxhash64("a.id"), F.col("tiles"))
+    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = members.select("signature", own_tile.alias("x"), each_tile.alias("y"), "a")
+    right = left.toDF("signature", "y", "x", "b")
+    sizes = F.col("a.size") + F.col("b.size")
+    unshared = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     return (
         left.join(right, ["signature", "x", "y"])
+        .where(_reaches(sizes - unshared, sizes + unshared, threshold))
         .where(F.col("a.id") < F.col("b.id"))
-        .where(_reaches(at_best, F.col("a.size") + F.col("b.size") - at_best, threshold))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for side in ("a", "b"):
-        pairs = lookup(pairs, sets.toDF(side, f"tokens_{side}"), [side])
+        pairs = lookup(pairs, sets.select("id", "tokens").toDF(side, f"tokens_{side}"), [side])
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - shared
     return pairs.where(_reaches(shared, either, threshold)).select(

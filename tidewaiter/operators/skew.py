@@ -8,11 +8,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewaiter.operators.joins import lookup
+
 HOT_ROWS_SETTING = "spark.tidewaiter.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# Any key outside the largest thousand holds less than a thousandth of the table.
+# Only so many keys are listed as hot. The next largest count as ordinary up to `OVERSIZE` times
+# the limit; if they are larger still, all keys are treated as hot.
 MAX_HOT_KEYS = 1_000
+OVERSIZE = 20
 
 # Several slices per task even out the chance of their hashes.
 SLICES_PER_TASK = 4
@@ -30,6 +34,7 @@ class HotKeys:
     tag: Column
     values: Sequence[object]
     slices: int
+    all_are_hot: bool
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -49,10 +54,20 @@ class HotKeys:
             math.ceil(sum(sizes.values()) / limit),
             int(settings.get("spark.sql.shuffle.partitions")),
         )
-        return cls(tag, [value for value in sizes if value is not None], tasks * SLICES_PER_TASK)
+        values = [value for value in sizes if value is not None]
+        too_many = len(sizes) == MAX_HOT_KEYS and min(sizes.values()) > limit * OVERSIZE
+        return cls(tag, values, tasks * SLICES_PER_TASK, too_many)
+
+    def attach(self, hot_rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `figures`, a table of one row per hot key. It is broadcast if these are listed."""
+        if self.all_are_hot:
+            return lookup(hot_rows, figures, keys)
+        return hot_rows.join(F.broadcast(figures), list(keys), "left")
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Apply `hot` to the rows of the hot keys and `ordinary` to all others."""
+        if self.all_are_hot:
+            return hot(rows)
         if not self.values:
             return ordinary(rows)
         is_hot = self.tag.isin(list(self.values))
