@@ -110,15 +110,12 @@ def test_medians_are_exact(spark, either_way):
 
 def test_clipping_repeats_until_nothing_goes(spark, either_way):
     chance = random.Random(5)
+    ordinary = [round(chance.gauss(3, 0.1), 2) for _ in range(200)]
     groups = {
         "alone": [2.0],
         "equal": [0.1] * 30,
         "one slip": [0.7] * 20 + [0.8],
-        "slips of all sizes": [round(chance.gauss(3, 0.1), 2) for _ in range(200)] + [
-            4.0,
-            30.0,
-            -9e3,
-        ],
+        "slips of all sizes": [*ordinary, 4.0, 30.0, -9e3],
     }
 
     def clipped(values, passes=0):
