@@ -9,6 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# By default Spark cuts a scan into no smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group."""
@@ -19,9 +22,15 @@ def concurrently(*actions: Callable[[], Any]) -> list[Any]:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to decode, if their scan would leave cores idle."""
+    """Deal out rows that are costly to decode, if they are too few for a split on every core."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    too_few = estimated_bytes(documents) < cores * SMALLEST_SPLIT_BYTES
+    return documents.repartition(cores) if too_few else documents
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for a scan comes from its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def computed_once(costly: Column) -> Column:

@@ -1,9 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,13 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`checkpoint` the result of a computation, and remove the tables that it made on the way."""
+    caller = copy_context()
+    with temporary_checkpoints():
+        return caller.run(checkpoint, compute())
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """Remove the tables that `checkpoint` makes within a block or decorated function, after it."""
