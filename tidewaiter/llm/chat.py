@@ -93,9 +93,9 @@ class Template:
 
         def of_turn(turn: Column) -> Column:
             learned = turn["role"].isin(*self.learned_roles)
-            role = self.escape(turn["role"])
+            header = [F.lit(self.turn_start), self.escape(turn["role"]), F.lit(self.text_start)]
             return F.array(
-                segment(F.concat(F.lit(self.turn_start), role, F.lit(self.text_start)), F.lit(False)),
+                segment(F.concat(*header), F.lit(False)),
                 segment(self.escape(turn["text"]), learned),
                 segment(F.lit(self.turn_end), learned & F.lit(self.learn_turn_end)),
             )

@@ -11,7 +11,7 @@ FIRST_BATCH = 64
 
 @dataclass(frozen=True)
 class Splits:
-    """The inner nodes of a balanced kd-tree, in heap order, each cutting its widest axis in half."""
+    """The inner nodes of a balanced kd-tree, in heap order. Each halves its widest axis."""
 
     axes: np.ndarray
     values: np.ndarray

@@ -84,10 +84,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     owners = np.repeat(np.arange(len(sets)), sizes)[order]
-    repeats = np.diff(shingles[order]) == 0
-    follows, leads = np.append(False, repeats), np.append(repeats, False)
-    shared = follows | leads
-    owners, columns = owners[shared], np.cumsum(~follows[shared]) - 1
+    repeats = np.zeros(len(shingles), bool)
+    repeats[1:] = np.diff(shingles[order]) == 0
+    shared = repeats | np.roll(repeats, -1)
+    owners, columns = owners[shared], np.cumsum(~repeats[shared]) - 1
 
     common = np.zeros((len(sets), len(sets)), np.int64)
     cuts = np.flatnonzero(np.diff(columns // SHINGLES_AT_ONCE)) + 1

@@ -71,9 +71,8 @@ def mix_sources(
     drawn independently. Texts count whole. An empty table gives no rows. Other columns are
     passed through by `documents`, whatever their names.
     """
-    rows = with_draws(docs, f"mix {seed}").withColumns(
-        {"stratum": _stratum("doc.source"), "size": F.size(words("doc.text")).cast("long")}
-    )
+    size = F.size(words("doc.text")).cast("long").alias("size")
+    rows = with_draws(docs, f"mix {seed}").select("*", _stratum("doc.source"), size)
     sizes = checkpoint(rows.select("doc.doc_id", "stratum", "size", "draw"))
     lengths = sizes.groupBy("stratum", "size").agg(F.sum("size").alias("words"))
     targets = _targets(lengths, weights, share, max_copies)
@@ -90,12 +89,12 @@ def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
 
 def _stratum(source: str) -> Column:
     """The source within a struct, where a null joins like any other value."""
-    return F.struct(F.col(source).alias("source"))
+    return F.struct(F.col(source).alias("source")).alias("stratum")
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's size and target, split into `whole_copies` and a `remainder` of words."""
-    given = weights.groupBy(_stratum("source").alias("stratum")).agg(F.sum("weight").alias("weight"))
+    given = weights.groupBy(_stratum("source")).agg(F.sum("weight").alias("weight"))
     size, target = F.col("source_size"), F.col("target")
     sources = (
         lengths.groupBy("stratum")

@@ -99,7 +99,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequences of up to 2048 tokens, with a checksum in place of their ids."""
     pieces = decompose(_texts(spark, folder), end_id=END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return bucket_by_length(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "draw"))
+    digests = pieces.select("doc_id", "draw", "start", "length", checksum, "doc_tokens")
+    return bucket_by_length(digests)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

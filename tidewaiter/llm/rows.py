@@ -37,8 +37,9 @@ def with_draws(docs: DataFrame, seed: str) -> DataFrame:
     by_id = F.xxhash64(F.lit(seed), "id").alias("draw")
     if shared.isEmpty():
         return rows.select("doc", by_id)
-    equal_rows = lookup(rows, shared, ["id"], "left_semi").groupBy("doc").count()
-    by_copy = F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text", "copy").alias("draw")
+    content = F.xxhash64("doc.doc_id", "doc.text").alias("content")
+    equal_rows = lookup(rows, shared, ["id"], "left_semi").groupBy(content, "doc").count()
+    by_copy = F.xxhash64(F.lit(seed), "content", "copy").alias("draw")
     alone = lookup(rows, shared, ["id"], "left_anti").select("doc", by_id)
     return alone.union(_numbered_copies(equal_rows).select("doc", by_copy))
 
@@ -49,7 +50,7 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
     block = F.sequence("first", F.least(F.col("first") + COPIES_PER_BLOCK - 1, last))
     return (
         counted.withColumn("first", F.explode(firsts))
-        .repartition("doc.doc_id", "doc.text", "first")
+        .repartition("content", "first")
         .withColumn("copy", F.explode(block))
     )
 

@@ -21,7 +21,7 @@ ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 KNOWN_FORMS = (
-    Rule("assign", ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= 12),
+    Rule("assign", ASSIGNMENT, lambda text: F.length(F.regexp_extract(text, ASSIGNMENT, 2)) >= 12),
     Rule("access", "AKIA[A-Z0-9]{14,}", needs="AKIA"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
@@ -68,7 +68,7 @@ class CharacterClass:
             total = before["total"] - lost + rise[counts[enters]]
             recounted = F.transform(
                 counts,
-                lambda n, symbol: n + F.when(symbol == enters, 1).when(symbol == leaves, -1).otherwise(0),
+                lambda n, at: F.when(at == enters, n + 1).when(at == leaves, n - 1).otherwise(n),
             )
             least = F.when(leaves.isNull(), total).otherwise(F.least(before["least"], total))
             return F.when(enters == leaves, before).otherwise(state(recounted, total, least))
@@ -81,7 +81,8 @@ class CharacterClass:
                 ),
             )
 
-        symbols = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(self.alphabet), c) - 1)
+        alphabet = F.lit(self.alphabet)
+        symbols = F.transform(F.split(candidate, ""), lambda c: F.instr(alphabet, c) - 1)
         empty = state(F.array_repeat(F.lit(0), len(self.alphabet)), F.lit(0), F.lit(0))
         empty = empty.cast("struct<counts:array<int>,total:long,least:long>")
         least = F.aggregate(bind(symbols, moves), empty, slide)["least"]
@@ -121,5 +122,12 @@ def find_secrets(
     and repeated ids included, and an empty table gives no rows. Other columns are kept, except
     one that is named `spans`.
     """
+
+    def once_each(found: Column) -> Column:
+        # A run may be random in several alphabets. `array_distinct` is quadratic on structs.
+        return F.filter(
+            found, lambda span, at: ~F.array_contains(F.slice(found, at + 2, len(classes)), span)
+        )
+
     rules = [*KNOWN_FORMS, *(characters.rule(allowed) for characters in classes)]
-    return docs.withColumn("spans", F.array_distinct(find_all(F.col("text"), rules)))
+    return docs.withColumn("spans", bind(find_all(F.col("text"), rules), once_each))

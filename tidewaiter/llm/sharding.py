@@ -48,10 +48,8 @@ def shuffle_into_shards(
     )
     shard = F.expr(f"place * {shards} div {max(rows, 1)}").cast("int")
     slot = F.expr(f"place - (shard * {rows}L + {shards - 1}) div {shards}")
-    return (
-        placed.withColumns({"doc": F.col("doc").dropFields("shard", "slot"), "shard": shard})
-        .select("doc.*", "shard", slot.alias("slot"))
-    )
+    sharded = placed.withColumns({"doc": F.col("doc").dropFields("shard", "slot"), "shard": shard})
+    return sharded.select("doc.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -100,16 +98,15 @@ def fisher_yates(picks: Column) -> Column:
         all_moves = bind(one_move.cast("array<int>"), lambda moves: doubling(moves, _twice))
         return bind(
             all_moves,
-            lambda rest: F.transform(arrivals, lambda e: F.coalesce(rest[e["moves_to"]], e["place"])),
+            lambda end: F.transform(arrivals, lambda e: F.coalesce(end[e["moves_to"]], e["place"])),
         )
 
     swaps = F.transform(
         picks, lambda pick, step: F.array(event(pick, step, False), event(step, step, True))
     )
-    lined_up = bind(
-        F.sort_array(F.flatten(swaps)), lambda events: F.zip_with(events, skip(events, 1), with_move)
-    )
-    return bind(lined_up, final_places)
+    lined_up = F.sort_array(F.flatten(swaps))
+    moves = bind(lined_up, lambda events: F.zip_with(events, skip(events, 1), with_move))
+    return bind(moves, final_places)
 
 
 def _twice(moves: Column, reach: Column) -> Column:

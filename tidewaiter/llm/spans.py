@@ -1,6 +1,6 @@
 """Finding, listing and replacing stretches of a text, with column expressions alone.
 
-A span is a struct of `kind`, `start` and `end`. Offsets count code points, and the end is exclusive.
+A span is a struct of `kind`, `start` and `end`. Offsets count code points; the end is exclusive.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewaiter.llm.columns import bind, or_empty, running
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 Cut = Callable[[Column, Column], Column]
 
