@@ -32,16 +32,19 @@ def with_draws(docs: DataFrame, seed: str) -> DataFrame:
     The draw is a hash of the id. Rows that share an id also hash their text and a copy number, so
     that even a million equal rows scatter like different ones.
     """
-    rows = docs.select(F.struct("doc_id").alias("id"), whole_row())
+    renamed = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
+    doc_id, text, own = renamed["doc_id"], renamed["text"], list(renamed.values())
+    rows = docs.toDF(*own).withColumn("id", F.struct(doc_id))
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
     shared = checkpoint(rows.groupBy("id").count().where("count > 1").select("id"))
-    by_id = F.xxhash64(F.lit(seed), "id").alias("draw")
-    if shared.isEmpty():
-        return rows.select("doc", by_id)
-    content = F.xxhash64("doc.doc_id", "doc.text").alias("content")
-    equal_rows = lookup(rows, shared, ["id"], "left_semi").groupBy(content, "doc").count()
-    by_copy = F.xxhash64(F.lit(seed), "content", "copy").alias("draw")
-    alone = lookup(rows, shared, ["id"], "left_anti").select("doc", by_id)
-    return alone.union(_numbered_copies(equal_rows).select("doc", by_copy))
+    if not shared.isEmpty():
+        sharing = lookup(rows, shared, ["id"], "left_semi")
+        equal_rows = sharing.groupBy(*own, F.xxhash64(doc_id, text).alias("content")).count()
+        by_copy = F.xxhash64(F.lit(seed), "content", "copy")
+        copies = _numbered_copies(equal_rows).select(*own, by_copy)
+        drawn = lookup(drawn, shared, ["id"], "left_anti").drop("id").union(copies)
+    doc = F.struct(*(F.col(safe).alias(name) for name, safe in renamed.items()))
+    return drawn.select(doc.alias("doc"), "draw")
 
 
 def _numbered_copies(counted: DataFrame) -> DataFrame:
