@@ -48,7 +48,7 @@ def prepare_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_manifest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Tell usable uploads from broken ones, which are quarantined, and mark the current ones."""
-    uploads = Uploads(load(spark, folder, "manifest_files"))
+    uploads = Uploads(load(spark, folder, "manifest_files"), keep_lines=False)
     Store.scratch(spark, "quarantine").publish({"bad_files": uploads.bad_files})
     return uploads.checks.select(
         "file_id", *MANIFEST, "status", "sheet_name", "missing_columns", "is_current"

@@ -4,29 +4,21 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# What a file that is cut off, corrupt or of another kind can raise while it is read.
-READ_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+MAX_ROWS = 1_048_576
 
 # How a workbook stores the characters that XML cannot hold. Surrogates are no characters.
 _ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
 class Workbook:
-    """An opened workbook. `sheets` maps the sheet names, in tab order, to their parts."""
+    """An opened workbook. `sheets` maps the sheet names, in tab order, to their parts.
+
+    A damaged file may raise any exception of the unpackers and the XML parser.
+    """
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -47,7 +39,9 @@ class Workbook:
         with self._archive.open(self.sheets[sheet]) as part:
             for _, element in ElementTree.iterparse(part):
                 if element.tag.endswith("}row"):
-                    number = int(element.get("r", number + 1))
+                    previous, number = number, int(element.get("r", number + 1))
+                    if not previous < number <= MAX_ROWS:
+                        raise ValueError(f"row {number} cannot follow row {previous}")
                     yield number, self._cells(element)
                     element.clear()
 
