@@ -33,7 +33,7 @@ PARTY_FIELDS = [
     "country_name",
 ]
 
-_NOT_PRINTED_BY_LINE = [*PARTY_FIELDS, "master_bill", "tracking_no", "received_at"]
+_NOT_PRINTED = ["tracking_no", "received_at"]
 
 
 class Cargo:
@@ -79,14 +79,23 @@ class Cargo:
         `waybill_no_start` and `waybill_no_end` are the first and last position of the adjacent
         lines that share the line's waybill. `carton_id_start` and `carton_id_end` are alike.
         """
+        return self._prepare(*_NOT_PRINTED, *PARTY_FIELDS, "master_bill")
+
+    @cached_property
+    def prepared_with_parties(self) -> DataFrame:
+        """Also the master bill, and the `PARTY_FIELDS` on each consignment's first line alone."""
+        printed_once = {name: F.expr(f"if(position = 1, {name}, NULL)") for name in PARTY_FIELDS}
+        return self._prepare(*_NOT_PRINTED).withColumns(printed_once)
+
+    def _prepare(self, *unwanted: str) -> DataFrame:
         order = _document_order("waybill_no", "carton_id")
 
         def ordinary(lines: DataFrame) -> DataFrame:
-            return order.apply_whole(_accept_and_total(lines).drop(*_NOT_PRINTED_BY_LINE))
+            return order.apply_whole(_accept_and_total(lines).drop(*unwanted))
 
         def giant(lines: DataFrame) -> DataFrame:
-            printed = accepted_lines(lines).drop(*_NOT_PRINTED_BY_LINE)
-            return order.apply_sliced(self._total_giants(order.cut(printed, self.giants.slices)))
+            printed = accepted_lines(lines).drop(*unwanted)
+            return self._total_giants(order.apply_sliced(printed, self.giants.slices))
 
         return self._spread_tare(self.giants.route(self.lines, ordinary, giant))
 
@@ -140,13 +149,7 @@ def _accept_and_total(lines: DataFrame) -> DataFrame:
 
 
 def _document_order(*run_columns: str) -> Windows:
-    neighbours, edges, bounds = {"position": windows.row_number()}, {}, {}
+    places = {"position": windows.row_number()}
     for name in run_columns:
-        start, end = f"{name}_start", f"{name}_end"
-        neighbours |= {start: windows.previous(name), end: windows.following(name)}
-        edges |= {
-            side: F.when(~F.col(side).eqNullSafe(F.col(name)), F.col("position"))
-            for side in (start, end)
-        }
-        bounds |= {start: windows.fill_down(start), end: windows.fill_up(end)}
-    return Windows(CONSIGNMENT, LINE_ORDER, neighbours, edges, bounds)
+        places |= {f"{name}_start": windows.run_start(name), f"{name}_end": windows.run_end(name)}
+    return Windows(CONSIGNMENT, LINE_ORDER, places)

@@ -1,21 +1,16 @@
 """Sigma clipping: dropping a group's outliers again and again until none is left."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from tidewaiter.operators.expand import expand
-from tidewaiter.operators.skew import HotKeys
-from tidewaiter.schemas import schema_of
+from tidewaiter.operators.joins import lookup
 from tidewaiter.sinks.scratch import checkpoint
 
-_RESULT = schema_of(
-    observations=LongType(), kept=LongType(), passes=IntegerType(), mean=DoubleType()
-)
+# A value this little beyond the limit, relatively, lies on it but for rounding, and stays.
+TIE_TOLERANCE = 1e-9
 
 
 def clip_outliers(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
@@ -23,44 +18,18 @@ def clip_outliers(histogram: DataFrame, keys: Sequence[str], deviations: float)
 
     A pass drops all values more than `deviations` sample standard deviations from the mean of
     those remaining. The result has each key's number of `observations`, how many are `kept`, their
-    `mean`, and the number of `passes` that dropped something.
+    `mean`, and the number of `passes` that dropped something. Each pass reads only the keys that
+    the one before has changed.
     """
-
-    def each_in_one_task(short: DataFrame) -> DataFrame:
-        values = F.sort_array(F.collect_list(F.struct("x", "count")))
-        groups = short.groupBy(*keys).agg(F.array(values["x"], values["count"]).alias("values"))
-        return expand(groups, "values", lambda pair: _clip(*np.array(pair), deviations), _RESULT)
-
-    hot = HotKeys.find(histogram, keys)
-    return hot.route(
-        histogram, each_in_one_task, lambda long: _clip_pass_by_pass(long, keys, deviations, hot)
-    )
-
-
-def _clip(x: np.ndarray, count: np.ndarray, deviations: float) -> Iterator[tuple]:
-    observations = int(count.sum())
-    for passes in range(len(x)):
-        kept, mean = int(count.sum()), np.average(x, weights=count)
-        squares = (x - mean) ** 2
-        inside = squares * (kept - 1) <= deviations**2 * (count @ squares)
-        if len(x) == 1 or inside.all():
-            yield observations, kept, passes, mean
-            return
-        x, count = x[inside], count[inside]
-
-
-def _clip_pass_by_pass(
-    histogram: DataFrame, keys: Sequence[str], deviations: float, hot: HotKeys
-) -> DataFrame:
-    """Clip hot keys. Clipping only narrows a range, so a pass needs just that range per key."""
-    remaining, passes = histogram.withColumn("mean", F.lit(0.0)), []
+    remaining, passes = histogram, []
     while True:
-        ranges = checkpoint(_surviving_ranges(remaining, keys, deviations))
-        passes.append(ranges.withColumn("passes", F.lit(len(passes))))
-        unsettled = ranges.where("clips").select(*keys, "mean", "low", "high")
+        limits = checkpoint(_limits(remaining, keys, deviations))
+        passes.append(limits.withColumn("passes", F.lit(len(passes))))
+        unsettled = limits.where("clips")
         if unsettled.isEmpty():
             break
-        remaining = hot.attach(histogram, unsettled, keys).where("x BETWEEN low AND high")
+        inside = lookup(remaining, unsettled, keys, "inner").where("abs(x - mean) <= reach")
+        remaining = checkpoint(inside.select(histogram.columns))
     return (
         reduce(DataFrame.union, passes)
         .groupBy(*keys)
@@ -73,19 +42,17 @@ def _clip_pass_by_pass(
     )
 
 
-def _surviving_ranges(remaining: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    # Moments about the last pass's mean keep the variance from being lost in rounding.
-    offset, weight = F.col("x") - F.col("mean"), F.col("count")
-    kept, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    mean = F.max("mean") + first / kept
-    variance = F.greatest(F.try_divide(second - first * first / kept, kept - 1), F.lit(0.0))
-    reach = deviations * F.sqrt(variance)
-    lowest, highest = F.min("x"), F.max("x")
-    outside = (lowest < mean - reach) | (highest > mean + reach)
-    return remaining.groupBy(*keys).agg(
-        kept.alias("kept"),
-        mean.alias("mean"),
-        F.greatest(lowest, mean - reach).alias("low"),
-        F.least(highest, mean + reach).alias("high"),
-        ((lowest < highest) & outside).alias("clips"),
+def _limits(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """Each key's `mean`, the `reach` around it within which values stay, and if that `clips`."""
+    weight, distance = F.col("count"), F.abs(F.col("x") - F.col("mean"))
+    kept = F.sum(weight)
+    # Measuring from the mean keeps a small variance from being lost in rounding.
+    means = histogram.groupBy(*keys).agg((F.sum(weight * F.col("x")) / kept).alias("mean"))
+    variance = F.try_divide(F.sum(weight * distance * distance), kept - 1)
+    reach = deviations * (1 + TIE_TOLERANCE) * F.sqrt(variance)
+    clips = (F.min("x") < F.max("x")) & (F.max(distance) > reach)
+    return (
+        lookup(histogram, means, keys)
+        .groupBy(*keys, "mean")
+        .agg(kept.alias("kept"), reach.alias("reach"), clips.alias("clips"))
     )

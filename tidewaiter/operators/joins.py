@@ -16,6 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the partitions of common keys, but only where no neighbouring aggregate shares the join's
     shuffle. Joining on a hash beside the keys gives the join a shuffle of its own.
     """
+    own, other = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if own[key] != other[key]]:
+        raise TypeError(f"keys of different types would hash differently: {', '.join(unlike)}")
     route = F.xxhash64(*keys).alias("_route")
     joined = rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how)
     names = dict.fromkeys([*rows.columns, *joined.columns])

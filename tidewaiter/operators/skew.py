@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.operators.joins import lookup
+from tidewaiter.sinks.scratch import checkpoint
 
 HOT_ROWS_SETTING = "spark.tidewaiter.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# Only so many keys are listed as hot. The next largest count as ordinary up to `OVERSIZE` times
-# the limit; if they are larger still, all keys are treated as hot.
+# Up to so many hot keys are listed in the plan. More are kept in a table and joined.
 MAX_HOT_KEYS = 1_000
-OVERSIZE = 20
 
 # Several slices per task even out the chance of their hashes.
 SLICES_PER_TASK = 4
@@ -26,51 +25,51 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest groups of a table, and the number of slices that their rows deserve.
+    """All groups of a table that are over a limit, and the number of slices that they deserve.
 
-    Which keys count as hot affects only how work is shared out, never a result.
+    A group is known by its `tag`. The tags are either `listed`, or `stored` if they are many.
     """
 
     tag: Column
-    values: Sequence[object]
+    listed: Sequence[object]
+    stored: DataFrame | None
     slices: int
-    all_are_hot: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count the rows of each key. This runs one job, which reads only the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Self:
+        """Count the rows of each key, reading only the key columns.
+
+        The limit is by default the session's, which affects only how work is shared out.
+        """
         settings = rows.sparkSession.conf
-        limit = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        limit = limit or int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         tag = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-        sizes = dict(
-            rows.groupBy(tag)
-            .count()
-            .where(F.col("count") > limit)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
-        )
-        tasks = min(
-            math.ceil(sum(sizes.values()) / limit),
-            int(settings.get("spark.sql.shuffle.partitions")),
-        )
-        values = [value for value in sizes if value is not None]
-        too_many = len(sizes) == MAX_HOT_KEYS and min(sizes.values()) > limit * OVERSIZE
-        return cls(tag, values, tasks * SLICES_PER_TASK, too_many)
+        hot = rows.groupBy(tag.alias("_tag")).count().dropna().where(F.col("count") > limit)
+        sizes, stored = dict(hot.orderBy("count").limit(MAX_HOT_KEYS + 1).collect()), None
+        hot_rows = sum(sizes.values())
+        if len(sizes) > MAX_HOT_KEYS:
+            sizes, stored = {}, checkpoint(hot)
+            (hot_rows,) = stored.agg(F.sum("count")).first()
+        tasks = min(math.ceil(hot_rows / limit), int(settings.get("spark.sql.shuffle.partitions")))
+        return cls(tag, list(sizes), stored, tasks * SLICES_PER_TASK)
 
     def attach(self, hot_rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add `figures`, a table of one row per hot key. It is broadcast if these are listed."""
-        if self.all_are_hot:
+        if self.stored is not None:
             return lookup(hot_rows, figures, keys)
         return hot_rows.join(F.broadcast(figures), list(keys), "left")
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Apply `hot` to the rows of the hot keys and `ordinary` to all others."""
-        if self.all_are_hot:
-            return hot(rows)
-        if not self.values:
+        if self.stored is not None:
+            tagged = rows.withColumn("_tag", self.tag)
+            short, long = (
+                lookup(tagged, self.stored, ["_tag"], how).drop("_tag")
+                for how in ("left_anti", "left_semi")
+            )
+        elif self.listed:
+            is_hot = self.tag.isin(list(self.listed))
+            short, long = rows.where(~is_hot | self.tag.isNull()), rows.where(is_hot)
+        else:
             return ordinary(rows)
-        is_hot = self.tag.isin(list(self.values))
-        return ordinary(rows.where(~is_hot | self.tag.isNull())).unionByName(
-            hot(rows.where(is_hot))
-        )
+        return ordinary(short).unionByName(hot(long))

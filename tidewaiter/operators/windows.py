@@ -1,8 +1,8 @@
 """Window functions over groups of any size.
 
 A plain window sends each group to one task. Here only ordinary groups go that way. The rows of
-hot groups are cut into consecutive slices; each slice is windowed on its own and then corrected
-by what the other slices carry into it, which is known from one summary row per slice.
+hot groups are cut into consecutive slices; each slice is windowed on its own, once, and then
+corrected by what the other slices carry into it, which their first and last rows tell.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,34 +15,50 @@ from tidewaiter.operators.skew import HotKeys
 from tidewaiter.sinks.scratch import checkpoint
 
 
+@dataclass(frozen=True)
+class Slices:
+    """A table of one row per slice: its `size`, and its `first` and `last` row.
+
+    Of those rows a fold sees its own `input` and `result`. `forward` and `backward` are windows
+    over the slices of a group.
+    """
+
+    size: Column
+    first: Column
+    last: Column
+    forward: WindowSpec
+    backward: WindowSpec
+
+    @property
+    def rows_before(self) -> Column:
+        return F.zeroifnull(F.sum(self.size).over(_up_to(self.forward, -1)))
+
+
 @dataclass(frozen=True)
 class Fold:
-    """A window function that can be computed slice by slice.
+    """A window function of the column `name` that can be computed slice by slice.
 
-    `within` computes it over a window of rows. `summary` aggregates a slice, given the rows' sort
-    key. `carry` computes, over a window of summaries, what a slice takes from the others.
+    `within` computes it over a window of rows, and `carry` what a slice takes from the others.
     `merge` combines a row's `within` with its slice's `carry`, which may be null.
     """
 
+    name: str | None
     within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carry: Callable[[str, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
+    carry: Callable[[Slices], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
 
 
 def row_number() -> Fold:
-    return Fold(
-        lambda rows: F.row_number().over(rows).cast("long"),
-        lambda order: F.count("*"),
-        _sum_before,
-        _add,
-    )
+    return Fold(None, _place, lambda slices: slices.rows_before, _add)
 
 
 def running_sum(name: str) -> Fold:
     """The sum of a column without nulls, up to and including the row."""
     return Fold(
-        lambda rows: F.sum(name).over(_up_to(rows, 0)), lambda order: F.sum(name), _sum_before, _add
+        name,
+        lambda rows: F.sum(name).over(_up_to(rows, 0)),
+        lambda slices: F.sum(slices.last["result"]).over(_up_to(slices.forward, -1)),
+        _add,
     )
 
 
@@ -51,59 +67,83 @@ def total(name: str) -> Fold:
     return _overall(F.sum, name)
 
 
-def all_values(name: str) -> Fold:
-    """The distinct elements of an array column over the whole group."""
+def smallest(name: str) -> Fold:
+    """The least value in the whole group."""
+    return _overall(F.min, name)
 
-    def merged(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(arrays))
 
-    return _overall(F.collect_set, name, merged)
+def all_values(name: str) -> Fold:
+    """The distinct elements of an array column over the whole group."""
+    return _overall(F.collect_set, name, lambda arrays: F.array_distinct(F.flatten(arrays)))
 
 
 def previous(name: str) -> Fold:
     """The row before's value of a column without nulls; null on the first row."""
     return Fold(
+        name,
         lambda rows: F.lag(name).over(rows),
-        lambda order: F.max_by(name, order),
-        lambda summary, slices: F.lag(summary).over(slices),
-        F.coalesce,
+        lambda slices: F.lag(slices.last["input"]).over(slices.forward),
     )
 
 
 def following(name: str) -> Fold:
     """The next row's value of a column without nulls; null on the last row."""
     return Fold(
+        name,
         lambda rows: F.lead(name).over(rows),
-        lambda order: F.min_by(name, order),
-        lambda summary, slices: F.lead(summary).over(slices),
-        F.coalesce,
+        lambda slices: F.lead(slices.first["input"]).over(slices.forward),
     )
 
 
 def fill_down(name: str) -> Fold:
     """The nearest non-null value at or before the row."""
     return Fold(
-        lambda rows: F.last(name, ignorenulls=True).over(_up_to(rows, 0)),
-        lambda order: F.max_by(name, F.when(F.col(name).isNotNull(), order)),
-        lambda summary, slices: F.last(summary, ignorenulls=True).over(_up_to(slices, -1)),
-        F.coalesce,
+        name,
+        lambda rows: _last_non_null(F.col(name), rows, 0),
+        lambda slices: _last_non_null(slices.last["result"], slices.forward, -1),
     )
 
 
 def fill_up(name: str) -> Fold:
     """The nearest non-null value at or after the row."""
     return Fold(
-        lambda rows: F.coalesce(name, _next_non_null(name, rows)),
-        lambda order: F.min_by(name, F.when(F.col(name).isNotNull(), order)),
-        _next_non_null,
-        F.coalesce,
+        name,
+        lambda rows: _next_non_null(F.col(name), rows),
+        lambda slices: _last_non_null(slices.first["result"], slices.backward, -1),
     )
 
 
+def run_start(name: str) -> Fold:
+    """The number of the first of the adjacent rows that share a value, which is not null."""
+
+    def within(rows: WindowSpec) -> Column:
+        opens = ~F.col(name).eqNullSafe(F.lag(name).over(rows))
+        return _last_non_null(F.when(opens, _place(rows)), rows, 0)
+
+    def carry(slices: Slices) -> Column:
+        return _run_carry(slices, F.lit(1), slices.first, slices.last, slices.forward)
+
+    return Fold(name, within, carry, _merge_run)
+
+
+def run_end(name: str) -> Fold:
+    """The number of the last of the adjacent rows that share a value, which is not null."""
+
+    def within(rows: WindowSpec) -> Column:
+        closes = ~F.col(name).eqNullSafe(F.lead(name).over(rows))
+        return _next_non_null(F.when(closes, _place(rows)), rows)
+
+    def carry(slices: Slices) -> Column:
+        return _run_carry(slices, slices.size, slices.last, slices.first, slices.backward)
+
+    return Fold(name, within, carry, _merge_run)
+
+
 class Windows:
     """Columns to add to rows that are grouped by `keys` and sorted by `order`.
 
-    Each step maps column names to folds or plain columns, and may use the steps before it.
+    Each step maps column names to folds or plain columns, and may use the steps before it. In hot
+    groups a step with folds costs a shuffle, so folds belong in one step where they can.
     Keys must not be null. Rows that tie in `order` stay in one slice.
     """
 
@@ -117,9 +157,7 @@ class Windows:
     def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add the columns. `hot` saves counting `rows`; it may be on a prefix of the keys."""
         hot = hot or HotKeys.find(rows, self.keys)
-        return hot.route(
-            rows, self.apply_whole, lambda long: self.apply_sliced(self.cut(long, hot.slices))
-        )
+        return hot.route(rows, self.apply_whole, lambda long: self.apply_sliced(long, hot.slices))
 
     def apply_whole(self, rows: DataFrame) -> DataFrame:
         """Add the columns where every group is known to fit a task."""
@@ -129,36 +167,52 @@ class Windows:
             rows = rows.withColumns({**step, **columns})
         return rows
 
-    def cut(self, rows: DataFrame, slices: int) -> DataFrame:
-        """Add `_slice`, which numbers `slices` consecutive ranges of about equal size."""
+    def apply_sliced(self, rows: DataFrame, slices: int) -> DataFrame:
+        """Add the columns after cutting the rows into so many ranges of about equal size."""
         ranges = rows.repartitionByRange(slices, *self.keys, *self.order)
-        # Range bounds are sampled, so the cut is written down: all readers must see the same one.
-        return checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
-
-    def apply_sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the columns to rows that were `cut`."""
-        piece = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
+        rows = ranges.withColumn("_slice", F.spark_partition_id())
         for step in self.steps:
-            folds = _folds(step)
-            if folds:
-                carried = F.broadcast(self._carries(rows, folds))
-                rows = rows.join(carried, [*self.keys, "_slice"], "left")
-            columns = {
-                name: fold.merge(fold.within(piece), F.col("_carry")[name])
-                for name, fold in folds.items()
-            }
-            rows = rows.withColumns({**step, **columns}).drop("_carry")
+            rows = self._fold_slices(rows, step) if _folds(step) else rows.withColumns(dict(step))
         return rows.drop("_slice")
 
+    def _fold_slices(self, rows: DataFrame, step: Mapping[str, Fold | Column]) -> DataFrame:
+        folds = _folds(step)
+        piece = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
+        within = F.struct(*(fold.within(piece).alias(name) for name, fold in folds.items()))
+        is_last = F.lead("_slice").over(piece).isNull()
+        # Range bounds are sampled, so the slices are written down: both readers must see the same.
+        rows = checkpoint(
+            rows.withColumns({"_within": within, "_place": _place(piece), "_is_last": is_last})
+        )
+        merged = {
+            name: fold.merge(F.col("_within")[name], F.col("_carry")[name])
+            for name, fold in folds.items()
+        }
+        return (
+            rows.join(F.broadcast(self._carries(rows, folds)), [*self.keys, "_slice"], "left")
+            .withColumns({**step, **merged})
+            .drop("_within", "_place", "_is_last", "_carry")
+        )
+
     def _carries(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """What each piece of a cut group takes from the others: at most two rows per slice."""
-        order = F.struct(*self.order)
-        slices = Window.partitionBy(self.keys).orderBy("_slice")
-        carry = F.struct(*(fold.carry(name, slices).alias(name) for name, fold in folds.items()))
+        group = Window.partitionBy(self.keys)
+        directions = group.orderBy("_slice"), group.orderBy(F.desc("_slice"))
+        seen, carried = [], []
+        for name, fold in folds.items():
+            given = [F.col(fold.name).alias("input")] if fold.name else []
+            seen.append(F.struct(F.col("_within")[name].alias("result"), *given).alias(name))
+            ends = F.col("_first")[name], F.col("_last")[name]
+            carried.append(fold.carry(Slices(F.col("_size"), *ends, *directions)).alias(name))
         return (
-            rows.groupBy(*self.keys, "_slice")
-            .agg(*(fold.summary(order).alias(name) for name, fold in folds.items()))
-            .withColumns({"_carry": carry, "_pieces": F.count("*").over(_whole(slices))})
+            rows.where("_place = 1 OR _is_last")
+            .groupBy(*self.keys, "_slice")
+            .agg(
+                F.max("_place").alias("_size"),
+                F.min_by(F.struct(*seen), "_place").alias("_first"),
+                F.max_by(F.struct(*seen), "_place").alias("_last"),
+            )
+            .withColumns({"_carry": F.struct(*carried), "_pieces": F.count("*").over(group)})
             .where(F.col("_pieces") > 1)
             .select(*self.keys, "_slice", "_carry")
         )
@@ -169,18 +223,41 @@ def _folds(step: Mapping[str, Fold | Column]) -> dict[str, Fold]:
 
 
 def _overall(
-    aggregate: Callable[[str], Column],
+    aggregate: Callable[[Column | str], Column],
     name: str,
     finish: Callable[[Column], Column] = lambda result: result,
 ) -> Fold:
     return Fold(
+        name,
         lambda rows: finish(aggregate(name).over(_whole(rows))),
-        lambda order: finish(aggregate(name)),
-        lambda summary, slices: finish(aggregate(summary).over(_whole(slices))),
+        lambda slices: finish(aggregate(slices.last["result"]).over(_whole(slices.forward))),
         lambda within, carry: F.coalesce(carry, within),
     )
 
 
+def _run_carry(
+    slices: Slices, border: Column, near: Column, far: Column, approach: WindowSpec
+) -> Column:
+    """Where the run of a slice's `near` row, whose number there is `border`, really ends.
+
+    It goes on through the slices that come earlier in `approach`, entering each at its `far` row.
+    """
+    offset = slices.rows_before
+    goes_on = near["input"].eqNullSafe(F.lag(far["input"]).over(approach))
+    at_border = F.when(~goes_on, offset + border)
+    far_run_end = F.when(far["result"] != border, offset + far["result"]).otherwise(at_border)
+    end = F.coalesce(at_border, _last_non_null(far_run_end, approach, -1))
+    return F.struct(offset.alias("offset"), border.alias("border"), end.alias("end"))
+
+
+def _merge_run(within: Column, carry: Column) -> Column:
+    return F.when(within == carry["border"], carry["end"]).otherwise(_add(within, carry["offset"]))
+
+
+def _place(window: WindowSpec) -> Column:
+    return F.row_number().over(window).cast("long")
+
+
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
@@ -189,13 +266,14 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(_up_to(window, -1))
+def _last_non_null(value: Column, window: WindowSpec, offset: int) -> Column:
+    return F.last(value, ignorenulls=True).over(_up_to(window, offset))
 
 
-def _next_non_null(name: str, window: WindowSpec) -> Column:
-    # `first` over the remaining rows would rescan them for every row.
-    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+def _next_non_null(value: Column, window: WindowSpec) -> Column:
+    # `first` over the remaining rows would rescan them for every row. This `lead` ignores nulls.
+    later = F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
+    return F.coalesce(value, later.over(window))
 
 
 def _add(within: Column, carry: Column) -> Column:
