@@ -45,6 +45,8 @@ def predict_undervaluation(spark: SparkSession, folder: str) -> DataFrame:
     with Store.scratch(spark, "model").change() as change:
         model = undervaluation.fit(earlier)
         if model is not None:
+            change.notes["iterations"] = model.summary.totalIterations
+            log.info("the fit converged after %d iterations", change.notes["iterations"])
             change.notes["model"] = change.folder("model")
             model.save(change.notes["model"])
             model = LogisticRegressionModel.load(change.notes["model"])

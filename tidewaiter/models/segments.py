@@ -1,5 +1,7 @@
 """Peer groups of importers, by k-means on the share of their lines in each tariff chapter."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,6 +17,8 @@ MAX_ITERATIONS = 100
 # Chapters are numbered 00 to 99.
 CHAPTERS = 100
 
+log = logging.getLogger(__name__)
+
 
 def importer_profiles(accepted: DataFrame) -> DataFrame:
     """Each VAT number's `main_chapter`, and its `profile`: an array of shares by chapter."""
@@ -47,7 +51,10 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0
     if points.select("profile").distinct().limit(2).count() < 2:
         return points.withColumn("segment", F.lit(0)).drop("features")
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
-    return checkpoint(means.fit(points).transform(points).drop("features"))
+    model = means.fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the segments were still moving after %d iterations", MAX_ITERATIONS)
+    return checkpoint(model.transform(points).drop("features"))
 
 
 def segment_centres(members: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.functions.codes import cn8, heading
-from tidewaiter.functions.text import importer_key, product_of, shop_of
+from tidewaiter.functions.text import importer_key, shop_of
 from tidewaiter.manifests.lines import value_per_kg
 from tidewaiter.schemas import LINE
 from tidewaiter.sinks.scratch import checkpoint
@@ -16,10 +16,13 @@ from tidewaiter.tariff.table import is_undervalued, with_tariff
 
 INPUTS = ["vat_no", "hs_code", "product_url", "dest_country", "incoterm", "regime"]
 
-# Traits are hashed into a power of two of slots: some four per distinct case, within these bounds.
-MIN_SLOT_BITS, MAX_SLOT_BITS = 14, 22
+# Traits are hashed into so many slots, whatever the number of lines. Single product links are no
+# trait: they grow with the lines and would crowd out importers and codes.
+SLOTS = 2**17
 
-MAX_ITERATIONS = 20
+# The fit ends when a step improves the loss by less than this share. The cap is only a safeguard.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2_000
 
 # The strength of the pull of each coefficient toward zero, in lines.
 PRIOR_LINES = 1.0
@@ -33,24 +36,27 @@ def labelled_lines(accepted: DataFrame, tariff: DataFrame) -> DataFrame:
 
 
 def fit(lines: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression on hashed traits, or None if no line has a label."""
+    """A converged logistic regression on hashed traits, or None if no line has a label."""
     cases = checkpoint(
         lines.dropna(subset=["undervalued"])
         .groupBy(*INPUTS, F.col("undervalued").cast("double").alias("label"))
         .count()
     )
-    case_count, line_count = cases.agg(F.count("*"), F.sum("count")).first()
-    if not case_count:
+    (line_count,) = cases.agg(F.sum("count")).first()
+    if not line_count:
         return None
     regression = LogisticRegression(
         weightCol="count",
         family="binomial",
         regParam=PRIOR_LINES / line_count,
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
-    slot_bits = min(max(case_count.bit_length() + 1, MIN_SLOT_BITS), MAX_SLOT_BITS)
-    return regression.fit(_hash_traits(cases, 2**slot_bits))
+    model = regression.fit(_hash_traits(cases))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
+    return model
 
 
 def score(model: LogisticRegressionModel | None, lines: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def score(model: LogisticRegressionModel | None, lines: DataFrame) -> DataFrame:
     if model is None:
         return lines.select(*LINE, "undervalued", F.lit(0.0).alias("probability")).where("false")
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    scored = model.transform(_hash_traits(lines, model.numFeatures))
+    scored = model.transform(_hash_traits(lines))
     return scored.select(*LINE, "undervalued", probability)
 
 
@@ -69,7 +75,7 @@ def quality(scores: DataFrame) -> dict[str, float]:
     return {"area_under_roc": evaluator.evaluate(labelled.dropna())}
 
 
-def _hash_traits(rows: DataFrame, slots: int) -> DataFrame:
+def _hash_traits(rows: DataFrame) -> DataFrame:
     importer = importer_key("vat_no")
     traits = {
         "importer": [importer],
@@ -77,9 +83,8 @@ def _hash_traits(rows: DataFrame, slots: int) -> DataFrame:
         "cn8": [cn8("hs_code")],
         "importer and heading": [importer, heading("hs_code")],
         "shop": [shop_of("product_url")],
-        "product": [product_of(F.col("product_url"))],
         "terms": ["dest_country", "incoterm", "regime"],
     }
     named = F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in traits.items()))
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=SLOTS)
     return hashing.transform(rows.withColumn("traits", named))
