@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewaiter.operators.joins import lookup
+
 
 def once_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row of each key, for tables in which rows with equal keys are copies.
@@ -26,6 +28,22 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _pick(F.max_by, rows, keys, order)
 
 
+def newest_ids(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key with the id of its row that sorts last by `order`, whose last column is that id.
+
+    Together with `rows_with_ids` this is `last_per` for rows that are too bulky to sort.
+    """
+    return last_per(rows.select(*keys, *order), keys, order).select(*keys, order[-1])
+
+
+def rows_with_ids(rows: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+    """One copy of each row whose id is in `chosen`.
+
+    If that is a written table, Spark knows its size, and drops the other rows as it scans them.
+    """
+    return once_per(lookup(rows, chosen.select(id_column), [id_column], "left_semi"), [id_column])
+
+
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.operators.expand import expand
-from tidewaiter.operators.picks import last_per
+from tidewaiter.operators.picks import newest_ids, rows_with_ids
 from tidewaiter.schemas import INPUTS, schema_of, text_columns
+from tidewaiter.sinks.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class Archive:
         error = F.when(F.col(question.id).isNull(), "not in the archive").when(
             F.col(question.answer).isNull(), "empty answer"
         )
-        return keys.join(last_per(stored, [question.key], order), question.key, "left").select(
+        chosen = checkpoint(keys.join(newest_ids(stored, [question.key], order), question.key))
+        return keys.join(rows_with_ids(stored, chosen, question.id), question.key, "left").select(
             question.key, question.answer, error.alias("error")
         )
 

@@ -10,11 +10,18 @@ from tidewaiter.functions.codes import cn8
 from tidewaiter.manifests.lines import drop_copies
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import spread
-from tidewaiter.operators.picks import last_per
+from tidewaiter.operators.picks import last_per, newest_ids, rows_with_ids
 from tidewaiter.schemas import TARIFF_COLUMNS, conform
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sources.tables import load_all
-from tidewaiter.tariff.pages import newest_pages, parse_pages
-from tidewaiter.tariff.statistics import BENCHMARK_YEAR, CN8, newest_responses, parse_responses
+from tidewaiter.tariff.pages import FETCH_ORDER, PAGE, newest_pages, parse_pages
+from tidewaiter.tariff.statistics import (
+    BENCHMARK_YEAR,
+    CN8,
+    RESPONSE,
+    RESPONSE_ORDER,
+    parse_responses,
+)
 from tidewaiter.tariff.table import CODE, clean_tariff, listed_codes
 
 
@@ -76,21 +83,25 @@ class Lookups:
         """A would-be tariff row for each code in `rows` that the tariff lacks.
 
         `failed_step` names the first lookup without a good newest answer, and is null when all
-        three have one. Only the answers for these codes are parsed, and each of them once.
+        three have one. The answers are chosen by their keys and times alone, and only the chosen
+        ones are shuffled and parsed.
         """
-        codes = unlisted(rows.select(CODE).distinct(), tariff)
+        chosen = checkpoint(
+            unlisted(rows.select(CODE).distinct(), tariff)
+            .withColumn("cn8", cn8("hs_code"))
+            .join(newest_ids(self.pages, CODE, FETCH_ORDER), CODE, "left")
+            .join(newest_ids(self.stats, CN8, RESPONSE_ORDER), CN8, "left")
+        )
         failed_step = (
-            F.when(~F.col("usable"), "page")
+            F.when(~F.col("usable").eqNullSafe(True), "page")
             .when(F.col("description_zh").isNull(), "translation")
-            .when(F.col("status") != "ok", "statistics")
-        )
-        answers = (
-            codes.withColumn("cn8", cn8("hs_code"))
-            .join(newest_pages(self.pages).select(*CODE, "html"), CODE, "left")
-            .join(newest_responses(self.stats).select(*CN8, "body"), CN8, "left")
+            .when(~F.col("status").eqNullSafe("ok"), "statistics")
         )
+        pages = rows_with_ids(self.pages.select(*PAGE, "html"), chosen, *PAGE)
+        responses = rows_with_ids(self.stats.select(*RESPONSE, "body"), chosen, *RESPONSE)
         return (
-            parse_responses(parse_pages(spread(answers)), self.year)
+            chosen.join(parse_pages(spread(pages)), PAGE, "left")
+            .join(parse_responses(responses, self.year), RESPONSE, "left")
             .transform(translate, self.translations)
             .withColumns({"date_search": F.lit(as_of), "link": F.lit("")})
             .select(*TARIFF_COLUMNS, failed_step.alias("failed_step"))

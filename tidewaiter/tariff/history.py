@@ -1,19 +1,20 @@
 """How duties changed over the repeated fetches of a page, and what was known when."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewaiter.functions.codes import clean_hs_code, cn8
+from tidewaiter.functions.codes import cn8
+from tidewaiter.functions.dates import SECONDS_PER_DAY, time_slot
 from tidewaiter.manifests.lines import accepted_lines
 from tidewaiter.operators import windows
-from tidewaiter.operators.asof import asof_join
+from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import spread
 from tidewaiter.operators.picks import last_per
 from tidewaiter.operators.skew import HotKeys
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import LINE
 from tidewaiter.sinks.scratch import checkpoint
-from tidewaiter.tariff.pages import FETCH_ORDER, PAGE, newest_pages, parse_pages
+from tidewaiter.tariff.pages import PAGE, newest_pages, parse_pages
 from tidewaiter.tariff.statistics import CN8, import_benchmarks
 from tidewaiter.tariff.table import CODE, current_tariff, is_anti_dumping
 
@@ -52,11 +53,26 @@ def duty_history(pages: DataFrame) -> DataFrame:
 
 
 def duty_at_receipt(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every accepted line with the newest usable page that had been fetched when it came in."""
-    received = accepted_lines(lines).select(*LINE, *CODE, "received_at")
-    codes = pages.select(CODE).union(lines.select(clean_hs_code(F.col("hs_code"))))
-    return asof_join(
-        received, sightings(pages), CODE, "received_at", FETCH_ORDER, hot=HotKeys.find(codes, CODE)
+    """Every accepted line with the newest usable page that had been fetched when it came in.
+
+    Lines are never grouped by code. They are joined to their code's latest page, and by code and
+    day to the periods in which earlier pages held.
+    """
+    periods = Windows(CODE, ["fetched_at"], {"until": windows.following("fetched_at")})
+    page = F.struct(*PAGE, "fetched_at", "duty", "anti_dumping").alias("page")
+    days = F.explode_outer(F.sequence(_day("fetched_at"), _day("until"))).alias("day")
+    held = checkpoint(periods.apply(sightings(pages)).select(*CODE, page, "until", days))
+    latest = held.where("until IS NULL").select(*CODE, F.col("page").alias("latest"))
+    earlier = held.where("until IS NOT NULL").withColumnRenamed("hs_code", "page_code")
+    at = F.col("received_at")
+    same_day = (F.col("hs_code") == F.col("page_code")) & (_day("received_at") == F.col("day"))
+    in_period = (F.col("page.fetched_at") <= at) & (at < F.col("until"))
+    known = F.when(F.col("latest.fetched_at") <= at, F.col("latest")).otherwise(F.col("page"))
+    return (
+        lookup(accepted_lines(lines).select(*LINE, *CODE, at), latest, CODE)
+        .join(earlier, same_day & in_period, "left")
+        .withColumn("page", known)
+        .select(*LINE, *CODE, at, "page.*")
     )
 
 
@@ -73,7 +89,7 @@ def tariff_drift(tariff: DataFrame, pages: DataFrame, stats: DataFrame) -> DataF
     old, new = F.col("stored_eur_kg"), F.col("fresh_eur_kg")
     moved = old.isNull() | (F.abs(new - old) * BENCHMARK_TOLERANCE > F.abs(old))
     return (
-        parse_pages(spread(stored.join(newest_pages(pages), CODE)))
+        parse_pages(spread(newest_pages(pages)).join(stored, CODE))
         .where("usable")
         .join(fresh, CN8, "left")
         .select(
@@ -87,3 +103,7 @@ def tariff_drift(tariff: DataFrame, pages: DataFrame, stats: DataFrame) -> DataF
             (new.isNotNull() & moved).alias("benchmark_changed"),
         )
     )
+
+
+def _day(instant: str) -> Column:
+    return time_slot(instant, SECONDS_PER_DAY)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tidewaiter.functions.reuse import built_once
 from tidewaiter.functions.text import without
 from tidewaiter.operators.parallel import spread
-from tidewaiter.operators.picks import last_per, once_per
+from tidewaiter.operators.picks import newest_ids, once_per, rows_with_ids
 from tidewaiter.schemas import conform
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sources.markup import element_texts
 from tidewaiter.tariff.table import ANTI_DUMPING, CODE
 
@@ -52,13 +53,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def all_pages(pages: DataFrame) -> DataFrame:
-    """Every stored page once, parsed. Copies go after parsing, so no HTML is shuffled."""
+    """Every stored page once, parsed. Only a small archive's HTML is shuffled, to `spread` it."""
     return once_per(parse_pages(spread(conform(pages, "tariff_pages"))), PAGE)
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
     """Each code's newest page, usable or not, as stored."""
-    return last_per(conform(pages, "tariff_pages"), CODE, FETCH_ORDER)
+    stored = conform(pages, "tariff_pages")
+    return rows_with_ids(stored, checkpoint(newest_ids(stored, CODE, FETCH_ORDER)), *PAGE)
 
 
 def page_fields(pages: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def page_measures(pages: DataFrame) -> DataFrame:
 
 def page_duties(pages: DataFrame) -> DataFrame:
     """Every page's duty and flag, and whether it is its code's newest."""
-    newest = last_per(pages.select(*CODE, *FETCH_ORDER), CODE, FETCH_ORDER)
+    newest = newest_ids(pages, CODE, FETCH_ORDER)
     return (
         all_pages(pages)
         .join(newest.select(*PAGE, F.lit(True).alias("is_newest")), PAGE, "left")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tidewaiter.functions.numbers import parse_decimal, ratio, round2
 from tidewaiter.functions.reuse import built_once
 from tidewaiter.operators.parallel import computed_once
-from tidewaiter.operators.picks import last_per, once_per
+from tidewaiter.operators.picks import newest_ids, once_per, rows_with_ids
 from tidewaiter.schemas import conform
+from tidewaiter.sinks.scratch import checkpoint
 
 BENCHMARK_YEAR = 2021
 
@@ -19,32 +20,21 @@ RESPONSE_ORDER = ["fetched_at", "response_id"]
 @built_once
 def entries(year: int) -> Column:
     """The imports by country in `body`, in euros and kilograms; null if it is malformed."""
-    # The parser stops after the first JSON value, so a marker shows that nothing else follows.
-    values = F.from_json(
-        F.concat(F.lit("["), "body", F.lit(',{"end":true}]')),
-        "array<struct<rows: array<variant>, end: boolean>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    whole = F.filter(F.array(values), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).end)
-    rows = F.get(F.flatten(whole), 0).rows
-
-    def as_text(row: Column) -> Column:
-        sample = f"$.samples['{year:d}']"
-        return F.struct(
-            F.try_variant_get(row, "$.country", "string").alias("country"),
-            F.try_variant_get(row, f"{sample}.importValue", "string").alias("value"),
-            F.try_variant_get(row, f"{sample}.importQuantity", "string").alias("weight"),
-        )
+    rows = F.when(_is_json_object("body"), F.from_json("body", "rows array<string>").rows)
+    figures = "struct<importValue: string, importQuantity: string>"
+    entry = f"country string, samples struct<`{year:d}`: {figures}>"
 
     def typed(row: Column, position: Column) -> Column:
+        sample = row.samples[str(year)]
         return F.struct(
             position.alias("row_pos"),
             row.country.alias("country"),
-            _from_thousands(row.value).alias("import_value_eur"),
-            _from_thousands(row.weight).alias("import_kg"),
+            _from_thousands(sample.importValue).alias("import_value_eur"),
+            _from_thousands(sample.importQuantity).alias("import_kg"),
         )
 
-    return F.transform(F.transform(rows, as_text), typed)
+    # Entries are parsed one by one, so that a misshapen one does not spoil the others.
+    return F.transform(F.transform(rows, lambda row: F.from_json(row, entry)), typed)
 
 
 def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
@@ -58,7 +48,8 @@ def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
 
 def newest_responses(stats: DataFrame) -> DataFrame:
     """Each eight-digit code's newest response, good or not, as stored."""
-    return last_per(conform(stats, "trade_stats"), CN8, RESPONSE_ORDER)
+    stored = conform(stats, "trade_stats")
+    return rows_with_ids(stored, checkpoint(newest_ids(stored, CN8, RESPONSE_ORDER)), *RESPONSE)
 
 
 def parse_responses(responses: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
@@ -92,5 +83,20 @@ def total_of(amounts: Column) -> Column:
     return F.aggregate(amounts, F.lit(0).cast(exact), lambda so_far, x: (so_far + x).cast(exact))
 
 
+def _is_json_object(text: str) -> Column:
+    """Whether a text is one well-formed JSON object and nothing else.
+
+    The parser stops after the first value, so the text is put in an array before a marker. The
+    marker is the text's own hash, which no text can hold.
+    """
+    marker = F.sha2(text, 256)
+    values = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]')),
+        "array<struct<end: string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.get(values, 1).end == marker
+
+
 def _from_thousands(numeral: Column) -> Column:
     return (parse_decimal(numeral, 18, 6) * 1000).cast("decimal(18,3)")
