@@ -17,35 +17,51 @@ from tidewaiter.manifests.lines import (
     value_per_kg,
 )
 from tidewaiter.operators import windows
-from tidewaiter.operators.joins import restrict
+from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, LINE, MANIFEST
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Change, Store
-from tidewaiter.streaming.runner import first_arrivals, maintain
-from tidewaiter.tariff.table import CODE, is_anti_dumping, is_undervalued, with_tariff
+from tidewaiter.streaming.history import first_arrivals, recall, remember
+from tidewaiter.streaming.runner import maintain
+from tidewaiter.tariff.table import CODE, current_tariff, is_anti_dumping, is_undervalued
 
 # A manifest has gone quiet once no line came for longer than this.
 QUIET_SECONDS = 30 * 60
 
+# What is stored of a line to compute its consignment's figures again.
+FIGURE_CELLS = [*LINE, "vat_no", "carton_id", "unit_price", "quantity", "gross_kg", "hs_code"]
+
 
 def raise_alerts(
     lines: DataFrame, tariff: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `alerts` each finding on a waybill and code, in the batch that first shows it."""
+    item = [*MANIFEST, "waybill_no", *CODE]
+    terms = checkpoint(
+        current_tariff(tariff).select(*CODE, "import_eur_kg", is_anti_dumping().alias("flagged"))
+    )
     findings = F.array(
-        F.when(~F.col("is_listed"), "unknown_code"),
-        F.when(is_anti_dumping(), "anti_dumping"),
+        F.when(F.col("flagged").isNull(), "unknown_code"),
+        F.when(F.col("flagged"), "anti_dumping"),
         F.when(is_undervalued(), "undervalued"),
     )
-    priced = valid_lines(lines).withColumn("value_per_kg", value_per_kg())
-    raised = first_arrivals(
-        with_tariff(priced, tariff, "import_eur_kg", "anti_dumping")
-        .select(*MANIFEST, "waybill_no", *CODE, F.explode(findings).alias("alert"), "import_eur_kg")
-        .dropna(subset=["alert"])
-    )
-    return maintain(raised, store, lambda new, change: change.append({"alerts": new}), interval)
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        cheapest = batch.groupBy(item).agg(F.min(value_per_kg()).alias("value_per_kg"))
+        # Read in the store's session, the join is an adaptive one, which splits common codes.
+        items = checkpoint(cheapest, store.spark)
+        raised = (
+            lookup(items, terms, CODE)
+            .select(*item, F.explode(findings).alias("alert"), "import_eur_kg")
+            .dropna(subset=["alert"])
+        )
+        if "alerts" in change:
+            raised = raised.join(recall(change, "alerts", items), [*item, "alert"], "left_anti")
+        remember(change, "alerts", raised, "waybill_no", *CODE)
+
+    return maintain(valid_lines(lines), store, apply, interval)
 
 
 def keep_daily_intake(
@@ -63,7 +79,8 @@ def keep_daily_intake(
     )
 
     def apply(batch: DataFrame, change: Change) -> None:
-        days = batch.groupBy(key).agg(
+        new = first_arrivals(batch, change)
+        days = new.groupBy(key).agg(
             F.count_if(accepted).alias("accepted"),
             F.count_if(~accepted).alias("rejected"),
             *sums(*amounts),
@@ -74,7 +91,7 @@ def keep_daily_intake(
         days = days.withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)"))
         change.replace({"daily_intake": days})
 
-    return maintain(first_arrivals(judged), store, apply, interval)
+    return maintain(judged, store, apply, interval)
 
 
 def keep_deliveries(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -83,21 +100,20 @@ def keep_deliveries(lines: DataFrame, store: Store, interval: str | None = None)
     def apply(batch: DataFrame, change: Change) -> None:
         # Lines within one slot are close enough to be one delivery, whatever else arrives.
         spans = checkpoint(
-            batch.groupBy(*MANIFEST, time_slot("received_at", QUIET_SECONDS).alias("slot"))
+            first_arrivals(batch, change)
+            .groupBy(*MANIFEST, time_slot("received_at", QUIET_SECONDS).alias("slot"))
             .agg(
                 F.min("received_at").alias("first_at"),
                 F.max("received_at").alias("last_at"),
                 F.count("*").alias("line_count"),
             )
-            .drop("slot"),
-            store.spark,
+            .drop("slot")
         )
         if "deliveries" in change:
-            known = restrict(change.read("deliveries"), spans, "manifest_id")
-            spans = spans.union(known.select(spans.columns))
-        change.upsert("deliveries", _join_spans(spans), MANIFEST)
+            spans = spans.union(recall(change, "deliveries", spans).select(spans.columns))
+        change.upsert("deliveries", _join_spans(spans).orderBy(*MANIFEST, "first_at"), MANIFEST)
 
-    return maintain(first_arrivals(lines.select(*LINE, "received_at")), store, apply, interval)
+    return maintain(lines.select(*LINE, "received_at"), store, apply, interval)
 
 
 def keep_consignments(
@@ -109,13 +125,16 @@ def keep_consignments(
     touches are computed afresh from all their stored lines.
     """
     settings = checkpoint(clearance_settings(params))
+    unused = lines.drop(*FIGURE_CELLS).schema
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in unused}
 
     def apply(batch: DataFrame, change: Change) -> None:
-        concurrently(
-            lambda: change.append({"lines": batch.where(is_valid())}),
+        valid, _ = concurrently(
+            lambda: checkpoint(batch.where(is_valid()).select(FIGURE_CELLS), store.spark),
             lambda: change.upsert("rejected_lines", rejected_lines(batch), LINE),
         )
-        touched = Cargo(restrict(change.read("lines"), batch, "manifest_id"))
+        remember(change, "lines", valid, "line_no")
+        touched = Cargo(recall(change, "lines", valid).withColumns(blanks))
         change.upsert("consignments", consignment_figures(touched, settings), MANIFEST)
 
     return maintain(lines, store, apply, interval)

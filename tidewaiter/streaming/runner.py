@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewaiter.schemas import INPUTS
@@ -37,29 +36,19 @@ def replay(spark: SparkSession, folder: str, table: str) -> DataFrame:
     Batches are made of whole files. A table of few files is therefore first cut into more.
     """
     rows, path = load(spark, folder, table), table_path(folder, table)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
+    if _file_count(rows) < REPLAY_BATCHES:
         path = scratch_path(spark, "replay")
         file_rows = math.ceil(rows.count() / (REPLAY_BATCHES * REPLAY_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
         Folder(spark, path).remove_at_exit()
         rows = spark.read.schema(INPUTS[table]).parquet(path)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES)
+    files_per_batch = math.ceil(_file_count(rows) / REPLAY_BATCHES)
     return arrivals(spark, path, table, min(files_per_batch, FILES_PER_BATCH))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it, for `maintain`.
-
-    Unlike `dropDuplicates`, an aggregate merges a row's many copies before the shuffle. All rows
-    of a batch share one timestamp, so a row is new as long as its first timestamp is its last.
-    """
-    return (
-        stream.withColumn("_batch_at", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_at") == F.max("_batch_at")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, since `DataFrame.inputFiles` would copy every path to Python."""
+    return len(rows._jdf.inputFiles())
 
 
 def maintain(
@@ -72,6 +61,7 @@ def maintain(
 
     Without an `interval` such as "1 minute", the stream stops once it has caught up. A commit
     records its batch, so a batch that Spark offers again after a restart is not applied twice.
+    The stream must be stateless: what a job remembers belongs in the store, in the same commit.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -80,8 +70,6 @@ def maintain(
         if batch_id < applied:
             raise RuntimeError(f"{store.root} is ahead of the progress recorded for its stream")
         if batch_id == applied:
-            # The stream's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         with temporary_checkpoints():
             apply(batch, change)
@@ -90,8 +78,7 @@ def maintain(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/progress")
+        stream.writeStream.option("checkpointLocation", f"{store.root}/progress")
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()
