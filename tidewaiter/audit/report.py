@@ -10,6 +10,8 @@ from tidewaiter.functions.codes import clean_hs_code
 from tidewaiter.functions.numbers import exact_mean
 from tidewaiter.manifests.lines import drop_copies, valid_lines, value_per_kg
 from tidewaiter.operators.joins import lookup
+from tidewaiter.operators.parallel import concurrently
+from tidewaiter.operators.skew import HotKeys
 from tidewaiter.schemas import MANIFEST, TARIFF_COLUMNS, conform
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sources.tables import load_all
@@ -35,7 +37,10 @@ class Audit:
         self._stored = conform(tariff, "tariff")
         # Also resolving the codes of rejected lines is cheaper than telling those lines apart.
         codes = lines.select(CODE).distinct().withColumn("hs_code", clean_hs_code(F.col("hs_code")))
-        self._resolutions = checkpoint(lookups.resolve(codes, self._stored, as_of))
+        self._resolutions, self._giants = concurrently(
+            lambda: checkpoint(lookups.resolve(codes, self._stored, as_of)),
+            lambda: HotKeys.find(lines, MANIFEST),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, as_of: date) -> Self:
@@ -50,8 +55,15 @@ class Audit:
 
     @property
     def detail(self) -> DataFrame:
-        """Each distinct item beside every tariff row of its code, with the verdict on its price."""
-        items = self._valid.withColumn("value_per_kg", value_per_kg()).select(ITEM).distinct()
+        """Each distinct item beside every tariff row of its code, with the verdict on its price.
+
+        An ordinary manifest's items are told apart in one task, and so are written side by side.
+        """
+        items = self._giants.route(
+            self._valid.withColumn("value_per_kg", value_per_kg()).select(ITEM),
+            lambda ordinary: ordinary.repartition(*MANIFEST).distinct(),
+            lambda giant: giant.distinct(),
+        )
         gap = F.col("value_per_kg") - F.col("import_eur_kg")
         return lookup(items, self.tariff.select(TARIFF_COLUMNS), CODE).withColumns(
             {"price_gap": gap.cast("decimal(38,4)"), "risk": risk()}

@@ -3,7 +3,7 @@
 VAT numbers count as written. Clerks add a suffix such as "-1" to split an importer's goods.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.clearance.requests import with_settings
@@ -11,6 +11,7 @@ from tidewaiter.functions.numbers import ratio, sums
 from tidewaiter.functions.text import listing
 from tidewaiter.manifests.cargo import LINE_ORDER, PARTY_FIELDS, Cargo
 from tidewaiter.operators import windows
+from tidewaiter.operators.skew import HotKeys
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST
 
@@ -23,11 +24,20 @@ AMOUNTS = ["quantity", "declared_value", "net_kg", "gross_kg"]
 MANIFEST_FIGURES = ["manifest_gross_kg", "manifest_cartons"]
 
 
+def first_line() -> Column:
+    """Aggregate: the place and `PARTY_FIELDS` of the line that comes first on the documents."""
+    return F.min(F.struct(*LINE_ORDER, *PARTY_FIELDS)).alias("first_line")
+
+
 def consignment_parties(cargo: Cargo) -> DataFrame:
     """Each consignment's house bill, and the importer and terms on its first line."""
-    consignments = cargo.valid.groupBy(CONSIGNMENT).agg(
-        F.min_by(F.struct(*PARTY_FIELDS), F.struct(*LINE_ORDER)).alias("first_line"),
-        F.collect_set("master_bill").alias("bills"),
+    return parties_of(cargo.valid, cargo.giants)
+
+
+def parties_of(lines: DataFrame, giants: HotKeys) -> DataFrame:
+    """`consignment_parties`, from valid lines or from those `prepared_with_parties`."""
+    consignments = lines.groupBy(CONSIGNMENT).agg(
+        first_line(), F.collect_set("master_bill").alias("bills")
     )
     numbering = Windows(
         MANIFEST,
@@ -37,17 +47,18 @@ def consignment_parties(cargo: Cargo) -> DataFrame:
     )
     house_bill = F.format_string("%s-HBL-%s", "master_bill", "house_no")
     return (
-        numbering.apply(consignments, cargo.giants)
+        numbering.apply(consignments, giants)
         .withColumn("house_bill", house_bill)
         .select(*CONSIGNMENT, "house_no", "master_bill", "house_bill", "first_line.*")
+        .drop(*LINE_ORDER)
         .withColumn("full_address", F.concat_ws(" ,", "street", "postcode", "city", "country_name"))
     )
 
 
 def code_totals(weighed: DataFrame) -> DataFrame:
-    """The amounts and product names of each commodity code in each consignment."""
+    """The amounts, product names and first line of each commodity code in each consignment."""
     return weighed.groupBy(*CONSIGNMENT, "hs_code").agg(
-        *sums(*AMOUNTS), listing(F.collect_set("name_en")).alias("descriptions")
+        *sums(*AMOUNTS), listing(F.collect_set("name_en")).alias("descriptions"), first_line()
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewaiter.clearance.consignments import consignment_parties, with_freight
 from tidewaiter.clearance.requests import with_settings
 from tidewaiter.functions.numbers import sum_or_zero, sums
-from tidewaiter.functions.text import non_blank
+from tidewaiter.functions.text import importer_key, non_blank, without
 from tidewaiter.manifests.cargo import LINE_ORDER, PARTY_FIELDS, Cargo
 from tidewaiter.manifests.lines import accepted_lines, valid_lines
 from tidewaiter.manifests.uploads import Uploads
@@ -72,17 +72,18 @@ def release_check(cargo: Cargo, audit_tariff: DataFrame, settings: DataFrame) ->
             F.count_if("flagged").alias("antidumping_lines"),
             F.count_if(F.col("flagged").isNull()).alias("unresolved_lines"),
             _bad_net_lines(),
+            F.min_by(F.struct("consignee", "eori"), F.struct(*LINE_ORDER)).alias("printed"),
         )
     )
-    required = F.array(*map(non_blank, ["vat_no", "consignee", "eori", "sender_name"]))
-    parties = with_settings(consignment_parties(cargo), settings).select(
-        *CONSIGNMENT, F.forall(required, F.isnotnull).alias("parties_complete")
-    )
+    required = ["vat_no", "printed.consignee", "printed.eori", "sender_name"]
+    complete = F.forall(F.array(*map(non_blank, required)), F.isnotnull)
     worst = F.greatest(
         "undervalued_lines", "antidumping_lines", "unresolved_lines", "bad_net_lines"
     )
-    return findings.join(parties, CONSIGNMENT).withColumn(
-        "ready", F.col("parties_complete") & (worst == 0)
+    return with_settings(findings, settings).select(
+        *findings.drop("printed").columns,
+        complete.alias("parties_complete"),
+        (complete & (worst == 0)).alias("ready"),
     )
 
 
@@ -110,8 +111,38 @@ def field_conflicts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def declaration_amendments(lines: DataFrame, uploads: Uploads) -> DataFrame:
-    """The declaration items that differ between a loaded manifest and its corrected workbook."""
+def vat_corrections(cargo: Cargo) -> DataFrame:
+    """The consignments whose VAT number is not yet the one to file, and why.
+
+    `house_bills` counts the manifest's consignments that are filed under the same number.
+    """
+    written, filed = F.col("vat_no"), F.col("filing_vat_no")
+    parties = consignment_parties(cargo).select(
+        *CONSIGNMENT,
+        "master_bill",
+        "house_bill",
+        importer_key(written).alias("filing_vat_no"),
+        F.lit(1).alias("house_bills"),
+    )
+    counting = Windows(
+        [*MANIFEST, "filing_vat_no"], ["vat_no"], {"house_bills": windows.total("house_bills")}
+    )
+    was_split = F.length(filed) < F.length(without(written, " "))
+    return (
+        counting.apply(parties, cargo.giants)
+        .where((filed != "") & (filed != written))
+        .withColumn("reason", F.when(was_split, "split").otherwise("spelling"))
+        .select(*parties.columns[:-1], "reason", "house_bills")
+    )
+
+
+def declaration_amendments(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The declaration items that differ between a loaded manifest and its corrected workbook.
+
+    Only the uploads of loaded manifests are decoded.
+    """
+    both = files.select(MANIFEST).intersect(lines.select(MANIFEST).distinct())
+    uploads = Uploads(restrict(files, both, "manifest_id"))
     item = [*CONSIGNMENT, *CODE]
     measures = {"quantity": "quantity", "value": "declared_value", "gross_kg": "gross_kg"}
 

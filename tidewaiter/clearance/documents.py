@@ -9,7 +9,6 @@ from tidewaiter.clearance.consignments import AMOUNTS, INVOICE_LINES
 from tidewaiter.clearance.requests import with_settings
 from tidewaiter.functions.numbers import sums
 from tidewaiter.operators import windows
-from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.skew import HotKeys
 from tidewaiter.operators.windows import Windows
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST
@@ -131,14 +130,18 @@ def hs_summary(code_totals: DataFrame) -> DataFrame:
 
 
 def declaration_items(
-    code_totals: DataFrame, parties: DataFrame, settings: DataFrame, giants: HotKeys | None = None
+    code_totals: DataFrame, settings: DataFrame, giants: HotKeys | None = None
 ) -> DataFrame:
     """The customs declaration: one numbered item per consignment and commodity code."""
-    numbering = Windows(CONSIGNMENT, ["hs_code"], {"track_trace": windows.row_number()})
-    items = numbering.apply(code_totals, giants)
+    numbering = Windows(
+        CONSIGNMENT,
+        ["hs_code"],
+        {"track_trace": windows.row_number(), "first_line": windows.smallest("first_line")},
+    )
+    items = numbering.apply(code_totals, giants).select("*", "first_line.*")
     regime = F.col("regime")
     procedure = F.when(regime.contains(DEFERRED_VAT), FREE_CIRCULATION).otherwise(regime)
-    return lookup(items, with_settings(parties, settings), CONSIGNMENT).select(
+    return with_settings(items, settings).select(
         *CONSIGNMENT,
         F.col("hs_code").alias("hscode"),
         F.col("descriptions").alias("gooddescription"),

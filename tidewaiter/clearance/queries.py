@@ -30,7 +30,7 @@ def manifest_totals(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest's sender and European freight, from its latest clearance request."""
     manifests = load(spark, folder, "manifest_lines").select(MANIFEST).distinct()
-    return with_settings(manifests, _settings(spark, folder))
+    return with_settings(manifests, _settings(spark, folder)).drop("sender_known")
 
 
 def consignment_parties(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +75,8 @@ def hs_summary(spark: SparkSession, folder: str) -> DataFrame:
 def declaration_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 27 columns of the customs declaration, for each consignment and commodity code."""
     cargo = _cargo(spark, folder)
-    return documents.declaration_items(
-        consignments.code_totals(cargo.weighed),
-        consignments.consignment_parties(cargo),
-        _settings(spark, folder),
-        cargo.giants,
-    )
+    codes = consignments.code_totals(cargo.weighed)
+    return documents.declaration_items(codes, _settings(spark, folder), cargo.giants)
 
 
 def bill_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +103,8 @@ def reconcile_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def declaration_amendments(spark: SparkSession, folder: str) -> DataFrame:
     """The declaration items to amend because a corrected workbook came for a loaded manifest."""
-    lines = load(spark, folder, "manifest_lines")
-    return controls.declaration_amendments(lines, Uploads(load(spark, folder, "manifest_files")))
+    inputs = load_all(spark, folder, "manifest_lines", "manifest_files")
+    return controls.declaration_amendments(*inputs)
 
 
 def consignment_release_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +118,11 @@ def consignment_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return controls.field_conflicts(_cargo(spark, folder).accepted)
 
 
+def vat_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The house bills whose VAT number must lose a split suffix or a slip before it is filed."""
+    return controls.vat_corrections(_cargo(spark, folder))
+
+
 def inspection_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A fair and repeatable 5% of each consignment's cartons, for physical checks."""
     return controls.inspection_sample(_cargo(spark, folder))

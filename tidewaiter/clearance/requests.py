@@ -35,24 +35,28 @@ def clearance_settings(params: DataFrame, senders: DataFrame | None = None) -> D
     An unknown sender gives null fields. Of rows that share a code, the first in the book counts.
     """
     freight = F.col("eu_freight")
-    settings = (
-        standing_requests(params)
-        .where(F.col("job") == CLEARANCE)
+    requests = (
+        conform(params, "manifest_params")
+        .where(requested_job() == CLEARANCE)
         .withColumn("eu_freight", F.when(is_number(freight), freight.try_cast("double")))
-        .select(*MANIFEST, "request_id", "sender_code", "eu_freight")
+        .select(*MANIFEST, *REQUEST_ORDER, "sender_code", "eu_freight")
     )
-    if senders is None:
-        return settings
-    book = (
-        first_per(conform(senders, "senders"), ["sender_code"], ["row_no"])
-        .withColumn("sender_postcode", before_dot("sender_postcode"))
-        .select("sender_code", *SENDER_FIELDS)
-    )
-    return lookup(settings, book, ["sender_code"])
+    if senders is not None:
+        book = (
+            first_per(conform(senders, "senders"), ["sender_code"], ["row_no"])
+            .withColumn("sender_postcode", before_dot("sender_postcode"))
+            .select("sender_code", *SENDER_FIELDS, F.lit(True).alias("sender_known"))
+        )
+        requests = lookup(requests, book, ["sender_code"])
+    # Picking last leaves the rows grouped by manifest, as the joins that use them want it.
+    return last_per(requests, MANIFEST, REQUEST_ORDER).drop("entered_at")
 
 
 def with_settings(
     rows: DataFrame, settings: DataFrame, default_freight: float = DEFAULT_EU_FREIGHT
 ) -> DataFrame:
-    """Add each manifest's `clearance_settings`, with the default where no freight was given."""
-    return lookup(rows, settings, MANIFEST).fillna({"eu_freight": default_freight})
+    """Add each manifest's `clearance_settings`, with the default where no freight was given.
+
+    The rows are totals that are mostly grouped by manifest already, and the join keeps them so.
+    """
+    return rows.join(settings, MANIFEST, "left").fillna({"eu_freight": default_freight})

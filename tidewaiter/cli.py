@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewaiter.catalogue import all_queries
-from tidewaiter.plans import audit, clearance, dispatch, exports, fetch, resumable
+from tidewaiter.plans import audit, clearance, delivery, dispatch, exports, fetch, resumable
 from tidewaiter.schemas import INPUTS, SchemaError
 from tidewaiter.session import build_session
 from tidewaiter.sinks.store import Snapshot, Store
@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SchemaError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if options.output and options.run is not _show:
+    if options.output and options.run not in (_show, _find):
         _summarize(Store(spark, options.output).snapshot())
     return 0
 
@@ -54,6 +54,9 @@ def _summarize(published: Snapshot) -> None:
     print(f"{published.store.root} now holds:")
     for table, rows in published.read_all().items():
         print(f"{rows.count():>15,} {table}")
+    if "run_report" in published:
+        print("Control totals:")
+        published.read("run_report").drop("sender_address").orderBy("manifest_id").show()
     if "files" in published.notes:
         print(f"The newest files are in {published.notes['files']}")
 
@@ -65,11 +68,11 @@ def _requests(spark: SparkSession, options: Namespace) -> None:
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Audit all loaded manifests."""
-    inputs = load_all(spark, options.input, "manifest_lines", "tariff")
+    loaded, tariff = load_all(spark, options.input, "manifest_lines", "tariff")
     store = Store(spark, options.output)
-    report = audit.run_audit(*inputs, _lookups(spark, options), options.as_of, store)
+    report = audit.run_audit(loaded, tariff, _lookups(spark, options), options.as_of, store)
     if options.files:
-        exports.export(store, audit_workbooks=exports.audit_workbooks(report.read_all()))
+        exports.export(store, loaded, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _audit_files(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +84,7 @@ def _audit_files(spark: SparkSession, options: Namespace) -> None:
     report = audit.run_audit_from_files(
         files, tariff, updates, _lookups(spark, options), options.as_of, store
     )
-    exports.export(store, audit_workbooks=exports.audit_workbooks(report.read_all()))
+    exports.export(store, files, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _clearance(spark: SparkSession, options: Namespace) -> None:
@@ -93,7 +96,7 @@ def _clearance(spark: SparkSession, options: Namespace) -> None:
     else:
         pack = clearance.run_clearance(*inputs, options.as_of, store)
     if options.files:
-        exports.export_pack(pack.read_all(), store)
+        delivery.deliver(pack, inputs[0], store, csv=True)
 
 
 def _clearance_files(spark: SparkSession, options: Namespace) -> None:
@@ -109,7 +112,7 @@ def _clearance_files(spark: SparkSession, options: Namespace) -> None:
     )
     books, store = workbook_folder(spark, options.address_books), Store(spark, options.output)
     pack = clearance.run_clearance_from_files(files, requests, books, options.as_of, store)
-    exports.export_pack(pack.read_all(), store)
+    delivery.deliver(pack, files, store, csv=True)
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
@@ -152,6 +155,13 @@ def _show(spark: SparkSession, options: Namespace) -> None:
         rows.show(options.rows)
 
 
+def _find(spark: SparkSession, options: Namespace) -> None:
+    """Print the paths of the delivered workbooks of a master bill or a house bill."""
+    files = delivery.files_of_bill(Store(spark, options.output).snapshot(), options.bill)
+    for file in files.orderBy("path").toLocalIterator():
+        print(file.path)
+
+
 def _optional(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     """An input table, or an empty one if the command was given no input folder."""
     if options.input:
@@ -212,5 +222,6 @@ def _parser() -> ArgumentParser:
     showing.add_argument("--vat-no")
     showing.add_argument("--rows", type=int, default=20, help="rows to print of each table")
 
+    command(_find, ["output"]).add_argument("bill")
     command(_query, ["input"]).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser

@@ -1,6 +1,7 @@
 """The audit job."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,27 @@ def write_report(audit: Audit, change: Change, **others: DataFrame) -> None:
 
     change.replace(by_manifest(detail=audit.detail, unresolved=audit.unresolved) | others)
     detail = change.read("detail")
-    summaries = by_manifest(
-        price_comparison=price_comparison(detail),
-        antidumping=antidumping_items(detail),
-        undervaluation=undervaluation_summary(detail),
-    )
-    change.replace(summaries | {"new_tariff_rows": rows_of_declared_codes(audit.resolved, detail)})
+    new_rows = rows_of_declared_codes(audit.resolved, detail)
+    change.replace(by_manifest(**_summaries(detail)) | {"new_tariff_rows": new_rows})
+
+
+def report_tables(audit: Audit) -> dict[str, DataFrame]:
+    """The six tables as intermediate ones, for an export that publishes no tables."""
+    detail = checkpoint(audit.detail)
+    others = _summaries(detail) | {
+        "unresolved": audit.unresolved,
+        "new_tariff_rows": rows_of_declared_codes(audit.resolved, detail),
+    }
+    written = concurrently(*(partial(checkpoint, rows) for rows in others.values()))
+    return {"detail": detail, **dict(zip(others, written))}
+
+
+def _summaries(detail: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "price_comparison": price_comparison(detail),
+        "antidumping": antidumping_items(detail),
+        "undervaluation": undervaluation_summary(detail),
+    }
 
 
 @temporary_checkpoints()

@@ -1,5 +1,6 @@
 """The clearance job."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -10,6 +11,7 @@ from tidewaiter.clearance import consignments, documents
 from tidewaiter.clearance.address_book import AddressBooks
 from tidewaiter.clearance.consignments import INVOICE_LINES, MANIFEST_FIGURES
 from tidewaiter.clearance.requests import clearance_settings
+from tidewaiter.clearance.run_report import run_report, warn_of_problems
 from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.manifests.lines import rejected_lines
@@ -17,7 +19,7 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST, conform
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
-from tidewaiter.sinks.store import Snapshot, Store
+from tidewaiter.sinks.store import Change, Snapshot, Store
 
 # The six documents and their two footers, each with the order of a consignment's rows.
 DOCUMENTS = {
@@ -30,20 +32,22 @@ DOCUMENTS = {
 }
 FOOTERS = {"consignment_totals": [], "freight_allocation": []}
 
+log = logging.getLogger(__name__)
+
 
 def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str, DataFrame]:
     """The documents and footers of all consignments, and the manifests too long for one form.
 
-    Tables are sorted so that a scan for one consignment can skip the others.
+    All come from one pass over the lines. Tables are sorted so that a scan for one consignment can
+    skip the others.
     """
     cargo = Cargo(lines)
-    giants = cargo.giants
-    prepared, parties, settings = concurrently(
-        lambda: checkpoint(cargo.prepared),
-        lambda: checkpoint(consignments.consignment_parties(cargo)),
-        lambda: checkpoint(settings),
+    prepared, settings = concurrently(
+        lambda: checkpoint(cargo.prepared_with_parties), lambda: checkpoint(settings)
     )
-    codes, totals = concurrently(
+    giants = cargo.giants
+    parties, codes, totals = concurrently(
+        lambda: checkpoint(consignments.parties_of(prepared, giants)),
         lambda: checkpoint(consignments.code_totals(prepared)),
         lambda: checkpoint(consignments.consignment_totals(prepared)),
     )
@@ -52,7 +56,7 @@ def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str,
         "invoice_lines": documents.invoice_lines(prepared),
         "packing_list": documents.packing_list(prepared),
         "hs_summary": documents.hs_summary(codes),
-        "declaration_items": documents.declaration_items(codes, parties, settings, giants),
+        "declaration_items": documents.declaration_items(codes, settings, giants),
         "bill_summary": documents.bill_summary(totals, parties, settings),
         "consignment_totals": totals.drop(*MANIFEST_FIGURES),
         "freight_allocation": consignments.freight_allocation(totals, settings),
@@ -64,13 +68,35 @@ def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str,
     } | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
 
 
+def write_pack(
+    lines: DataFrame, settings: DataFrame, as_of: date, change: Change, **others: DataFrame
+) -> None:
+    """Write the documents, the rejected lines and any `others`, and then the report on them."""
+    lines = conform(lines, "manifest_lines")
+    concurrently(
+        lambda: change.replace(pack_tables(lines, settings, as_of)),
+        lambda: change.replace({"rejected_lines": rejected_lines(lines)} | others),
+    )
+    write_run_report(lines, settings, change)
+
+
+def write_run_report(lines: DataFrame, settings: DataFrame, change: Change) -> None:
+    """Write `run_report` from the written pack, and warn of what needs a clerk's attention."""
+    pack = {name: change.read(name) for name in ("invoice_lines", "rejected_lines", "bill_summary")}
+    change.replace({"run_report": run_report(lines, pack, settings)})
+    warn_of_problems(change.read("run_report"))
+    log.info("the documents and their run_report are in %s", change.store.root)
+
+
 @temporary_checkpoints()
 def run_clearance(
     lines: DataFrame, params: DataFrame, senders: DataFrame, as_of: date, store: Store
 ) -> Snapshot:
-    """Publish all manifests' documents and rejected lines in place of the earlier pack."""
-    tables = pack_tables(lines, clearance_settings(params, senders), as_of)
-    return store.publish(tables | {"rejected_lines": rejected_lines(lines)})
+    """Publish all manifests' documents, rejected lines and report in place of the earlier pack."""
+    settings = clearance_settings(params, senders)
+    with store.change() as change:
+        write_pack(lines, settings, as_of, change)
+    return change
 
 
 @temporary_checkpoints()
@@ -85,15 +111,17 @@ def run_clearance_from_files(
         lambda: Uploads(manifest_files), lambda: AddressBooks(sender_files)
     )
     lines = checkpoint(uploads.current_lines)
-    return store.publish(
-        pack_tables(lines, clearance_settings(params, books.current), as_of)
-        | {
-            "cleared_files": uploads.current,
-            "bad_files": uploads.bad_files,
-            "bad_sender_files": books.bad_files,
-            "rejected_lines": rejected_lines(lines),
-        }
-    )
+    with store.change() as change:
+        write_pack(
+            lines,
+            clearance_settings(params, books.current),
+            as_of,
+            change,
+            cleared_files=uploads.current,
+            bad_files=uploads.bad_files,
+            bad_sender_files=books.bad_files,
+        )
+    return change
 
 
 def pack_index(pack: Snapshot) -> DataFrame:
@@ -121,10 +149,13 @@ def pack_index(pack: Snapshot) -> DataFrame:
 
 
 def consignment_pack(pack: Snapshot, manifest_id: int, vat_no: str) -> dict[str, DataFrame]:
-    """One consignment's documents and footers from a published pack, in document order."""
+    """One consignment's documents and footers in document order, and its manifest's report."""
     own = (F.col("manifest_id") == manifest_id) & (F.col("vat_no") == vat_no)
     tables = {
         name: pack.read(name).where(own).orderBy(*CONSIGNMENT, *order)
         for name, order in (DOCUMENTS | FOOTERS).items()
     }
-    return tables | {"bill_summary": tables["bill_summary"].where(~F.col("is_total"))}
+    tables["bill_summary"] = tables["bill_summary"].where(~F.col("is_total"))
+    if "run_report" in pack:
+        tables["run_report"] = pack.read("run_report").where(F.col("manifest_id") == manifest_id)
+    return tables

@@ -17,7 +17,7 @@ from tidewaiter.manifests.lines import rejected_lines, valid_lines
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.plans.audit import write_report
-from tidewaiter.plans.clearance import pack_tables
+from tidewaiter.plans.clearance import write_pack
 from tidewaiter.schemas import MANIFEST
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
@@ -66,8 +66,7 @@ def run_requests(spark: SparkSession, input_dir: str, output_dir: str, as_of: da
     with Store(spark, output_dir).change() as change:
         concurrently(
             lambda: write_report(Audit(to_audit, tariff, lookups, as_of), change),
-            lambda: change.replace(pack_tables(to_clear, settings, as_of)),
-            lambda: change.replace({"rejected_lines": rejected}),
+            lambda: write_pack(to_clear, settings, as_of, change, rejected_lines=rejected),
         )
         written = (
             change.read("detail")

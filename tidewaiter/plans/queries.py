@@ -14,12 +14,12 @@ from tidewaiter.functions.dates import REPORT_DATE
 from tidewaiter.manifests.lines import valid_lines
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
-from tidewaiter.plans import audit, clearance, dispatch, exports, fetch, intake, resumable
+from tidewaiter.plans import audit, clearance, delivery, dispatch, exports, fetch, intake, resumable
 from tidewaiter.schemas import CONSIGNMENT, TARIFF_COLUMNS
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Archive
-from tidewaiter.sources.tables import load_all
+from tidewaiter.sources.tables import load, load_all
 from tidewaiter.tariff.enrichment import Lookups, new_tariff_rows
 
 
@@ -45,6 +45,13 @@ def clearance_pack(spark: SparkSession, folder: str) -> DataFrame:
     return clearance.pack_index(pack)
 
 
+def clearance_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the documents, and return each manifest's control totals and notices."""
+    inputs = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
+    store = Store.scratch(spark, "clearance")
+    return clearance.run_clearance(*inputs, REPORT_DATE, store).read("run_report")
+
+
 def clearance_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the documents of the uploaded workbooks and return their bill summaries."""
     inputs = load_all(spark, folder, "manifest_files", "manifest_params", "sender_files")
@@ -109,7 +116,7 @@ def fetch_missing_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def export_declaration_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write one CSV declaration per consignment, and return each file's totals as read back."""
     items = documents.declaration_items(spark, folder)
-    index = _export(spark, exports.declaration_files(items))
+    index = _export(spark, folder, exports.declaration_files(items))
     return (
         exports.declaration_file_totals(index)
         .join(documents.consignment_parties(spark, folder), CONSIGNMENT)
@@ -119,9 +126,9 @@ def export_declaration_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_audit_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write one audit workbook per manifest, and return each sheet's counts as read back."""
-    with Store.scratch(spark, "audit").change() as report:
-        audit.write_report(Audit.load(spark, folder, REPORT_DATE), report)
-    index = _export(spark, exports.audit_workbooks(report.read_all()))
+    with temporary_checkpoints():
+        report = audit.report_tables(Audit.load(spark, folder, REPORT_DATE))
+        index = _export(spark, folder, exports.audit_workbooks(report))
     return exports.audit_workbook_contents(index)
 
 
@@ -129,7 +136,7 @@ def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's printable invoice, packing list and code summary; list the files."""
     lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     pack = clearance.pack_tables(lines, clearance_settings(params, senders), REPORT_DATE)
-    index = _export(spark, exports.printable_packs(pack))
+    index = _export(spark, folder, exports.printable_packs(pack))
     contents = pack["consignment_totals"].select(
         *CONSIGNMENT, "line_count", "cartons", "hs_count", "declared_value"
     )
@@ -139,14 +146,23 @@ def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def export_declaration_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's declaration as a workbook for the customs portal; list the files."""
     items = checkpoint(documents.declaration_items(spark, folder))
-    return _export(spark, exports.declaration_workbooks(items))
+    return _export(spark, folder, exports.declaration_workbooks(items))
 
 
 def export_bill_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each manifest's bill summary as a workbook for the carrier; list the files."""
     summary = checkpoint(documents.bill_summary(spark, folder))
-    return _export(spark, exports.bill_workbooks(summary))
+    return _export(spark, folder, exports.bill_workbooks(summary))
+
+
+def deliver_clearance_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all clearance workbooks into folders named by their bills; list them as read back."""
+    lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
+    store = Store.scratch(spark, "clearance")
+    pack = clearance.run_clearance(lines, params, senders, REPORT_DATE, store)
+    return delivery.delivered_contents(delivery.deliver(pack, lines, store))
 
 
-def _export(spark: SparkSession, files: exports.Files) -> DataFrame:
-    return exports.export(Store.scratch(spark, "export"), index=files).read("index")
+def _export(spark: SparkSession, folder: str, files: exports.Files) -> DataFrame:
+    manifests = load(spark, folder, "manifest_lines")
+    return exports.export(Store.scratch(spark, "export"), manifests, index=files).read("index")

@@ -10,7 +10,7 @@ from tidewaiter.clearance.requests import clearance_settings
 from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.lines import is_valid, rejected_lines
 from tidewaiter.operators.joins import lookup
-from tidewaiter.plans.clearance import pack_tables
+from tidewaiter.plans.clearance import pack_tables, write_run_report
 from tidewaiter.schemas import MANIFEST, conform
 from tidewaiter.sinks.scratch import temporary_checkpoints
 from tidewaiter.sinks.store import Change, Snapshot, Store
@@ -30,7 +30,7 @@ class ResumableClearance:
     def __init__(
         self, lines: DataFrame, params: DataFrame, senders: DataFrame, as_of: date, store: Store
     ):
-        self._pending = conform(lines, "manifest_lines")
+        self._lines = self._pending = conform(lines, "manifest_lines")
         self._settings = clearance_settings(params, senders)
         self._as_of = as_of
         self._store = store
@@ -42,8 +42,14 @@ class ResumableClearance:
             raise ValueError(f"{store.root} holds a pack that was not written in waves")
 
     def run(self, waves: int = DEFAULT_WAVES) -> Snapshot:
+        """Clear what is left, and report on all manifests once the last wave is in."""
         for wave in self.begin(waves):
             self.write(wave).commit()
+        change = self._store.change()
+        if change.notes.get("reported_attempt") != change.notes["attempt"]:
+            write_run_report(self._lines, self._settings, change)
+            change.notes["reported_attempt"] = change.notes["attempt"]
+            change.commit()
         return self._store.snapshot()
 
     def begin(self, waves: int) -> list[DataFrame]:
