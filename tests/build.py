@@ -178,6 +178,17 @@ def headed(headers: dict[str, str], rows: list[dict]) -> str:
     )
 
 
+def damaged_workbooks(headers: dict[str, str]) -> list[bytes]:
+    """A corrupt LZMA archive, an absurd row number and a repeated one, behind good headers."""
+    head, cell = headed(headers, []), '<c t="inlineStr"><is><t>1</t></is></c>'
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", head)
+    corrupt = packed.getvalue()[:45] + b"\xff" * 20 + packed.getvalue()[65:]
+    rows = [f'<row r="{"9" * 20}">{cell}</row>', f'<row r="2">{cell}</row>' * 2]
+    return [corrupt, *(workbook({"发件人": head + markup}) for markup in rows)]
+
+
 def manifest_workbook(lines: list[dict]) -> bytes:
     return workbook({"清单": headed(MANIFEST_HEADERS, lines)})
 

@@ -1,12 +1,15 @@
 """Comparing Spark results with expected rows and with SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.result_columns import COLUMNS
 from tidewaiter import specifications
 
 
@@ -21,6 +24,12 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return _collected(result).to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def specified(name: str, folder: str) -> pa.Table:
     """What the SQL statement of a query gives for a folder of tables."""
     with duckdb.connect() as database:
@@ -29,6 +38,11 @@ def specified(name: str, folder: str) -> pa.Table:
         return database.sql(specifications.sql(name)).to_arrow_table()
 
 
+def assert_columns(name: str, result: DataFrame) -> None:
+    """The names, order and types of a query's columns are the promised ones."""
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal columns and equal rows in any order. Doubles may differ by the order of summing."""
     actual = _collected(actual)

@@ -32,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder with some 20,000 manifest lines and the tables that go with them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

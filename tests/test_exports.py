@@ -15,7 +15,6 @@ from tests import build
 from tests.compare import records, specified, tuples
 from tidewaiter.clearance.forms import BILL_HEADERS, DECLARATION_HEADER
 from tidewaiter.clearance.queries import declaration_items
-from tidewaiter.operators.skew import HOT_ROWS_SETTING
 from tidewaiter.plans import exports, queries
 from tidewaiter.plans.audit import REPORT
 from tidewaiter.sinks import xlsx
@@ -84,7 +83,7 @@ def test_exporting_a_manifest_again_replaces_only_its_own_files(spark, tmp_path,
     items = declaration_items(spark, build.folder(tmp_path / "input", manifest_lines=lines))
 
     def export(rows):
-        return exports.export(store, index=exports.declaration_files(rows)).read("index")
+        return exports.export(store, rows, index=exports.declaration_files(rows)).read("index")
 
     first = tuples(export(items))
     assert len({path.lower() for *_, path in first}) == 10
@@ -190,8 +189,7 @@ def test_bill_workbooks_list_house_bills_before_their_total(spark, odd):
     assert not expected
 
 
-def test_rows_beyond_a_sheets_capacity_continue_in_further_volumes(spark, tmp_path, setting):
-    setting(HOT_ROWS_SETTING, 10)
+def test_rows_beyond_a_sheets_capacity_continue_in_further_volumes(spark, tmp_path):
     rows = spark.range(27).withColumn("key", F.when(F.col("id") < 25, "long").otherwise("short"))
     sheet = table_sheet("S", rows, {"id": "Number"}, rank=F.col("id"))
     index = write_workbooks(
@@ -206,3 +204,16 @@ def test_rows_beyond_a_sheets_capacity_continue_in_further_volumes(spark, tmp_pa
             "short.xlsx": range(25, 27),
         }.items()
     }
+
+
+def test_a_text_beyond_a_cells_capacity_continues_at_the_end_of_its_row(spark, tmp_path):
+    fitting, overlong = "é" * 32_767, "<😀 &" * 9_000
+    rows = spark.createDataFrame(
+        [(1, 1, fitting, "x"), (1, 2, overlong, None)], "key int, n int, text string, last string"
+    )
+    sheet = table_sheet("S", rows, {"text": "Text", "last": "Last"}, rank=F.col("n"))
+    ((path,),) = tuples(write_workbooks([sheet], ["key"], F.lit(f"{tmp_path}/book")), "path")
+    _, whole, (start, last, gap, *rest) = sheets_of(path)["S"]
+    assert whole == [fitting, "x", "", "", ""]
+    assert (last, gap, "".join([start, *rest])) == ("", "", overlong)
+    assert all(len(cell.encode("utf-16-be")) <= 2 * 32_767 for cell in [start, *rest])

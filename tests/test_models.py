@@ -65,6 +65,12 @@ def test_undervalued_lines_are_ranked_above_others(spark, sample, lines, reporte
     assert reported()["area_under_roc"] == pytest.approx(area, abs=0.001)
 
 
+def test_a_fit_that_does_not_converge_is_refused(spark, odd, monkeypatch):
+    monkeypatch.setattr(queries.undervaluation, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        queries.predict_undervaluation(spark, odd)
+
+
 @pytest.mark.parametrize("predict", PREDICTORS)
 def test_nothing_is_predicted_without_earlier_lines(spark, tmp_path, predict):
     folder = build.folder(tmp_path, manifest_lines=[build.line(1, received_at=LATER)])

@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +76,24 @@ def test_windows_agree_with_brute_force(spark, either_way):
     assert tuples(columns.apply(frame)) == expected
 
 
+def test_runs_are_followed_across_slices(spark, either_way):
+    chance = random.Random(3)
+    lengths = {"a": [1], "b": [150, 1, 1, 90], "c": [chance.randint(1, 25) for _ in range(40)]}
+    expected = []
+    for key, runs in lengths.items():
+        for number, end in enumerate(accumulate(runs)):
+            start = end - runs[number] + 1
+            expected += [(key, n, number % 2, start, end) for n in range(start, end + 1)]
+    frame = spark.createDataFrame([row[:3] for row in expected], "key string, n int, value int")
+    ends = {"start": windows.run_start("value"), "end": windows.run_end("value")}
+    assert tuples(Windows(["key"], ["n"], ends).apply(frame)) == expected
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="id"):
+        joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_asof_join_agrees_with_brute_force(spark, either_way, direction):
     chance = random.Random(3)

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import build
-from tests.compare import assert_same, specified, tuples
+from tests.compare import assert_same, plan_of, specified, tuples
 from tidewaiter.cli import STREAMS
 from tidewaiter.manifests.lines import valid_lines
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.sinks.store import Change
 from tidewaiter.sources.tables import load, load_all
-from tidewaiter.streaming import lines, queries, uploads
+from tidewaiter.streaming import history, lines, queries, uploads
 from tidewaiter.streaming.runner import arrivals, replay
 
 
@@ -81,6 +81,20 @@ def test_a_late_line_joins_two_deliveries(spark, tmp_path, store):
     assert after(30, 60) == [(False, 3), (True, 1)]
 
 
+def test_lines_are_remembered_in_runs_and_recalled_by_manifest(spark, tmp_path, store):
+    numbers = [*range(1, 640), -1, -64, 2**63 - 1]
+    for batch in (numbers[::2], numbers):
+        deliver(tmp_path, "manifest_lines", [build.line(n, m) for n in batch for m in (1, 2)])
+        stream = arrivals(spark, str(tmp_path / "manifest_lines"), "manifest_lines")
+        job = lines.keep_daily_intake(stream, store)
+        job.awaitTermination()
+    assert tuples(store.read("daily_intake"), "accepted") == [(2 * len(numbers),)]
+    assert job.lastProgress["stateOperators"] == []
+    remembered = history.recall(store.change(), history.SEEN, spark.sql("SELECT 2L manifest_id"))
+    assert remembered.count() <= 2 * 12
+    assert "EqualTo(manifest_id,2)" in plan_of(remembered)
+
+
 def test_an_older_or_broken_workbook_never_displaces_a_newer_one(spark, tmp_path, store):
     def version(file_id, manifest_id, line_count):
         rows = [*(build.line(n) for n in range(line_count)), build.line(9, quantity="x")]

@@ -85,10 +85,12 @@ def test_only_whole_responses_give_a_benchmark(spark):
     good = build.imports(("BE", 12.5, 12), ("BE", "1.2345675", 1e-3))
     malformed = [None, "", "<html>", '{"rows":null}', '{"rows":{}}', "{'rows':[]}"]
     malformed += [good[:-1], good + "}", good + " x", good + ',"a":1', f"[{good}]"]
+    malformed += [good + ',{"end":true}] junk', good + ",{}", '{"rows":[{"a":tru}]}', "null"]
     incomplete = [build.imports(("BE", None, 1)), build.imports(("BE", "1,5", 1)), '{"rows":[7]}']
     expected = {
         good: ("ok", D("13734.568"), 12001, D("1.14")),
         good.replace("{", '{"note":1,"note":2,', 1): ("ok", D("13734.568"), 12001, D("1.14")),
+        good.replace("{", '{"end":1,"end":[],'): ("ok", D("13734.568"), 12001, D("1.14")),
         build.imports(): ("ok", 0, 0, 0),
         build.imports(("BE", 5, 0)): ("ok", 5000, 0, 0),
         good.replace("2021", "2020"): ("incomplete", None, None, None),

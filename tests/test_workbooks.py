@@ -14,8 +14,10 @@ from tidewaiter.clearance.address_book import AddressBooks
 from tidewaiter.manifests import queries as manifests
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.schemas import CELLS, MANIFEST_HEADERS, SENDER_HEADERS
+from tidewaiter.sources import workbooks
 from tidewaiter.sources.workbooks import workbook_folder
-from tidewaiter.sources.xlsx import READ_ERRORS, Workbook
+from tidewaiter.sources.xlsx import Workbook
+from tidewaiter.streaming.queries import stream_workbook_intake
 
 GOOD = build.manifest_workbook([build.line(1)])
 
@@ -37,12 +39,30 @@ def test_every_kind_of_cell_gives_its_stored_text():
 
 
 @given(st.integers(0, len(GOOD)), st.integers(0, 40), st.binary(max_size=4))
-def test_a_damaged_file_raises_only_the_expected_errors(start, length, patch):
-    try:
-        damaged = Workbook(GOOD[:start] + patch + GOOD[start + length :])
-        assert all(list(damaged.rows(name)) for name in damaged.sheets)
-    except READ_ERRORS:
-        pass
+def test_a_file_with_any_damage_is_unreadable_or_read_in_full(start, length, patch):
+    def read(content):
+        return workbooks.decode(content, MANIFEST_HEADERS, lambda names: names[0], True)
+
+    records = read(GOOD[:start] + patch + GOOD[start + length :])
+    assert records == read(GOOD) or [record[0] for record in records] == ["unreadable"]
+
+
+def test_no_damaged_workbook_keeps_the_good_ones_from_loading(spark, tmp_path):
+    def files(good, headers):
+        contents = [good, *build.damaged_workbooks(headers)]
+        return [build.upload(file_id, content) for file_id, content in enumerate(contents)]
+
+    books = files(build.address_book([{"sender_code": "7"}]), SENDER_HEADERS)
+    folder = build.folder(
+        tmp_path, manifest_files=files(GOOD, MANIFEST_HEADERS), sender_files=books
+    )
+    unreadable = [(file_id, "unreadable") for file_id in (1, 2, 3)]
+    checks = manifests.check_manifest_workbooks(spark, folder)
+    assert tuples(checks, "file_id", "status") == [(0, "ok"), *unreadable]
+    assert tuples(stream_workbook_intake(spark, folder)) == [(1, 4, 3, 0, 1, 20, 5)]
+    assert tuples(clearance.read_sender_workbooks(spark, folder), "sender_code") == [(7,)]
+    skipped = AddressBooks(build.table(spark, "sender_files", books)).bad_files
+    assert tuples(skipped, "file_id", "status") == unreadable
 
 
 def test_each_upload_gets_a_status_and_the_newest_good_one_is_current(spark, tmp_path):
