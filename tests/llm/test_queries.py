@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import records, tuples
+from tests.compare import plan_of, records, tuples
 from tests.llm.test_mixing import assert_meets_its_targets
 from tests.llm.test_near_duplicates import groups_of_all_pairs
 from tests.llm.test_neighbours import exact_neighbours
@@ -15,7 +15,6 @@ from tests.llm.test_personal_data import FORMS, seeds
 from tests.llm.test_quality_rules import MEASURES, measured
 from tests.llm.test_secret_scan import known_forms
 from tests.llm.test_sharding import assert_even_and_gapless
-from tests.test_plans import plan_of
 from tidewaiter.llm import queries
 from tidewaiter.llm.tokenizer import Encoder
 
