@@ -2,23 +2,22 @@
 
 1. One pass sketches every text. Texts with equal shingle sets become one *node*, so exact copies
    cost nothing further, however many there are.
-2. Nodes that share a band are candidates. Each band bucket is named after its lowest node, and
-   the buckets of one such *pivot* form its *neighbourhood*. Candidate pairs are never listed.
-3. Only candidates have their full sets computed again. These are compared in tiles of bounded
-   size, which return spanning links alone (`verification`).
+2. Nodes that share a band are candidates. Each band bucket is named after its most central node,
+   and the buckets of one such *pivot* form its *neighbourhood*. Candidate pairs are never listed.
+3. Only the candidates' texts are shuffled. Their full sets are compared in tiles of bounded size,
+   which return spanning links alone (`verification`).
 4. The connected components of the links are the groups.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.llm.hashing import map_texts
 from tidewaiter.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
-from tidewaiter.llm.rows import reference, whole_row
+from tidewaiter.llm.rows import among, reference, whole_row
 from tidewaiter.llm.verification import Verifier
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.picks import first_per, once_per
@@ -80,9 +79,10 @@ def find_near_duplicates(
         one_per_set = first_per(sketches.where("n_shingles > 0"), ["fingerprint"], ["ref"])
         nodes = checkpoint(one_per_set.withColumn("node", F.monotonically_increasing_id()))
         neighbourhoods = checkpoint(_neighbourhoods(nodes))
-        sets = checkpoint(_full_sets(texts, nodes, neighbourhoods, shingle_words))
+        candidates = checkpoint(_candidate_texts(texts, nodes, neighbourhoods))
         threshold = Fraction(similarity).limit_denominator()
-        roots = Verifier(sets, threshold, block_shingles).components(neighbourhoods)
+        verifier = Verifier(candidates, shingle_words, threshold, block_shingles)
+        roots = verifier.components(neighbourhoods)
         return lookup(sketches, _leaders(nodes, roots), ["fingerprint"]).select(
             "ref", "n_shingles", F.coalesce("leader", "ref").alias("leader")
         )
@@ -98,22 +98,28 @@ def _sketches(texts: DataFrame, minhash: CirculantMinHash, width: int) -> DataFr
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Rows of `pivot` and `node`, such that any two nodes with a common band share a pivot."""
-    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    candidates = lookup(banded, buckets.where("nodes > 1"), ["band"], "inner")
-    return candidates.select("pivot", "node", "n_shingles").distinct()
-
+    """Rows of `pivot` and `node`, such that any two nodes with a common band share a pivot.
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    wanted = nodes.join(candidates, "node", "left_semi").select("ref", "node")
-    shingles = map_texts(
-        F.col("text"),
-        lambda chunk: [own.tobytes() for own in shingle_sets(chunk, width)],
-        pa.binary(),
-    )
-    found = once_per(lookup(texts, checkpoint(wanted), ["ref"], "inner"), ["node"])
-    return found.select("node", shingles.alias("shingles"))
+    A node is the more central the more others it meets in its buckets. The original of a family of
+    edited copies thus gathers all of the family's large buckets, and is close to most members.
+    """
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    shared = checkpoint(banded.groupBy("band").count().where("count > 1"))
+    candidates = checkpoint(
+        lookup(among(banded, "band", shared), shared, ["band"], "inner")
+        .groupBy("node", "n_shingles")
+        .agg(F.sum("count").alias("meetings"), F.collect_list("band").alias("bands"))
+    ).withColumn("band", F.explode("bands"))
+    most_central = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
+    with_pivots = lookup(candidates, candidates.groupBy("band").agg(most_central), ["band"])
+    return with_pivots.select("pivot", "node", "n_shingles").distinct()
+
+
+def _candidate_texts(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    wanted = among(nodes, "node", neighbourhoods).select("node", "ref", "ref.text_hash")
+    likely = among(texts.select("*", "ref.text_hash"), "text_hash", wanted)
+    found = lookup(likely.drop("text_hash"), wanted, ["ref"], "inner")
+    return once_per(found.select("node", "text"), ["node"])
 
 
 def _leaders(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -19,46 +19,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.llm.hashing import text_chunks
-from tidewaiter.llm.minhash import overlaps
+from tidewaiter.llm.minhash import overlaps, shingle_sets
 from tidewaiter.operators.components import connected_components
 from tidewaiter.operators.joins import lookup
 from tidewaiter.sinks.scratch import checkpoint
 
 LINKS = "node long, root long"
-# A block holds about this many sets at most, however small they are.
-BLOCK_SETS = 512
+# A block holds about this many texts at most, however short they are. The outsiders' blocks are
+# larger, because each text then travels once for every block that it meets.
+FIRST_BLOCK_TEXTS = 128
+LATER_BLOCK_TEXTS = 1024
 LINKS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Verifier:
-    """`sets` has each candidate `node` with its `shingles`, as the bytes of 64-bit hashes."""
+    """`texts` has each candidate `node` with its `text`."""
 
-    sets: DataFrame
+    texts: DataFrame
+    shingle_words: int
     similarity: Fraction
     block_shingles: int
 
     def components(self, neighbourhoods: DataFrame) -> DataFrame:
         """Each linked `node` with the lowest that it reaches, its `root`. Roots get no row."""
-        share = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / BLOCK_SETS))
-        members = neighbourhoods.select("pivot", "node", F.least(share, F.lit(0.5)).alias("share"))
-        sizes = members.groupBy("pivot").agg(F.ceil(F.sum("share")).alias("blocks"))
-        members = checkpoint(lookup(members, sizes, ["pivot"]))
+        blocks = F.ceil(F.sum(self._share(FIRST_BLOCK_TEXTS))).alias("blocks")
+        sizes = neighbourhoods.groupBy("pivot").agg(blocks)
+        members = checkpoint(lookup(neighbourhoods, sizes, ["pivot"]))
 
         roots = _components(self._links(_own_blocks(members)))
-        divided = members.where("blocks > 1")
+        divided = members.where("blocks > 1").withColumn("share", self._share(LATER_BLOCK_TEXTS))
         if divided.isEmpty():
             return roots
         return _components(roots.union(self._links(_outsider_tiles(divided, roots))))
 
+    def _share(self, block_texts: int) -> Column:
+        """How much of a block a text fills. Any two texts fit in one."""
+        share = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / block_texts))
+        return F.least(share, F.lit(0.5))
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Spanning links within each tile, for rows of `pivot`, `node` and its `tiles`."""
         return (
-            lookup(tiles, self.sets, ["node"], "inner")
-            .select("pivot", F.explode("tiles").alias("tile"), "node", "shingles")
+            lookup(tiles, self.texts, ["node"], "inner")
+            .select("pivot", F.explode("tiles").alias("tile"), "node", "text")
             .repartition("pivot", "tile")
             .sortWithinPartitions("pivot", "tile", "node")
-            .mapInArrow(partial(_link_tiles, self.similarity), LINKS)
+            .mapInArrow(partial(_link_tiles, self.shingle_words, self.similarity), LINKS)
         )
 
 
@@ -102,16 +109,16 @@ def _outsider_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _link_tiles(
-    similarity: Fraction, batches: Iterator[pa.RecordBatch]
+    width: int, similarity: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for chunk in text_chunks(batch["shingles"])
-        for row in batch[chunk].to_pylist()
-    )
-    for _, tile in groupby(rows, itemgetter("pivot", "tile")):
-        nodes, sets = zip(*((row["node"], np.frombuffer(row["shingles"], "<u8")) for row in tile))
+    def members() -> Iterator[tuple]:
+        for batch in batches:
+            for chunk in text_chunks(batch["text"]):
+                keys = batch[chunk].drop_columns("text").to_pydict().values()
+                yield from zip(*keys, shingle_sets(batch["text"][chunk], width))
+
+    for _, tile in groupby(members(), itemgetter(0, 1)):
+        *_, nodes, sets = zip(*tile)
         common = overlaps(list(sets))
         union = common.diagonal() + common.diagonal()[:, None] - common
         similar = common * similarity.denominator >= union * similarity.numerator
