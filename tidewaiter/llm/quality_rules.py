@@ -8,6 +8,7 @@ the corpus but absent from trusted texts pulls it down.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import add
 from typing import Self
@@ -21,6 +22,8 @@ from tidewaiter.operators.parallel import computed_once
 SYMBOL = r"[#*$%&|<>]"
 # Log ratios are whole multiples of this, so that their sums are exact.
 RATIO_UNIT = 1e-3
+# Enough for a place in any array.
+PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ def judge_quality(
         "word_chars": F.length(F.concat_ws("", tokens)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(tokens),
+        "n_repeat_words": _repeated_words(tokens, F.col("windows")),
     }
     measures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
@@ -98,6 +101,7 @@ def judge_quality(
     kept = ~failed & (F.col("log_ratio") >= min_ratio)
     return (
         docs.select("doc_id", or_empty("text").alias("text"), words("text").alias("tokens"))
+        .withColumn("windows", _sorted_windows(tokens))
         .select("doc_id", computed_once(measures).alias("measures"))
         .select("doc_id", "measures.*")
         .select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
@@ -123,21 +127,37 @@ def _repeated_lines(text: Column) -> Column:
     return bind(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Sorting the windows by their 64-bit hashes puts equal ones side by side."""
+def _sorted_windows(tokens: Column) -> Column:
+    """Each three-word window as one number, a short hash above its place, which sorts fast."""
 
     def window(word: Column, at: Column) -> Column:
         key = F.xxhash64(word, tokens[at + 1], tokens[at + 2])
-        return F.struct(key.alias("key"), at.alias("at"))
+        return F.shiftleft(key, PLACE_BITS).bitwiseOR(at)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(this: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (this["key"] == before["key"]) | (this["key"] == after["key"])
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, window))
 
-        return F.filter(ordered, has_twin)["at"]
 
-    windows = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))), window)
-    starts = bind(F.sort_array(windows), repeated_starts)
+def _repeated_words(tokens: Column, windows: Column) -> Column:
+    """The few windows that share their short hash are compared word for word."""
+
+    def spelled_out(window: Column) -> Column:
+        at = window.bitwiseAND(2**PLACE_BITS - 1).cast("int")
+        three = [tokens[at + step] for step in range(3)]
+        return F.struct(F.concat_ws(" ", *three).alias("words"), at.alias("at"))
+
+    suspects = _twins(windows, lambda window: F.shiftright(window, PLACE_BITS))
+    spelled = F.sort_array(F.transform(suspects, spelled_out))
+    starts = bind(spelled, lambda ordered: _twins(ordered, lambda window: window["words"]))["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
+
+    def has_twin(this: Column, at: Column) -> Column:
+        before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+        return (key(this) == key(before)) | (key(this) == key(after))
+
+    return F.filter(ordered, has_twin)
