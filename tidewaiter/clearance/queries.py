@@ -8,7 +8,6 @@ from tidewaiter.clearance.address_book import AddressBooks
 from tidewaiter.clearance.requests import clearance_settings, with_settings
 from tidewaiter.functions.dates import REPORT_DATE
 from tidewaiter.manifests.cargo import Cargo
-from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.schemas import MANIFEST
 from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Store
