@@ -66,7 +66,8 @@ def test_documents_are_drawn_at_their_inclusion_chances(spark, power, chances):
 
 
 def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_caps(spark):
-    docs = corpus.documents(spark, [(1, "a b", "wanted"), (2, "w " * 50, "zero"), (3, "c", "other")])
+    rows = [(1, "a b", "wanted"), (2, "w " * 50, "zero"), (3, "c", "other")]
+    docs = corpus.documents(spark, rows)
     weights = spark.createDataFrame([("wanted", 1.0), ("zero", 0.0), ("absent", 5.0)], WEIGHTS)
     allocation = mix_sources(docs, weights).allocation()
     assert tuples(allocation, "doc_id", "target", "taken") == [(1, 6, 6), (2, 0, 0), (3, 0, 0)]

@@ -75,7 +75,7 @@ def test_a_very_common_vector_is_searched_in_parts_and_ties_go_to_smaller_ids(sp
 
 def test_unusable_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (3, [1.0, 2.0, 3.0])]
+    usable = [(1, [1.0, 0.0]), *[(2, [4.0, 4.0])] * 2, (2, [9.0, 9.0]), (3, [1.0, 2.0, 3.0])]
     rows = spark.createDataFrame([*enumerate(unusable, 10), (None, [1.0, 0.0]), *usable], SCHEMA)
     rows = corpus.with_clashing_columns(rows)
     assert tuples(ProjectionIndex.build(rows).search(rows)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]

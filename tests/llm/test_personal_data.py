@@ -16,14 +16,15 @@ def digits(text: str) -> list[int]:
     return [int(character) for character in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number: list[int]) -> bool:
-    return (sum(number[::-2]) + sum(sum(divmod(2 * d, 10)) for d in number[-2::-2])) % 10 == 0
+def is_card_number(number: list[int]) -> bool:
+    luhn_sum = sum(number[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
+    return 14 <= len(number) <= 19 and luhn_sum % 10 == 0
 
 
 FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from tests.compare import records, tuples
+from tests.compare import tuples
 from tests.llm import corpus
 from tidewaiter.llm.quality_rules import LikelihoodRatio, judge_quality
 
@@ -59,7 +59,8 @@ def test_the_ratio_equals_its_definition_and_rejects_what_trusted_texts_lack(spa
     trusted = [text for n, text in enumerate(texts[:250]) if n % 5]
     docs, buckets = corpus.numbered(spark, texts), 4096
     model = LikelihoodRatio.fit(docs, corpus.numbered(spark, trusted), buckets=buckets, smoothing=1)
-    raw, target = (Counter(b for t in own for b in buckets_of(t, buckets)) for own in (texts, trusted))
+    raw = Counter(bucket for text in texts for bucket in buckets_of(text, buckets))
+    target = Counter(bucket for text in trusted for bucket in buckets_of(text, buckets))
     ratios = {}
     for bucket in range(buckets):
         q = (raw[bucket] + 1) / (raw.total() + buckets)
@@ -76,7 +77,8 @@ def test_odd_rows_are_each_judged_and_nothing_trusted_means_no_objection(spark):
     judged = judge_quality(docs, LikelihoodRatio.fit(docs, docs.limit(0))).toArrow()
     expected = [(doc_id, *measured(text)) for doc_id, text, _ in corpus.ODD_ROWS]
     assert Counter(tuples(judged, "doc_id", *MEASURES)) == Counter(expected)
-    assert all(row["log_ratio"] == 0 and row["kept"] != row["base_failed"] for row in records(judged))
+    verdicts = set(tuples(judged, "log_ratio", "base_failed", "kept"))
+    assert verdicts == {(0, True, False), (0, False, True)}
 
 
 def test_a_very_long_text_of_one_phrase_is_measured_whole(spark):

@@ -11,7 +11,6 @@ only those cells that the same test does not rule out. Queries are shuffled, nev
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
