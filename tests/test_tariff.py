@@ -1,5 +1,8 @@
 """Tariff files, pages and statistics. The malformed ones are made up for these tests."""
 
+import json
+import random
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal as D
 from html.parser import HTMLParser
@@ -106,6 +109,40 @@ def test_only_whole_responses_give_a_benchmark(spark):
     assert dict(zip(expected, (row[1:] for row in tuples(result, *columns)))) == expected
 
 
+def test_misshapen_and_damaged_responses_are_read_as_a_strict_parser_reads_them(spark):
+    chance = random.Random(0)
+
+    def misshapen(value):
+        if chance.random() < 0.08:
+            return chance.choice([None, 7, "", "x", True, [], [{}], {}])
+        if isinstance(value, dict):
+            return {key: misshapen(inner) for key, inner in value.items()}
+        return list(map(misshapen, value)) if isinstance(value, list) else value
+
+    def weights(body):
+        def part(value, *keys):
+            for key in keys:
+                value = value.get(key) if isinstance(value, dict) else None
+            return value
+
+        with suppress(ValueError):
+            if isinstance(rows := part(json.loads(body), "rows"), list):
+                found = [part(row, "samples", "2021", "importQuantity") for row in rows]
+                return [kg * 1000 if type(kg) is int else None for kg in found]
+        return []
+
+    sound = json.loads(build.imports(("BE", 1, 2), ("FR", 3, 4), ("DE", 5, 6)))
+    bodies = [json.dumps(misshapen(sound)) for _ in range(1000)]
+    for body in bodies[:1000]:
+        at = chance.randrange(len(body))
+        bodies.append(body[:at] + chance.choice(["", *'{}[],:"x ']) + body[at + 1 :])
+    stored = [build.response(n, "11", body) for n, body in enumerate(bodies)]
+    rows = statistics.stat_rows(build.table(spark, "trade_stats", stored))
+    assert tuples(rows, "response_id", "row_pos", "import_kg") == [
+        (n, *entry) for n, body in enumerate(bodies) for entry in enumerate(weights(body))
+    ]
+
+
 def test_a_code_fails_at_its_first_lookup_without_a_good_newest_answer(spark):
     stored = [
         build.page(1, "11"),

@@ -101,7 +101,7 @@ class Lookups:
         responses = rows_with_ids(self.stats.select(*RESPONSE, "body"), chosen, *RESPONSE)
         return (
             chosen.join(parse_pages(spread(pages)), PAGE, "left")
-            .join(parse_responses(responses, self.year), RESPONSE, "left")
+            .join(parse_responses(spread(responses), self.year), RESPONSE, "left")
             .transform(translate, self.translations)
             .withColumns({"date_search": F.lit(as_of), "link": F.lit("")})
             .select(*TARIFF_COLUMNS, failed_step.alias("failed_step"))

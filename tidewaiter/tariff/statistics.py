@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.functions.numbers import parse_decimal, ratio, round2
 from tidewaiter.functions.reuse import built_once
-from tidewaiter.operators.parallel import computed_once
+from tidewaiter.operators.parallel import computed_once, spread
 from tidewaiter.operators.picks import newest_ids, once_per, rows_with_ids
 from tidewaiter.schemas import conform
 from tidewaiter.sinks.scratch import checkpoint
@@ -20,9 +20,12 @@ RESPONSE_ORDER = ["fetched_at", "response_id"]
 @built_once
 def entries(year: int) -> Column:
     """The imports by country in `body`, in euros and kilograms; null if it is malformed."""
-    rows = F.when(_is_json_object("body"), F.from_json("body", "rows array<string>").rows)
     figures = "struct<importValue: string, importQuantity: string>"
-    entry = f"country string, samples struct<`{year:d}`: {figures}>"
+    entry = f"struct<country: string, samples: struct<`{year:d}`: {figures}>>"
+    at_once = F.from_json("body", f"rows array<{entry}>").rows
+    # An entry that is no object spoils the whole array, whose entries are then parsed one by one.
+    texts = F.from_json("body", "rows array<string>").rows
+    rows = F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, entry)))
 
     def typed(row: Column, position: Column) -> Column:
         sample = row.samples[str(year)]
@@ -33,8 +36,7 @@ def entries(year: int) -> Column:
             _from_thousands(sample.importQuantity).alias("import_kg"),
         )
 
-    # Entries are parsed one by one, so that a misshapen one does not spoil the others.
-    return F.transform(F.transform(rows, lambda row: F.from_json(row, entry)), typed)
+    return F.transform(F.when(_is_json_object("body"), rows), typed)
 
 
 def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
@@ -74,7 +76,7 @@ def parse_responses(responses: DataFrame, year: int = BENCHMARK_YEAR) -> DataFra
 
 def import_benchmarks(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
     """One row per eight-digit code, from its newest response."""
-    return parse_responses(newest_responses(stats), year)
+    return parse_responses(spread(newest_responses(stats)), year)
 
 
 def total_of(amounts: Column) -> Column:
