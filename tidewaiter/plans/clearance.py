@@ -11,7 +11,7 @@ from tidewaiter.clearance import consignments, documents
 from tidewaiter.clearance.address_book import AddressBooks
 from tidewaiter.clearance.consignments import INVOICE_LINES, MANIFEST_FIGURES
 from tidewaiter.clearance.requests import clearance_settings
-from tidewaiter.clearance.run_report import run_report, warn_of_problems
+from tidewaiter.clearance.run_report import received_lines, run_report, warn_of_problems
 from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.manifests.lines import rejected_lines
@@ -35,37 +35,54 @@ FOOTERS = {"consignment_totals": [], "freight_allocation": []}
 log = logging.getLogger(__name__)
 
 
-def pack_tables(lines: DataFrame, settings: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The documents and footers of all consignments, and the manifests too long for one form.
+class Pack:
+    """The documents of all consignments, which come from one pass over the lines.
 
-    All come from one pass over the lines. Tables are sorted so that a scan for one consignment can
-    skip the others.
+    Tables are sorted so that a scan for one consignment can skip the others.
     """
-    cargo = Cargo(lines)
-    prepared, settings = concurrently(
-        lambda: checkpoint(cargo.prepared_with_parties), lambda: checkpoint(settings)
-    )
-    giants = cargo.giants
-    parties, codes, totals = concurrently(
-        lambda: checkpoint(consignments.parties_of(prepared, giants)),
-        lambda: checkpoint(consignments.code_totals(prepared)),
-        lambda: checkpoint(consignments.consignment_totals(prepared)),
-    )
-    tables = {
-        "invoice_headers": documents.invoice_headers(parties, settings, as_of),
-        "invoice_lines": documents.invoice_lines(prepared),
-        "packing_list": documents.packing_list(prepared),
-        "hs_summary": documents.hs_summary(codes),
-        "declaration_items": documents.declaration_items(codes, settings, giants),
-        "bill_summary": documents.bill_summary(totals, parties, settings),
-        "consignment_totals": totals.drop(*MANIFEST_FIGURES),
-        "freight_allocation": consignments.freight_allocation(totals, settings),
-    }
-    lengths = totals.groupBy(MANIFEST).agg(*sums("line_count"))
+
+    def __init__(self, lines: DataFrame, settings: DataFrame, as_of: date):
+        cargo = Cargo(lines)
+        self._prepared, self.settings = concurrently(
+            lambda: checkpoint(cargo.prepared_with_parties), lambda: checkpoint(settings)
+        )
+        self._giants = cargo.giants
+        self._as_of = as_of
+
+    def tables(self) -> dict[str, DataFrame]:
+        return self.line_tables() | self.total_tables()
+
+    def line_tables(self) -> dict[str, DataFrame]:
+        """The documents that print every line."""
+        return _in_document_order(
+            invoice_lines=documents.invoice_lines(self._prepared),
+            packing_list=documents.packing_list(self._prepared),
+        )
+
+    def total_tables(self) -> dict[str, DataFrame]:
+        """The other documents, the footers, and the manifests that are too long for one form."""
+        parties, codes, totals = concurrently(
+            lambda: checkpoint(consignments.parties_of(self._prepared, self._giants)),
+            lambda: checkpoint(consignments.code_totals(self._prepared)),
+            lambda: checkpoint(consignments.consignment_totals(self._prepared)),
+        )
+        lengths = totals.groupBy(MANIFEST).agg(*sums("line_count"))
+        return _in_document_order(
+            invoice_headers=documents.invoice_headers(parties, self.settings, self._as_of),
+            hs_summary=documents.hs_summary(codes),
+            declaration_items=documents.declaration_items(codes, self.settings, self._giants),
+            bill_summary=documents.bill_summary(totals, parties, self.settings),
+            consignment_totals=totals.drop(*MANIFEST_FIGURES),
+            freight_allocation=consignments.freight_allocation(totals, self.settings),
+        ) | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
+
+
+def _in_document_order(**tables: DataFrame) -> dict[str, DataFrame]:
+    orders = DOCUMENTS | FOOTERS
     return {
-        name: tables[name].sortWithinPartitions(*CONSIGNMENT, *order)
-        for name, order in (DOCUMENTS | FOOTERS).items()
-    } | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
+        name: rows.sortWithinPartitions(*CONSIGNMENT, *orders[name])
+        for name, rows in tables.items()
+    }
 
 
 def write_pack(
@@ -73,17 +90,20 @@ def write_pack(
 ) -> None:
     """Write the documents, the rejected lines and any `others`, and then the report on them."""
     lines = conform(lines, "manifest_lines")
-    concurrently(
-        lambda: change.replace(pack_tables(lines, settings, as_of)),
+    pack, received, _ = concurrently(
+        lambda: Pack(lines, settings, as_of),
+        lambda: checkpoint(received_lines(lines)),
         lambda: change.replace({"rejected_lines": rejected_lines(lines)} | others),
     )
-    write_run_report(lines, settings, change)
+    concurrently(
+        lambda: change.replace(pack.total_tables()), lambda: change.replace(pack.line_tables())
+    )
+    write_run_report(received, pack.settings, change)
 
 
-def write_run_report(lines: DataFrame, settings: DataFrame, change: Change) -> None:
+def write_run_report(received: DataFrame, settings: DataFrame, change: Change) -> None:
     """Write `run_report` from the written pack, and warn of what needs a clerk's attention."""
-    pack = {name: change.read(name) for name in ("invoice_lines", "rejected_lines", "bill_summary")}
-    change.replace({"run_report": run_report(lines, pack, settings)})
+    change.replace({"run_report": run_report(received, change, settings)})
     warn_of_problems(change.read("run_report"))
     log.info("the documents and their run_report are in %s", change.store.root)
 

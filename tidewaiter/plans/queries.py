@@ -135,7 +135,7 @@ def export_audit_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write each consignment's printable invoice, packing list and code summary; list the files."""
     lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
-    pack = clearance.pack_tables(lines, clearance_settings(params, senders), REPORT_DATE)
+    pack = clearance.Pack(lines, clearance_settings(params, senders), REPORT_DATE).tables()
     index = _export(spark, folder, exports.printable_packs(pack))
     contents = pack["consignment_totals"].select(
         *CONSIGNMENT, "line_count", "cartons", "hs_count", "declared_value"

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.clearance.requests import clearance_settings
+from tidewaiter.clearance.run_report import received_lines
 from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.lines import is_valid, rejected_lines
 from tidewaiter.operators.joins import lookup
-from tidewaiter.plans.clearance import pack_tables, write_run_report
+from tidewaiter.plans.clearance import Pack, write_run_report
 from tidewaiter.schemas import MANIFEST, conform
 from tidewaiter.sinks.scratch import temporary_checkpoints
 from tidewaiter.sinks.store import Change, Snapshot, Store
@@ -47,7 +48,7 @@ class ResumableClearance:
             self.write(wave).commit()
         change = self._store.change()
         if change.notes.get("reported_attempt") != change.notes["attempt"]:
-            write_run_report(self._lines, self._settings, change)
+            write_run_report(received_lines(self._lines), self._settings, change)
             change.notes["reported_attempt"] = change.notes["attempt"]
             change.commit()
         return self._store.snapshot()
@@ -66,7 +67,7 @@ class ResumableClearance:
         finished = wave.select(*MANIFEST, F.lit(self.attempt).alias("attempt")).distinct()
         change = self._store.change()
         change.append(
-            pack_tables(wave, self._settings, self._as_of)
+            Pack(wave, self._settings, self._as_of).tables()
             | {"rejected_lines": rejected_lines(wave), FINISHED: finished}
         )
         return change
