@@ -34,15 +34,15 @@ def with_draws(docs: DataFrame, seed: str) -> DataFrame:
     """
     renamed = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
     doc_id, text, own = renamed["doc_id"], renamed["text"], list(renamed.values())
-    rows = docs.toDF(*own).withColumn("id", F.struct(doc_id))
+    rows = docs.toDF(*own).withColumn("id", F.xxhash64(doc_id))
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
     shared = checkpoint(rows.groupBy("id").count().where("count > 1").select("id"))
-    if not shared.isEmpty():
-        sharing = lookup(rows, shared, ["id"], "left_semi")
+    if shared_count := shared.count():
+        sharing = _filtered(rows, shared, shared_count, "left_semi")
         equal_rows = sharing.groupBy(*own, F.xxhash64(doc_id, text).alias("content")).count()
         by_copy = F.xxhash64(F.lit(seed), "content", "copy")
         copies = _numbered_copies(equal_rows).select(*own, by_copy)
-        drawn = lookup(drawn, shared, ["id"], "left_anti").drop("id").union(copies)
+        drawn = _filtered(drawn, shared, shared_count, "left_anti").drop("id").union(copies)
     doc = F.struct(*(F.col(safe).alias(name) for name, safe in renamed.items()))
     return drawn.select(doc.alias("doc"), "draw")
 
@@ -59,11 +59,16 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
 
 
 def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose integer `key` is in `wanted`, which is broadcast if it is counted as short."""
+    """The rows whose integer `key` is in `wanted`."""
     keys = checkpoint(wanted.select(key).distinct())
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return lookup(rows, keys, [key], "left_semi")
+    return _filtered(rows, keys, keys.count(), "left_semi")
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+    """Join to a column of keys, by broadcast if they are few enough and by a shuffle otherwise."""
+    if key_count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
+    return lookup(rows, keys, keys.columns, how)
 
 
 def slice_count(rows: DataFrame) -> int:
