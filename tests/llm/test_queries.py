@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import plan_of, records, tuples
+from tests.compare import assert_same, records, specified, tuples
 from tests.llm.test_mixing import assert_meets_its_targets
 from tests.llm.test_near_duplicates import groups_of_all_pairs
 from tests.llm.test_neighbours import exact_neighbours
@@ -32,7 +32,6 @@ def held_out_labels(sample) -> dict[int, int]:
 
 def test_shuffled_shards(spark, sample, rows):
     result = queries.shuffled_shards(spark, sample)
-    assert plan_of(result).count("FileScan parquet [doc_id") == 1
     assert_even_and_gapless(tuples(result, "shard", "slot"), 8)
     assert tuples(result, "doc_id", "size", "text_crc32") == [
         (n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text, _ in rows
@@ -59,8 +58,9 @@ def test_source_mix(spark, sample, rows):
 
 
 def test_near_duplicate_groups(spark, sample, rows):
-    expected = groups_of_all_pairs([text for _, text, _ in rows], 3, 85)
-    assert tuples(queries.near_duplicate_groups(spark, sample)) == expected
+    found = queries.near_duplicate_groups(spark, sample).toArrow()
+    assert tuples(found) == groups_of_all_pairs([text for _, text, _ in rows], 3, 85)
+    assert_same(found, specified("near_duplicate_groups", sample))
 
 
 def test_quality_verdicts(spark, sample, rows, held_out_labels):

@@ -16,8 +16,10 @@ from tidewaiter.llm.personal_data import SEEDS, find_personal_data
 from tidewaiter.llm.quality_rules import LikelihoodRatio, judge_quality
 from tidewaiter.llm.rows import among
 from tidewaiter.llm.secret_scan import KNOWN_FORMS, find_secrets
-from tidewaiter.llm.sharding import record_size, shuffle_into_shards
+from tidewaiter.llm.sharding import record_size, shuffle_into_shards, write_shards
 from tidewaiter.operators.parallel import spread
+from tidewaiter.sinks.folders import Folder
+from tidewaiter.sinks.scratch import scratch_path
 from tidewaiter.sources.tables import table_path
 
 # The classifier's score from which a document counts as good.
@@ -36,9 +38,13 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in eight shuffled shards of equal row counts, and its checksum."""
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    return shuffle_into_shards(docs, 8).select(
+    """Write eight shuffled shards of equal row counts, and list their documents as read back."""
+    sharded = shuffle_into_shards(read(spark, folder, "documents"), 8)
+    path = scratch_path(spark, "shards")
+    write_shards(sharded, path)
+    Folder(spark, path).remove_at_exit()
+    written = spark.read.schema(sharded.schema).parquet(path)
+    return written.select(
         "doc_id",
         record_size("text").alias("size"),
         F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
