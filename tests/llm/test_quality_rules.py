@@ -30,10 +30,9 @@ def measured(text: str | None) -> tuple:
 
 
 def buckets_of(text: str, buckets: int) -> list[int]:
-    """Spark hashes several values by passing each hash on as the next seed, starting from 42."""
-    words = [word.encode() for word in corpus.words(text)]
-    singles = [xxhash.xxh64_intdigest(word, 42) for word in words]
-    pairs = map(xxhash.xxh64_intdigest, [*words[1:], b""], singles)
+    """Spark's `xxhash64` has the seed 42."""
+    singles = [xxhash.xxh64_intdigest(word.encode(), 42) for word in corpus.words(text)]
+    pairs = [one << 1 ^ other for one, other in zip(singles, singles[1:])]
     return [value % buckets for value in [*singles, *pairs]]
 
 

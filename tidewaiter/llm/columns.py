@@ -1,6 +1,7 @@
 """Column expressions over texts and arrays. None of them is quadratic in the length of a text."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def skip(items: Column, count: int) -> Column:
 
 def doubling(items: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Apply `step(items, reach)` with reaches 1, 2, 4 and so on, until they span the array."""
-    rounds = F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1)).cast("int"))
-    reaches = F.transform(rounds, lambda power: F.pow(F.lit(2), power).cast("int"))
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1)).cast("int"))
+    reaches = F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
     return F.aggregate(reaches, items, step)
 
 
@@ -48,17 +49,19 @@ def running(items: Column, combine: Callable[[Column, Column], Column]) -> Colum
     return bind(items.cast("array<int>"), lambda bound: doubling(bound, widen))
 
 
-def ngram_hashes(word: Column, following: Column) -> list[Column]:
-    """The hashes of a word alone and with the next. The end of the text counts as a word."""
-    return [F.xxhash64(word), F.xxhash64(word, or_empty(following))]
+def ngram_hash(*word_hashes: Column) -> Column:
+    """The hash of words in a row, cheaply from the `xxhash64` of each."""
+    return reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), word_hashes)
 
 
 def ngram_rows(docs: DataFrame, tokens: Column) -> DataFrame:
     """One row with its hash, `ngram`, for each occurrence of a word or of two adjacent words."""
-    pairs = F.arrays_zip(F.col("word"), skip(F.col("word"), 1).alias("following"))
-    hashes = F.array(*ngram_hashes(F.col("word"), F.col("following")))
+    word, following = F.col("word"), F.col("following")
+    pairs = F.arrays_zip(word, skip(word, 1).alias("following"))
+    both = F.when(following.isNotNull(), ngram_hash(F.xxhash64(word), F.xxhash64(following)))
     return (
         docs.select(tokens.alias("word"))
         .select(F.inline(pairs))
-        .select(F.explode(hashes).alias("ngram"))
+        .select(F.explode(F.array(F.xxhash64(word), both)).alias("ngram"))
+        .dropna()
     )

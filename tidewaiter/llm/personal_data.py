@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.llm import spans
-from tidewaiter.llm.columns import bind, ngram_rows, running, words
+from tidewaiter.llm.columns import bind, ngram_hash, ngram_rows, running, words
 from tidewaiter.llm.rows import among, reference, whole_row
 from tidewaiter.llm.spans import Cut, Rule
 from tidewaiter.operators.joins import lookup
@@ -184,7 +184,7 @@ def _patterns(near: Column, side: str, *places: list[int]) -> Column:
     """A pattern for each list of places among the `near` words: its side and its words' hash."""
 
     def pattern(chosen: list[int]) -> Column:
-        ngram = F.xxhash64(*(F.element_at(near, place) for place in chosen))
+        ngram = ngram_hash(*(F.xxhash64(F.element_at(near, place)) for place in chosen))
         both = F.struct(F.lit(side).alias("side"), ngram.alias("ngram"))
         return F.when(F.size(near) >= len(chosen), both)
 

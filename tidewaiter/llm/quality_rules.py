@@ -10,13 +10,12 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from operator import add
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewaiter.llm.columns import WORD, bind, ngram_hashes, ngram_rows, or_empty, words
+from tidewaiter.llm.columns import WORD, bind, ngram_hash, ngram_rows, or_empty, skip, words
 from tidewaiter.operators.parallel import computed_once
 
 SYMBOL = r"[#*$%&|<>]"
@@ -52,16 +51,17 @@ class LikelihoodRatio:
 
         return cls(tuple(map(ratio, raw_counts, trusted_counts)))
 
-    def score(self, tokens: Column) -> Column:
-        """The mean log ratio over all n-grams of an array of words; 0 if there are none."""
+    def score(self, hashes: Column) -> Column:
+        """The mean log ratio over all n-grams, from the hashes of a text's words; 0 without any."""
         table = F.from_json(F.lit(json.dumps(self.ratios)), "array<int>")
 
-        def ratios_at(word: Column, at: Column) -> Column:
-            hashes = ngram_hashes(word, F.get(tokens, at + 1))
-            return add(*(F.get(table, _bucket(ngram, len(self.ratios))) for ngram in hashes))
+        def plus_ratio(total: Column, ngram: Column) -> Column:
+            return total + F.get(table, _bucket(ngram, len(self.ratios)))
 
-        total = F.aggregate(F.transform(tokens, ratios_at), F.lit(0).cast("long"), _plus)
-        return total * RATIO_UNIT / F.greatest(2 * F.size(tokens), F.lit(1))
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0)))
+        pairs = F.zip_with(firsts, skip(hashes, 1), lambda one, other: ngram_hash(one, other))
+        total = F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), plus_ratio), plus_ratio)
+        return total * RATIO_UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
 def judge_quality(
@@ -83,7 +83,7 @@ def judge_quality(
     whole. Rows with null or repeated ids are each judged. An empty table gives no rows. Other
     columns are ignored.
     """
-    text, tokens = F.col("text"), F.col("tokens")
+    text, tokens, hashes = F.col("text"), F.col("tokens"), F.col("hashes")
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.concat_ws("", tokens)),
@@ -93,7 +93,7 @@ def judge_quality(
     }
     measures = F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        model.score(tokens).alias("log_ratio"),
+        model.score(hashes).alias("log_ratio"),
     )
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * n_words
@@ -101,7 +101,8 @@ def judge_quality(
     kept = ~failed & (F.col("log_ratio") >= min_ratio)
     return (
         docs.select("doc_id", or_empty("text").alias("text"), words("text").alias("tokens"))
-        .withColumn("windows", _sorted_windows(tokens))
+        .withColumn("hashes", F.transform(tokens, lambda word: F.xxhash64(word)))
+        .withColumn("windows", _sorted_windows(hashes))
         .select("doc_id", computed_once(measures).alias("measures"))
         .select("doc_id", "measures.*")
         .select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
@@ -118,23 +119,19 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _plus(total: Column, value: Column) -> Column:
-    return total + value
-
-
 def _repeated_lines(text: Column) -> Column:
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return bind(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _sorted_windows(tokens: Column) -> Column:
+def _sorted_windows(hashes: Column) -> Column:
     """Each three-word window as one number, a short hash above its place, which sorts fast."""
 
     def window(word: Column, at: Column) -> Column:
-        key = F.xxhash64(word, tokens[at + 1], tokens[at + 2])
+        key = ngram_hash(word, hashes[at + 1], hashes[at + 2])
         return F.shiftleft(key, PLACE_BITS).bitwiseOR(at)
 
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
     return F.sort_array(F.transform(firsts, window))
 
 
