@@ -43,9 +43,11 @@ class Duplicates:
 
     def survivors(self) -> DataFrame:
         """Exactly one row of each group, that with the smallest id, with all its columns."""
-        leaders = self.members.where(F.col("ref") == F.col("leader")).select("ref").distinct()
-        rows = once_per(self.docs.select(reference(), whole_row()), ["ref"])
-        return rows.join(leaders, "ref").select("doc.*")
+        # Plain keys let the join share a shuffle with `once_per`. A struct key would be cast first.
+        key = {"id_hash": F.xxhash64("ref.doc_id"), "text_hash": F.col("ref.text_hash")}
+        leaders = self.members.where(F.col("ref") == F.col("leader")).withColumns(key)
+        rows = once_per(self.docs.select(reference(), whole_row()).withColumns(key), list(key))
+        return rows.join(leaders.select(*key).distinct(), list(key)).select("doc.*")
 
 
 def find_near_duplicates(
