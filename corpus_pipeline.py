@@ -17,12 +17,15 @@ from tidewaiter.llm.queries import END_ID, GOOD_SCORE, read, training_labels
 from tidewaiter.operators.parallel import spread
 from tidewaiter.sinks.scratch import checkpoint_alone
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's `labels` rejects.
 
     Each row is judged by its text alone, a null text like an empty one. Without labels all stay.
     """
+    _prefer_small_batches(spark)
     classifier = QualityClassifier.fit(docs, training_labels(spark, sf_dir))
     return docs.where(classifier.score(F.col("text")) >= GOOD_SCORE)
 
@@ -32,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Null and wordless texts are no copies of each other.
     """
+    _prefer_small_batches(spark)
     return find_near_duplicates(docs).survivors()
 
 
@@ -57,6 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each repeat of a document is packed, and a null or empty text is the end token alone.
     """
+    _prefer_small_batches(spark)
     pieces = decompose(docs, end_id=END_ID)
     return bucket_by_length(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -84,3 +89,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return checkpoint_alone(lambda: stage(spark, after(stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, which both sides hold outside the heap and are slow to give back.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
