@@ -6,7 +6,8 @@ and a uniform random number, and is ranked by the odds of the second over the od
 Targets are in words, so the sample's size is fixed in words too: it is the head of the ranking
 that comes nearest the remainder.
 
-The design boils down to one row per source. Texts are not shuffled to apply it.
+The design boils down to one row per source, whose targets one task works out. Texts are not
+shuffled to apply it.
 """
 
 from dataclasses import dataclass

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.llm.hashing import map_texts
 from tidewaiter.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
-from tidewaiter.llm.rows import among, reference, whole_row
+from tidewaiter.llm.rows import among, doc_ref, whole_row
 from tidewaiter.llm.verification import Verifier
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.picks import first_per, once_per
@@ -46,7 +46,7 @@ class Duplicates:
         # Plain keys let the join share a shuffle with `once_per`. A struct key would be cast first.
         key = {"id_hash": F.xxhash64("ref.doc_id"), "text_hash": F.col("ref.text_hash")}
         leaders = self.members.where(F.col("ref") == F.col("leader")).withColumns(key)
-        rows = once_per(self.docs.select(reference(), whole_row()).withColumns(key), list(key))
+        rows = once_per(self.docs.select(doc_ref(), whole_row()).withColumns(key), list(key))
         return rows.join(leaders.select(*key).distinct(), list(key)).select("doc.*")
 
 
@@ -74,7 +74,7 @@ def find_near_duplicates(
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must lie in (0, 1] and shingle_words must be positive")
     minhash = CirculantMinHash(similarity, band_width, miss_chance, seed)
-    texts = docs.select(reference(), "text")
+    texts = docs.select(doc_ref(), "text")
 
     def members() -> DataFrame:
         sketches = checkpoint(_sketches(texts, minhash, shingle_words))

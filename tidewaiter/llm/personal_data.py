@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.llm import spans
 from tidewaiter.llm.columns import bind, ngram_hash, ngram_rows, running, words
-from tidewaiter.llm.rows import among, reference, whole_row
+from tidewaiter.llm.rows import among, doc_ref, whole_row
 from tidewaiter.llm.spans import Cut, Rule
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import computed_once
@@ -103,7 +103,7 @@ class PersonalData:
         return self._located().withColumn("text", text).select(doc.alias("doc")).select("doc.*")
 
     def _located(self) -> DataFrame:
-        rows = lookup(self.docs.select(reference(), whole_row()), self.discovered, ["ref"])
+        rows = lookup(self.docs.select(doc_ref(), whole_row()), self.discovered, ["ref"])
         seeds = spans.find_all(F.col("doc.text"), SEEDS)
         found = spans.by_start(F.concat(seeds, spans.or_no_spans(F.col("spans"))))
         return rows.select("doc", computed_once(found).alias("spans"))
@@ -156,7 +156,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     everything = bind(spans.find_all(text, [*SEEDS, CANDIDATE]), _without_overlapping_candidates)
     mentions = spans.cutting(text, lambda cut: F.transform(found, lambda s: described(cut, s)))
     return (
-        docs.select(reference(), text, computed_once(everything).alias("found"))
+        docs.select(doc_ref(), text, computed_once(everything).alias("found"))
         .where(F.size(found) > 0)
         .select("ref", F.inline(mentions))
     )

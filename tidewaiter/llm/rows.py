@@ -14,7 +14,7 @@ COPIES_PER_BLOCK = 10_000
 SLICES_PER_TASK = 8
 
 
-def reference() -> Column:
+def doc_ref() -> Column:
     """A small key that finds a document again. It sorts by id, null last, and is never null."""
     return F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
