@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import records, tuples
 from tests.llm import corpus
 from tidewaiter.llm import verification
+from tidewaiter.llm.candidates import rarest_shingles
 from tidewaiter.llm.minhash import UNIVERSE, CirculantMinHash, overlaps, shingle_sets
 from tidewaiter.llm.near_duplicates import find_near_duplicates
 
@@ -81,6 +83,49 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_shingles, monkey
     assert tuples(found.groups()) == groups_of_all_pairs(texts, 3, 85)
 
 
+def rarest_of(spark, texts: list[str]) -> list[set[int]]:
+    nodes = corpus.numbered(spark, texts).withColumnRenamed("doc_id", "node")
+    found = records(rarest_shingles(nodes, 3, Fraction(85, 100)))
+    by_node = {row["node"]: set(row["rarest"]) for row in found}
+    return [by_node.get(node, set()) for node in range(len(texts))]
+
+
+def test_similar_texts_share_one_of_their_rarest_shingles_even_in_a_tie(spark):
+    stretches = [range(first, last) for first in range(5) for last in range(first + 1, 45)]
+    texts = [" ".join(map(str, stretch)) for stretch in stretches]
+    sets, rarest = [shingles(text, 3) for text in texts], rarest_of(spark, texts)
+    margins = {
+        (a, b): 100 * len(sets[a] & sets[b]) - 85 * len(sets[a] | sets[b])
+        for a, b in combinations(range(len(texts)), 2)
+    }
+    assert 0 in margins.values()
+    assert all(rarest[a] & rarest[b] for (a, b), margin in margins.items() if margin >= 0)
+
+
+def test_a_common_passage_is_not_among_the_rarest_shingles(spark):
+    texts = [f"{corpus.prose(0, 30)} a{n} b{n} c{n} d{n} e{n} f{n}" for n in range(20)]
+    assert not any(rarest_of(spark, texts))
+
+
+def test_regrouping_a_crowd_loses_no_link(spark, monkeypatch):
+    counted = []
+
+    def counting(texts, *options):
+        counted.append(texts.count())
+        return rarest_shingles(texts, *options)
+
+    monkeypatch.setattr(verification, "rarest_shingles", counting)
+    chance = random.Random(0)
+    texts = [f"{corpus.prose(0, 100)} {corpus.prose(n, 5 + n % 40)}" for n in range(1, 200)]
+    texts += [edited(text, chance.randint(1, 4), chance) for text in texts[::3]]
+    texts += [edited(corpus.prose(500, 150), 3, chance) for _ in range(30)]
+    found = find_near_duplicates(
+        corpus.numbered(spark, texts), shingle_words=3, similarity=0.85, block_shingles=1500
+    )
+    assert len(counted) == 1 and counted[0] > 200
+    assert tuples(found.groups()) == groups_of_all_pairs(texts, 3, 85)
+
+
 def test_a_tie_links_and_short_texts_are_one_shingle(spark):
     def counting(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(count))

@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewaiter.llm.candidates import neighbourhoods_of
 from tidewaiter.llm.hashing import map_texts
 from tidewaiter.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
 from tidewaiter.llm.rows import among, doc_ref, whole_row
@@ -80,7 +81,7 @@ def find_near_duplicates(
         sketches = checkpoint(_sketches(texts, minhash, shingle_words))
         one_per_set = first_per(sketches.where("n_shingles > 0"), ["fingerprint"], ["ref"])
         nodes = checkpoint(one_per_set.withColumn("node", F.monotonically_increasing_id()))
-        neighbourhoods = checkpoint(_neighbourhoods(nodes))
+        neighbourhoods = checkpoint(neighbourhoods_of(nodes, "bands"))
         candidates = checkpoint(_candidate_texts(texts, nodes, neighbourhoods))
         threshold = Fraction(similarity).limit_denominator()
         verifier = Verifier(candidates, shingle_words, threshold, block_shingles)
@@ -99,24 +100,6 @@ def _sketches(texts: DataFrame, minhash: CirculantMinHash, width: int) -> DataFr
     return texts.select("ref", sketch.alias("sketch")).select("ref", "sketch.*")
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Rows of `pivot` and `node`, such that any two nodes with a common band share a pivot.
-
-    A node is the more central the more others it meets in its buckets. The original of a family of
-    edited copies thus gathers all of the family's large buckets, and is close to most members.
-    """
-    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = checkpoint(banded.groupBy("band").count().where("count > 1"))
-    candidates = checkpoint(
-        lookup(among(banded, "band", shared), shared, ["band"], "inner")
-        .groupBy("node", "n_shingles")
-        .agg(F.sum("count").alias("meetings"), F.collect_list("band").alias("bands"))
-    ).withColumn("band", F.explode("bands"))
-    most_central = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
-    with_pivots = lookup(candidates, candidates.groupBy("band").agg(most_central), ["band"])
-    return with_pivots.select("pivot", "node", "n_shingles").distinct()
-
-
 def _candidate_texts(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     wanted = among(nodes, "node", neighbourhoods).select("node", "ref", "ref.text_hash")
     likely = among(texts.select("*", "ref.text_hash"), "text_hash", wanted)

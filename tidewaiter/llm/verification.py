@@ -4,6 +4,9 @@ A neighbourhood is cut into blocks of bounded size, and each block is first link
 That settles all small neighbourhoods, and also huge ones of close copies, whose blocks meet in the
 pivot. Where several components remain, the *outsiders* to the largest are compared with every
 block. The members of the largest are never compared with each other again.
+
+Unlike texts that share a long passage form a *crowd*, in which nearly all are outsiders. Crowds are
+first regrouped by their texts' rarest shingles, which parts such texts and loses no link.
 """
 
 from collections.abc import Iterator
@@ -18,17 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewaiter.llm.candidates import neighbourhoods_of, rarest_shingles
 from tidewaiter.llm.hashing import text_chunks
 from tidewaiter.llm.minhash import overlaps, shingle_sets
+from tidewaiter.llm.rows import among
 from tidewaiter.operators.components import connected_components
 from tidewaiter.operators.joins import lookup
-from tidewaiter.sinks.scratch import checkpoint
+from tidewaiter.operators.parallel import spread
+from tidewaiter.sinks.scratch import checkpoint, checkpoint_alone
 
 LINKS = "node long, root long"
 # A block holds about this many texts at most, however short they are. The outsiders' blocks are
 # larger, because each text then travels once for every block that it meets.
 FIRST_BLOCK_TEXTS = 128
 LATER_BLOCK_TEXTS = 1024
+# With more blocks of outsiders than this, counting shingles is cheaper than comparing blocks.
+CROWD_BLOCKS = 8
 LINKS_PER_TASK = 500_000
 
 
@@ -41,7 +49,7 @@ class Verifier:
     similarity: Fraction
     block_shingles: int
 
-    def components(self, neighbourhoods: DataFrame) -> DataFrame:
+    def components(self, neighbourhoods: DataFrame, regroup: bool = True) -> DataFrame:
         """Each linked `node` with the lowest that it reaches, its `root`. Roots get no row."""
         blocks = F.ceil(F.sum(self._share(FIRST_BLOCK_TEXTS))).alias("blocks")
         sizes = neighbourhoods.groupBy("pivot").agg(blocks)
@@ -51,7 +59,20 @@ class Verifier:
         divided = members.where("blocks > 1").withColumn("share", self._share(LATER_BLOCK_TEXTS))
         if divided.isEmpty():
             return roots
-        return _components(roots.union(self._links(_outsider_tiles(divided, roots))))
+        rooted = divided.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = checkpoint(rooted)
+        layouts, is_crowd = checkpoint(_layouts(rooted)), F.col("outside") > CROWD_BLOCKS
+        if regroup and not layouts.where(is_crowd).isEmpty():
+            crowds = among(rooted, "pivot", layouts.where(is_crowd))
+            regrouped = checkpoint_alone(partial(self._by_rarest_shingles, crowds))
+            roots = roots.union(self.components(regrouped, regroup=False))
+            layouts = layouts.where(~is_crowd)
+        return _components(roots.union(self._links(_outsider_tiles(rooted, layouts))))
+
+    def _by_rarest_shingles(self, members: DataFrame) -> DataFrame:
+        texts = spread(among(self.texts, "node", members))
+        rarest = checkpoint(rarest_shingles(texts, self.shingle_words, self.similarity))
+        return neighbourhoods_of(rarest, "rarest")
 
     def _share(self, block_texts: int) -> Column:
         """How much of a block a text fills. Any two texts fit in one."""
@@ -81,11 +102,9 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return dealt.union(dealt.withColumn("node", F.col("pivot")).distinct())
 
 
-def _outsider_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """A tile for each block of outsiders with each later block; the insiders' blocks come last."""
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = checkpoint(rooted)
-    layouts = (
+def _layouts(rooted: DataFrame) -> DataFrame:
+    """Per unsettled `pivot`: its `largest` component, and the blocks `inside` and `outside` it."""
+    return (
         rooted.groupBy("pivot", "root")
         .agg(F.sum("share").alias("share"))
         .groupBy("pivot")
@@ -96,6 +115,10 @@ def _outsider_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
         )
         .where("outside > 0")
     )
+
+
+def _outsider_tiles(rooted: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A tile for each block of outsiders with each later block; the insiders' blocks come last."""
     outside, blocks = F.col("outside"), F.col("outside") + F.col("inside")
     is_inside = F.col("root") == F.col("largest")
     own = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
@@ -104,7 +127,7 @@ def _outsider_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
         F.array_remove(partners, own),
         lambda other: F.least(own, other) * blocks + F.greatest(own, other),
     )
-    laid_out = lookup(rooted, checkpoint(layouts), ["pivot"], "inner")
+    laid_out = lookup(rooted, layouts, ["pivot"], "inner")
     return laid_out.select("pivot", "node", tiles.alias("tiles"))
 
 
