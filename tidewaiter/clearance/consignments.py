@@ -19,6 +19,7 @@ from tidewaiter.schemas import CONSIGNMENT, MANIFEST
 INVOICE_LINES = 1980
 
 AMOUNTS = ["quantity", "declared_value", "net_kg", "gross_kg"]
+FOOTER_FIELDS = ["line_count", "cartons", "hs_count", *AMOUNTS, "descriptions"]
 
 # The whole manifest's figures, which weighed lines and the totals made from them carry along.
 MANIFEST_FIGURES = ["manifest_gross_kg", "manifest_cartons"]
@@ -29,16 +30,17 @@ def first_line() -> Column:
     return F.min(F.struct(*LINE_ORDER, *PARTY_FIELDS)).alias("first_line")
 
 
+def _bills() -> Column:
+    return F.collect_set("master_bill").alias("bills")
+
+
 def consignment_parties(cargo: Cargo) -> DataFrame:
     """Each consignment's house bill, and the importer and terms on its first line."""
-    return parties_of(cargo.valid, cargo.giants)
+    return _with_parties(cargo.valid.groupBy(CONSIGNMENT).agg(first_line(), _bills()), cargo.giants)
 
 
-def parties_of(lines: DataFrame, giants: HotKeys) -> DataFrame:
-    """`consignment_parties`, from valid lines or from those `prepared_with_parties`."""
-    consignments = lines.groupBy(CONSIGNMENT).agg(
-        first_line(), F.collect_set("master_bill").alias("bills")
-    )
+def _with_parties(consignments: DataFrame, giants: HotKeys, *kept: str) -> DataFrame:
+    """Number the house bills, and spell out each consignment's `first_line` and `bills`."""
     numbering = Windows(
         MANIFEST,
         ["vat_no"],
@@ -49,29 +51,54 @@ def parties_of(lines: DataFrame, giants: HotKeys) -> DataFrame:
     return (
         numbering.apply(consignments, giants)
         .withColumn("house_bill", house_bill)
-        .select(*CONSIGNMENT, "house_no", "master_bill", "house_bill", "first_line.*")
+        .select(*CONSIGNMENT, "house_no", "master_bill", "house_bill", "first_line.*", *kept)
         .drop(*LINE_ORDER)
         .withColumn("full_address", F.concat_ws(" ,", "street", "postcode", "city", "country_name"))
     )
 
 
-def code_totals(weighed: DataFrame) -> DataFrame:
+def code_totals(weighed: DataFrame, *more: Column) -> DataFrame:
     """The amounts, product names and first line of each commodity code in each consignment."""
-    return weighed.groupBy(*CONSIGNMENT, "hs_code").agg(
-        *sums(*AMOUNTS), listing(F.collect_set("name_en")).alias("descriptions"), first_line()
+    return (
+        weighed.groupBy(*CONSIGNMENT, "hs_code")
+        .agg(*sums(*AMOUNTS), F.collect_set("name_en").alias("names"), first_line(), *more)
+        .withColumn("descriptions", listing("names"))
     )
 
 
-def consignment_totals(prepared: DataFrame) -> DataFrame:
-    """The footers of each consignment's documents, and the `MANIFEST_FIGURES`."""
-    return prepared.groupBy(*CONSIGNMENT, *MANIFEST_FIGURES).agg(
+def code_tallies(prepared: DataFrame) -> DataFrame:
+    """`code_totals` of lines `prepared_with_parties`, and all else that house bills add up."""
+    return code_totals(
+        prepared,
         F.count("*").alias("line_count"),
         F.count_if(F.col("position") == F.col("carton_id_start")).alias("cartons"),
-        # The nomenclature bounds this set, which saves the second pass of a distinct count.
-        F.size(F.collect_set("hs_code")).cast("long").alias("hs_count"),
-        *sums(*AMOUNTS),
-        listing(F.collect_set("name_en")).alias("descriptions"),
+        _bills(),
+        *(F.max(name).alias(name) for name in MANIFEST_FIGURES),
+    )
+
+
+def consignment_totals(tallies: DataFrame) -> DataFrame:
+    """The footers of each consignment's documents, from its `code_tallies`."""
+    return _added_up(tallies).select(*CONSIGNMENT, *FOOTER_FIELDS)
+
+
+def house_bills(tallies: DataFrame, giants: HotKeys) -> DataFrame:
+    """Each consignment's parties, footers and `MANIFEST_FIGURES`, from its `code_tallies`."""
+    return _with_parties(_added_up(tallies), giants, *FOOTER_FIELDS, *MANIFEST_FIGURES)
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    def united(sets: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(sets)))
+
+    totals = tallies.groupBy(*CONSIGNMENT, *MANIFEST_FIGURES).agg(
+        *sums("line_count", "cartons", *AMOUNTS),
+        F.count("*").alias("hs_count"),
+        listing(united("names")).alias("descriptions"),
+        F.min("first_line").alias("first_line"),
+        united("bills").alias("bills"),
     )
+    return totals.withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)"))
 
 
 def consignment_weights(weighed: DataFrame) -> DataFrame:

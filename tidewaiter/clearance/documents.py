@@ -173,9 +173,9 @@ def declaration_items(
     )
 
 
-def bill_summary(totals: DataFrame, parties: DataFrame, settings: DataFrame) -> DataFrame:
+def bill_summary(house_bills: DataFrame, settings: DataFrame) -> DataFrame:
     """Each manifest's house bills, closed by a total row that counts a shared carton once."""
-    houses = with_settings(totals.join(parties, CONSIGNMENT), settings).select(
+    houses = with_settings(house_bills, settings).select(
         *MANIFEST,
         F.lit(False).alias("is_total"),
         "master_bill",
@@ -195,7 +195,7 @@ def bill_summary(totals: DataFrame, parties: DataFrame, settings: DataFrame) ->
         _town_line("city", "postcode", "country_name").alias("consignee_address_2"),
         *map(_blank, CARRIER_FIELDS),
     )
-    grand_totals = totals.groupBy(MANIFEST).agg(
+    grand_totals = house_bills.groupBy(MANIFEST).agg(
         F.lit(True).alias("is_total"),
         F.lit(TOTAL_LABEL).alias("master_bill"),
         _blank("house_bill"),

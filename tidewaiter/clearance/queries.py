@@ -39,8 +39,8 @@ def consignment_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 def consignment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The footers and the goods description of each consignment's documents."""
-    totals = consignments.consignment_totals(_cargo(spark, folder).prepared)
-    return totals.drop(*consignments.MANIFEST_FIGURES)
+    tallies = consignments.code_tallies(_cargo(spark, folder).prepared_with_parties)
+    return consignments.consignment_totals(tallies)
 
 
 def freight_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +81,9 @@ def declaration_items(spark: SparkSession, folder: str) -> DataFrame:
 def bill_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest's house bills with totals and addresses, closed by a grand total."""
     cargo = _cargo(spark, folder)
-    return documents.bill_summary(
-        checkpoint(consignments.consignment_totals(cargo.prepared)),
-        consignments.consignment_parties(cargo),
-        _settings(spark, folder),
-    )
+    tallies = consignments.code_tallies(cargo.prepared_with_parties)
+    houses = checkpoint(consignments.house_bills(tallies, cargo.giants))
+    return documents.bill_summary(houses, _settings(spark, folder))
 
 
 def invoice_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.clearance import consignments, documents
 from tidewaiter.clearance.address_book import AddressBooks
-from tidewaiter.clearance.consignments import INVOICE_LINES, MANIFEST_FIGURES
+from tidewaiter.clearance.consignments import FOOTER_FIELDS, INVOICE_LINES
 from tidewaiter.clearance.requests import clearance_settings
 from tidewaiter.clearance.run_report import received_lines, run_report, warn_of_problems
 from tidewaiter.functions.numbers import sums
@@ -61,19 +61,16 @@ class Pack:
 
     def total_tables(self) -> dict[str, DataFrame]:
         """The other documents, the footers, and the manifests that are too long for one form."""
-        parties, codes, totals = concurrently(
-            lambda: checkpoint(consignments.parties_of(self._prepared, self._giants)),
-            lambda: checkpoint(consignments.code_totals(self._prepared)),
-            lambda: checkpoint(consignments.consignment_totals(self._prepared)),
-        )
-        lengths = totals.groupBy(MANIFEST).agg(*sums("line_count"))
+        codes = checkpoint(consignments.code_tallies(self._prepared))
+        houses = checkpoint(consignments.house_bills(codes, self._giants))
+        lengths = houses.groupBy(MANIFEST).agg(*sums("line_count"))
         return _in_document_order(
-            invoice_headers=documents.invoice_headers(parties, self.settings, self._as_of),
+            invoice_headers=documents.invoice_headers(houses, self.settings, self._as_of),
             hs_summary=documents.hs_summary(codes),
             declaration_items=documents.declaration_items(codes, self.settings, self._giants),
-            bill_summary=documents.bill_summary(totals, parties, self.settings),
-            consignment_totals=totals.drop(*MANIFEST_FIGURES),
-            freight_allocation=consignments.freight_allocation(totals, self.settings),
+            bill_summary=documents.bill_summary(houses, self.settings),
+            consignment_totals=houses.select(*CONSIGNMENT, *FOOTER_FIELDS),
+            freight_allocation=consignments.freight_allocation(houses, self.settings),
         ) | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
 
 
