@@ -2,6 +2,9 @@
 
 A `Template` declares the markers, the roles that are learned from, and a finite-state machine over
 roles that says which orders of turns are sound.
+
+A very long conversation is formatted in parts, by different tasks. Each runs the machine over its
+part from every state, and chaining those few outcomes gives that of the whole conversation.
 """
 
 from collections.abc import Mapping
@@ -12,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewaiter.llm.columns import or_empty, skip
+from tidewaiter.operators import windows
+from tidewaiter.operators.joins import lookup
+from tidewaiter.operators.skew import HotKeys
+from tidewaiter.operators.windows import Windows
+from tidewaiter.sinks.scratch import checkpoint
 
 START = "start"
 # Within a text, a backslash is written as `\0;` and the n-th control string as `\n;`.
@@ -85,8 +93,8 @@ class Template:
 
         return F.transform(skip(F.split(formatted, rf"\Q{self.turn_start}\E"), 1), turn)
 
-    def segments(self, turns: Column) -> Column:
-        """The pieces of the formatted text, as structs of `text` and `loss`."""
+    def segments(self, turns: Column, opens: Column) -> Column:
+        """The formatted pieces, as structs of `text` and `loss`; with the opening if it `opens`."""
 
         def segment(text: Column, loss: Column) -> Column:
             return F.struct(text.alias("text"), loss.alias("loss"))
@@ -100,10 +108,10 @@ class Template:
                 segment(F.lit(self.turn_end), learned & F.lit(self.learn_turn_end)),
             )
 
-        opening = segment(F.lit(self.opening), F.lit(False))
-        return F.concat(F.array(opening), F.flatten(F.transform(turns, of_turn)))
+        opening = F.array_repeat(segment(F.lit(self.opening), F.lit(False)), opens.cast("int"))
+        return F.concat(opening, F.flatten(F.transform(turns, of_turn)))
 
-    def run(self, roles: Column) -> Column:
+    def run(self, roles: Column, start: str = START) -> Column:
         """The machine's last `state`, null if it got stuck, and the turns that it `accepted`."""
 
         def moves_from(state: str) -> Column:
@@ -114,49 +122,90 @@ class Template:
             *(part for state in self.transitions for part in (F.lit(state), moves_from(state)))
         )
 
-        def progress(state: Column, accepted: Column) -> Column:
-            return F.struct(state.alias("state"), accepted.alias("accepted"))
-
         def step(so_far: Column, role: Column) -> Column:
             state = table[so_far["state"]][role]
-            return progress(state, so_far["accepted"] + state.isNotNull().cast("int"))
+            return _progress(state, so_far["accepted"] + state.isNotNull().cast("int"))
+
+        return F.aggregate(roles, _before_any_turn(start), step)
+
+    def run_from_each_state(self, roles: Column) -> Column:
+        """The outcomes of a stretch of turns, one for each state in which it may begin."""
+        return F.array(*(self.run(roles, state) for state in self.transitions))
+
+    def chain(self, stretches: Column) -> Column:
+        """What `run` gives over consecutive stretches, from their `run_from_each_state`."""
 
-        start = progress(F.lit(START), F.lit(0)).cast("struct<state:string,accepted:int>")
-        return F.aggregate(roles, start, step)
+        def step(so_far: Column, outcomes: Column) -> Column:
+            outcome = F.map_from_arrays(F.lit(list(self.transitions)), outcomes)[so_far["state"]]
+            accepted = so_far["accepted"] + F.coalesce(outcome["accepted"], F.lit(0))
+            return _progress(outcome["state"], accepted)
+
+        return F.aggregate(stretches, _before_any_turn(START), step)
 
     def _codes(self) -> list[tuple[str, str]]:
         return [(plain, f"{ESCAPE}{n};") for n, plain in enumerate([ESCAPE, *self.controls])]
 
 
-def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """Make one training example of each conversation, from `conv_id`, `turn`, `role` and `text`.
+def _progress(state: Column, accepted: Column) -> Column:
+    return F.struct(state.alias("state"), accepted.alias("accepted"))
+
+
+def _before_any_turn(state: str) -> Column:
+    return _progress(F.lit(state), F.lit(0)).cast("struct<state:string,accepted:long>")
+
+
+def format_conversations(
+    turns: DataFrame, template: Template = Template(), *, part_turns: int = 10_000
+) -> DataFrame:
+    """Make a training example of each conversation, from `conv_id`, `turn`, `role` and `text`.
 
-    Returns `conv_id`; the formatted `text`; its `segments` with their loss flags; `valid`, whether
-    the machine accepts every turn; `first_bad_turn`, the place from 0 of the one that it refuses;
-    and `complete`, whether it ends in a final state. Unsound conversations are formatted too.
+    Returns `conv_id`; `part`, from 0; the formatted `text`; its `segments` with their loss flags;
+    `valid`, whether the machine accepts every turn; `first_bad_turn`, the place from 0 of the one
+    that it refuses; and `complete`, whether it ends in a final state. Unsound conversations are
+    formatted too. One of more than `part_turns` turns continues in further rows, whose texts join
+    up to the whole example and which all carry the verdict on the whole.
 
     Turns are ordered by number with null last, and ties by role and text. Repeated rows stay. A
-    null role or text is empty, and rows with a null id form one conversation. Nothing is cut: an
-    example is one value, so a conversation has to fit in a row. An empty table gives no rows.
-    Other columns are ignored.
+    null role or text is empty, and rows with a null id form one conversation. No text is cut. An
+    empty table gives no rows. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
+    rows = turns.select("conv_id", F.xxhash64("conv_id").alias("id_hash"), turn.alias("turn"))
+    hot = HotKeys.find(rows, ["id_hash"], part_turns)
+    in_order, roles = F.sort_array(F.collect_list("turn")).alias("turns"), F.col("turns.role")
+
+    def whole(short: DataFrame) -> DataFrame:
+        gathered = short.groupBy("conv_id").agg(in_order)
+        return gathered.withColumns({"part": F.lit(0).cast("long"), "outcome": template.run(roles)})
+
+    def in_parts(long: DataFrame) -> DataFrame:
+        # Within a struct, a null id joins like any other.
+        keyed = long.select(F.struct("conv_id").alias("key"), "turn")
+        numbering = Windows(["key"], ["turn"], {"n": windows.row_number()})
+        parts = checkpoint(
+            numbering.apply_sliced(keyed, hot.slices)
+            .withColumn("part", F.expr(f"(n - 1) div {part_turns:d}"))
+            .groupBy("key", "part")
+            .agg(in_order)
+        )
+        stretches = _by_part(template.run_from_each_state(roles))
+        outcomes = parts.groupBy("key").agg(template.chain(stretches).alias("outcome"))
+        return lookup(parts, outcomes, ["key"]).select("key.conv_id", "turns", "part", "outcome")
+
     state = F.col("outcome.state")
     return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            template.segments(F.col("turns")).alias("segments"),
-            template.run(F.col("turns.role")).alias("outcome"),
-        )
+        hot.route(rows, whole, in_parts)
+        .withColumn("segments", template.segments(F.col("turns"), F.col("part") == 0))
         .select(
             "conv_id",
+            "part",
             F.array_join("segments.text", "").alias("text"),
             "segments",
             state.isNotNull().alias("valid"),
@@ -169,7 +218,8 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Digests of the turns and of the learned text, recovered from formatted conversations alone.
 
-    They equal the digests of the original rows exactly if formatting has lost nothing.
+    They equal the digests of the original rows exactly if formatting has lost nothing. Parts are
+    parsed where they lie, but a digest cannot be merged, so one task hashes each conversation.
     """
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     under_mask = F.filter("segments", lambda segment: segment["loss"])["text"]
@@ -179,13 +229,20 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
             "learned": template.unescape(F.array_join(under_mask, "")),
         }
     )
-    return recovered.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        "valid",
-        "complete",
+
+    def digest(text: Column) -> Column:
+        return F.sha2(F.array_join(_by_part(text), ""), 256)
+
+    return recovered.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        digest(F.col("learned")).alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        *(F.bool_and(name).alias(name) for name in ("valid", "complete")),
     )
+
+
+def _by_part(value: Column) -> Column:
+    """Aggregate: a value of each of a conversation's parts, in their order."""
+    return F.sort_array(F.collect_list(F.struct("part", value.alias("value"))))["value"]
