@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import build
 from tests.compare import assert_same, plan_of, specified, tuples
 from tidewaiter.catalogue import all_queries
-from tidewaiter.clearance.consignments import code_tallies, house_bills
+from tidewaiter.clearance.consignments import house_bills
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.operators import skew
 from tidewaiter.operators.joins import lookup
@@ -43,7 +43,7 @@ def test_ordinary_manifests_are_read_once_and_shuffled_once(spark, sample, name)
 
 def test_parties_and_footers_come_from_one_scan_and_one_shuffle(spark, sample):
     cargo = Cargo(load(spark, sample, "manifest_lines"))
-    plan = plan_of(house_bills(code_tallies(cargo.prepared_with_parties), cargo.giants))
+    plan = plan_of(house_bills(cargo.prepared_with_parties, cargo.giants))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 

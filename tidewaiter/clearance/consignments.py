@@ -57,48 +57,36 @@ def _with_parties(consignments: DataFrame, giants: HotKeys, *kept: str) -> DataF
     )
 
 
-def code_totals(weighed: DataFrame, *more: Column) -> DataFrame:
+def code_totals(weighed: DataFrame) -> DataFrame:
     """The amounts, product names and first line of each commodity code in each consignment."""
-    return (
-        weighed.groupBy(*CONSIGNMENT, "hs_code")
-        .agg(*sums(*AMOUNTS), F.collect_set("name_en").alias("names"), first_line(), *more)
-        .withColumn("descriptions", listing("names"))
+    return weighed.groupBy(*CONSIGNMENT, "hs_code").agg(
+        *sums(*AMOUNTS), listing(F.collect_set("name_en")).alias("descriptions"), first_line()
     )
 
 
-def code_tallies(prepared: DataFrame) -> DataFrame:
-    """`code_totals` of lines `prepared_with_parties`, and all else that house bills add up."""
-    return code_totals(
-        prepared,
+def _footers() -> list[Column]:
+    """Aggregates: the `FOOTER_FIELDS` of prepared lines."""
+    return [
         F.count("*").alias("line_count"),
         F.count_if(F.col("position") == F.col("carton_id_start")).alias("cartons"),
-        _bills(),
-        *(F.max(name).alias(name) for name in MANIFEST_FIGURES),
-    )
-
-
-def consignment_totals(tallies: DataFrame) -> DataFrame:
-    """The footers of each consignment's documents, from its `code_tallies`."""
-    return _added_up(tallies).select(*CONSIGNMENT, *FOOTER_FIELDS)
-
+        # The nomenclature bounds this set, which saves the second pass of a distinct count.
+        F.size(F.collect_set("hs_code")).cast("long").alias("hs_count"),
+        *sums(*AMOUNTS),
+        listing(F.collect_set("name_en")).alias("descriptions"),
+    ]
 
-def house_bills(tallies: DataFrame, giants: HotKeys) -> DataFrame:
-    """Each consignment's parties, footers and `MANIFEST_FIGURES`, from its `code_tallies`."""
-    return _with_parties(_added_up(tallies), giants, *FOOTER_FIELDS, *MANIFEST_FIGURES)
 
+def consignment_totals(prepared: DataFrame) -> DataFrame:
+    """The footers of each consignment's documents."""
+    return prepared.groupBy(CONSIGNMENT).agg(*_footers())
 
-def _added_up(tallies: DataFrame) -> DataFrame:
-    def united(sets: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(sets)))
 
-    totals = tallies.groupBy(*CONSIGNMENT, *MANIFEST_FIGURES).agg(
-        *sums("line_count", "cartons", *AMOUNTS),
-        F.count("*").alias("hs_count"),
-        listing(united("names")).alias("descriptions"),
-        F.min("first_line").alias("first_line"),
-        united("bills").alias("bills"),
+def house_bills(prepared: DataFrame, giants: HotKeys) -> DataFrame:
+    """Parties, footers and `MANIFEST_FIGURES` per consignment of lines `prepared_with_parties`."""
+    consignments = prepared.groupBy(*CONSIGNMENT, *MANIFEST_FIGURES).agg(
+        first_line(), _bills(), *_footers()
     )
-    return totals.withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)"))
+    return _with_parties(consignments, giants, *FOOTER_FIELDS, *MANIFEST_FIGURES)
 
 
 def consignment_weights(weighed: DataFrame) -> DataFrame:

@@ -39,8 +39,7 @@ def consignment_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 def consignment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The footers and the goods description of each consignment's documents."""
-    tallies = consignments.code_tallies(_cargo(spark, folder).prepared_with_parties)
-    return consignments.consignment_totals(tallies)
+    return consignments.consignment_totals(_cargo(spark, folder).prepared)
 
 
 def freight_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,7 @@ def declaration_items(spark: SparkSession, folder: str) -> DataFrame:
 def bill_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest's house bills with totals and addresses, closed by a grand total."""
     cargo = _cargo(spark, folder)
-    tallies = consignments.code_tallies(cargo.prepared_with_parties)
-    houses = checkpoint(consignments.house_bills(tallies, cargo.giants))
+    houses = checkpoint(consignments.house_bills(cargo.prepared_with_parties, cargo.giants))
     return documents.bill_summary(houses, _settings(spark, folder))
 
 

@@ -61,8 +61,10 @@ class Pack:
 
     def total_tables(self) -> dict[str, DataFrame]:
         """The other documents, the footers, and the manifests that are too long for one form."""
-        codes = checkpoint(consignments.code_tallies(self._prepared))
-        houses = checkpoint(consignments.house_bills(codes, self._giants))
+        codes, houses = concurrently(
+            lambda: checkpoint(consignments.code_totals(self._prepared)),
+            lambda: checkpoint(consignments.house_bills(self._prepared, self._giants)),
+        )
         lengths = houses.groupBy(MANIFEST).agg(*sums("line_count"))
         return _in_document_order(
             invoice_headers=documents.invoice_headers(houses, self.settings, self._as_of),
