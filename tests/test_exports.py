@@ -17,7 +17,7 @@ from tidewaiter.clearance.forms import BILL_HEADERS, DECLARATION_HEADER
 from tidewaiter.clearance.queries import declaration_items
 from tidewaiter.plans import exports, queries
 from tidewaiter.plans.audit import REPORT
-from tidewaiter.sinks import xlsx
+from tidewaiter.sinks import outbox, xlsx
 from tidewaiter.sinks.files import write_files
 from tidewaiter.sinks.workbooks import table_sheet, write_workbooks
 from tidewaiter.sources.xlsx import Workbook
@@ -83,10 +83,10 @@ def test_exporting_a_manifest_again_replaces_only_its_own_files(spark, tmp_path,
     items = declaration_items(spark, build.folder(tmp_path / "input", manifest_lines=lines))
 
     def export(rows):
-        return exports.export(store, rows, index=exports.declaration_files(rows)).read("index")
+        return outbox.export(store, rows, index=exports.declaration_files(rows)).read("index")
 
     first = tuples(export(items))
-    assert len({path.lower() for *_, path in first}) == 10
+    assert len({path.lower() for _, _, path, _ in first}) == 10
     again = export(items.where("manifest_id = 1 AND vat_no = ''"))
     assert tuples(again, "manifest_id", "vat_no")[0] == (1, "")
     assert tuples(again)[1:] == first[5:]

@@ -14,6 +14,7 @@ from tidewaiter.catalogue import all_queries
 from tidewaiter.plans import audit, clearance, delivery, dispatch, exports, fetch, resumable
 from tidewaiter.schemas import INPUTS, SchemaError
 from tidewaiter.session import build_session
+from tidewaiter.sinks import outbox
 from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Web
 from tidewaiter.sources.tables import load, load_all
@@ -41,13 +42,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
-        options.run(spark, options)
+        status = options.run(spark, options)
     except SchemaError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if options.output and options.run not in (_show, _find):
+    if options.output and options.run not in (_show, _find, _changes, _verify):
         _summarize(Store(spark, options.output).snapshot())
-    return 0
+    return status or 0
 
 
 def _summarize(published: Snapshot) -> None:
@@ -57,8 +58,8 @@ def _summarize(published: Snapshot) -> None:
     if "run_report" in published:
         print("Control totals:")
         published.read("run_report").drop("sender_address").orderBy("manifest_id").show()
-    if "files" in published.notes:
-        print(f"The newest files are in {published.notes['files']}")
+    if outbox.has_files(published):
+        print(f"The files are in {outbox.folder_of(published.store)}")
 
 
 def _requests(spark: SparkSession, options: Namespace) -> None:
@@ -72,7 +73,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.output)
     report = audit.run_audit(loaded, tariff, _lookups(spark, options), options.as_of, store)
     if options.files:
-        exports.export(store, loaded, audit_workbooks=exports.audit_workbooks(report.read_all()))
+        outbox.export(store, loaded, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _audit_files(spark: SparkSession, options: Namespace) -> None:
@@ -84,7 +85,7 @@ def _audit_files(spark: SparkSession, options: Namespace) -> None:
     report = audit.run_audit_from_files(
         files, tariff, updates, _lookups(spark, options), options.as_of, store
     )
-    exports.export(store, files, audit_workbooks=exports.audit_workbooks(report.read_all()))
+    outbox.export(store, files, audit_workbooks=exports.audit_workbooks(report.read_all()))
 
 
 def _clearance(spark: SparkSession, options: Namespace) -> None:
@@ -157,11 +158,34 @@ def _show(spark: SparkSession, options: Namespace) -> None:
 
 def _find(spark: SparkSession, options: Namespace) -> None:
     """Print the paths of the delivered workbooks of a master bill or a house bill."""
-    files = delivery.files_of_bill(Store(spark, options.output).snapshot(), options.bill)
+    files = delivery.files_of_bill(_exported(spark, options), options.bill)
     for file in files.orderBy("path").toLocalIterator():
         print(file.path)
 
 
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Print the files that the newest export added, replaced or superseded."""
+    files = outbox.changes(_exported(spark, options)).where("change != 'unchanged'")
+    for file in files.orderBy("path").toLocalIterator():
+        print(f"{file.change:<10} {file.path}")
+
+
+def _verify(spark: SparkSession, options: Namespace) -> int:
+    """Print the files that are not as delivered, and fail if a current one is altered or gone."""
+    files, failed = outbox.check_files(_exported(spark, options)), False
+    for file in files.where("status != 'current'").orderBy("path").toLocalIterator():
+        print(f"{file.status:<10} {file.path}")
+        failed |= file.status in ("altered", "missing")
+    return int(failed)
+
+
+def _exported(spark: SparkSession, options: Namespace) -> Snapshot:
+    published = Store(spark, options.output).snapshot()
+    if not outbox.has_files(published):
+        raise SchemaError(f"no files were exported to {options.output}")
+    return published
+
+
 def _optional(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     """An input table, or an empty one if the command was given no input folder."""
     if options.input:
@@ -181,7 +205,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[..., None], needs: Sequence[str] = ("input", "output")):
+    def command(run: Callable[..., int | None], needs: Sequence[str] = ("input", "output")):
         name, summary = run.__name__.strip("_").replace("_", "-"), inspect.getdoc(run)
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
@@ -223,5 +247,7 @@ def _parser() -> ArgumentParser:
     showing.add_argument("--rows", type=int, default=20, help="rows to print of each table")
 
     command(_find, ["output"]).add_argument("bill")
+    command(_changes, ["output"])
+    command(_verify, ["output"])
     command(_query, ["input"]).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser

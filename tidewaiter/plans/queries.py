@@ -16,8 +16,9 @@ from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.operators.parallel import concurrently
 from tidewaiter.plans import audit, clearance, delivery, dispatch, exports, fetch, intake, resumable
 from tidewaiter.schemas import CONSIGNMENT, TARIFF_COLUMNS
+from tidewaiter.sinks import outbox
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
-from tidewaiter.sinks.store import Store
+from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Archive
 from tidewaiter.sources.tables import load, load_all
 from tidewaiter.tariff.enrichment import Lookups, new_tariff_rows
@@ -163,6 +164,21 @@ def deliver_clearance_folders(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivered_contents(delivery.deliver(pack, lines, store))
 
 
-def _export(spark: SparkSession, folder: str, files: exports.Files) -> DataFrame:
-    manifests = load(spark, folder, "manifest_lines")
-    return exports.export(Store.scratch(spark, "export"), manifests, index=files).read("index")
+def redeliver_corrected_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the loaded manifests, then the uploads over them; say what became of each file."""
+    tables = ["manifest_lines", "manifest_params", "senders", "manifest_files"]
+    loaded, params, senders, files = load_all(spark, folder, *tables)
+    store = Store.scratch(spark, "clearance")
+
+    def deliver(lines: DataFrame, manifests: DataFrame) -> Snapshot:
+        pack = clearance.run_clearance(lines, params, senders, REPORT_DATE, store)
+        return delivery.deliver(pack, manifests, store)
+
+    _, uploads = concurrently(lambda: deliver(loaded, loaded), lambda: Uploads(files))
+    delivered = deliver(checkpoint(uploads.current_lines), uploads.current)
+    return outbox.changes(delivered).join(outbox.check_files(delivered), outbox.FILE, "full")
+
+
+def _export(spark: SparkSession, folder: str, files: outbox.Files) -> DataFrame:
+    manifests, store = load(spark, folder, "manifest_lines"), Store.scratch(spark, "export")
+    return outbox.located(outbox.export(store, manifests, index=files), "index")

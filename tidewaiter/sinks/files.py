@@ -4,8 +4,11 @@ Spark's own writers cannot name files or produce workbooks, and they list and re
 one process. Here each task streams the files of its groups and reports them as rows of an index.
 """
 
+import io
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from hashlib import sha256
 from itertools import batched, groupby
 from typing import BinaryIO
 from uuid import uuid4
@@ -15,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewaiter.operators.expand import BATCH_ROWS, expand
 from tidewaiter.operators.parallel import spread
@@ -41,50 +44,93 @@ def csv_record(cells: Iterable[Column]) -> Column:
 
 
 def write_files(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], write: Writer
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], write: Writer, folder: str = ""
 ) -> DataFrame:
-    """Write one file per `path`, and return each file's `keys` and `path`.
+    """Write one file per `path` within `folder`, and return each one's `keys`, `path` and `sha256`.
 
     `write` receives the open file and the remaining columns of its rows, in `order`. Files are
     written when the result is computed. Each appears whole, so a repeated task does no harm.
     """
-    index = rows.select(*keys, "path").schema
-    payload = [name for name in rows.columns if name not in {*index.names, *order}]
-    arrow_index, width = to_arrow_schema(index), len(index)
+    named, width = [*keys, "path"], len(keys) + 1
+    index = StructType([*rows.select(named).schema, StructField("sha256", StringType())])
+    payload = [name for name in rows.columns if name not in {*named, *order}]
+    arrow_index = to_arrow_schema(index)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for entry, group in groupby(records, lambda row: row[:width]):
-            files, path = _locate(entry[-1])
-            folder = posixpath.dirname(path)
-            draft = f"{folder}/.{uuid4().hex}"
-            files.create_dir(folder)
-            with files.open_output_stream(draft, buffer_size=2**16) as sink:
+            with whole_file(posixpath.join(folder, entry[-1])) as file:
+                sink = _Digesting(file)
                 write(sink, (row[width:] for row in group))
-            files.move(draft, path)
-            yield entry
+            yield *entry, sink.digest.hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in batched(written(batches), BATCH_ROWS):
             yield pa.record_batch([list(column) for column in zip(*entries)], schema=arrow_index)
 
     ordered = rows.repartition("path").sortWithinPartitions(F.xxhash64("path"), "path", *order)
-    return ordered.select(*index.names, *payload).mapInArrow(run, index)
+    return ordered.select(*named, *payload).mapInArrow(run, index)
 
 
 def read_files(
-    index: DataFrame, parse: Callable[[bytes], Iterable[tuple]], schema: StructType
+    index: DataFrame,
+    parse: Callable[[bytes], Iterable[tuple]],
+    schema: StructType,
+    folder: str = "",
 ) -> DataFrame:
     """Each row of `index` with each record that `parse` finds in the file at its `path`."""
 
-    def read(location: str) -> Iterable[tuple]:
-        files, path = _locate(location)
-        with files.open_input_stream(path) as source:
+    def read(path: str) -> Iterable[tuple]:
+        with open_file(posixpath.join(folder, path)) as source:
             return parse(source.read())
 
     return expand(spread(index).withColumn("_file", F.col("path")), "_file", read, schema)
 
 
+def list_files(rows: DataFrame, subfolder: Column, folder: str) -> DataFrame:
+    """Each row with the `path`, within `folder`, of each file under its subfolder but drafts."""
+
+    def paths(name: str) -> Iterator[tuple]:
+        files, top = _locate(folder)
+        selector = fs.FileSelector(f"{top}/{name}", allow_not_found=True, recursive=True)
+        for found in files.get_file_info(selector):
+            if found.is_file and not found.base_name.startswith("."):
+                yield (found.path.removeprefix(f"{top}/"),)
+
+    named = spread(rows).withColumn("_subfolder", subfolder.cast("string"))
+    return expand(named, "_subfolder", paths, StructType().add("path", StringType()))
+
+
+@contextmanager
+def whole_file(location: str) -> Iterator[BinaryIO]:
+    """Within a task: a hidden draft, which takes the file's place once the block has written it."""
+    files, path = _locate(location)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid4().hex}"
+    files.create_dir(folder)
+    with files.open_output_stream(draft, buffer_size=2**16) as sink:
+        yield sink
+    files.move(draft, path)
+
+
+def open_file(location: str) -> BinaryIO:
+    """Within a task: a file to read and seek in."""
+    files, path = _locate(location)
+    return files.open_input_file(path)
+
+
+class _Digesting(io.RawIOBase):
+    """Passes bytes on to a file and keeps their checksum."""
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+        self.digest = sha256()
+
+    def write(self, data: bytes) -> int:
+        self.digest.update(data)
+        return self._file.write(data)
+
+
 _connected: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
