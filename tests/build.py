@@ -122,7 +122,7 @@ def translation(translation_id: int, text: str, *pieces: str | None) -> dict:
 
 
 def upload(file_id: int, content: bytes | str | None, manifest_id: int = 1, **others) -> dict:
-    """A row for any of the three tables of files."""
+    """A row for any of the tables of files."""
     return {
         "file_id": file_id,
         "manifest_id": manifest_id,

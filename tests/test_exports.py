@@ -58,7 +58,8 @@ AWKWARD = st.sampled_from(["_x0041_", "_x0041", "\r\n", "<#>"])
 @given(st.lists(st.text(min_size=1) | AWKWARD, min_size=1))
 def test_any_text_survives_a_workbook(pieces):
     text, content = "".join(pieces), io.BytesIO()
-    xlsx.write_workbook({"S": []}, content, iter([(0, xlsx.text_cell(30, text, xlsx.PLAIN), 0, 1)]))
+    row = (0, xlsx.text_cell(30, text, xlsx.PLAIN), 0, 1, None)
+    xlsx.write_workbook(xlsx.Stationery.plain({"S": []}), content, iter([row]))
     assert list(Workbook(content.getvalue()).rows("S")) == [(1, {31: text})]
 
 

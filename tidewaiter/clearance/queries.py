@@ -6,6 +6,7 @@ from tidewaiter.audit.report import Audit
 from tidewaiter.clearance import consignments, controls, documents
 from tidewaiter.clearance.address_book import AddressBooks
 from tidewaiter.clearance.requests import clearance_settings, with_settings
+from tidewaiter.clearance.templates import Templates
 from tidewaiter.functions.dates import REPORT_DATE
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.schemas import MANIFEST
@@ -21,6 +22,11 @@ def read_sender_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return books.rows
 
 
+def check_form_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell usable versions of the blank invoice form from others, and mark the one in force."""
+    return Templates(load(spark, folder, "template_files")).checks
+
+
 def manifest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest's master bill and control totals, and whether it overflows one invoice."""
     return consignments.manifest_totals(_cargo(spark, folder).weighed)

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewaiter.catalogue import all_queries
+from tidewaiter.clearance.templates import Templates
 from tidewaiter.plans import audit, clearance, delivery, dispatch, exports, fetch, resumable
 from tidewaiter.schemas import INPUTS, SchemaError
 from tidewaiter.session import build_session
 from tidewaiter.sinks import outbox
 from tidewaiter.sinks.store import Snapshot, Store
+from tidewaiter.sinks.xlsx import Stationery
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Web
-from tidewaiter.sources.tables import load, load_all
+from tidewaiter.sources.tables import load, load_all, load_if_present
 from tidewaiter.sources.tariff_files import tariff_folder
 from tidewaiter.sources.workbooks import workbook_folder
 from tidewaiter.streaming import lines, lookups, uploads
@@ -97,7 +99,7 @@ def _clearance(spark: SparkSession, options: Namespace) -> None:
     else:
         pack = clearance.run_clearance(*inputs, options.as_of, store)
     if options.files:
-        delivery.deliver(pack, inputs[0], store, csv=True)
+        delivery.deliver(pack, inputs[0], store, _form(spark, options), csv=True)
 
 
 def _clearance_files(spark: SparkSession, options: Namespace) -> None:
@@ -113,7 +115,7 @@ def _clearance_files(spark: SparkSession, options: Namespace) -> None:
     )
     books, store = workbook_folder(spark, options.address_books), Store(spark, options.output)
     pack = clearance.run_clearance_from_files(files, requests, books, options.as_of, store)
-    delivery.deliver(pack, files, store, csv=True)
+    delivery.deliver(pack, files, store, _form(spark, options), csv=True)
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
@@ -193,6 +195,13 @@ def _optional(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     return spark.createDataFrame([], INPUTS[table])
 
 
+def _form(spark: SparkSession, options: Namespace) -> Stationery | None:
+    """The newest usable blank form in the folder of forms, or else among the input tables."""
+    if options.forms:
+        return Templates(workbook_folder(spark, options.forms)).form()
+    return Templates(load_if_present(spark, options.input, "template_files")).form()
+
+
 def _lookups(spark: SparkSession, options: Namespace) -> Lookups:
     if options.fetched:
         return fetch.fetched_lookups(Store(spark, options.fetched).snapshot())
@@ -225,6 +234,8 @@ def _parser() -> ArgumentParser:
     for job in (audit_files, clear_files):
         job.add_argument("--workbooks", required=True, help="folder of manifest workbooks")
         job.add_argument("--manifest-pattern", help="regex for the manifest number in file names")
+    for job in (clear_tables, clear_files):
+        job.add_argument("--forms", help="folder of blank invoice forms; the newest usable counts")
     audit_files.add_argument("--tariff-files", required=True, help="folder of tariff files")
     clear_tables.add_argument("--waves", type=int, help="commit in parts, and resume after a stop")
     clear_files.add_argument("--address-books", required=True, help="folder of sender workbooks")

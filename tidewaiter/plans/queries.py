@@ -6,10 +6,12 @@ Each publishes to a new store in the session's scratch folder and returns what i
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewaiter.audit.report import Audit
 from tidewaiter.clearance import queries as documents
 from tidewaiter.clearance.requests import clearance_settings
+from tidewaiter.clearance.templates import Templates
 from tidewaiter.functions.dates import REPORT_DATE
 from tidewaiter.manifests.lines import valid_lines
 from tidewaiter.manifests.uploads import Uploads
@@ -20,7 +22,7 @@ from tidewaiter.sinks import outbox
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Snapshot, Store
 from tidewaiter.sources.services import PAGE, STATISTICS, TRANSLATION, Archive
-from tidewaiter.sources.tables import load, load_all
+from tidewaiter.sources.tables import load, load_all, load_if_present
 from tidewaiter.tariff.enrichment import Lookups, new_tariff_rows
 
 
@@ -134,12 +136,16 @@ def export_audit_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_clearance_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each consignment's printable invoice, packing list and code summary; list the files."""
+    """Fill the firm's form with each consignment's invoice, packing list and code summary."""
     lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
-    pack = clearance.Pack(lines, clearance_settings(params, senders), REPORT_DATE).tables()
-    index = _export(spark, folder, exports.printable_packs(pack))
+    settings, templates = clearance_settings(params, senders), _templates(spark, folder)
+    pack, form = concurrently(
+        lambda: clearance.Pack(lines, settings, REPORT_DATE).tables(), templates.form
+    )
+    index = _export(spark, folder, exports.printable_packs(pack, form))
+    template_id = F.lit(templates.current_id).cast("long").alias("template_id")
     contents = pack["consignment_totals"].select(
-        *CONSIGNMENT, "line_count", "cartons", "hs_count", "declared_value"
+        *CONSIGNMENT, "line_count", "cartons", "hs_count", "declared_value", template_id
     )
     return contents.join(index, CONSIGNMENT)
 
@@ -160,25 +166,32 @@ def deliver_clearance_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Write all clearance workbooks into folders named by their bills; list them as read back."""
     lines, params, senders = load_all(spark, folder, "manifest_lines", "manifest_params", "senders")
     store = Store.scratch(spark, "clearance")
-    pack = clearance.run_clearance(lines, params, senders, REPORT_DATE, store)
-    return delivery.delivered_contents(delivery.deliver(pack, lines, store))
+    pack, form = concurrently(
+        lambda: clearance.run_clearance(lines, params, senders, REPORT_DATE, store),
+        lambda: _templates(spark, folder).form(),
+    )
+    return delivery.delivered_contents(delivery.deliver(pack, lines, store, form))
 
 
 def redeliver_corrected_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the loaded manifests, then the uploads over them; say what became of each file."""
     tables = ["manifest_lines", "manifest_params", "senders", "manifest_files"]
     loaded, params, senders, files = load_all(spark, folder, *tables)
-    store = Store.scratch(spark, "clearance")
+    store, form = Store.scratch(spark, "clearance"), _templates(spark, folder).form()
 
     def deliver(lines: DataFrame, manifests: DataFrame) -> Snapshot:
         pack = clearance.run_clearance(lines, params, senders, REPORT_DATE, store)
-        return delivery.deliver(pack, manifests, store)
+        return delivery.deliver(pack, manifests, store, form)
 
     _, uploads = concurrently(lambda: deliver(loaded, loaded), lambda: Uploads(files))
     delivered = deliver(checkpoint(uploads.current_lines), uploads.current)
     return outbox.changes(delivered).join(outbox.check_files(delivered), outbox.FILE, "full")
 
 
+def _templates(spark: SparkSession, folder: str) -> Templates:
+    return Templates(load_if_present(spark, folder, "template_files"))
+
+
 def _export(spark: SparkSession, folder: str, files: outbox.Files) -> DataFrame:
     manifests, store = load(spark, folder, "manifest_lines"), Store.scratch(spark, "export")
     return outbox.located(outbox.export(store, manifests, index=files), "index")

@@ -117,6 +117,12 @@ INPUTS = {
         file_name=StringType(),
         content=BinaryType(),
     ),
+    "template_files": schema_of(
+        file_id=LongType(),
+        received_at=TimestampType(),
+        file_name=StringType(),
+        content=BinaryType(),
+    ),
     "tariff": schema_of(
         row_no=LongType(),
         hs_code=StringType(),

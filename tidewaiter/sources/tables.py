@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewaiter.operators.parallel import concurrently
-from tidewaiter.schemas import SchemaError, conform
+from tidewaiter.schemas import INPUTS, SchemaError, conform
 from tidewaiter.sinks.folders import Folder
 
 
@@ -21,5 +21,12 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), table)
 
 
+def load_if_present(spark: SparkSession, folder: str | None, table: str) -> DataFrame:
+    """An input table that a job can do without; empty if it or the folder is absent."""
+    if folder and Folder(spark, table_path(folder, table)).exists():
+        return load(spark, folder, table)
+    return spark.createDataFrame([], INPUTS[table]).limit(0)
+
+
 def load_all(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     return concurrently(*(partial(load, spark, folder, table) for table in tables))

@@ -17,7 +17,8 @@ _ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 class Workbook:
     """An opened workbook. `sheets` maps the sheet names, in tab order, to their parts.
 
-    A damaged file may raise any exception of the unpackers and the XML parser.
+    `styles` is the part with the cell styles, if there is one. A damaged file may raise any
+    exception of the unpackers and the XML parser.
     """
 
     def __init__(self, content: bytes):
@@ -30,7 +31,7 @@ class Workbook:
         }
         if not self.sheets:
             raise ValueError("a workbook has at least one sheet")
-        strings = dict(links.values()).get("sharedStrings")
+        strings, self.styles = map(dict(links.values()).get, ["sharedStrings", "styles"])
         self._strings = [_text(item) for item in self._parse(strings)] if strings else []
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
@@ -51,7 +52,7 @@ class Workbook:
         cells, column = {}, 0
         for cell in row.findall(namespace + "c"):
             address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            column = column_number(address) if address else column + 1
             inline = cell.find(inline_tag)
             text = cell.findtext(value_tag) if inline is None else _text(inline)
             if text and cell.get("t") == "s":
@@ -79,7 +80,7 @@ def _link_id(sheet: Element) -> str | None:
     return next((value for name, value in sheet.items() if name.endswith("}id")), None)
 
 
-def _column_number(address: str) -> int:
+def column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
