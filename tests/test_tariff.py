@@ -109,12 +109,49 @@ def test_only_whole_responses_give_a_benchmark(spark):
     assert dict(zip(expected, (row[1:] for row in tuples(result, *columns)))) == expected
 
 
+def test_a_string_that_spells_an_entry_is_no_entry(spark):
+    (entry,) = json.loads(build.imports(('B"E\\": {', 3, 2)))["rows"]
+    spelled = [json.dumps(entry), f" {json.dumps(entry)}", repr(entry), 'x":']
+    body = json.dumps({"note": '\\"[', "rows": [*spelled, entry]}, separators=(" , ", " : "))
+    escaped = json.dumps({"rows": spelled[:1]}).replace('"{', '"\\u007b')
+    stored = [build.response(1, "11", body), build.response(2, "22", escaped)]
+    stats = build.table(spark, "trade_stats", stored)
+    assert tuples(statistics.stat_rows(stats)) == [
+        *((1, place, "11", None, None, None) for place in range(4)),
+        (1, 4, "11", entry["country"], 3000, 2000),
+        (2, 0, "22", None, None, None),
+    ]
+    benchmarks = statistics.import_benchmarks(stats)
+    assert tuples(benchmarks, "status", "import_eur_kg") == [("incomplete", None)] * 2
+
+
+def test_each_fault_is_named_once_and_only_the_newest_response_blocks(spark):
+    figures = [("BE", 1, 1), ("FR", "1,5", 1), ("DE", 1, None), ("IT", None, None)]
+    mixed = build.imports(*figures).replace("[", '[null, "{}", {}, ')
+    bodies = [None, "<html>", "[]", '{"rows": 1}', mixed]
+    stored = [build.response(n, "11", body) for n, body in enumerate(bodies)]
+    stored += [build.response(5, "22", ""), build.response(6, "22", build.imports())]
+    assert tuples(statistics.stat_faults(build.table(spark, "trade_stats", stored * 2))) == [
+        (0, "11", None, None, "no_body", False),
+        (1, "11", None, None, "no_json_object", False),
+        (2, "11", None, None, "no_json_object", False),
+        (3, "11", None, None, "no_rows", False),
+        (4, "11", 0, None, "no_object", True),
+        (4, "11", 1, None, "no_object", True),
+        (4, "11", 2, None, "no_figures", True),
+        (4, "11", 4, "FR", "no_value", True),
+        (4, "11", 5, "DE", "no_weight", True),
+        (4, "11", 6, "IT", "no_figures", True),
+        (5, "22", None, None, "no_json_object", False),
+    ]
+
+
 def test_misshapen_and_damaged_responses_are_read_as_a_strict_parser_reads_them(spark):
     chance = random.Random(0)
 
     def misshapen(value):
         if chance.random() < 0.08:
-            return chance.choice([None, 7, "", "x", True, [], [{}], {}])
+            return chance.choice([None, 7, "", "x", True, [], [{}], {}, json.dumps(value), [value]])
         if isinstance(value, dict):
             return {key: misshapen(inner) for key, inner in value.items()}
         return list(map(misshapen, value)) if isinstance(value, list) else value
@@ -128,7 +165,7 @@ def test_misshapen_and_damaged_responses_are_read_as_a_strict_parser_reads_them(
         with suppress(ValueError):
             if isinstance(rows := part(json.loads(body), "rows"), list):
                 found = [part(row, "samples", "2021", "importQuantity") for row in rows]
-                return [kg * 1000 if type(kg) is int else None for kg in found]
+                return [int(kg) * 1000 if str(kg).isdigit() else None for kg in found]
         return []
 
     sound = json.loads(build.imports(("BE", 1, 2), ("FR", 3, 4), ("DE", 5, 6)))

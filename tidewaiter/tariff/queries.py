@@ -46,6 +46,11 @@ def trade_stat_rows(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.stat_rows(load(spark, folder, "trade_stats"))
 
 
+def trade_stat_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each unusable statistics response, and whether it costs a benchmark."""
+    return statistics.stat_faults(load(spark, folder, "trade_stats"))
+
+
 def import_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     """Each eight-digit code's average import price: the yardstick for undervaluation."""
     return statistics.import_benchmarks(load(spark, folder, "trade_stats")).select(

@@ -23,9 +23,8 @@ def entries(year: int) -> Column:
     figures = "struct<importValue: string, importQuantity: string>"
     entry = f"struct<country: string, samples: struct<`{year:d}`: {figures}>>"
     at_once = F.from_json("body", f"rows array<{entry}>").rows
-    # An entry that is no object spoils the whole array, whose entries are then parsed one by one.
-    texts = F.from_json("body", "rows array<string>").rows
-    rows = F.coalesce(at_once, F.transform(texts, lambda text: F.from_json(text, entry)))
+    # An entry that is no object spoils the whole array, whose objects are then parsed one by one.
+    rows = F.coalesce(at_once, F.transform(_objects("body"), lambda text: F.from_json(text, entry)))
 
     def typed(row: Column, position: Column) -> Column:
         sample = row.samples[str(year)]
@@ -48,6 +47,46 @@ def stat_rows(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
     )
 
 
+def stat_faults(stats: DataFrame, year: int = BENCHMARK_YEAR) -> DataFrame:
+    """Why stored responses give no price: a row per malformed body and per incomplete entry.
+
+    A body's `fault` is `no_body`, `no_json_object` or `no_rows`. An entry's is `no_object`,
+    `no_figures`, `no_value` or `no_weight`, where an unreadable figure counts as none. A fault
+    `blocks_benchmark` if it is in its code's newest response, which should be fetched again.
+    """
+    stored, rows = conform(stats, "trade_stats"), F.col("entries")
+
+    def of_entry(row: Column, text: Column) -> Column:
+        no_value, no_weight = row.import_value_eur.isNull(), row.import_kg.isNull()
+        fault = (
+            F.when(text.isNull(), "no_object")
+            .when(no_value & no_weight, "no_figures")
+            .when(no_value, "no_value")
+            .when(no_weight, "no_weight")
+        )
+        return described(row.row_pos, row.country, fault)
+
+    def described(row_pos: Column, country: Column, fault: Column) -> Column:
+        return F.struct(row_pos.alias("row_pos"), country.alias("country"), fault.alias("fault"))
+
+    of_body = (
+        F.when(F.col("body").isNull(), "no_body")
+        .when(_is_json_object("body"), "no_rows")
+        .otherwise("no_json_object")
+    )
+    faults = F.when(rows.isNull(), F.array(described(F.lit(None), F.lit(None), of_body))).when(
+        _has_gaps(rows), F.zip_with(rows, _objects("body"), of_entry)
+    )
+    found = (
+        stored.withColumn("entries", computed_once(entries(year)))
+        .select(*RESPONSE, *CN8, F.inline(faults))
+        .dropna(subset=["fault"])
+        .distinct()
+    )
+    newest = newest_ids(stored, CN8, RESPONSE_ORDER).withColumn("blocks_benchmark", F.lit(True))
+    return found.join(newest, [*RESPONSE, *CN8], "left").fillna({"blocks_benchmark": False})
+
+
 def newest_responses(stats: DataFrame) -> DataFrame:
     """Each eight-digit code's newest response, good or not, as stored."""
     stored = conform(stats, "trade_stats")
@@ -60,8 +99,7 @@ def parse_responses(responses: DataFrame, year: int = BENCHMARK_YEAR) -> DataFra
     Goods that nobody imported get a price of 0, which no declaration falls below.
     """
     rows = F.col("entries")
-    has_gaps = F.exists(rows, lambda row: row.import_value_eur.isNull() | row.import_kg.isNull())
-    status = F.when(rows.isNull(), "malformed").when(has_gaps, "incomplete").otherwise("ok")
+    status = F.when(rows.isNull(), "malformed").when(_has_gaps(rows), "incomplete").otherwise("ok")
     ok = F.col("status") == "ok"
     totals = {name: F.when(ok, total_of(rows[name])) for name in ("import_value_eur", "import_kg")}
     price = F.coalesce(round2(ratio(F.col("import_value_eur"), F.col("import_kg"))), F.lit(0))
@@ -85,6 +123,22 @@ def total_of(amounts: Column) -> Column:
     return F.aggregate(amounts, F.lit(0).cast(exact), lambda so_far, x: (so_far + x).cast(exact))
 
 
+def _has_gaps(rows: Column) -> Column:
+    return F.exists(rows, lambda row: row.import_value_eur.isNull() | row.import_kg.isNull())
+
+
+def _objects(body: str) -> Column:
+    """The JSON of each entry of a well-formed body, or null for one that is no object.
+
+    Read as text, an object cannot be told from a string that spells one. So the body is also read
+    with all its strings emptied, but for the keys.
+    """
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    skeleton = F.regexp_replace(body, rf'("{rest_of_string}\s*+:)|("){rest_of_string}', "$1$2$2")
+    texts, shapes = (F.from_json(text, "rows array<string>").rows for text in (body, skeleton))
+    return F.zip_with(texts, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+
+
 def _is_json_object(text: str) -> Column:
     """Whether a text is one well-formed JSON object and nothing else.
 
