@@ -9,6 +9,7 @@ from tests import build
 from tests.compare import assert_same, plan_of, specified, tuples
 from tidewaiter.catalogue import all_queries
 from tidewaiter.clearance.consignments import house_bills
+from tidewaiter.clearance.run_report import received_lines
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.operators import skew
 from tidewaiter.operators.joins import lookup
@@ -132,3 +133,11 @@ def test_a_lookup_that_cannot_broadcast_splits_its_hot_key(spark, setting):
     result = lookup(rows, sizes, ["key"]).groupBy("key").agg(F.max("count"), F.max("x"))
     assert len(result.collect()) == 20_001
     assert "skew=true" in plan_of(result)
+
+
+def test_received_lines_are_counted_exactly_without_a_shuffled_row_for_each(spark):
+    numbers = [*range(-70, 200), 5, 5, 2**63 - 1, -(2**63)]
+    lines = [*map(build.line, numbers), build.line(63, manifest_id=2)]
+    received = received_lines(build.table(spark, "manifest_lines", lines))
+    assert not re.search("Exchange.*line_no", plan_of(received))
+    assert tuples(received) == [(1, 272), (2, 1)]
