@@ -8,7 +8,7 @@ import pytest
 
 from tests import build
 from tests.compare import specified, tuples
-from tidewaiter.models import queries
+from tidewaiter.models import queries, segments
 
 PREDICTORS = [
     queries.suggest_hs_heading,
@@ -110,3 +110,10 @@ def test_equal_profiles_share_one_segment(spark, tmp_path, importers):
     rows = [build.line(n, vat_no=f"V{n}") for n in range(importers)]
     result = queries.segment_importers(spark, build.folder(tmp_path, manifest_lines=rows))
     assert tuples(result, "main_chapter", "segment", "distance") == [("61", 0, 0.0)] * importers
+
+
+def test_unsettled_segments_are_never_returned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    rows = [build.line(n, vat_no=f"V{n}", hs_code=f"{n}09100010") for n in range(10, 40)]
+    with pytest.raises(RuntimeError, match="still moving"):
+        queries.segment_importers(spark, build.folder(tmp_path, manifest_lines=rows))

@@ -1,7 +1,5 @@
 """Peer groups of importers, by k-means on the share of their lines in each tariff chapter."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,13 +10,11 @@ from tidewaiter.functions.codes import chapter
 from tidewaiter.sinks.scratch import checkpoint
 
 SEGMENTS = 12
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 2000
 
 # Chapters are numbered 00 to 99.
 CHAPTERS = 100
 
-log = logging.getLogger(__name__)
-
 
 def importer_profiles(accepted: DataFrame) -> DataFrame:
     """Each VAT number's `main_chapter`, and its `profile`: an array of shares by chapter."""
@@ -46,14 +42,14 @@ def importer_profiles(accepted: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """The profiles with the `segment` that k-means puts them in."""
+    """The profiles with the `segment` that k-means puts them in, once its centres rest."""
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if points.select("profile").distinct().limit(2).count() < 2:
         return points.withColumn("segment", F.lit(0)).drop("features")
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
     model = means.fit(points)
     if model.summary.numIter >= MAX_ITERATIONS:
-        log.warning("the segments were still moving after %d iterations", MAX_ITERATIONS)
+        raise RuntimeError(f"the segments were still moving after {MAX_ITERATIONS} iterations")
     return checkpoint(model.transform(points).drop("features"))
 
 
