@@ -10,6 +10,8 @@ from tidewaiter.sinks.scratch import checkpoint
 
 # The longest table of 64-bit keys that is sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
+# A Bloom filter has at most two to this power of words.
+SIEVE_BITS = 20
 COPIES_PER_BLOCK = 10_000
 SLICES_PER_TASK = 8
 
@@ -59,16 +61,52 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
 
 
 def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose integer `key` is in `wanted`."""
+    """The rows whose `key`, a number or a struct of a few, is in `wanted`."""
     keys = checkpoint(wanted.select(key).distinct())
     return _filtered(rows, keys, keys.count(), "left_semi")
 
 
+def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key`, a number or a struct of a few, is not in `unwanted`."""
+    keys = checkpoint(unwanted.select(key).distinct())
+    return _filtered(rows, keys, keys.count(), "left_anti")
+
+
+def sifted(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add `suspect`, which is true wherever `key` is in `keys`, without moving the rows.
+
+    This is a Bloom filter of 64-bit words, kept as a table whose length is bounded. Of the other
+    rows it suspects about one in 2,000 with a million keys, and one in 17 with ten million.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - SIEVE_BITS})").alias("_word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {6 * n} & 63))" for n in range(4)))
+    sieve = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(sieve), "_word", "left")
+        .withColumn("suspect", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
+        .drop("_word", "_bits")
+    )
+
+
 def _filtered(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
-    """Join to a column of keys, by broadcast if they are few enough and by a shuffle otherwise."""
+    """Join to a column of keys: by broadcast if they are few, or else by shuffling the suspects."""
     if key_count <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), keys.columns, how).select(rows.columns)
-    return lookup(rows, keys, keys.columns, how)
+    marked = sifted(rows, *keys.columns, keys)
+    decided = lookup(marked.where("suspect"), keys, keys.columns, how)
+    kept = decided.union(marked.where("not suspect")) if how == "left_anti" else decided
+    return kept.drop("suspect")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, salt_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a `table` of one row per `key`, sharing a common key's rows among all tasks."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*salt_by), slice_count(rows)))
+    copies = table.join(salted.select(key, "salt").distinct(), key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def slice_count(rows: DataFrame) -> int:
