@@ -80,7 +80,7 @@ def ngrams(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
     """
     windows = np.maximum(counts - width + 1, np.minimum(counts, 1))
     ends = np.cumsum(counts)
-    firsts = np.repeat(ends - counts, windows) + _counting_up(windows)
+    firsts = np.repeat(ends - counts, windows) + counting_up(windows)
     limits = np.repeat(ends, windows)
     hashes = np.full(len(firsts), width, np.uint64)
     for step in range(width):
@@ -93,7 +93,7 @@ def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     """Hash byte ranges eight bytes at a time. `data` must go on for eight bytes after the last."""
     lengths = ends - starts
     blocks = (lengths + 7) // 8
-    block_no = _counting_up(blocks)
+    block_no = counting_up(blocks)
     at = np.repeat(starts, blocks) + 8 * block_no
     beyond = np.maximum(at + 8 - np.repeat(ends, blocks), 0).astype(np.uint64)
     values = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[at] << (8 * beyond)
@@ -101,6 +101,6 @@ def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix(np.add.reduceat(scrambled, np.cumsum(blocks) - blocks) + lengths.astype(np.uint64))
 
 
-def _counting_up(counts: np.ndarray) -> np.ndarray:
+def counting_up(counts: np.ndarray) -> np.ndarray:
     """The ranges from 0 to each count, end to end."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
