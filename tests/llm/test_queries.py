@@ -6,17 +6,18 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tests.compare import assert_same, records, specified, tuples
 from tests.llm.test_mixing import assert_meets_its_targets
 from tests.llm.test_near_duplicates import groups_of_all_pairs
 from tests.llm.test_neighbours import exact_neighbours
+from tests.llm.test_packing import vocabulary
 from tests.llm.test_personal_data import FORMS, seeds
 from tests.llm.test_quality_rules import MEASURES, measured
 from tests.llm.test_secret_scan import known_forms
 from tests.llm.test_sharding import assert_even_and_gapless
 from tidewaiter.llm import queries
-from tidewaiter.llm.tokenizer import Encoder
 
 
 @pytest.fixture(scope="module")
@@ -92,11 +93,18 @@ def test_findings(spark, sample, rows, query, search, kinds):
 
 
 def test_packed_sequences(spark, sample, rows):
-    encoder = Encoder()
-    tokens = [np.array([*encoder.encode(text), 1], "<u4") for _, text, _ in rows]
+    tokenizer = Tokenizer.from_file(vocabulary())
+    tokens = [np.array([*tokenizer.encode(text).ids, 1], "<u4") for _, text, _ in rows]
     pieces = records(queries.packed_sequences(spark, sample))
     assert sum(piece["length"] for piece in pieces) == sum(map(len, tokens))
     assert len({piece["sequence_id"] for piece in pieces}) == len(pieces)
     for piece in pieces:
         ids = tokens[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(ids)
+
+
+@pytest.mark.parametrize("query", [queries.archived_pages, queries.ranked_documents])
+def test_a_query_agrees_with_its_statement(spark, sample, query):
+    expected = specified(query.__name__, sample)
+    assert expected.num_rows > 0
+    assert_same(query(spark, sample), expected)

@@ -1,6 +1,7 @@
 """The corpus operators as ready-made queries. Each takes a session and a folder of tables."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewaiter.llm import spans
 from tidewaiter.llm.classifier import QualityClassifier, is_held_out
 from tidewaiter.llm.columns import or_empty
+from tidewaiter.llm.lexical_search import rank_documents
 from tidewaiter.llm.mixing import cyclic_weights, mix_sources
 from tidewaiter.llm.near_duplicates import find_near_duplicates
 from tidewaiter.llm.neighbours import ProjectionIndex
@@ -17,6 +19,7 @@ from tidewaiter.llm.quality_rules import LikelihoodRatio, judge_quality
 from tidewaiter.llm.rows import among
 from tidewaiter.llm.secret_scan import KNOWN_FORMS, find_secrets
 from tidewaiter.llm.sharding import record_size, shuffle_into_shards, write_shards
+from tidewaiter.llm.warc import read_warc, write_warc
 from tidewaiter.operators.parallel import spread
 from tidewaiter.sinks.folders import Folder
 from tidewaiter.sinks.scratch import scratch_path
@@ -26,6 +29,8 @@ from tidewaiter.sources.tables import table_path
 GOOD_SCORE = 0.3
 # The token that ends each packed document.
 END_ID = 1
+# Stands in for the time of capture, which the table of pages does not hold.
+CAPTURED_AT = datetime(2022, 7, 15, tzinfo=UTC)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -109,6 +114,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_by_length(digests)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to WARC archives, storing equal ones once, and list them as read back."""
+    path = scratch_path(spark, "warc")
+    archives = write_warc(spread(read(spark, folder, "pages")), path, CAPTURED_AT)
+    Folder(spark, path).remove_at_exit()
+    pages = read_warc(archives).pages(
+        payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha1("payload")
+    )
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by BM25, where a leak would show."""
+    return rank_documents(_texts(spark, folder), read(spark, folder, "benchmark"), 50)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read(spark, folder, "documents")).select("doc_id", "text")
 
