@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tidewaiter.operators.joins import lookup
 from tidewaiter.sinks.scratch import checkpoint
@@ -14,6 +15,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 SIEVE_BITS = 20
 COPIES_PER_BLOCK = 10_000
 SLICES_PER_TASK = 8
+MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def doc_ref() -> Column:
@@ -41,7 +43,7 @@ def with_draws(docs: DataFrame, seed: str) -> DataFrame:
     shared = checkpoint(rows.groupBy("id").count().where("count > 1").select("id"))
     if shared_count := shared.count():
         sharing = _filtered(rows, shared, shared_count, "left_semi")
-        equal_rows = sharing.groupBy(*own, F.xxhash64(doc_id, text).alias("content")).count()
+        equal_rows = _counted(sharing.drop("id")).withColumn("content", F.xxhash64(doc_id, text))
         by_copy = F.xxhash64(F.lit(seed), "content", "copy")
         copies = _numbered_copies(equal_rows).select(*own, by_copy)
         drawn = _filtered(drawn, shared, shared_count, "left_anti").drop("id").union(copies)
@@ -60,6 +62,28 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
     )
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    """The different rows with their `count`. Variants cannot be grouped by, so their JSON is."""
+    carried = [field.name for field in rows.schema if _holds_variant(field.dataType)]
+    exactly = {"timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS}
+    keys = (
+        F.sha2(F.to_json(F.struct(name), exactly), 256) if name in carried else name
+        for name in rows.columns
+    )
+    values = (F.any_value(name).alias(name) for name in carried)
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("count"), *values)
+    return counted.select(*rows.columns, "count")
+
+
+def _holds_variant(kind: DataType) -> bool:
+    match kind:
+        case StructType():
+            return any(_holds_variant(field.dataType) for field in kind)
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            return _holds_variant(inner)
+    return isinstance(kind, VariantType)
+
+
 def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose `key`, a number or a struct of a few, is in `wanted`."""
     keys = checkpoint(wanted.select(key).distinct())
