@@ -4,7 +4,6 @@ A text is the set of its hashed n-grams. Each indicator is scaled by the n-gram'
 between the classes, and the vector is brought to unit length so that long texts count like short.
 """
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,7 +13,7 @@ import numpy as np
 FOLDS = 4
 # The solver stops when no dual variable's projected gradient is further than this from 0.
 TOLERANCE = 0.02
-MAX_SWEEPS = 1000
+MAX_SWEEPS = 100_000
 # The value of a constant feature that stands for the intercept.
 INTERCEPT = 0.5
 
@@ -89,7 +88,7 @@ def dual_coordinate_descent(
     """The weights and bias that minimise |w|² / 2 + cost * hinge loss (Hsieh et al., 2008).
 
     Rows are sparse. After a sweep over all of them only those that moved are swept, until they
-    rest; the fit ends when a sweep over all finds them at rest.
+    rest; the fit ends when a sweep over all finds them at rest, and raises if none ever does.
     """
     weights, bias, duals = np.zeros(slots), 0.0, np.zeros(len(signs))
     curvatures = [float(row @ row) + INTERCEPT**2 for row in values]
@@ -107,11 +106,9 @@ def dual_coordinate_descent(
                 moved.append(i)
                 steepest = max(steepest, abs(gradient))
         if steepest <= TOLERANCE and len(active) == len(everyone):
-            break
+            return weights, float(bias)
         active = everyone if steepest <= TOLERANCE else np.array(moved)
-    else:
-        warnings.warn(f"the classifier has not converged after {MAX_SWEEPS} sweeps", stacklevel=2)
-    return weights, float(bias)
+    raise RuntimeError(f"the classifier has not converged after {MAX_SWEEPS} sweeps")
 
 
 def platt_scaling(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
