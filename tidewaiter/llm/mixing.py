@@ -69,8 +69,9 @@ def mix_sources(
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and
     empty texts have size 0 and get only the certain copies. Rows with null or repeated ids are
-    drawn independently. Texts count whole. An empty table gives no rows. Other columns are
-    passed through by `documents`, whatever their names.
+    drawn independently. Rows that tie with the last rank taken are all taken, and a document that
+    would overshoot the target by just as much as is missing is not. Texts count whole. An empty
+    table gives no rows. Other columns are passed through by `documents`, whatever their names.
     """
     size = F.size(words("doc.text")).cast("long").alias("size")
     rows = with_draws(docs, f"mix {seed}").select("*", _stratum("doc.source"), size)
