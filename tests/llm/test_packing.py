@@ -51,6 +51,11 @@ def test_a_huge_run_of_one_character_is_encoded(encoder, plain_ids, character):
     assert encoder.encode(text).tolist() == plain_ids(text)
 
 
+def test_the_ids_are_the_same_without_tiktoken(plain_ids, monkeypatch):
+    monkeypatch.setitem(sys.modules, "tiktoken", None)
+    assert Encoder().encode("naïve 😀 <|endoftext|>").tolist() == plain_ids("naïve 😀 <|endoftext|>")
+
+
 def test_other_kinds_of_tokenizer_are_run_as_they_are():
     path, text = vocabulary("word_bpe_49k.json"), "Mixed CASE,  and   spaces"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids

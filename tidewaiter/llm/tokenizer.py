@@ -2,11 +2,13 @@
 
 import json
 import os
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -21,8 +23,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     The file is read where the job is submitted, by default from the folder `TOKENIZER_DIR`, and
-    its contents travel with this object. A plain byte-level BPE vocabulary is run by tiktoken,
-    which merges in the same order and is about ten times as fast.
+    its contents travel with this object. A plain byte-level BPE vocabulary is run by tiktoken where
+    that is installed, which merges in the same order and is about ten times as fast.
     """
 
     def __init__(self, path: str | None = None):
@@ -33,7 +35,7 @@ class Encoder:
         if self._fast is None:
             return self._encode_plainly(text)
         try:
-            return self._fast.encode_to_numpy(text, allowed_special="all")
+            return self._fast(text)
         except ValueError:
             # tiktoken's pattern matcher gives up on about a million like characters in a row.
             return self._encode_plainly(text)
@@ -49,9 +51,9 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _fast(self) -> tiktoken.Encoding | None:
+    def _fast(self) -> Callable[[str], np.ndarray] | None:
         definition = json.loads(self.definition)
-        if not _is_plain_byte_bpe(definition):
+        if not (find_spec("tiktoken") and _is_plain_byte_bpe(definition)):
             return None
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         to_bytes = dict(enumerate(others, 0x100))
@@ -61,9 +63,10 @@ class Encoder:
             for token, token_id in definition["model"]["vocab"].items()
             if token not in special
         }
-        return tiktoken.Encoding(
+        encoding = import_module("tiktoken").Encoding(
             "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
+        return partial(encoding.encode_to_numpy, allowed_special="all")
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
