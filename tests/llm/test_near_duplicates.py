@@ -14,6 +14,7 @@ from tidewaiter.llm import verification
 from tidewaiter.llm.candidates import rarest_shingles
 from tidewaiter.llm.minhash import UNIVERSE, CirculantMinHash, overlaps, shingle_sets
 from tidewaiter.llm.near_duplicates import find_near_duplicates
+from tidewaiter.sinks.scratch import checkpoint
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -107,6 +108,33 @@ def test_a_common_passage_is_not_among_the_rarest_shingles(spark):
     assert not any(rarest_of(spark, texts))
 
 
+def form_letter(number: int, own_words: int) -> str:
+    return " ".join([*map(str, range(90)), *(f"{number}-{n}" for n in range(own_words))])
+
+
+def test_form_letters_keep_their_template_only_if_it_can_link_them(spark):
+    assert not any(rarest_of(spark, [form_letter(n, 10) for n in range(20)]))
+    lengths = [5, 5, 10, 11, 13, 13]
+    rarest = rarest_of(spark, list(map(form_letter, range(6), lengths)))
+    assert list(map(bool, rarest)) == [100 * 88 >= 85 * (88 + 5 + own) for own in lengths]
+
+
+def test_the_texts_shuffled_for_a_family_of_form_letters_grow_in_proportion(spark, monkeypatch):
+    links, shuffled = verification.Verifier._links, []
+
+    def counting(verifier, tiles):
+        shuffled[-1] += tiles.selectExpr("explode(tiles)").count()
+        return links(verifier, tiles)
+
+    monkeypatch.setattr(verification.Verifier, "_links", counting)
+    for count in (10_000, 20_000):
+        shuffled.append(0)
+        letters = checkpoint(corpus.numbered(spark, [form_letter(n, 10) for n in range(count)]))
+        found = find_near_duplicates(letters, shingle_words=3, similarity=0.85)
+        assert found.groups().where("kept").count() == count
+    assert shuffled[1] <= 2.5 * shuffled[0] and shuffled[1] <= 5 * 20_000
+
+
 def test_regrouping_a_crowd_loses_no_link(spark, monkeypatch):
     counted = []
 

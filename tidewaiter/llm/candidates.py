@@ -26,7 +26,7 @@ def neighbourhoods_of(nodes: DataFrame, keys: str) -> DataFrame:
         .groupBy("node", "n_shingles")
         .agg(F.sum("count").alias("meetings"), F.collect_list("key").alias("keys"))
     ).withColumn("key", F.explode("keys"))
-    most_central = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
+    most_central = F.max(F.struct("meetings", -F.col("n_shingles"), "node"))["node"].alias("pivot")
     with_pivots = lookup(candidates, candidates.groupBy("key").agg(most_central), ["key"])
     return with_pivots.select("pivot", "node", "n_shingles").distinct()
 
@@ -34,9 +34,11 @@ def neighbourhoods_of(nodes: DataFrame, keys: str) -> DataFrame:
 def rarest_shingles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Each `node` with `n_shingles` and its `rarest`, of which any two similar texts share one.
 
-    This is the prefix filter (Chaudhuri et al., 2006). A text of n shingles has at least
-    ceil(similarity * n) in common with a partner, so the rarest of those is not among its last
-    ceil(similarity * n) - 1 by frequency. Shingles of one text alone come first and are left out.
+    These are the prefix and positional filters of PPJoin (Xiao et al., 2008). If a shingle is the
+    rarest that two texts share, they share at most those from it on, and that limits the size of
+    the partner that each can `afford` there. The smaller text must afford its own size. So a
+    shingle is kept only where some text does, and only for the texts that could pair with one such.
+    Form letters that are not alike enough thus keep no shingle of their template.
     """
 
     def signed_sets(chunk: pa.Array) -> list[np.ndarray]:
@@ -45,13 +47,27 @@ def rarest_shingles(texts: DataFrame, width: int, similarity: Fraction) -> DataF
     shingles = map_texts(F.col("text"), signed_sets, pa.list_(pa.int64()))
     size, key = F.size("keys").cast("long").alias("n_shingles"), F.explode_outer("keys")
     keyed = texts.select("node", shingles.alias("keys")).select("node", size, key.alias("key"))
-    spared = F.expr(f"(n_shingles * {similarity.numerator} - 1) div {similarity.denominator}")
-    needed = F.greatest(F.size("ranked") - spared, F.lit(0))
-    return (
+    above, below = similarity.as_integer_ratio()
+    afford = F.expr(f"rest * {above + below}L div {above} - n_shingles").alias("afford")
+    prefixes = checkpoint(
         _with_shared_key(keyed)
         .groupBy("node", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("ranked"))
-        .select("node", "n_shingles", F.slice("ranked.key", 1, needed).alias("rarest"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key")), asc=False).alias("ranked"))
+        .select("node", "n_shingles", F.posexplode("ranked.key").alias("commoner", "key"))
+        .withColumn("rest", F.col("commoner") + 1)
+        .where(f"rest * {below}L >= n_shingles * {above}")
+        .select("node", "n_shingles", "key", afford)
+    )
+    smaller_texts = (
+        prefixes.where("n_shingles <= afford")
+        .groupBy("key")
+        .agg(F.min("n_shingles").alias("smallest"), F.max("afford").alias("afforded"))
+    )
+    return (
+        lookup(prefixes, smaller_texts, ["key"], "inner")
+        .where("smallest <= afford and n_shingles <= afforded")
+        .groupBy("node", "n_shingles")
+        .agg(F.collect_list("key").alias("rarest"))
     )
 
 
