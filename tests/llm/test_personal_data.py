@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import records, tuples
+from tests.compare import plan_of, records, tuples
 from tests.llm import corpus
-from tidewaiter.llm import rows
+from tidewaiter.llm import personal_data, rows
 from tidewaiter.llm.personal_data import find_personal_data
+from tidewaiter.sinks.scratch import checkpoint
 
 
 def digits(text: str) -> list[int]:
@@ -73,6 +75,86 @@ def test_confidence_passes_from_seeds_over_patterns_to_unseen_identifiers(
     assert discoveries(spark, texts, min_confidence=0.7) == [*handles, *handles]
 
 
+def test_one_stray_sentence_does_not_make_a_common_token_personal(spark):
+    texts = [f"reach me at p{n}@example.org" for n in range(5)]
+    texts += ["you can reach me at 2020-2021 prices", "reach me at @some_one", "ask @some_one"]
+    texts += [f"{corpus.prose(n, 5)} 2020-2021 {corpus.prose(-n, 5)}" for n in range(1000)]
+    assert discoveries(spark, texts) == ["@some_one"] * 2
+
+
+def test_ties_with_the_limits_are_accepted(spark):
+    texts = [f"ping p{n}@example.org" for n in range(3)] + ["ping @half_1", "ping @third_1"]
+    assert discoveries(spark, [*texts, "@half_1", "@third_1", "@third_1"]) == ["@half_1"] * 2
+
+
+def plainly_bootstrapped(texts: list[str]) -> list[set[str]]:
+    """What each pass discovers in short texts whose identifiers stand between spaces."""
+    everywhere, settings = Counter(), defaultdict(list)
+    for text in texts:
+        words = re.findall("[a-z0-9]+", text)
+        everywhere.update([*zip(words), *zip(words, words[1:])])
+        for found in re.finditer(r"\S*[0-9]\S*", text):
+            sides = text[: found.start()], text[found.end() :]
+            before, after = (re.findall("[a-z0-9]+", side) for side in sides)
+            around = {("before", *before[-n:]) for n in (1, 2) if len(before) >= n}
+            around |= {("after", *after[:n]) for n in (1, 2) if len(after) >= n}
+            settings[found[0]].append(around)
+    known, passes = {instance: 1.0 for instance in settings if seeds(instance)}, []
+    while True:
+        vouchers = defaultdict(list)
+        for instance in known:
+            for pattern in (pattern for around in settings[instance] for pattern in around):
+                vouchers[pattern].append(instance)
+        accepted, new = {}, {}
+        for pattern, beside in vouchers.items():
+            confidence = sum(map(known.get, beside)) / (everywhere[pattern[1:]] + 1)
+            if round(confidence, 9) >= 0.5 and len(set(beside)) >= 3:
+                accepted[pattern] = confidence
+        for instance in settings.keys() - known.keys():
+            near = [around & accepted.keys() for around in settings[instance]]
+            best = [max(map(accepted.get, patterns)) for patterns in near if patterns]
+            if round(sum(best) / len(near), 9) >= 0.25:
+                new[instance] = sum(best) / len(best)
+        if not new:
+            return passes
+        known |= new
+        passes.append(set(new))
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_discoveries_equal_a_plain_bootstrap_and_no_single_ngram_is_shuffled(
+    spark, monkeypatch, setting, seed
+):
+    chance, plans, texts = random.Random(seed), [], []
+    phrases = {
+        "reach me at {}": [400, 40, 0, 3],
+        "{} staff badge": [4, 40, 5, 1],
+        "locker of {}": [8, 4, 4, 1],
+        "{} at the fair": [5, 15, 5, 60],
+    }
+    kinds = [("p{}@example.org", 500), ("user_{}", 15), ("b-100{}", 6), ("2020-2{}", 3)]
+    for phrase, counts in phrases.items():
+        for (form, choices), count in zip(kinds, counts):
+            for _ in range(count):
+                first, last = chance.choices(["so", "the", "me", "staff", "and"], k=2)
+                instance = form.format(chance.randrange(choices))
+                texts.append(f"so and the me staff {first} {phrase.format(instance)} {last}")
+
+    def recorded(table):
+        plans.append(plan_of(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(personal_data, "checkpoint", recorded)
+    if seed:
+        monkeypatch.setattr(rows, "MAX_BROADCAST_KEYS", 0)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    passes = plainly_bootstrapped(texts)
+    assert len(passes) > 1 and set(discoveries(spark, texts)) == set.union(*passes)
+    (counting,) = (plan for plan in plans if "arrays_zip" in plan)
+    below_first_shuffle = counting.partition("arrays_zip")[0].rpartition(" Exchange ")[2]
+    assert "partial_count" in below_first_shuffle.splitlines()[1]
+
+
 def test_common_words_and_copies_of_one_seed_are_no_patterns(spark):
     texts = [f"see the p{n}@example.org" for n in range(10)] + ["see the sea, " * 15]
     texts += ["see the A-380 fly", "write to ISO-9001", *["write to one@example.org"] * 20]

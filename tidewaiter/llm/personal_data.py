@@ -7,13 +7,19 @@ As in Snowball (Agichtein and Gravano, 2000), confidence then passes back and fo
 - A pattern's confidence is the share of all its occurrences in the corpus that stand beside a
   known identifier, each counted by that identifier's confidence. "Reach me at" scores high, and
   "the" does not.
-- An identifier beside a confident pattern becomes known, with that pattern's confidence, and may
-  vouch for further patterns.
+- An identifier's score is the share of all its own occurrences that stand beside an accepted
+  pattern, each counted by the best such pattern's confidence. A handle that mostly follows "reach
+  me at" scores high, and a common date that did so once does not. One that scores enough becomes
+  known, with the mean confidence of those patterns, and may vouch for further ones.
 
-Scores are fixed when first accepted. Nothing can thus vouch for itself, and confidence only falls
-with the distance from a seed, which stops the search from drifting.
+Confidence is fixed when an identifier becomes known. Nothing can thus vouch for itself, and it only
+falls with the distance from a seed, which stops the search from drifting.
+
+The graph alone shows which patterns could ever be accepted. Only those are counted in the corpus,
+in one pass, and each task adds up its counts before any is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewaiter.llm import spans
 from tidewaiter.llm.columns import bind, ngram_hash, ngram_rows, running, words
-from tidewaiter.llm.rows import among, doc_ref, whole_row
+from tidewaiter.llm.rows import doc_ref, sifted, whole_row
 from tidewaiter.llm.spans import Cut, Rule
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.parallel import computed_once
@@ -72,6 +78,10 @@ CANDIDATE = Rule(
 CONTEXT_WORD = r"[\p{L}\p{N}]+"
 # The words of a pattern lie within so many characters of the identifier.
 CONTEXT_CHARS = 80
+PATTERN = ["side", "ngram"]
+
+# Gives the spans of a text.
+Finder = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -90,33 +100,37 @@ class PersonalData:
         found = self._located().withColumn("doc", F.col("doc").dropFields("spans"))
         return found.select("doc.*", "spans")
 
-    def redacted(self, length_column: str | None = None) -> DataFrame:
+    def redacted(self, length_column: str | None = None, also: Finder | None = None) -> DataFrame:
         """The rows with all their columns, and with a placeholder for each span of their text.
 
-        `length_column` is set to the new number of characters where a text has changed.
+        `length_column` is set to the new number of characters where a text has changed. The spans
+        that `also` finds are replaced in the same pass.
         """
         text = spans.redact(F.col("doc.text"), F.col("spans"))
         doc = F.col("doc").withField("text", F.col("text"))
         if length_column:
             length = F.when(F.size("spans") > 0, F.length("text"))
             doc = doc.withField(length_column, F.coalesce(length, F.col("doc")[length_column]))
-        return self._located().withColumn("text", text).select(doc.alias("doc")).select("doc.*")
+        rewritten = self._located(also).withColumn("text", text)
+        return rewritten.select(doc.alias("doc")).select("doc.*")
 
-    def _located(self) -> DataFrame:
+    def _located(self, also: Finder | None = None) -> DataFrame:
         rows = lookup(self.docs.select(doc_ref(), whole_row()), self.discovered, ["ref"])
-        seeds = spans.find_all(F.col("doc.text"), SEEDS)
-        found = spans.by_start(F.concat(seeds, spans.or_no_spans(F.col("spans"))))
+        text, discovered = F.col("doc.text"), spans.or_no_spans(F.col("spans"))
+        others = [also(text)] if also else []
+        found = spans.by_start(F.concat(spans.find_all(text, SEEDS), discovered, *others))
         return rows.select("doc", computed_once(found).alias("spans"))
 
 
 def find_personal_data(
-    docs: DataFrame, *, min_confidence: float = 0.5, min_support: int = 3
+    docs: DataFrame, *, min_confidence: float = 0.5, min_support: int = 3, min_score: float = 0.25
 ) -> PersonalData:
     """Learn from all rows of `doc_id` and `text` which identifiers in them are personal.
 
-    A pattern is accepted with `min_confidence` and `min_support` different known identifiers.
-    Passes go on until one discovers nothing. A discovered identifier is reported wherever it
-    occurs, and seeds always are.
+    A pattern is accepted with `min_confidence` and `min_support` different known identifiers, and
+    an identifier with `min_score`. By default, half its occurrences beside accepted patterns are
+    always enough. A tie with a limit, to nine decimals, is accepted. Passes go on until one
+    discovers nothing. A discovered identifier is reported wherever it occurs, and seeds always are.
 
     Null and empty texts have no spans and stay as they are. Long texts are searched whole. Every
     row is kept, null and repeated ids included, and copies add no support. An empty table gives no
@@ -125,7 +139,9 @@ def find_personal_data(
 
     def discovered() -> DataFrame:
         mentions = checkpoint(_mentions(docs))
-        known = _bootstrap(_graph(docs, mentions, min_support), min_confidence, min_support)
+        seeds, edges = _graph(mentions, min_support)
+        bootstrap = _Bootstrap(seeds, min_confidence, min_support, min_score)
+        known = bootstrap.known(_counted_in(docs, bootstrap.hopeful(edges)))
         found = lookup(mentions.where("not is_seed"), known, ["instance"], "left_semi")
         return found.groupBy("ref").agg(F.collect_set("span").alias("spans"))
 
@@ -191,50 +207,88 @@ def _patterns(near: Column, side: str, *places: list[int]) -> Column:
     return F.array_compact(F.array(*map(pattern, places)))
 
 
-def _graph(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """The edges between patterns and instances, with their `share` of the pattern's occurrences.
+def _graph(mentions: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The seed instances, and the edges of the patterns that have enough instances to be accepted.
 
-    Patterns with too few instances can never be accepted and are left out. One occurrence is added
-    to each count, so that confidence falls with every step.
+    An edge says how often an `instance` and a pattern stand `together` in one `setting`, which is
+    all the patterns around a mention. It has the instance's `occurrences`, and as the pattern's
+    `count` at first only its occurrences beside any instance.
     """
-    pattern = ["side", "ngram"]
-    edges = checkpoint(
-        mentions.select("instance", "is_seed", F.inline("patterns"))
-        .groupBy(*pattern, "instance")
-        .agg(F.count("*").alias("together"), F.bool_or("is_seed").alias("is_seed"))
+    settings = checkpoint(
+        mentions.groupBy("instance", "patterns").agg(
+            F.count("*").alias("together"), F.bool_or("is_seed").alias("is_seed")
+        )
     )
+    instances = settings.groupBy("instance").agg(F.sum("together").alias("occurrences"))
+    setting = F.xxhash64("patterns").alias("setting")
+    edges = settings.select("instance", setting, "together", F.inline("patterns"))
     patterns = (
-        edges.groupBy(*pattern)
-        .agg(F.count("*").alias("instances"), F.sum("together").alias("beside_any"))
-        .where(F.col("instances") >= min_support)
+        edges.groupBy(*PATTERN)
+        .agg(F.count_distinct("instance").alias("support"), F.sum("together").alias("count"))
+        .where(F.col("support") >= min_support)
+        .drop("support")
     )
-    ngrams = among(ngram_rows(docs, _context_words(F.col("text"))), "ngram", patterns)
-    counted = patterns.join(ngrams.groupBy("ngram").count(), "ngram", "left")
-    share = F.col("together") / (F.greatest("count", "beside_any") + 1)
-    weighed = lookup(edges, counted, pattern, "inner")
-    return checkpoint(weighed.select(*pattern, "instance", "is_seed", share.alias("share")))
-
-
-def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
-    """Each seed or discovered `instance` with its `confidence`."""
-    pattern = ["side", "ngram"]
-    seeds = graph.where("is_seed").select("instance").distinct()
-    known = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
-    # Rounding keeps the order of summing from deciding a tie with the limit.
-    confidence = F.round(F.sum(F.col("share") * F.col("confidence")), 9).alias("confidence")
-    while True:
-        accepted = (
-            lookup(graph, known, ["instance"], "inner")
-            .groupBy(*pattern)
-            .agg(confidence, F.count("*").alias("support"))
-            .where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
-        )
-        new = checkpoint(
-            lookup(graph, accepted, pattern, "inner")
-            .groupBy("instance")
-            .agg(F.max("confidence").alias("confidence"))
-            .join(known, "instance", "left_anti")
+    edges = lookup(lookup(edges, patterns, PATTERN, "inner"), instances, ["instance"])
+    return settings.where("is_seed").select("instance").distinct(), checkpoint(edges)
+
+
+def _counted_in(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges with all occurrences of their pattern's words in the corpus as its `count`."""
+    ngrams = sifted(ngram_rows(docs, _context_words(F.col("text"))), "ngram", edges)
+    counts = ngrams.where("suspect").groupBy("ngram").agg(F.count("*").alias("anywhere"))
+    counted = lookup(edges, counts, ["ngram"])
+    return checkpoint(counted.withColumn("count", F.greatest("count", "anywhere")).drop("anywhere"))
+
+
+@dataclass(frozen=True)
+class _Bootstrap:
+    seeds: DataFrame
+    min_confidence: float
+    min_support: int
+    min_score: float
+
+    def known(self, edges: DataFrame) -> DataFrame:
+        """Each seed or discovered `instance` with its `confidence`."""
+        return self._spread(edges, F.col("weight") / F.col("beside"))
+
+    def hopeful(self, edges: DataFrame) -> DataFrame:
+        """The edges of the patterns that would be accepted if every discovery were certain.
+
+        Lower confidences and higher counts can only accept fewer, so no other pattern ever is.
+        """
+        accepted = self._accepted(edges, self._spread(edges, F.lit(1.0)))
+        return checkpoint(lookup(edges, accepted, PATTERN, "left_semi"))
+
+    def _spread(self, edges: DataFrame, confidence: Column) -> DataFrame:
+        known = checkpoint(self.seeds.withColumn("confidence", F.lit(1.0)))
+        weight = F.sum(F.col("together") * F.col("confidence")).alias("weight")
+        while True:
+            new = checkpoint(
+                lookup(edges, self._accepted(edges, known), PATTERN, "inner")
+                .groupBy("instance", "occurrences", "setting", "together")
+                .agg(F.max("confidence").alias("confidence"))
+                .groupBy("instance", "occurrences")
+                .agg(weight, F.sum("together").alias("beside"))
+                .where(_reaches(F.col("weight") / F.col("occurrences"), self.min_score))
+                .select("instance", confidence.alias("confidence"))
+                .join(known, "instance", "left_anti")
+            )
+            if new.isEmpty():
+                return known
+            known = checkpoint(known.union(new))
+
+    def _accepted(self, edges: DataFrame, known: DataFrame) -> DataFrame:
+        """One occurrence is added to each count, so that confidence falls with every step."""
+        vouched = F.col("together") * F.col("confidence") / (F.col("count") + 1)
+        return (
+            lookup(edges, known, ["instance"], "inner")
+            .groupBy(*PATTERN)
+            .agg(F.sum(vouched).alias("confidence"), F.count_distinct("instance").alias("support"))
+            .where(_reaches(F.col("confidence"), self.min_confidence))
+            .where(F.col("support") >= self.min_support)
         )
-        if new.isEmpty():
-            return known
-        known = checkpoint(known.union(new))
+
+
+def _reaches(share: Column, limit: float) -> Column:
+    """Rounding keeps the order of summing from deciding a tie with the limit."""
+    return F.round(share, 9) >= limit

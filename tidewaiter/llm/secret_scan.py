@@ -122,6 +122,15 @@ def find_secrets(
     and repeated ids included, and an empty table gives no rows. Other columns are kept, except
     one that is named `spans`.
     """
+    return docs.withColumn("spans", secret_spans(F.col("text"), classes, allowed))
+
+
+def secret_spans(
+    text: Column,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+) -> Column:
+    """The spans of `find_secrets` for any column of texts."""
 
     def once_each(found: Column) -> Column:
         # A run may be random in several alphabets. `array_distinct` is quadratic on structs.
@@ -130,4 +139,4 @@ def find_secrets(
         )
 
     rules = [*KNOWN_FORMS, *(characters.rule(allowed) for characters in classes)]
-    return docs.withColumn("spans", bind(find_all(F.col("text"), rules), once_each))
+    return bind(find_all(text, rules), once_each)
