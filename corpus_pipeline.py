@@ -14,6 +14,7 @@ from tidewaiter.llm.near_duplicates import find_near_duplicates
 from tidewaiter.llm.packing import bucket_by_length, decompose
 from tidewaiter.llm.personal_data import find_personal_data
 from tidewaiter.llm.queries import END_ID, GOOD_SCORE, read, training_labels
+from tidewaiter.llm.secret_scan import secret_spans
 from tidewaiter.operators.parallel import spread
 from tidewaiter.sinks.scratch import checkpoint_alone
 
@@ -40,12 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with placeholders, and recount `n_chars` where that changes a text.
+    """Replace personal data and credentials with placeholders, and recount those texts' `n_chars`.
 
-    Every row stays. Texts without personal data, null and empty ones included, are untouched.
+    Every row stays. Texts without either, null and empty ones included, are untouched.
     """
     length_column = "n_chars" if "n_chars" in docs.columns else None
-    return find_personal_data(docs).redacted(length_column)
+    return find_personal_data(docs).redacted(length_column, also=secret_spans)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents` and return the sequences.
 
     Each stage's result is written to the shared checkpoint folder and read again, so a lost
-    executor repeats nothing of earlier stages. It is removed once the next one is written.
+    executor repeats nothing of earlier stages. It is removed once the next one is written. The
+    session's settings are left as they were.
     """
 
     def after(stages: int) -> DataFrame:
@@ -88,13 +90,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         _, stage = STAGES[stages - 1]
         return checkpoint_alone(lambda: stage(spark, after(stages - 1), sf_dir))
 
-    return after(len(STAGES))
+    own_limit = spark.conf.get(ARROW_BATCH_SETTING, None)
+    try:
+        return after(len(STAGES))
+    finally:
+        if own_limit is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
 
-    Spark's default is 64 MB, which both sides hold outside the heap and are slow to give back.
+    Spark's default is 64 MB, which both sides hold outside the heap and are slow to give back. A
+    stage's result is computed after it returns, so it falls to `run` to take the limit back.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, "4m")
