@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewaiter.llm.candidates import neighbourhoods_of
 from tidewaiter.llm.hashing import map_texts
 from tidewaiter.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
-from tidewaiter.llm.rows import among, doc_ref, whole_row
+from tidewaiter.llm.rows import among, doc_ref, whole_row, without
 from tidewaiter.llm.verification import Verifier
 from tidewaiter.operators.joins import lookup
 from tidewaiter.operators.picks import first_per, once_per
@@ -44,11 +44,13 @@ class Duplicates:
 
     def survivors(self) -> DataFrame:
         """Exactly one row of each group, that with the smallest id, with all its columns."""
-        # Plain keys let the join share a shuffle with `once_per`. A struct key would be cast first.
-        key = {"id_hash": F.xxhash64("ref.doc_id"), "text_hash": F.col("ref.text_hash")}
-        leaders = self.members.where(F.col("ref") == F.col("leader")).withColumns(key)
-        rows = once_per(self.docs.select(doc_ref(), whole_row()).withColumns(key), list(key))
-        return rows.join(leaders.select(*key).distinct(), list(key)).select("doc.*")
+        leads = F.bool_or(F.col("ref") == F.col("leader")).alias("leads")
+        fates = self.members.groupBy("ref").agg(leads, F.count("*").alias("rows"))
+        # All other rows stay where they are.
+        affected = checkpoint(fates.where("rows > 1 or not leads"))
+        rows = self.docs.select(doc_ref(), whole_row())
+        repeated = once_per(among(rows, "ref", affected.where("leads")), ["ref"])
+        return without(rows, "ref", affected).union(repeated).select("doc.*")
 
 
 def find_near_duplicates(
