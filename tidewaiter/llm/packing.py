@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewaiter.llm.hashing import text_chunks
-from tidewaiter.llm.rows import slice_count, with_draws, with_sum_before
+from tidewaiter.llm.rows import each_copy, in_lots, slice_count, with_sum_before
 from tidewaiter.llm.tokenizer import Encoder
 from tidewaiter.sinks.scratch import checkpoint
 
 PIECES = pa.schema(
-    [(name, pa.int64()) for name in ["doc_id", "draw", "start", "length", "doc_tokens"]]
-    + [("ids", pa.binary())]
+    {
+        "doc_id": pa.int64(),
+        "lot": pa.struct(dict.fromkeys(["key", "first", "last"], pa.int64())),
+        **dict.fromkeys(["start", "length", "doc_tokens"], pa.int64()),
+        "ids": pa.binary(),
+    }
 )
 # A sequence id is its bucket's number above this many bits of its place in the bucket.
 PLACE_BITS = 48
@@ -40,19 +44,19 @@ def decompose(
     32-bit numbers, and the `draw` of its row, which tells the copies of a repeated row apart.
 
     Every token lies in one piece, however long the text. A null or empty text is the end id alone.
-    Rows with null or repeated ids are each packed. An empty table gives no pieces. Other columns
-    are ignored.
+    Rows with null or repeated ids are each packed, though equal ones are tokenized only once. An
+    empty table gives no pieces. Other columns are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     encoder = Encoder(tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
 
-    def pieces_of(doc_id: int | None, draw: int, text: str | None) -> Iterator[tuple]:
+    def pieces_of(doc_id: int | None, lot: dict, text: str | None) -> Iterator[tuple]:
         ids = encoder.encode(text or "").astype("<u4", copy=False).tobytes() + end
         start, total = 0, len(ids) // 4
         for length in binary_lengths(total, max_length):
-            yield doc_id, draw, start, length, total, ids[4 * start : 4 * (start + length)]
+            yield doc_id, lot, start, length, total, ids[4 * start : 4 * (start + length)]
             start += length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +66,9 @@ def decompose(
                 pieces = [piece for row in rows for piece in pieces_of(*row)]
                 yield pa.record_batch([list(column) for column in zip(*pieces)], schema=PIECES)
 
-    rows = with_draws(docs.select(F.col("doc_id").cast("long"), "text"), f"pack {seed}")
-    return rows.select("doc.doc_id", "draw", "doc.text").mapInArrow(cut, from_arrow_schema(PIECES))
+    lots = in_lots(docs.select(F.col("doc_id").cast("long"), "text"))
+    pieces = lots.select("doc.doc_id", "lot", "doc.text").mapInArrow(cut, from_arrow_schema(PIECES))
+    return each_copy(pieces, f"pack {seed}").select("doc_id", "draw", *PIECES.names[2:])
 
 
 def binary_lengths(tokens: int, max_length: int) -> list[int]:

@@ -36,30 +36,45 @@ def with_draws(docs: DataFrame, seed: str) -> DataFrame:
     The draw is a hash of the id. Rows that share an id also hash their text and a copy number, so
     that even a million equal rows scatter like different ones.
     """
+    lots, doc = _lots(docs)
+    return each_copy(lots, seed).select(doc, "draw")
+
+
+def in_lots(docs: DataFrame) -> DataFrame:
+    """Each different row as `doc`, with the `lot` of up to `COPIES_PER_BLOCK` equal rows it is for.
+
+    Costly work can then be done once for a lot, and its results be repeated by `each_copy`.
+    """
+    lots, doc = _lots(docs)
+    return lots.select(doc, "lot")
+
+
+def each_copy(lots: DataFrame, seed: str) -> DataFrame:
+    """Repeat each row for all that its `lot` stands for, with the `draw` of `with_draws`."""
+    copies = lots.withColumn("copy", F.explode_outer(F.sequence("lot.first", "lot.last")))
+    return copies.withColumn("draw", F.xxhash64(F.lit(seed), "lot.key", "copy")).drop("lot", "copy")
+
+
+def _lots(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The lots, with their columns under safe names, and the struct that names those again."""
     renamed = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
+    doc = F.struct(*(F.col(safe).alias(name) for name, safe in renamed.items())).alias("doc")
     doc_id, text, own = renamed["doc_id"], renamed["text"], list(renamed.values())
     rows = docs.toDF(*own).withColumn("id", F.xxhash64(doc_id))
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    alone = F.expr("struct(id AS key, bigint(NULL) AS first, bigint(NULL) AS last) AS lot")
     shared = checkpoint(rows.groupBy("id").count().where("count > 1").select("id"))
-    if shared_count := shared.count():
-        sharing = _filtered(rows, shared, shared_count, "left_semi")
-        equal_rows = _counted(sharing.drop("id")).withColumn("content", F.xxhash64(doc_id, text))
-        by_copy = F.xxhash64(F.lit(seed), "content", "copy")
-        copies = _numbered_copies(equal_rows).select(*own, by_copy)
-        drawn = _filtered(drawn, shared, shared_count, "left_anti").drop("id").union(copies)
-    doc = F.struct(*(F.col(safe).alias(name) for name, safe in renamed.items()))
-    return drawn.select(doc.alias("doc"), "draw")
-
-
-def _numbered_copies(counted: DataFrame) -> DataFrame:
-    last = F.col("count") - 1
-    firsts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))
-    block = F.sequence("first", F.least(F.col("first") + COPIES_PER_BLOCK - 1, last))
-    return (
-        counted.withColumn("first", F.explode(firsts))
-        .repartition("content", "first")
-        .withColumn("copy", F.explode(block))
-    )
+    if not (shared_count := shared.count()):
+        return rows.select(*own, alone), doc
+
+    sharing = _filtered(rows, shared, shared_count, "left_semi").drop("id")
+    counted = _counted(sharing).withColumn("key", F.xxhash64(doc_id, text))
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BLOCK))
+    blocks = counted.withColumn("first", F.explode(firsts))
+    is_hot = F.col("count") > COPIES_PER_BLOCK
+    blocks = blocks.where(~is_hot).union(blocks.where(is_hot).repartition("key", "first"))
+    last = (F.least(F.col("first") + COPIES_PER_BLOCK, "count") - 1).alias("last")
+    singles = _filtered(rows, shared, shared_count, "left_anti").select(*own, alone)
+    return singles.union(blocks.select(*own, F.struct("key", "first", last))), doc
 
 
 def _counted(rows: DataFrame) -> DataFrame:
@@ -105,11 +120,11 @@ def sifted(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     hashed = f"xxhash64(`{key}`)"
     word = F.expr(f"shiftrightunsigned({hashed}, {64 - SIEVE_BITS})").alias("_word")
     mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {6 * n} & 63))" for n in range(4)))
-    sieve = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    sieve, bits = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits")), F.col("_bits")
     return (
         rows.select("*", word)
         .join(F.broadcast(sieve), "_word", "left")
-        .withColumn("suspect", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
+        .withColumn("suspect", bits.isNotNull() & (bits.bitwiseAND(mask) == mask))
         .drop("_word", "_bits")
     )
 
