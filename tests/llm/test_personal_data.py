@@ -150,9 +150,9 @@ def test_discoveries_equal_a_plain_bootstrap_and_no_single_ngram_is_shuffled(
         setting("spark.sql.autoBroadcastJoinThreshold", -1)
     passes = plainly_bootstrapped(texts)
     assert len(passes) > 1 and set(discoveries(spark, texts)) == set.union(*passes)
-    (counting,) = (plan for plan in plans if "arrays_zip" in plan)
-    below_first_shuffle = counting.partition("arrays_zip")[0].rpartition(" Exchange ")[2]
-    assert "partial_count" in below_first_shuffle.splitlines()[1]
+    countings = [plan.partition("arrays_zip")[0] for plan in plans if "arrays_zip" in plan]
+    below_first_shuffles = [plan.rpartition(" Exchange ")[2].splitlines()[1] for plan in countings]
+    assert ["partial_count" in step for step in below_first_shuffles] == [True, True]
 
 
 def test_common_words_and_copies_of_one_seed_are_no_patterns(spark):

@@ -1,7 +1,9 @@
 """A quality classifier that is fitted on a bounded sample of labelled texts and scores all."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -10,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewaiter.llm.hashing import Words, distinct, map_texts, mix, ngrams
-from tidewaiter.llm.nbsvm import NbSvm
+from tidewaiter.llm.nbsvm import NbSvm, Separator
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
+FITTED = "ratios binary, weights binary, bias double, slope double, offset double"
 
 # In a word's shape all capitals are alike, as are all digits and all other letters.
 LETTER_CLASSES = {
@@ -52,18 +55,20 @@ class QualityClassifier:
         """Learn from the `text` of the `docs` whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
         The sample is the labelled documents that come first by a hash of their id: at most
-        `max_examples` whole texts, with at most `max_features` n-grams between them.
+        `max_examples` whole texts, with at most `max_features` n-grams between them. One task
+        fits the model to it, so the driver never holds the sample.
 
         Null ids and labels teach nothing, and neither does an id whose labels disagree. A repeated
         id is one example, with the text that sorts first. With one class or no labels at all, every
         text gets the smoothed share of good ones. Other columns are ignored.
         """
         with temporary_checkpoints():
-            sample = _sample(docs, labels, max_examples, max_features).toArrow()
-        texts = [features.values.to_numpy() for features in sample["features"]]
-        order = np.argsort(sample["draw"].to_numpy())
-        good = sample["quality"].to_numpy()[order] == 1
-        return cls(NbSvm.fit([texts[i] for i in order], good, SLOTS, cost))
+            sample = _sample(docs, labels, max_examples, max_features).repartition(1)
+            fitted = sample.mapInArrow(partial(_fit_sample, cost), FITTED).first()
+        if fitted is None:
+            return cls(NbSvm.fit([], np.zeros(0, bool), SLOTS, cost))
+        ratios, weights = np.frombuffer(fitted.ratios, np.float32), np.frombuffer(fitted.weights)
+        return cls(NbSvm(Separator(ratios, weights, fitted.bias), fitted.slope, fitted.offset))
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a whole text is good. Null and empty texts score alike."""
@@ -94,6 +99,25 @@ def features(texts: pa.Array) -> list[np.ndarray]:
     return np.split((keys % SLOTS).astype(np.int32), np.searchsorted(keys, firsts[1:]))
 
 
+def _fit_sample(cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model as one row, or none for an empty sample."""
+    if not (held := list(batches)):
+        return
+    sample = pa.Table.from_batches(held)
+    texts = [features.values.to_numpy() for features in sample["features"]]
+    order = np.argsort(sample["draw"].to_numpy())
+    good = sample["quality"].to_numpy()[order] == 1
+    model = NbSvm.fit([texts[i] for i in order], good, SLOTS, cost)
+    row = {
+        "ratios": model.separator.ratios.tobytes(),
+        "weights": model.separator.weights.astype(np.float64).tobytes(),
+        "bias": model.separator.bias,
+        "slope": model.slope,
+        "offset": model.offset,
+    }
+    yield pa.RecordBatch.from_pylist([row])
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_features: int) -> DataFrame:
     """Rows of `draw`, `quality` and `features`. All that follows the limit is bounded by it."""
     chosen = (

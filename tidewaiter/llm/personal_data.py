@@ -15,8 +15,9 @@ As in Snowball (Agichtein and Gravano, 2000), confidence then passes back and fo
 Confidence is fixed when an identifier becomes known. Nothing can thus vouch for itself, and it only
 falls with the distance from a seed, which stops the search from drifting.
 
-The graph alone shows which patterns could ever be accepted. Only those are counted in the corpus,
-in one pass, and each task adds up its counts before any is shuffled.
+The graph alone shows which patterns could be accepted, and only those are counted in the corpus:
+first those beside seeds and then, if one of them holds, all that discoveries could lead to. Each
+task adds up its counts before any is shuffled.
 """
 
 from collections.abc import Callable
@@ -140,8 +141,7 @@ def find_personal_data(
     def discovered() -> DataFrame:
         mentions = checkpoint(_mentions(docs))
         seeds, edges = _graph(mentions, min_support)
-        bootstrap = _Bootstrap(seeds, min_confidence, min_support, min_score)
-        known = bootstrap.known(_counted_in(docs, bootstrap.hopeful(edges)))
+        known = _Bootstrap(seeds, min_confidence, min_support, min_score).known(docs, edges)
         found = lookup(mentions.where("not is_seed"), known, ["instance"], "left_semi")
         return found.groupBy("ref").agg(F.collect_set("span").alias("spans"))
 
@@ -229,7 +229,8 @@ def _graph(mentions: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]
         .drop("support")
     )
     edges = lookup(lookup(edges, patterns, PATTERN, "inner"), instances, ["instance"])
-    return settings.where("is_seed").select("instance").distinct(), checkpoint(edges)
+    seeds = settings.where("is_seed").select("instance", F.lit(1.0).alias("confidence")).distinct()
+    return checkpoint(seeds), checkpoint(edges)
 
 
 def _counted_in(docs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -247,21 +248,26 @@ class _Bootstrap:
     min_support: int
     min_score: float
 
-    def known(self, edges: DataFrame) -> DataFrame:
+    def known(self, docs: DataFrame, edges: DataFrame) -> DataFrame:
         """Each seed or discovered `instance` with its `confidence`."""
-        return self._spread(edges, F.col("weight") / F.col("beside"))
-
-    def hopeful(self, edges: DataFrame) -> DataFrame:
-        """The edges of the patterns that would be accepted if every discovery were certain.
-
-        Lower confidences and higher counts can only accept fewer, so no other pattern ever is.
+        first = _counted_in(docs, self._hopeful(edges, self.seeds))
+        if self._accepted(first, self.seeds).isEmpty():
+            return self.seeds
+        # With their true counts, common words no longer make every identifier look reachable.
+        uncounted = lookup(edges, first.select(PATTERN).distinct(), PATTERN, "left_anti")
+        edges = checkpoint(uncounted.unionByName(first))
+        hopeful = self._hopeful(edges, self._spread(edges, F.lit(1.0)))
+        return self._spread(_counted_in(docs, hopeful), F.col("weight") / F.col("beside"))
+
+    def _hopeful(self, edges: DataFrame, certain: DataFrame) -> DataFrame:
+        """The edges of the patterns that would be accepted if these instances were `certain`.
+
+        Lower confidences and higher counts can only accept fewer.
         """
-        accepted = self._accepted(edges, self._spread(edges, F.lit(1.0)))
-        return checkpoint(lookup(edges, accepted, PATTERN, "left_semi"))
+        return checkpoint(lookup(edges, self._accepted(edges, certain), PATTERN, "left_semi"))
 
     def _spread(self, edges: DataFrame, confidence: Column) -> DataFrame:
-        known = checkpoint(self.seeds.withColumn("confidence", F.lit(1.0)))
-        weight = F.sum(F.col("together") * F.col("confidence")).alias("weight")
+        known, weight = self.seeds, F.sum(F.col("together") * F.col("confidence")).alias("weight")
         while True:
             new = checkpoint(
                 lookup(edges, self._accepted(edges, known), PATTERN, "inner")
