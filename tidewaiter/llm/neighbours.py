@@ -66,7 +66,7 @@ class ProjectionIndex:
         cls,
         vectors: DataFrame,
         *,
-        projections: int = 12,
+        projections: int = 24,
         task_rows: int = 16_384,
         sample_rows: int = 65_536,
         seed: int = 0,
@@ -84,7 +84,7 @@ class ProjectionIndex:
         top, _ = Splits.fit(sample, max(per_cell, LEAST_SAMPLE_PER_CELL))
         return cls(_with_cells(points, top), projection, top, task_rows)
 
-    def search(self, queries: DataFrame, k: int = 10, *, confidence: float = 0.99) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, *, confidence: float = 0.95) -> DataFrame:
         """The `k` nearest points found for each query, apart from the point with its own id.
 
         Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact distance in double
