@@ -61,7 +61,8 @@ def test_a_trie_by_hand_with_sizes_in_words(spark):
         (3, 2, 3, 1, 0, 1, 0),
         (5, 2, 3, 2, 0, 1, 1),
     ]
-    assert tuples(trie.ends) == [(2, 0, 2), (3, 1, 9), (3, 2, 3), (5, 2, 5), (5, 2, 7)]
+    ends = trie.ends.withColumn("members", F.explode("members"))
+    assert tuples(ends) == [(2, 0, 2), (3, 1, 9), (3, 2, 3), (5, 2, 5), (5, 2, 7)]
 
 
 @pytest.mark.parametrize("tier_turns, shard_paths", [(32, 25), (2, 90)])

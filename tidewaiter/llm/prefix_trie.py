@@ -47,7 +47,8 @@ class PrefixTrie:
     `n_children`; and, over the subtree with its top, the childless nodes `n_leaves` and
     `saved_tokens`, the sizes of the turns that need not be stored or processed again.
 
-    `ends` has each conversation, as `member`, with the node at which it ends.
+    `ends` has the nodes at which conversations end, with those `members` in order. A long list is
+    cut into several rows of consecutive ranges.
     """
 
     nodes: DataFrame
@@ -56,11 +57,13 @@ class PrefixTrie:
     def with_end_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, a digest of the ids that end there, in order, with commas.
 
-        SHA-256 cannot be merged, so a node's ids stream through one task, in constant memory.
+        Each shard spells out its own range of ids. SHA-256 cannot be merged, so one task then
+        streams through a node's ranges, in constant memory.
         """
         digests = (
-            self.ends.repartition(*NODE)
-            .sortWithinPartitions(*NODE, "member")
+            self.ends.selectExpr(*NODE, "members[0] AS first", "array_join(members, ',') AS ids")
+            .repartition(*NODE)
+            .sortWithinPartitions(*NODE, "first")
             .mapInArrow(_digest_members, "conv_id long, depth long, ends_sha256 string")
         )
         return self.nodes.join(digests, NODE, "left").fillna({"ends_sha256": sha256().hexdigest()})
@@ -113,7 +116,7 @@ def build_prefix_trie(
     depth = (F.col("tier") * tier_turns + F.col("level")).alias("depth")
     return PrefixTrie(
         nodes.where("level > 0 or tier = 0").select("conv_id", depth, "parent_conv_id", *COUNTS),
-        ends.select("conv_id", depth, "member"),
+        ends.select("conv_id", depth, "members"),
     )
 
 
@@ -191,7 +194,7 @@ def _recombined(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("parent_conv_id").alias("parent_conv_id"), *(F.sum(n).alias(n) for n in COUNTS)
     )
     nodes = parts.where("key IS NULL").select(merged.columns).union(merged)
-    ends = parts.select(*PATH, "level", F.explode("ends").alias("member"))
+    ends = parts.where(F.size("ends") > 0).select(*PATH, "level", F.col("ends").alias("members"))
 
     def renamed(rows: DataFrame, name: str, levels_up: int) -> DataFrame:
         """A shard calls a node by its own smallest member, so no key here outgrows a shard."""
@@ -232,11 +235,11 @@ def _counted_once(edges: DataFrame) -> DataFrame:
 def _digest_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for node, ends in groupby(rows, itemgetter(0, 1)):
-            digest, entry = sha256(), b"%d"
-            for *_, member in ends:
-                digest.update(entry % member)
-                entry = b",%d"
+        for node, ranges in groupby(rows, itemgetter(0, 1)):
+            digest, comma = sha256(), ""
+            for *_, ids in ranges:
+                digest.update(f"{comma}{ids}".encode())
+                comma = ","
             yield *node, digest.hexdigest()
 
     for some in batched(digests(), BATCH_ROWS):
