@@ -17,17 +17,17 @@ _ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 class Workbook:
     """An opened workbook. `sheets` maps the sheet names, in tab order, to their parts.
 
-    `styles` is the part with the cell styles, if there is one. A damaged file may raise any
-    exception of the unpackers and the XML parser.
+    `main` is the part that lists them, and `styles` the one with the cell styles, if there is one.
+    A damaged file may raise any exception of the unpackers and the XML parser.
     """
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        main = dict(self._links("").values())["officeDocument"]
-        links = self._links(main)
+        self.main = dict(self._links("").values())["officeDocument"]
+        links = self._links(self.main)
         self.sheets = {
             sheet.attrib["name"]: links[_link_id(sheet)][1]
-            for sheet in self._parse(main).iterfind("{*}sheets/{*}sheet")
+            for sheet in self._parse(self.main).iterfind("{*}sheets/{*}sheet")
         }
         if not self.sheets:
             raise ValueError("a workbook has at least one sheet")
@@ -46,6 +46,13 @@ class Workbook:
                     yield number, self._cells(element)
                     element.clear()
 
+    def drawing(self, sheet: str) -> str | None:
+        """The part that places a sheet's pictures, if it has any."""
+        try:
+            return dict(self._links(self.sheets[sheet]).values()).get("drawing")
+        except KeyError:
+            return None
+
     def _cells(self, row: Element) -> dict[int, str]:
         namespace = row.tag.removesuffix("row")
         inline_tag, value_tag = namespace + "is", namespace + "v"
