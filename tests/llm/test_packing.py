@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import records, tuples
 from tests.llm import corpus
-from tidewaiter.llm.packing import PLACE_BITS, binary_lengths, bucket_by_length, decompose
+from tidewaiter.llm.packing import PLACE_BITS, binary_lengths, bucket_by_length, decompose, pack
 from tidewaiter.llm.tokenizer import DEFAULT_FILE, Encoder
 
 
@@ -100,6 +100,15 @@ def test_buckets_are_numbered_without_gaps_and_cut_into_full_batches(spark):
     assert tuples(packed(docs.repartition(3))) == tuples(sequences)
 
 
+@pytest.mark.parametrize("end_id, widths", [(1, [1, 2]), (65_535, [2]), (65_536, [4])])
+def test_ids_travel_as_narrow_as_they_fit_and_arrive_unchanged(spark, end_id, widths):
+    docs = corpus.documents(spark, corpus.ODD_ROWS)
+    narrow = decompose(docs, end_id=end_id, narrow=True).selectExpr("length(ids) div length")
+    assert tuples(narrow.distinct()) == [(width,) for width in widths]
+    wide = bucket_by_length(decompose(docs, end_id=end_id))
+    assert tuples(pack(docs, end_id=end_id)) == tuples(wide)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert tuples(bucket_by_length(decompose(corpus.documents(spark, []), end_id=1))) == []
 

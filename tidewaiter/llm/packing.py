@@ -28,6 +28,16 @@ PIECES = pa.schema(
 )
 # A sequence id is its bucket's number above this many bits of its place in the bucket.
 PLACE_BITS = 48
+BATCH_TOKENS = 1 << 19
+
+
+def pack(docs: DataFrame, *, batch_tokens: int = BATCH_TOKENS, **options) -> DataFrame:
+    """The sequences of `bucket_by_length`, with their `ids`, from `decompose` with its `options`.
+
+    The ids are most of what is stored and shuffled on the way, so they travel in their narrow form.
+    """
+    sequences = bucket_by_length(decompose(docs, narrow=True, **options), batch_tokens=batch_tokens)
+    return sequences.withColumn("ids", F.arrow_udf(_widened, "binary")("ids", "length"))
 
 
 def decompose(
@@ -37,11 +47,13 @@ def decompose(
     tokenizer_file: str | None = None,
     max_length: int = 2048,
     seed: int = 0,
+    narrow: bool = False,
 ) -> DataFrame:
     """Tokenize rows of `doc_id` and `text`, append `end_id` and cut the ids into pieces.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens`, its `ids` as little-endian unsigned
     32-bit numbers, and the `draw` of its row, which tells the copies of a repeated row apart.
+    `narrow` ids have 8 or 16 bits instead, wherever that is enough for all those of a document.
 
     Every token lies in one piece, however long the text. A null or empty text is the end id alone.
     Rows with null or repeated ids are each packed, though equal ones are tokenized only once. An
@@ -50,13 +62,14 @@ def decompose(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     encoder = Encoder(tokenizer_file)
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
 
     def pieces_of(doc_id: int | None, lot: dict, text: str | None) -> Iterator[tuple]:
-        ids = encoder.encode(text or "").astype("<u4", copy=False).tobytes() + end
-        start, total = 0, len(ids) // 4
+        tokens = np.concatenate([encoder.encode(text or ""), end])
+        width = np.min_scalar_type(tokens.max()).itemsize if narrow else 4
+        ids, start, total = tokens.astype(f"<u{width}", copy=False).tobytes(), 0, len(tokens)
         for length in binary_lengths(total, max_length):
-            yield doc_id, lot, start, length, total, ids[4 * start : 4 * (start + length)]
+            yield doc_id, lot, start, length, total, ids[width * start : width * (start + length)]
             start += length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +91,7 @@ def binary_lengths(tokens: int, max_length: int) -> list[int]:
     return [max_length] * full + [power for power in powers if rest & power]
 
 
-def bucket_by_length(pieces: DataFrame, *, batch_tokens: int = 1 << 19) -> DataFrame:
+def bucket_by_length(pieces: DataFrame, *, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Make each piece a sequence, and put those of equal length in a random but repeatable order.
 
     Adds `bucket`, the binary logarithm of the length; `sequence_id`, consecutive within a bucket;
@@ -96,3 +109,9 @@ def bucket_by_length(pieces: DataFrame, *, batch_tokens: int = 1 << 19) -> DataF
         bucket.alias("bucket"),
         F.expr(f"before * length div {batch_tokens:d}").alias("batch"),
     )
+
+
+def _widened(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    pieces = zip(ids.to_pylist(), lengths.to_pylist())
+    tokens = (np.frombuffer(own, f"<u{len(own) // length}") for own, length in pieces)
+    return pa.array([own.astype("<u4").tobytes() for own in tokens], pa.binary())
