@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewaiter.llm.classifier import QualityClassifier
 from tidewaiter.llm.mixing import cyclic_weights, mix_sources
 from tidewaiter.llm.near_duplicates import find_near_duplicates
-from tidewaiter.llm.packing import bucket_by_length, decompose
+from tidewaiter.llm.packing import pack
 from tidewaiter.llm.personal_data import find_personal_data
 from tidewaiter.llm.queries import END_ID, GOOD_SCORE, read, training_labels
 from tidewaiter.llm.secret_scan import secret_spans
@@ -63,8 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each repeat of a document is packed, and a null or empty text is the end token alone.
     """
     _prefer_small_batches(spark)
-    pieces = decompose(docs, end_id=END_ID)
-    return bucket_by_length(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(docs, end_id=END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
