@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.llm import corpus
@@ -71,6 +72,14 @@ def test_the_ratio_equals_its_definition_and_rejects_what_trusted_texts_lack(spa
         assert kept == bool(n % 5)
 
 
+def test_a_condition_gives_the_same_model_as_a_table_of_the_rows_that_it_picks(spark):
+    texts = [(n, (corpus.prose if n % 3 else corpus.spoiled)(n, 80), "web") for n in range(60)]
+    docs = corpus.documents(spark, [*texts, *corpus.ODD_ROWS])
+    docs, picked = corpus.with_clashing_columns(docs, "picked"), F.col("doc_id") % 3 > 0
+    model = LikelihoodRatio.fit(docs, picked, buckets=512)
+    assert any(model.ratios) and model == LikelihoodRatio.fit(docs, docs.where(picked), buckets=512)
+
+
 def test_odd_rows_are_each_judged_and_nothing_trusted_means_no_objection(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_ROWS), *MEASURES)
     judged = judge_quality(docs, LikelihoodRatio.fit(docs, docs.limit(0))).toArrow()

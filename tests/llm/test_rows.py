@@ -16,6 +16,8 @@ def test_filters_are_exact_even_behind_an_overfull_bloom_filter(spark, monkeypat
     assert 200 < rows.sifted(numbers, "id", keys).where("suspect").count() < 600
     assert tuples(rows.among(numbers, "id", keys)) == [(n,) for n in range(0, 600, 3)]
     assert tuples(rows.without(numbers, "id", keys)) == [(n,) for n in range(600) if n % 3]
+    flags = rows.flagged(numbers, "id", keys.union(keys), "listed")
+    assert tuples(flags) == [(n, n % 3 == 0) for n in range(600)]
 
 
 def test_a_million_keys_make_few_other_rows_suspect(spark):

@@ -54,14 +54,14 @@ def ngram_hash(*word_hashes: Column) -> Column:
     return reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), word_hashes)
 
 
-def ngram_rows(docs: DataFrame, tokens: Column) -> DataFrame:
-    """One row with its hash, `ngram`, for each occurrence of a word or of two adjacent words."""
+def ngram_rows(docs: DataFrame, tokens: Column, *kept: str) -> DataFrame:
+    """The `kept` columns and the hash, `ngram`, of each occurrence of a word or a word pair."""
     word, following = F.col("word"), F.col("following")
     pairs = F.arrays_zip(word, skip(word, 1).alias("following"))
     both = F.when(following.isNotNull(), ngram_hash(F.xxhash64(word), F.xxhash64(following)))
     return (
-        docs.select(tokens.alias("word"))
-        .select(F.inline(pairs))
-        .select(F.explode(F.array(F.xxhash64(word), both)).alias("ngram"))
-        .dropna()
+        docs.select(*kept, tokens.alias("word"))
+        .select(*kept, F.inline(pairs))
+        .select(*kept, F.explode(F.array(F.xxhash64(word), both)).alias("ngram"))
+        .dropna(subset=["ngram"])
     )

@@ -33,14 +33,26 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 15, smoothing: float = 4.0
+        cls,
+        raw: DataFrame,
+        trusted: DataFrame | Column,
+        *,
+        buckets: int = 1 << 15,
+        smoothing: float = 4.0,
     ) -> Self:
         """Count every n-gram in the `text` of both tables. Only the buckets' totals are collected.
 
+        `trusted` is a table of its own, or a condition that picks rows of `raw`, where null picks
+        none. With a condition, one scan counts both models.
+
         The trusted counts get `smoothing` imagined n-grams per bucket that follow the raw corpus.
         Scant evidence thus gives ratios near 0, and without trusted texts all are 0.
         """
-        raw_counts, trusted_counts = (_bucket_counts(docs, buckets) for docs in (raw, trusted))
+        if isinstance(trusted, Column):
+            raw_counts, trusted_counts = _bucket_counts(raw, trusted, buckets)
+        else:
+            raw_counts, _ = _bucket_counts(raw, F.lit(False), buckets)
+            trusted_counts, _ = _bucket_counts(trusted, F.lit(False), buckets)
         raw_total, trusted_total = sum(raw_counts) + buckets, sum(trusted_counts)
         imagined = smoothing * buckets
 
@@ -113,10 +125,14 @@ def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, buckets).cast("int")
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    occurrences = ngram_rows(docs, words("text"))
-    counts = dict(occurrences.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _bucket_counts(docs: DataFrame, picked: Column, buckets: int) -> tuple[list[int], list[int]]:
+    """Each bucket's n-grams in all texts, and in the `picked` ones."""
+    occurrences = ngram_rows(docs.select("text", picked.alias("picked")), words("text"), "picked")
+    by_bucket = occurrences.groupBy(_bucket(F.col("ngram"), buckets))
+    in_all, in_picked = [0] * buckets, [0] * buckets
+    for bucket, *counts in by_bucket.agg(F.count("*"), F.count_if("picked")).collect():
+        in_all[bucket], in_picked[bucket] = counts
+    return in_all, in_picked
 
 
 def _repeated_lines(text: Column) -> Column:

@@ -16,7 +16,7 @@ from tidewaiter.llm.neighbours import ProjectionIndex
 from tidewaiter.llm.packing import bucket_by_length, decompose
 from tidewaiter.llm.personal_data import SEEDS, find_personal_data
 from tidewaiter.llm.quality_rules import LikelihoodRatio, judge_quality
-from tidewaiter.llm.rows import among
+from tidewaiter.llm.rows import flagged
 from tidewaiter.llm.secret_scan import KNOWN_FORMS, find_secrets
 from tidewaiter.llm.sharding import record_size, shuffle_into_shards, write_shards
 from tidewaiter.llm.warc import read_warc, write_warc
@@ -92,8 +92,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and verdict. The trusted texts are those labelled as good."""
     docs = _texts(spark, folder)
-    trusted = among(docs, "doc_id", training_labels(spark, folder).where("quality = 1"))
-    return judge_quality(docs, LikelihoodRatio.fit(docs, trusted))
+    good = training_labels(spark, folder).where("quality = 1")
+    model = LikelihoodRatio.fit(flagged(docs, "doc_id", good, "trusted"), F.col("trusted"))
+    return judge_quality(docs, model)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,19 @@ def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     return _filtered(rows, keys, keys.count(), "left_anti")
 
 
+def flagged(rows: DataFrame, key: str, wanted: DataFrame, flag: str) -> DataFrame:
+    """All rows, with a `flag` on those that `among` would keep. Only suspects are ever shuffled."""
+    keys = checkpoint(wanted.select(key).distinct())
+    flags = keys.withColumn(flag, F.lit(True))
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        joined = rows.join(F.broadcast(flags), key, "left")
+    else:
+        marked = sifted(rows, key, keys)
+        decided = lookup(marked.where("suspect"), flags, [key])
+        joined = decided.unionByName(marked.where("not suspect"), allowMissingColumns=True)
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
 def sifted(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Add `suspect`, which is true wherever `key` is in `keys`, without moving the rows.
 
