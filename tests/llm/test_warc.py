@@ -4,6 +4,8 @@ import gzip
 import io
 import random
 import re
+import tracemalloc
+import zlib
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1, sha256
@@ -111,6 +113,64 @@ def test_folded_and_repeated_fields_and_shared_members_are_read():
     assert (first.payload, second.payload, first[:2]) == (b"1", b"2", second[:2])
 
 
+@pytest.mark.parametrize("damaged, problem", [case for case in DAMAGED if case[0][0] != 0x1F])
+def test_a_bad_record_costs_a_shared_member_only_its_own_bytes(damaged, problem):
+    before = plain_record(b"before")
+    shared = gzip.compress(before + damaged + plain_record(b"after"))
+    junk, first, gap, second, more_junk, last = entries_of(b"junk" + shared + b"?" + member(b"z"))
+    assert (first.payload, second.payload, last.payload) == (b"before", b"after", b"z")
+    assert (gap[:3], gap[-2:]) == ((4, len(shared), problem), (len(before), len(damaged)))
+    assert (junk, more_junk) == (Entry(0, 4, "no_record"), Entry(4 + len(shared), 1, "no_record"))
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=60), min_size=1, max_size=8), st.data())
+def test_a_damaged_archive_reads_the_same_after_being_packed_in_one_piece(blocks, data):
+    archive = bytearray(b"".join(map(plain_record, blocks)))
+    for at in data.draw(st.sets(st.integers(0, len(archive) - 1), max_size=4)):
+        archive[at] ^= data.draw(st.integers(1, 255))
+    archive = plain_record(b"sound") + b"junk" + archive
+    unpacked = [Entry(*entry[-2:], *entry[2:-2]) for entry in entries_of(gzip.compress(archive))]
+    assert unpacked == entries_of(archive)
+
+
+def test_a_shared_member_that_breaks_off_gives_the_records_before_the_break():
+    blocks = [corpus.prose(n, 20).encode() for n in range(5)]
+    shared = gzip.compress(b"".join(map(plain_record, blocks)))
+    for kept in range(1, len(shared)):
+        begun = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(shared[:kept])
+        *records, gap, last = entries_of(shared[:kept] + member(b"resumed"))
+        assert [record.payload for record in records] == blocks[: begun.count(b"WARC/1.0\r\n")][:-1]
+        assert gap.problem and (gap[:2], last.payload) == ((0, kept), b"resumed")
+
+
+def test_a_shared_member_with_a_wrong_checksum_is_not_trusted():
+    damaged = gzip.compress(plain_record(b"1") + plain_record(b"2"))[:-8] + bytes(8)
+    assert entries_of(damaged) == [Entry(0, len(damaged), "bad_gzip")]
+
+
+def test_a_member_far_over_the_limit_is_streamed_record_by_record():
+    chance, limit = random.Random(0), 100_000
+    records = (plain_record(chance.randbytes(10_000).hex().encode()) for _ in range(500))
+    archive = gzip.compress(b"".join(records), 1)
+    tracemalloc.start()
+    sizes = [len(entry.payload) for entry in salvage(io.BytesIO(archive), 0, len(archive), limit)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [20_000] * 500 and peak < 5 * limit
+
+
+def test_tasks_salvage_a_member_that_spans_several_of_their_ranges(spark, tmp_path, caplog):
+    blocks = [corpus.prose(n, 200).encode() for n in range(20)]
+    first, *others, last = map(plain_record, blocks)
+    shared = gzip.compress(first + b"junk" + b"".join(others))
+    (path := tmp_path / "whole.warc.gz").write_bytes(shared + gzip.compress(last))
+    salvaged = read_warc(list_archives(spark, str(tmp_path)), split_bytes=len(shared) // 4)
+    assert tuples(salvaged.records(), "payload") == sorted(zip(blocks))
+    assert tuples(salvaged.gaps()) == [(str(path), 0, len(shared), "no_record", len(first), 4)]
+    assert "quarantined 4 bytes of the archives, in 1 gaps" in caplog.messages
+
+
 def test_tasks_that_share_damaged_archives_find_what_one_reader_does(spark, tmp_path, caplog):
     chance, folder, expected = random.Random(0), tmp_path / "old crawl 档案", []
     folder.mkdir()
@@ -126,11 +186,11 @@ def test_tasks_that_share_damaged_archives_find_what_one_reader_does(spark, tmp_
     archives = list_archives(spark, str(folder))
     salvaged = read_warc(archives.union(archives), split_bytes=5000)
     sound = [(path, *entry[:2], entry.payload) for path, entry in expected if not entry.problem]
-    gaps = [(path, *entry[:3]) for path, entry in expected if entry.problem]
+    gaps = [(path, *entry[:3], None, None) for path, entry in expected if entry.problem]
     assert len(sound) == 62
     assert tuples(salvaged.records(), "path", "offset", "length", "payload") == sound
     assert tuples(salvaged.gaps()) == gaps
-    lost = sum(length for _, _, length, _ in gaps)
+    lost = sum(length for _, _, length, *_ in gaps)
     assert f"quarantined {lost} bytes of the archives, in {len(gaps)} gaps" in caplog.messages
 
 

@@ -12,7 +12,7 @@ import hashlib
 import io
 import logging
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType
 from tidewaiter.llm.columns import or_empty
 from tidewaiter.llm.hashing import text_chunks
 from tidewaiter.llm.rows import salted_lookup, without
-from tidewaiter.llm.warc_records import Entry, encode, labelled_sha1, salvage
+from tidewaiter.llm.warc_records import Entry, encode, labelled_sha1, salvage, scan
 from tidewaiter.operators.expand import expand
 from tidewaiter.operators.picks import once_per
 from tidewaiter.schemas import schema_of
@@ -53,6 +53,8 @@ ENTRIES = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "http_head": pa.binary(),
         "payload": pa.binary(),
+        "inner_offset": pa.int64(),
+        "inner_length": pa.int64(),
     }
 )
 BUFFER_BYTES = 1 << 20
@@ -108,7 +110,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Salvaged:
-    """What archives hold. Each of their bytes lies either in `records` or in `gaps`."""
+    """What archives hold. Each of their bytes is accounted for in `records` or in `gaps`."""
 
     entries: DataFrame
 
@@ -123,9 +125,10 @@ class Salvaged:
         """The quarantine log: each unreadable stretch's `path`, `offset`, `length` and `problem`.
 
         That is the first check to fail: `no_record`, `bad_gzip`, `bad_header`, `bad_length`,
-        `bad_digest`, `truncated` or `too_large`.
+        `bad_digest`, `truncated` or `too_large`. A gap that shares a gzip member with sound records
+        has that member's place, and its own `inner_offset` and `inner_length` in unpacked bytes.
         """
-        return self.entries.select("path", "offset", "length", "problem").dropna()
+        return self.entries.where("problem IS NOT NULL").drop("headers", "http_head", "payload")
 
     def pages(self, **described: Column) -> DataFrame:
         """Each response and revisit: `page_id`, `url`, `record_type` and the page it `refers_to`.
@@ -157,9 +160,11 @@ def read_warc(
 ) -> Salvaged:
     """Read the files of `path` and `length`, plain or of gzip members, and warn of any gaps.
 
-    A task reads about `split_bytes`, which changes no result. It holds one record or member at a
-    time, and quarantines one that unpacks to more than `max_record_bytes`. A file that is listed
-    twice is read once. Empty files, null rows and an empty list give nothing.
+    A task reads about `split_bytes`, which changes no result, and quarantines a record of more than
+    `max_record_bytes`. A gzip member may be of any size, but one task streams through it. A member
+    that breaks off or holds a bad record still gives its other records; one whose packed bytes are
+    damaged gives none. A file that is listed twice is read once. Empty files, null rows and an
+    empty list give nothing.
     """
     files = checkpoint(archives.groupBy("path").agg(F.max("length").alias("length")).dropna())
     cuts = checkpoint(_cuts(files, split_bytes, max_record_bytes))
@@ -174,7 +179,8 @@ def read_warc(
         again = checkpoint(_read_between(cuts, split_bytes, max_record_bytes))
         entries = entries.join(cuts, "path", "left_anti").unionByName(again)
     salvaged = Salvaged(entries.drop("stop"))
-    gaps, lost = salvaged.gaps().agg(F.count("*"), F.sum("length")).first()
+    size = F.coalesce("inner_length", "length")
+    gaps, lost = salvaged.gaps().agg(F.count("*"), F.sum(size)).first()
     if gaps:
         log.warning("quarantined %d bytes of the archives, in %d gaps", lost, gaps)
     return salvaged
@@ -241,16 +247,18 @@ def _record_of(page: dict, date: str, level: int | None) -> bytes:
     return encode(headers, HTTP_HEAD % (page["size"] or len(payload)) + b"\r\n" + payload, level)
 
 
-def _entries_of(path: str, start: int, stop: int, max_bytes: int) -> Iterator[Entry]:
+def _entries_of(
+    read: Callable[..., Iterator[Entry]], path: str, start: int, stop: int, max_bytes: int
+) -> Iterator[Entry]:
     with io.BufferedReader(open_file(path), BUFFER_BYTES) as file:
-        yield from salvage(file, start, stop, max_bytes)
+        yield from read(file, start, stop, max_bytes)
 
 
 def _cuts(files: DataFrame, split_bytes: int, max_bytes: int) -> DataFrame:
     """Where tasks `start` in each file: at 0, and at the first sound record of each later range."""
 
     def first_record(within: dict) -> Iterable[tuple]:
-        entries = _entries_of(**within, max_bytes=max_bytes)
+        entries = _entries_of(scan, **within, max_bytes=max_bytes)
         return islice(((entry.offset,) for entry in entries if not entry.problem), 1)
 
     start, step = F.col("start"), F.lit(split_bytes).cast("long")
@@ -277,9 +285,10 @@ def _read_between(cuts: DataFrame, split_bytes: int, max_bytes: int) -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            for entry in _entries_of(**piece, max_bytes=max_bytes):
+            for entry in _entries_of(salvage, **piece, max_bytes=max_bytes):
                 rows.append((piece["path"], piece["stop"], *entry))
-                held += ENTRY_BYTES + max(entry.length, len(entry.payload or b""))
+                size = entry.inner_length or max(entry.length, len(entry.payload or b""))
+                held += ENTRY_BYTES + size
                 if held >= BATCH_BYTES:
                     yield batch_of(rows)
                     rows, held = [], 0

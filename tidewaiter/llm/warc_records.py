@@ -6,9 +6,12 @@ import io
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
+from tidewaiter.llm.gzip_member import GzipMember
+
 MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 BLANK_LINE = b"\r\n\r\n"
@@ -26,7 +29,11 @@ class Damage(Exception):
 
 
 class Entry(NamedTuple):
-    """A stretch of an archive: a sound record, or a gap with the `problem` at its start."""
+    """A stretch of an archive: a sound record, or a gap with the `problem` at its start.
+
+    What is salvaged from within a gzip member has that member's `offset` and `length`, and its own
+    `inner_offset` and `inner_length` in the unpacked bytes.
+    """
 
     offset: int
     length: int
@@ -34,6 +41,8 @@ class Entry(NamedTuple):
     headers: dict[str, str] | None = None
     http_head: bytes | None = None
     payload: bytes | None = None
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 def labelled_sha1(digest: bytes) -> str:
@@ -55,6 +64,23 @@ def encode(headers: Mapping[str, object], block: bytes, level: int | None) -> by
 def salvage(file: BinaryIO, start: int, end: int, max_bytes: int) -> Iterator[Entry]:
     """The sound records that begin in a range of an archive, and the gaps between them.
 
+    The gaps of `scan` get a second look, for gzip members that hold sound records although they
+    failed as a whole. Such is an archive that was packed in one piece.
+    """
+    for entry in scan(file, start, end, max_bytes):
+        yield from _reopened(file, entry, max_bytes) if entry.problem else [entry]
+
+
+def scan(file: BinaryIO, start: int, end: int, max_bytes: int) -> Iterator[Entry]:
+    """The entries that begin in a range, where a gzip member passes or fails as a whole."""
+    return _search(file, start, end, lambda: _records_here(file, max_bytes))
+
+
+def _search(
+    file: BinaryIO, start: int, end: int, read: Callable[[], list[tuple]]
+) -> Iterator[Entry]:
+    """Call `read` at each place where a record may begin.
+
     After a failed check nothing that the record claims is trusted. The search goes on from its
     second byte, to each gzip member or version line in turn, until one passes all checks.
     """
@@ -62,7 +88,7 @@ def salvage(file: BinaryIO, start: int, end: int, max_bytes: int) -> Iterator[En
     while offset < end:
         file.seek(offset)
         try:
-            records = _records_here(file, max_bytes)
+            records = read()
         except Damage as damage:
             gap = gap or Entry(offset, end - offset, str(damage))
             offset = _next_start(file, offset + 1, end)
@@ -76,6 +102,44 @@ def salvage(file: BinaryIO, start: int, end: int, max_bytes: int) -> Iterator[En
         yield gap
 
 
+def _reopened(file: BinaryIO, gap: Entry, max_bytes: int) -> Iterator[Entry]:
+    """The entries of those members in a gap that hold a sound record, and what is left of it."""
+    offset, reported, end = gap.offset, gap.offset, gap.offset + gap.length
+    while offset < end:
+        inner = _within_member(file, offset, end, max_bytes)
+        # A gap is never followed by another, so two entries tell whether any record is sound.
+        opening = list(islice(inner, 2))
+        if all(entry.problem for entry in opening):
+            offset = _next_start(file, offset + 1, end)
+            continue
+        yield from chain(scan(file, reported, offset, max_bytes), opening, inner)
+        offset = reported = offset + opening[0].length
+    yield from [gap] if reported == gap.offset else scan(file, reported, end, max_bytes)
+
+
+def _within_member(file: BinaryIO, offset: int, end: int, max_bytes: int) -> Iterator[Entry]:
+    """Search a member like a plain archive, unless its packed bytes are known to be damaged.
+
+    One wrong byte there spreads into later headers, which no digest covers. In a member that merely
+    breaks off, a record counts if the next one's version line follows, so the break leaves a gap.
+    """
+    trial, member = GzipMember(file, offset, end), GzipMember(file, offset, end)
+    try:
+        trial.skip_to_end()
+    except zlib.error:
+        return
+
+    def read() -> list[tuple]:
+        record = _record(member, max_bytes)
+        if not trial.is_whole and member.peek(_VERSION_BYTES) not in _VERSIONS:
+            raise Damage("truncated")
+        return [record]
+
+    place = {"offset": offset, "length": trial.packed_bytes}
+    for entry in _search(member, 0, trial.tell(), read):
+        yield entry._replace(**place, inner_offset=entry.offset, inner_length=entry.length)
+
+
 def _next_start(file: BinaryIO, offset: int, end: int) -> int:
     for window in range(offset, end, _READ_BYTES):
         file.seek(window)
