@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.llm import corpus
 from tidewaiter.llm import rows
-from tidewaiter.llm.warc import list_archives, read_warc, write_warc
+from tidewaiter.llm.warc import REVISIT_PROFILE, list_archives, read_warc, write_warc
 from tidewaiter.llm.warc_records import Entry, salvage
 
 SCHEMA = "page_id long, url string, html string"
@@ -253,6 +253,32 @@ def test_the_files_follow_the_standard_and_a_revisit_outlives_its_response(spark
         write_warc(pages, f"{tmp_path}/out", NOON)
 
 
+def test_a_revisit_that_names_no_record_is_resolved_by_its_payload_digest(spark, tmp_path):
+    def record(page_id: int, payload: bytes, profile: str = "") -> bytes:
+        fields = f"Page-ID: {page_id}\r\nWARC-Payload-Digest: sha1:{sha1(payload).hexdigest()}\r\n"
+        if not profile:
+            return plain_record(payload, fields).replace(b"resource", b"response")
+        revisit = plain_record(b"", f"{fields.upper()}WARC-Profile: {profile}\r\n")
+        return revisit.replace(b"resource", b"revisit")
+
+    records = [
+        record(1, b"same"),
+        record(2, b"same"),
+        record(3, b"same", REVISIT_PROFILE),
+        record(4, b"stored elsewhere", REVISIT_PROFILE),
+        record(5, b"same", REVISIT_PROFILE.rpartition("/")[0] + "/server-not-modified"),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    found = read_warc(list_archives(spark, str(tmp_path))).pages(content=F.col("payload"))
+    assert tuples(found, "page_id", "refers_to", "content") == [
+        (1, None, b"same"),
+        (2, None, b"same"),
+        (3, 2, b"same"),
+        (4, None, None),
+        (5, None, None),
+    ]
+
+
 def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
     archives = write_warc(spark.createDataFrame([], SCHEMA), f"{tmp_path}/out", NOON)
     assert tuples(archives) == tuples(read_warc(archives).pages()) == []

@@ -29,10 +29,10 @@ from pyspark.sql.types import LongType
 
 from tidewaiter.llm.columns import or_empty
 from tidewaiter.llm.hashing import text_chunks
-from tidewaiter.llm.rows import salted_lookup, without
+from tidewaiter.llm.rows import among, salted_lookup, without
 from tidewaiter.llm.warc_records import Entry, encode, labelled_sha1, salvage, scan
 from tidewaiter.operators.expand import expand
-from tidewaiter.operators.picks import once_per
+from tidewaiter.operators.picks import last_per
 from tidewaiter.schemas import schema_of
 from tidewaiter.sinks.files import open_file, whole_file
 from tidewaiter.sinks.folders import Folder
@@ -134,25 +134,37 @@ class Salvaged:
         """Each response and revisit: `page_id`, `url`, `record_type` and the page it `refers_to`.
 
         The `described` columns are computed from the full `payload`, for a revisit from that of its
-        response. They and `refers_to` are null if that response is lost or in another archive.
+        response. They and `refers_to` are null if that response is lost or in another archive. A
+        revisit of an identical payload may name no record. Its response is then the one with the
+        same payload digest and the largest `page_id`. Only revisited responses are shuffled.
         """
         headers, kind = F.col("headers"), F.col("record_type")
+        digest = F.lower(headers["warc-payload-digest"])
+        is_identical = headers["warc-profile"].contains("/identical-payload-digest")
         records = self.records().select(
             headers[PAGE_FIELD.lower()].try_cast("long").alias("page_id"),
             headers["warc-target-uri"].alias("url"),
             headers["warc-type"].alias("record_type"),
-            F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("stored_as"),
+            F.coalesce(headers["warc-refers-to"], F.when(is_identical, digest)).alias("stored_as"),
+            F.array_compact(F.array(headers["warc-record-id"], digest)).alias("known_as"),
             *(column.alias(name) for name, column in described.items()),
         )
-        responses = records.where(kind == "response")
-        originals = responses.select("stored_as", F.col("page_id").alias("refers_to"), *described)
-        revisits = salted_lookup(
-            records.where(kind == "revisit").drop(*described),
-            once_per(originals, ["stored_as"]),
+        responses, revisits = (records.where(kind == name) for name in ("response", "revisit"))
+        offered = responses.select(
+            F.explode("known_as").alias("stored_as"),
+            F.col("page_id").alias("refers_to"),
+            *described,
+        )
+        hashed = F.xxhash64("stored_as").alias("stored_hash")
+        wanted = among(offered.select("*", hashed), "stored_hash", revisits.select(hashed))
+        resolved = salted_lookup(
+            revisits.drop(*described),
+            last_per(wanted.drop("stored_hash"), ["stored_as"], ["refers_to"]),
             "stored_as",
             salt_by=["page_id", "url"],
         )
-        return responses.unionByName(revisits, allowMissingColumns=True).drop("stored_as")
+        both = responses.unionByName(resolved, allowMissingColumns=True)
+        return both.drop("stored_as", "known_as")
 
 
 def read_warc(
