@@ -12,14 +12,16 @@ from tests.test_exports import sheets_of
 from tidewaiter.plans import delivery, queries
 from tidewaiter.plans.clearance import run_clearance
 from tidewaiter.sinks import outbox
-from tidewaiter.sinks.files import write_files
+from tidewaiter.sinks.files import whole_file, write_files
+from tidewaiter.sinks.scratch import checkpoint
 from tidewaiter.sinks.store import Store
 
 
-def deliver(spark, store, lines: list[dict]):
+def deliver(spark, store, lines: list[dict], **options):
     loaded = build.table(spark, "manifest_lines", lines)
     others = (build.table(spark, name, []) for name in ("manifest_params", "senders"))
-    return delivery.deliver(run_clearance(loaded, *others, build.AS_OF, store), loaded, store)
+    pack = run_clearance(loaded, *others, build.AS_OF, store)
+    return delivery.deliver(pack, loaded, store, **options)
 
 
 def notes(spark, texts: dict[str, str]) -> outbox.Files:
@@ -115,6 +117,43 @@ def test_a_copy_of_the_store_finds_its_own_files_and_misses_what_was_not_copied(
     assert tuples(found, "path", "status") == [("1/copied", "current"), ("1/forgotten", "missing")]
 
 
+def test_a_failed_write_leaves_the_earlier_file_and_no_draft(tmp_path):
+    (paper := tmp_path / "paper").write_bytes(b"earlier")
+    with pytest.raises(RuntimeError), whole_file(str(paper)) as sink:
+        sink.write(b"half")
+        raise RuntimeError("the task is stopped here")
+    assert (list(tmp_path.iterdir()), paper.read_bytes()) == ([paper], b"earlier")
+
+
+def test_only_a_reprint_with_the_same_bytes_takes_a_damaged_files_place(spark, store):
+    delivered = export(spark, store, [1], notes=notes(spark, {"1/a": "a", "1/b": "b", "1/c": "c"}))
+    for name in "ab":
+        Path(outbox.folder_of(store), "1", name).write_text("scribbled")
+    reprint = notes(spark, {"1/a": "a", "1/b": "other", "1/c": "other", "1/d": "d"})
+    outcomes = outbox.put_back(store, checkpoint(outbox.damaged_files(delivered)), [reprint])
+    assert tuples(outcomes) == [(1, "1/a", "altered", True), (1, "1/b", "altered", False)]
+    assert on_disk(store) == {"1/a": b"a", "1/b": b"scribbled", "1/c": b"c"}
+
+
+def test_lost_files_are_restored_from_the_packs_that_last_delivered_them(spark, store, tmp_path):
+    def restored_without(*patterns: str) -> tuple[list[tuple], dict[str, bytes]]:
+        folder, left_out = tmp_path / f"copy{len(patterns)}", shutil.ignore_patterns(*patterns)
+        copy = Store(spark, str(shutil.copytree(store.root, folder, ignore=left_out)))
+        outcomes = delivery.restore(copy.snapshot())
+        return tuples(outcomes, "manifest_id", "status", "restored"), on_disk(copy)
+
+    deliver(spark, store, [build.line(1), build.line(1, 2, master_bill="784-2")], csv=True)
+    first = on_disk(store)
+    deliver(spark, store, [build.line(1, gross_kg="8")])
+    corrected = {path: now for path, now in on_disk(store).items() if now != first[path]}
+    assert sorted(Path(path).suffix for path in corrected) == [".csv", *[".xlsx"] * 3]
+
+    ones, twos = ([(n, "missing", True)] * 4 for n in (1, 2))
+    assert restored_without("files") == (ones + twos, on_disk(store))
+    expired = [(2, "missing", False)] * 4
+    assert restored_without("files", "v000001-*") == (ones + expired, corrected)
+
+
 def test_redelivery_leaves_what_one_delivery_of_the_merged_lines_would(spark, sample, tmp_path):
     def files_of(folder: str) -> dict[str, tuple]:
         listed = specified("deliver_clearance_folders", folder)

@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SchemaError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if options.output and options.run not in (_show, _find, _changes, _verify):
+    if options.output and options.run not in (_show, _find, _changes, _verify, _restore):
         _summarize(Store(spark, options.output).snapshot())
     return status or 0
 
@@ -177,7 +177,16 @@ def _verify(spark: SparkSession, options: Namespace) -> int:
     files, failed = outbox.check_files(_exported(spark, options)), False
     for file in files.where("status != 'current'").orderBy("path").toLocalIterator():
         print(f"{file.status:<10} {file.path}")
-        failed |= file.status in ("altered", "missing")
+        failed |= file.status in outbox.DAMAGED
+    return int(failed)
+
+
+def _restore(spark: SparkSession, options: Namespace) -> int:
+    """Put back a clearance's altered and missing files as delivered, and fail if any cannot be."""
+    files, failed = delivery.restore(_exported(spark, options), _form(spark, options)), False
+    for file in files.orderBy("path").toLocalIterator():
+        print(f"{'restored' if file.restored else file.status:<10} {file.path}")
+        failed |= not file.restored
     return int(failed)
 
 
@@ -234,7 +243,7 @@ def _parser() -> ArgumentParser:
     for job in (audit_files, clear_files):
         job.add_argument("--workbooks", required=True, help="folder of manifest workbooks")
         job.add_argument("--manifest-pattern", help="regex for the manifest number in file names")
-    for job in (clear_tables, clear_files):
+    for job in (clear_tables, clear_files, command(_restore, ["output"])):
         job.add_argument("--forms", help="folder of blank invoice forms; the newest usable counts")
     audit_files.add_argument("--tariff-files", required=True, help="folder of tariff files")
     clear_tables.add_argument("--waves", type=int, help="commit in parts, and resume after a stop")

@@ -6,8 +6,9 @@ one process. Here each task streams the files of its groups and reports them as
 
 import io
 import posixpath
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from hashlib import sha256
 from itertools import batched, groupby
 from typing import BinaryIO
@@ -87,6 +88,17 @@ def read_files(
     return expand(spread(index).withColumn("_file", F.col("path")), "_file", read, schema)
 
 
+def copy_files(index: DataFrame, source: str, target: str) -> DataFrame:
+    """Copy each row's `path` from one folder to another, when the result is computed."""
+
+    def copy(path: str) -> Iterator[tuple]:
+        with open_file(f"{source}/{path}") as original, whole_file(f"{target}/{path}") as sink:
+            shutil.copyfileobj(original, sink)
+        yield (path,)
+
+    return expand(spread(index), "path", copy, StructType().add("path", StringType()))
+
+
 def list_files(rows: DataFrame, subfolder: Column, folder: str) -> DataFrame:
     """Each row with the `path`, within `folder`, of each file under its subfolder but drafts."""
 
@@ -108,9 +120,14 @@ def whole_file(location: str) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, buffer_size=2**16) as sink:
-        yield sink
-    files.move(draft, path)
+    try:
+        with files.open_output_stream(draft, buffer_size=2**16) as sink:
+            yield sink
+        files.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 def open_file(location: str) -> BinaryIO:
