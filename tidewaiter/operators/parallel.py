@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 # By default Spark cuts a scan into no smaller splits than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# The bytes of input files that make one task's share. Manifests unpack to some twenty times this.
+TASK_BYTES_SETTING = "spark.tidewaiter.taskInputBytes"
+DEFAULT_TASK_BYTES = 4 << 20
+
 # A task takes up to so many shares if that lets Spark write the shuffle without sorting it.
 MAX_SHARES_PER_TASK = 4
 
+# Estimates this large derive from the planner's stand-in for a size that it does not know.
+_UNKNOWN_BYTES = 1 << 45
+
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group."""
@@ -32,6 +39,12 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores) if too_few else documents
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, in tasks that get more in number as the input grows."""
+    share = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return share_out(rows, keys, scanned_bytes(rows) / share)
+
+
 def share_out(rows: DataFrame, keys: Sequence[str], shares: float) -> DataFrame:
     """Shuffle rows by `keys` to a task for each share, where there are more shares than cores.
 
@@ -53,6 +66,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` come from, where known. Joins do not inflate it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def computed_once(costly: Column) -> Column:
     """The same value, but one that the planner does not copy into each filter that uses it."""
     return F.explode(F.array(costly))
