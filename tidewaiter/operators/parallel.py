@@ -41,8 +41,12 @@ def spread(documents: DataFrame) -> DataFrame:
 
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, in tasks that get more in number as the input grows."""
-    share = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    return share_out(rows, keys, scanned_bytes(rows) / share)
+    return share_out(rows, keys, _shares(rows))
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether a scan of these rows would give a core more than one task's share."""
+    return _shares(rows) > rows.sparkSession.sparkContext.defaultParallelism
 
 
 def share_out(rows: DataFrame, keys: Sequence[str], shares: float) -> DataFrame:
@@ -76,3 +80,8 @@ def scanned_bytes(rows: DataFrame) -> int:
 def computed_once(costly: Column) -> Column:
     """The same value, but one that the planner does not copy into each filter that uses it."""
     return F.explode(F.array(costly))
+
+
+def _shares(rows: DataFrame) -> float:
+    share = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return scanned_bytes(rows) / share

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewaiter.manifests.lines import drop_copies
+from tidewaiter.manifests.lines import drop_loaded_copies
 from tidewaiter.manifests.uploads import Uploads
 from tidewaiter.schemas import CELLS, LINE, MANIFEST, TARIFF_HEADERS, conform
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
@@ -14,7 +14,8 @@ from tidewaiter.tariff.table import apply_updates, invalid_rows, starting_table
 
 def store_lines(lines: DataFrame, store: Store) -> Snapshot:
     """Start the `manifest_lines` table from lines that came from no upload."""
-    once = drop_copies(conform(lines, "manifest_lines"))
+    lines = conform(lines, "manifest_lines")
+    once = drop_loaded_copies(lines, lines)
     no_file = F.lit(None).cast("long").alias("file_id")
     return store.publish({"manifest_lines": once.select(*LINE, no_file, "received_at", *CELLS)})
 
