@@ -6,16 +6,26 @@ from pyspark.sql import functions as F
 from tidewaiter.functions.dates import utc_month
 from tidewaiter.functions.numbers import sum_or_zero
 from tidewaiter.manifests.lines import drop_copies
-from tidewaiter.schemas import CELLS
+from tidewaiter.operators.parallel import gather
+from tidewaiter.operators.skew import HotKeys
+from tidewaiter.schemas import CELLS, LINE, MANIFEST
 
 
 def cell_profile(lines: DataFrame) -> DataFrame:
-    """For each month and column of the raw lines: missing, blank, padded and distinct cells."""
+    """For each month and column of the raw lines: missing, blank, padded and distinct cells.
+
+    A manifest's lines repeat most of their cells. They are kept in one task, which counts equal
+    cells before it passes them on.
+    """
+    once = HotKeys.find(lines, MANIFEST).route(
+        lines,
+        lambda ordinary: drop_copies(gather(ordinary, MANIFEST)),
+        lambda giant: drop_copies(gather(giant, LINE)),
+    )
     cell, count = F.col("cell"), F.col("count")
     core = F.trim(cell)
     return (
-        drop_copies(lines)
-        .withColumn("month", utc_month("received_at"))
+        once.withColumn("month", utc_month("received_at"))
         .unpivot("month", CELLS, "field", "cell")
         .groupBy("month", "field", "cell")
         .count()
