@@ -62,7 +62,7 @@ class Cargo:
     def accepted(self) -> DataFrame:
         """Every usable line once."""
         return self.giants.route(
-            self.lines, lambda lines: accepted_lines(gather(lines, MANIFEST)), accepted_lines
+            self.lines, lambda lines: accepted_lines(lines, by_manifest=True), accepted_lines
         )
 
     @cached_property
