@@ -10,7 +10,7 @@ from tidewaiter.functions.codes import clean_hs_code
 from tidewaiter.functions.numbers import exact_mean
 from tidewaiter.manifests.lines import drop_copies, valid_lines, value_per_kg
 from tidewaiter.operators.joins import lookup
-from tidewaiter.operators.parallel import concurrently
+from tidewaiter.operators.parallel import concurrently, gather
 from tidewaiter.operators.skew import HotKeys
 from tidewaiter.schemas import MANIFEST, TARIFF_COLUMNS, conform
 from tidewaiter.sinks.scratch import checkpoint
@@ -61,8 +61,8 @@ class Audit:
         """
         items = self._giants.route(
             self._valid.withColumn("value_per_kg", value_per_kg()).select(ITEM),
-            lambda ordinary: ordinary.repartition(*MANIFEST).distinct(),
-            lambda giant: giant.distinct(),
+            lambda ordinary: gather(ordinary, MANIFEST).distinct(),
+            lambda giant: gather(giant, ITEM).distinct(),
         )
         gap = F.col("value_per_kg") - F.col("import_eur_kg")
         return lookup(items, self.tariff.select(TARIFF_COLUMNS), CODE).withColumns(

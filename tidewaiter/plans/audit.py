@@ -15,7 +15,7 @@ from tidewaiter.audit.report import (
 )
 from tidewaiter.manifests.lines import rejected_lines
 from tidewaiter.manifests.uploads import Uploads
-from tidewaiter.operators.parallel import concurrently
+from tidewaiter.operators.parallel import concurrently, gather
 from tidewaiter.schemas import MANIFEST, conform
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Change, Snapshot, Store
@@ -66,10 +66,11 @@ def report_tables(audit: Audit) -> dict[str, DataFrame]:
 
 
 def _summaries(detail: DataFrame) -> dict[str, DataFrame]:
+    by_code = gather(detail, [*MANIFEST, *CODE])
     return {
-        "price_comparison": price_comparison(detail),
+        "price_comparison": price_comparison(by_code),
         "antidumping": antidumping_items(detail),
-        "undervaluation": undervaluation_summary(detail),
+        "undervaluation": undervaluation_summary(by_code),
     }
 
 
