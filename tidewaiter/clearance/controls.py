@@ -36,7 +36,7 @@ def reconcile_documents(cargo: Cargo, settings: DataFrame) -> DataFrame:
         )
     )
     shared = (
-        cargo.valid.groupBy(*MANIFEST, "carton_id")
+        cargo.accepted.groupBy(*MANIFEST, "carton_id")
         .agg(F.count_distinct("vat_no").alias("importers"))
         .groupBy(MANIFEST)
         .agg(F.count_if(F.col("importers") > 1).alias("shared_cartons"))
