@@ -114,31 +114,49 @@ def packing_list(prepared: DataFrame) -> DataFrame:
     )
 
 
-def hs_summary(code_totals: DataFrame) -> DataFrame:
-    """Each consignment's totals by commodity code, closed by a total row without names."""
+def hs_summary(code_totals: DataFrame, stored: bool = False) -> DataFrame:
+    """Each consignment's totals by commodity code, closed by a total row without names.
+
+    Spark does not know how `stored` code totals are grouped, so of those only sums are shuffled.
+    """
+    is_total, keys = F.col("is_total"), [*CONSIGNMENT, "hs_code", "is_total", "descriptions"]
+
+    def labelled(kind: Column) -> DataFrame:
+        return (
+            code_totals.withColumn("is_total", kind)
+            .withColumn("hs_code", F.when(is_total, "").otherwise(F.col("hs_code")))
+            .withColumn("descriptions", F.when(~is_total, F.col("descriptions")))
+        )
+
     # Unlike `rollup`, exploding keeps the rows' partitioning and so needs no further shuffle.
-    is_total = F.col("is_total")
-    return (
-        code_totals.withColumn("is_total", F.explode(F.lit([False, True])))
-        .withColumn("hs_code", F.when(is_total, "").otherwise(F.col("hs_code")))
-        .withColumn("descriptions", F.when(~is_total, F.col("descriptions")))
-        .groupBy(*CONSIGNMENT, "hs_code", "is_total", "descriptions")
-        .agg(*sums(*AMOUNTS))
-        .withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)"))
-        .select(*CONSIGNMENT, "hs_code", "is_total", *AMOUNTS, "descriptions")
+    summed = F.lit(True) if stored else F.explode(F.lit([False, True]))
+    rows = labelled(summed).groupBy(keys).agg(*sums(*AMOUNTS))
+    if stored:
+        rows = labelled(F.lit(False)).select(rows.columns).union(rows)
+    return rows.withColumn("gross_kg", F.col("gross_kg").cast("decimal(28,3)")).select(
+        *CONSIGNMENT, "hs_code", "is_total", *AMOUNTS, "descriptions"
     )
 
 
-def declaration_items(
-    code_totals: DataFrame, settings: DataFrame, giants: HotKeys | None = None
-) -> DataFrame:
-    """The customs declaration: one numbered item per consignment and commodity code."""
-    numbering = Windows(
+def item_numbering() -> Windows:
+    """Numbers a consignment's code totals, and gives each the consignment's first line."""
+    return Windows(
         CONSIGNMENT,
         ["hs_code"],
         {"track_trace": windows.row_number(), "first_line": windows.smallest("first_line")},
     )
-    items = numbering.apply(code_totals, giants).select("*", "first_line.*")
+
+
+def declaration_items(
+    code_totals: DataFrame, settings: DataFrame, giants: HotKeys | None = None
+) -> DataFrame:
+    """The customs declaration: one numbered item per consignment and commodity code.
+
+    Code totals that have been through `item_numbering` keep their numbers.
+    """
+    if "track_trace" not in code_totals.columns:
+        code_totals = item_numbering().apply(code_totals, giants)
+    items = code_totals.select("*", "first_line.*")
     regime = F.col("regime")
     procedure = F.when(regime.contains(DEFERRED_VAT), FREE_CIRCULATION).otherwise(regime)
     return with_settings(items, settings).select(

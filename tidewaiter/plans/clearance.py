@@ -16,7 +16,7 @@ from tidewaiter.functions.numbers import sums
 from tidewaiter.manifests.cargo import Cargo
 from tidewaiter.manifests.lines import rejected_lines
 from tidewaiter.manifests.uploads import Uploads
-from tidewaiter.operators.parallel import concurrently
+from tidewaiter.operators.parallel import concurrently, gather
 from tidewaiter.schemas import CONSIGNMENT, MANIFEST, conform
 from tidewaiter.sinks.scratch import checkpoint, temporary_checkpoints
 from tidewaiter.sinks.store import Change, Snapshot, Store
@@ -44,7 +44,7 @@ class Pack:
     def __init__(self, lines: DataFrame, settings: DataFrame, as_of: date):
         cargo = Cargo(lines)
         self._prepared, self.settings = concurrently(
-            lambda: checkpoint(cargo.prepared_with_parties), lambda: checkpoint(settings)
+            lambda: _keep(cargo.prepared_with_parties), lambda: checkpoint(settings)
         )
         self._giants = cargo.giants
         self._as_of = as_of
@@ -62,19 +62,33 @@ class Pack:
     def total_tables(self) -> dict[str, DataFrame]:
         """The other documents, the footers, and the manifests that are too long for one form."""
         codes, houses = concurrently(
-            lambda: checkpoint(consignments.code_totals(self._prepared)),
-            lambda: checkpoint(consignments.house_bills(self._prepared, self._giants)),
+            lambda: _keep(self._numbered_codes()),
+            lambda: _keep(consignments.house_bills(self._prepared, self._giants)),
         )
         lengths = houses.groupBy(MANIFEST).agg(*sums("line_count"))
         return _in_document_order(
             invoice_headers=documents.invoice_headers(houses, self.settings, self._as_of),
-            hs_summary=documents.hs_summary(codes),
+            hs_summary=documents.hs_summary(codes, stored=True),
             declaration_items=documents.declaration_items(codes, self.settings, self._giants),
             bill_summary=documents.bill_summary(houses, self.settings),
             consignment_totals=houses.select(*CONSIGNMENT, *FOOTER_FIELDS),
             freight_allocation=consignments.freight_allocation(houses, self.settings),
         ) | {"long_manifests": lengths.where(F.col("line_count") >= INVOICE_LINES)}
 
+    def _numbered_codes(self) -> DataFrame:
+        """One shuffle serves to total and to number the codes of an ordinary manifest."""
+        numbering, totals = documents.item_numbering(), consignments.code_totals
+        return self._giants.route(
+            self._prepared,
+            lambda ordinary: numbering.apply_whole(totals(gather(ordinary, MANIFEST))),
+            lambda giant: numbering.apply_sliced(totals(giant), self._giants.slices),
+        )
+
+
+def _keep(rows: DataFrame) -> DataFrame:
+    """An intermediate table of the pack. These are mostly text, and worth packing tightly."""
+    return checkpoint(rows, compression="zstd")
+
 
 def _in_document_order(**tables: DataFrame) -> dict[str, DataFrame]:
     orders = DOCUMENTS | FOOTERS

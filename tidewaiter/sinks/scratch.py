@@ -22,7 +22,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/tidewaiter/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def checkpoint(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once, write them to shared storage and return the written table.
 
     Unlike `DataFrame.checkpoint`, a Parquet table lets later steps prune columns and gives the
@@ -31,7 +33,7 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     made = Folder(spark, path)
     made.remove_at_exit()
     _made_in_block.get([]).append(made)
