@@ -35,12 +35,7 @@ def reconcile_documents(cargo: Cargo, settings: DataFrame) -> DataFrame:
             sum_or_zero("freight_eur").alias("allocated_freight"),
         )
     )
-    shared = (
-        cargo.accepted.groupBy(*MANIFEST, "carton_id")
-        .agg(F.count_distinct("vat_no").alias("importers"))
-        .groupBy(MANIFEST)
-        .agg(F.count_if(F.col("importers") > 1).alias("shared_cartons"))
-    )
+    shared = cargo.summarise(_shared_cartons)
     tare = F.col("manifest_cartons") * cargo.tare_kg
     unexplained = F.col("manifest_gross_kg") - F.col("net_kg") - tare
     return manifests.join(shared, MANIFEST).select(
@@ -173,20 +168,32 @@ def inspection_sample(cargo: Cargo, one_in: int = INSPECT_ONE_IN, seed: int = 0)
     A carton's lot is a hash of its identity, so a rerun with the same seed draws the same ones.
     """
     carton = [*CONSIGNMENT, "carton_id"]
-    cartons = cargo.accepted.groupBy(carton).agg(
-        F.lit(1).alias("consignment_cartons"),
-        F.count("*").alias("line_count"),
-        *sums("gross_kg", "declared_value"),
-    )
+    amounts = ["gross_kg", "declared_value"]
+
+    def cartons(accepted: DataFrame) -> DataFrame:
+        totals = accepted.groupBy(carton).agg(
+            F.lit(1).alias("consignment_cartons"), F.count("*").alias("line_count"), *sums(*amounts)
+        )
+        return totals.withColumn("lot", F.xxhash64(F.lit(seed), *carton))
+
     draw = Windows(
         CONSIGNMENT,
         ["lot", "carton_id"],
         {"turn": windows.row_number(), "consignment_cartons": windows.total("consignment_cartons")},
     )
     return (
-        draw.apply(cartons.withColumn("lot", F.xxhash64(F.lit(seed), *carton)), cargo.giants)
+        cargo.summarise(cartons, draw)
         .where((F.col("turn") - 1) * one_in < F.col("consignment_cartons"))
-        .select(cartons.columns)
+        .select(*carton, "consignment_cartons", "line_count", *amounts)
+    )
+
+
+def _shared_cartons(accepted: DataFrame) -> DataFrame:
+    return (
+        accepted.groupBy(*MANIFEST, "carton_id")
+        .agg(F.count_distinct("vat_no").alias("importers"))
+        .groupBy(MANIFEST)
+        .agg(F.count_if(F.col("importers") > 1).alias("shared_cartons"))
     )
 
 

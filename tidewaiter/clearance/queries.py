@@ -116,7 +116,7 @@ def consignment_release_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def consignment_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Details on which a consignment's lines disagree, though documents print only one value."""
-    return controls.field_conflicts(_cargo(spark, folder).accepted)
+    return _cargo(spark, folder).summarise(controls.field_conflicts)
 
 
 def vat_corrections(spark: SparkSession, folder: str) -> DataFrame:
