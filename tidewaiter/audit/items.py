@@ -18,13 +18,13 @@ ITEM_ORDER = ["hs_code", "waybill_no", "value_per_kg", "name_en", "name_zh"]
 
 def audit_items(cargo: Cargo) -> DataFrame:
     """Each manifest's distinct items, numbered in code order, with their number of lines."""
-    items = (
-        cargo.accepted.withColumn("value_per_kg", value_per_kg())
-        .groupBy(ITEM)
-        .agg(F.count("*").alias("line_count"))
-    )
+
+    def items(accepted: DataFrame) -> DataFrame:
+        priced = accepted.withColumn("value_per_kg", value_per_kg())
+        return priced.groupBy(ITEM).agg(F.count("*").alias("line_count"))
+
     numbering = Windows(MANIFEST, ITEM_ORDER, {"item_no": windows.row_number()})
-    return numbering.apply(items, cargo.giants).select(*MANIFEST, "item_no", *items.columns[1:])
+    return cargo.summarise(items, numbering).select(*MANIFEST, "item_no", *ITEM[1:], "line_count")
 
 
 def changed_verdicts(items: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
