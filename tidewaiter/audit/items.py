@@ -15,6 +15,9 @@ from tidewaiter.tariff.table import CODE, is_anti_dumping, risk
 
 ITEM_ORDER = ["hs_code", "waybill_no", "value_per_kg", "name_en", "name_zh"]
 
+# Up to so many revised codes are sent to every task. Each takes some 100 bytes there.
+MAX_BROADCAST_CODES = 500_000
+
 
 def audit_items(cargo: Cargo) -> DataFrame:
     """Each manifest's distinct items, numbered in code order, with their number of lines."""
@@ -28,7 +31,10 @@ def audit_items(cargo: Cargo) -> DataFrame:
 
 
 def changed_verdicts(items: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The items whose risk or flag differs between two tariffs of one row per code."""
+    """The items whose risk or flag differs between two tariffs of one row per code.
+
+    A task holds revised codes only. The items stream past them and are never sorted by code.
+    """
 
     def terms(tariff: DataFrame, version: str) -> DataFrame:
         return tariff.select(
@@ -40,8 +46,9 @@ def changed_verdicts(items: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
     both = terms(old, "old").join(terms(new, "new"), CODE, "full").fillna(False)
     flag_changed = F.col("old_antidumping") != F.col("new_antidumping")
     revised = checkpoint(both.where(flag_changed | _differ("old_eur_kg", "new_eur_kg")))
+    strategy = "broadcast" if revised.count() <= MAX_BROADCAST_CODES else "shuffle_hash"
     return (
-        lookup(items, revised, CODE, "inner")
+        lookup(items, revised.hint(strategy), CODE, "inner")
         .select(
             *MANIFEST,
             "item_no",
